@@ -1,10 +1,739 @@
-"""Reference SQL of the queries whose result SQL can state, keyed by query name.
+"""Reference SQL for the queries whose result plain SQL can state.
 
-Each statement reads the input tables as views named after them (for
-example with DuckDB over the same Parquet files) and is defined beside the
-code of its query; tests compare the two results.
+Each statement reads the input tables as views named after them (DuckDB
+over the same Parquet files, for example) and restates one query's result
+independently of the Spark code; tests compare the two. Shared pieces —
+stage durations, shock periods and the enriched loan rows — are written
+once as common table expressions.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _days(a: str, b: str) -> str:
+    """Fractional days from a to b, rounded half-even to 2 decimals."""
+    return (f"round_even(((epoch_us({b}) - epoch_us({a}))::DOUBLE / 86400000000.0::DOUBLE) * 100.0::DOUBLE, 0)"
+            f" / 100.0::DOUBLE")
+
+
+def _raw_days(a: str, b: str) -> str:
+    return f"((epoch_us({b}) - epoch_us({a}))::DOUBLE / 86400000000.0::DOUBLE)"
+
+
+PERIOD = ("CASE WHEN CAST(application_date AS DATE) <= DATE '2024-07-31' THEN 'Pre-Shock' "
+          "WHEN CAST(application_date AS DATE) < DATE '2024-10-01' THEN 'During Shock' ELSE 'Post-Shock' END")
+
+UW_READY = ("CASE WHEN processing_end IS NULL THEN appraisal_received WHEN appraisal_received IS NULL "
+            "THEN processing_end ELSE greatest(processing_end, appraisal_received) END")
+
+DURATION_PAIRS = (
+    ("days_app_to_docs", "application_date", "docs_received"),
+    ("days_processing", "processing_start", "processing_end"),
+    ("days_appraisal_wait", "appraisal_ordered", "appraisal_received"),
+    ("days_uw_queue_wait", "uw_ready_date", "underwriting_start"),
+    ("days_uw_touch", "underwriting_start", "underwriting_end"),
+    ("days_condition_clearing", "conditional_approval_date", "final_conditions_cleared"),
+    ("days_ctc_to_funding", "ctc_date", "funded_date"),
+    ("days_total_cycle", "application_date", "funded_date"),
+)
+
+ANOMALY = "(" + " OR ".join(f"coalesce({b} < {a}, false)" for _, a, b in DURATION_PAIRS) + ")"
+
+# Loans with durations, period, county and branch attributes and dashboard flags.
+LOAN_ROWS_CTE = f"""
+ready AS (SELECT *, {UW_READY} AS uw_ready_date FROM mortgage_loans),
+dur AS (
+  SELECT r.*, {", ".join(f"{_days(a, b)} AS {n}" for n, a, b in DURATION_PAIRS)},
+         {PERIOD} AS shock_period,
+         c.state AS property_state, c.county AS property_county, c.rural_flag, c.appraiser_panel_depth,
+         CASE WHEN c.rural_flag IS NULL THEN NULL WHEN c.rural_flag = 1 THEN 'Rural' ELSE 'Metro' END
+           AS market_tier,
+         b.region, b.branch_name,
+         r.status = 'Funded' AS completed_loan,
+         {ANOMALY} AS has_timestamp_anomaly
+  FROM ready r LEFT JOIN counties c ON r.geo_id = c.geo_id LEFT JOIN branches b ON r.branch_id = b.branch_id
+),
+fact AS (SELECT *, completed_loan AND NOT has_timestamp_anomaly AS valid_duration_loan FROM dur)
+"""
+
+POST_CLOSING = """
+CASE WHEN status = 'Funded' THEN CASE WHEN property_state IN ('NM', 'WY', 'MT') THEN 'Dry' ELSE 'Wet' END END
+  AS funding_type,
+CASE WHEN status = 'Funded' THEN CASE
+  WHEN suspense_flag = 1 THEN 'Exception'
+  WHEN title_policy_received_date IS NULL OR title_policy_received_date > TIMESTAMP '2025-12-31 00:00:00'
+    THEN 'Pending Title Policy'
+  WHEN final_docs_received_date IS NULL OR final_docs_received_date > TIMESTAMP '2025-12-31 00:00:00'
+    THEN 'Pending Final Docs'
+  WHEN loan_type = 'Conventional' AND ltv > 80 THEN 'Pending MI Certificate'
+  ELSE 'Complete' END END AS trailing_docs_status
+"""
+
+AGE = (f"CASE WHEN trailing_docs_status <> 'Complete' THEN "
+       f"CAST(floor({_raw_days('funded_date', 'TIMESTAMP ' + chr(39) + '2025-12-31 00:00:00' + chr(39))}) AS INTEGER)"
+       f" END")
+
+CONDITIONS_CTE = f"""
+conds AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY condition_id ORDER BY loan_id) AS rn
+                         FROM loan_conditions) WHERE rn = 1),
+approved AS (SELECT loan_id, final_conditions_cleared AS loan_cleared, application_date, channel, employment_type
+             FROM mortgage_loans WHERE conditional_approval_date IS NOT NULL AND condition_rounds > 0),
+cf AS (
+  SELECT c.condition_id, c.loan_id, c.round_number, c.condition_type,
+         CASE WHEN strpos(c.condition_type, ' - ') > 0 THEN split_part(c.condition_type, ' - ', 1)
+              ELSE c.condition_type END AS condition_category,
+         c.issued_at AS issued_date,
+         CASE WHEN c.cleared_at IS NOT NULL AND a.loan_cleared IS NOT NULL THEN least(c.cleared_at, a.loan_cleared)
+              ELSE c.cleared_at END AS cleared_date,
+         a.application_date, a.channel, a.employment_type
+  FROM conds c JOIN approved a ON c.loan_id = a.loan_id
+),
+condition_fact AS (
+  SELECT *,
+    CASE WHEN condition_type IN ('Employment Verification - VOE', 'Insurance - Flood Certificate',
+                                 'Compliance - TRID Redisclosure') THEN 'Processor'
+         WHEN condition_category IN ('Appraisal', 'Title', 'HOA') THEN 'Third Party' ELSE 'Borrower' END
+      AS responsible_party,
+    {_days('issued_date', 'cleared_date')} AS days_to_clear,
+    CASE WHEN round_number = 1 THEN 1 ELSE 0 END AS is_prior_to_doc
+  FROM cf
+)
+"""
+
+STAGE_DURATIONS_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT loan_id, uw_ready_date, {", ".join(n for n, _, _ in DURATION_PAIRS)} FROM fact
+"""
+
+PERIOD_AND_TIER_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT loan_id, shock_period, market_tier FROM fact
+"""
+
+DASHBOARD_FIELDS_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT loan_id, completed_loan, has_timestamp_anomaly, valid_duration_loan,
+       CASE WHEN status = 'Fallout' THEN loan_amount END AS fallout_dollars,
+       CAST(date_trunc('month', application_date) AS DATE) AS application_month
+FROM fact
+"""
+
+BOTTLENECK_SHIFT_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+rows AS (SELECT * FROM fact WHERE status = 'Funded' AND days_total_cycle > 0 AND days_uw_queue_wait >= 0),
+m AS (
+  SELECT 'appraisal_wait' AS metric, shock_period, days_appraisal_wait::DOUBLE AS v FROM rows UNION ALL
+  SELECT 'uw_touch', shock_period, days_uw_touch FROM rows UNION ALL
+  SELECT 'uw_queue_wait', shock_period, days_uw_queue_wait FROM rows UNION ALL
+  SELECT 'condition_days', shock_period, days_condition_clearing FROM rows UNION ALL
+  SELECT 'condition_rounds', shock_period, condition_rounds::DOUBLE FROM rows UNION ALL
+  SELECT 'total_cycle', shock_period, days_total_cycle FROM rows
+),
+names AS (SELECT unnest(['appraisal_wait', 'uw_touch', 'uw_queue_wait', 'condition_days', 'condition_rounds',
+                         'total_cycle']) AS metric),
+agg AS (
+  SELECT n.metric,
+         avg(CASE WHEN m.shock_period = 'Pre-Shock' THEN m.v END) AS pre,
+         avg(CASE WHEN m.shock_period = 'Post-Shock' THEN m.v END) AS post
+  FROM names n LEFT JOIN m ON n.metric = m.metric GROUP BY n.metric
+)
+SELECT metric, pre, post, CASE WHEN pre <> 0 THEN (post - pre) / pre * 100.0 END AS pct_change FROM agg
+"""
+
+KPI_MEDIAN_CYCLE_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT median(days_total_cycle)::DOUBLE AS median_cycle_days, count(*)::BIGINT AS valid_loans
+FROM fact WHERE valid_duration_loan
+"""
+
+KPI_MEDIAN_APPRAISAL_WAIT_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT median(days_appraisal_wait)::DOUBLE AS median_appraisal_wait FROM fact WHERE valid_duration_loan
+"""
+
+KPI_FALLOUT_DOLLARS_SQL = """
+SELECT sum(CASE WHEN status = 'Fallout' THEN loan_amount END) AS fallout_dollars FROM mortgage_loans
+"""
+
+KPI_RURAL_DELAY_SHARE_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT CASE WHEN sum(days_appraisal_wait) = 0 THEN NULL
+            ELSE sum(CASE WHEN market_tier = 'Rural' THEN days_appraisal_wait END) / sum(days_appraisal_wait)
+       END AS rural_delay_share
+FROM fact WHERE valid_duration_loan
+"""
+
+
+def _period_means(stages, valid_only: bool, with_order: bool) -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, {i + 1} AS stage_order, shock_period, {col}::DOUBLE AS v FROM base"
+        for i, (stage, col) in enumerate(stages))
+    grid = " UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, {i + 1} AS stage_order, '{p}' AS shock_period"
+        for i, (stage, _) in enumerate(stages) for p in ("Pre-Shock", "Post-Shock"))
+    where = "WHERE valid_duration_loan" if valid_only else ""
+    order = "g.stage_order, " if with_order else ""
+    return f"""
+WITH {LOAN_ROWS_CTE},
+base AS (SELECT * FROM fact {where}),
+vals AS ({rows}),
+grid AS ({grid})
+SELECT g.stage, {order}g.shock_period, avg(v.v) AS avg_days
+FROM grid g LEFT JOIN vals v ON g.stage = v.stage AND g.shock_period = v.shock_period
+GROUP BY g.stage, g.stage_order, g.shock_period
+"""
+
+
+STAGE_DECOMPOSITION_SQL = _period_means(
+    (("Appraisal Wait", "days_appraisal_wait"), ("Condition Clearing", "days_condition_clearing"),
+     ("UW Touch", "days_uw_touch"), ("CTC to Funding", "days_ctc_to_funding"),
+     ("App to Docs", "days_app_to_docs"), ("Processing", "days_processing"),
+     ("UW Queue Wait", "days_uw_queue_wait")), valid_only=False, with_order=True)
+
+WAIT_VS_TOUCH_SQL = _period_means(
+    (("Appraisal Wait", "days_appraisal_wait"), ("UW Queue Wait", "days_uw_queue_wait"),
+     ("UW Touch", "days_uw_touch"), ("Condition Clearing", "days_condition_clearing")),
+    valid_only=True, with_order=False)
+
+APPRAISAL_DELAY_MAP_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+rows AS (SELECT * FROM fact WHERE valid_duration_loan AND shock_period = 'Post-Shock'
+         AND days_appraisal_wait IS NOT NULL)
+SELECT property_state, property_county, avg(days_appraisal_wait) AS avg_wait, count(DISTINCT loan_id) AS loans,
+       avg(appraiser_panel_depth) AS avg_panel_depth
+FROM rows WHERE property_county IS NOT NULL GROUP BY property_state, property_county
+UNION ALL
+SELECT property_state, NULL, avg(days_appraisal_wait), count(DISTINCT loan_id), avg(appraiser_panel_depth)
+FROM rows GROUP BY property_state
+"""
+
+DELAY_CONCENTRATION_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+t AS (SELECT market_tier, count(*) AS loans, sum(days_appraisal_wait) AS total_wait,
+             avg(days_appraisal_wait) AS avg_wait
+      FROM fact WHERE shock_period = 'Post-Shock' AND days_appraisal_wait IS NOT NULL GROUP BY market_tier)
+SELECT market_tier, loans, total_wait, avg_wait, loans / sum(loans) OVER () AS share_of_loans,
+       CASE WHEN sum(total_wait) OVER () = 0 THEN NULL ELSE total_wait / sum(total_wait) OVER () END
+         AS share_of_delay_days
+FROM t
+"""
+
+FALLOUT_BY_PERIOD_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT shock_period, count(*) AS applications,
+       100.0 * count(*) FILTER (WHERE status = 'Fallout') / count(*) AS fallout_pct,
+       coalesce(sum(CASE WHEN status = 'Fallout' THEN loan_amount END), 0) / 1000000.0 AS lost_volume_m
+FROM fact GROUP BY shock_period
+"""
+
+FALLOUT_TREND_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+m AS (SELECT CAST(date_trunc('month', application_date) AS DATE) AS application_month, shock_period,
+             sum(loan_amount) AS fallout_dollars
+      FROM fact WHERE status = 'Fallout' GROUP BY 1, 2)
+SELECT application_month, shock_period, fallout_dollars, fallout_dollars = max(fallout_dollars) OVER () AS is_peak,
+       sum(fallout_dollars) OVER (PARTITION BY shock_period) AS period_total
+FROM m
+"""
+
+PRODUCT_PRICING_GAP_SQL = """
+SELECT avg(CASE WHEN loan_type = 'VA' THEN note_rate END) AS va_rate,
+       avg(CASE WHEN loan_type = 'Conventional' THEN note_rate END) AS conventional_rate,
+       avg(CASE WHEN loan_type = 'Conventional' THEN note_rate END)
+         - avg(CASE WHEN loan_type = 'VA' THEN note_rate END) AS gap
+FROM mortgage_loans WHERE fico BETWEEN 700 AND 760
+"""
+
+PANEL_CAPACITY_SQL = """
+SELECT geo_id,
+       round_even(appraiser_panel_depth::DOUBLE / (SELECT median(appraiser_panel_depth) FROM counties), 3)
+         AS panel_capacity_index,
+       1 - avg(rural_flag) OVER (PARTITION BY state) AS state_metro_share,
+       CASE WHEN rural_flag = 1 THEN 'Rural' ELSE 'Metro' END AS market_tier
+FROM counties
+"""
+
+QUARTERLY_VOLUME_SHARE_SQL = """
+SELECT CAST(date_trunc('quarter', funded_date) AS DATE) AS quarter_start, sum(loan_amount) AS closed_volume,
+       coalesce(sum(CASE WHEN loan_type = 'VA' THEN loan_amount END), 0) AS product_volume,
+       coalesce(sum(CASE WHEN loan_type = 'VA' THEN loan_amount END), 0) / sum(loan_amount) AS product_share
+FROM mortgage_loans WHERE status = 'Funded' AND funded_date IS NOT NULL GROUP BY 1
+"""
+
+MSR_NET_ACTIVITY_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id) AS rn FROM msr_trades) WHERE rn = 1),
+m AS (SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month,
+             coalesce(sum(CASE WHEN side = 'Acquired' THEN upb END), 0) AS acquired_upb,
+             coalesce(sum(CASE WHEN side = 'Sold' THEN upb END), 0) AS sold_upb
+      FROM t GROUP BY 1)
+SELECT month, acquired_upb, sold_upb, acquired_upb - sold_upb AS net_upb,
+       sum(acquired_upb - sold_upb) OVER (PARTITION BY year(month) ORDER BY month
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_net_upb
+FROM m
+"""
+
+STAR_ENRICH_SQL = """
+SELECT l.loan_id, b.branch_name, b.region, b.branch_size, c.state AS property_state, c.county AS property_county,
+       c.msa AS property_msa, c.rural_flag, c.appraiser_panel_depth, s.experience_tier AS underwriter_tier,
+       coalesce(s.capacity_index, 1.0) AS underwriter_capacity
+FROM mortgage_loans l LEFT JOIN branches b ON l.branch_id = b.branch_id LEFT JOIN counties c ON l.geo_id = c.geo_id
+LEFT JOIN staff s ON l.underwriter_id = s.employee_id
+"""
+
+RATE_ASOF_SQL = """
+WITH q AS (SELECT *, lead(week_start) OVER (ORDER BY week_start) AS next_week FROM rate_quotes),
+first_q AS (SELECT * FROM rate_quotes ORDER BY week_start LIMIT 1),
+d AS (SELECT loan_id, CAST(application_date AS DATE) AS day FROM mortgage_loans)
+SELECT d.loan_id, coalesce(q.week_start, f.week_start) AS quote_week,
+       coalesce(q.market_rate_30yr, f.market_rate_30yr) AS market_rate_30yr,
+       coalesce(q.short_rate, f.short_rate) AS short_rate
+FROM d LEFT JOIN q ON d.day >= q.week_start AND (q.next_week IS NULL OR d.day < q.next_week)
+CROSS JOIN first_q f
+"""
+
+FOCUS_FILTER_SQL = f"""
+SELECT l.loan_id, {PERIOD} AS shock_period, c.state AS property_state
+FROM mortgage_loans l LEFT JOIN counties c ON l.geo_id = c.geo_id
+"""
+
+FALLOUT_TRUNCATE_SQL = """
+WITH s AS (SELECT *, status = 'Fallout' AS fo,
+                  CASE fallout_stage WHEN 'Condition Clearing' THEN 1 WHEN 'Underwriting' THEN 2
+                       WHEN 'Appraisal' THEN 3 WHEN 'Processing' THEN 4 ELSE 0 END AS depth
+           FROM mortgage_loans),
+t AS (
+  SELECT loan_id,
+    CASE WHEN fo AND depth >= 4 THEN NULL ELSE appraisal_ordered END AS appraisal_ordered,
+    CASE WHEN fo AND depth >= 4 THEN NULL ELSE appraisal_received END AS appraisal_received,
+    CASE WHEN fo AND depth >= 3 THEN NULL ELSE underwriting_start END AS underwriting_start,
+    CASE WHEN fo AND depth >= 3 THEN NULL ELSE underwriting_end END AS underwriting_end,
+    CASE WHEN fo AND depth >= 2 THEN NULL ELSE conditional_approval_date END AS conditional_approval_date,
+    condition_rounds, fo,
+    CASE WHEN fo AND depth >= 2 THEN NULL ELSE final_conditions_cleared END AS final_conditions_cleared,
+    CASE WHEN fo AND depth >= 1 THEN NULL ELSE ctc_date END AS ctc_date,
+    CASE WHEN fo AND depth >= 1 THEN NULL ELSE closing_scheduled END AS closing_scheduled,
+    CASE WHEN fo AND depth >= 1 THEN NULL ELSE funded_date END AS funded_date
+  FROM s)
+SELECT loan_id, appraisal_ordered, appraisal_received, underwriting_start, underwriting_end,
+       conditional_approval_date,
+       CASE WHEN fo AND conditional_approval_date IS NULL THEN 0 ELSE condition_rounds END AS condition_rounds,
+       final_conditions_cleared, ctc_date, closing_scheduled, funded_date
+FROM t
+"""
+
+CUTOFF_CENSOR_SQL = """
+WITH s AS (SELECT *, coalesce(status = 'Funded' AND funded_date > TIMESTAMP '2025-12-31 00:00:00', false) AS late
+           FROM mortgage_loans)
+SELECT loan_id, CASE WHEN late THEN 'In Process' ELSE status END AS status,
+       CASE WHEN late AND final_conditions_cleared > TIMESTAMP '2025-12-31 00:00:00' THEN NULL
+            ELSE final_conditions_cleared END AS final_conditions_cleared,
+       CASE WHEN late AND ctc_date > TIMESTAMP '2025-12-31 00:00:00' THEN NULL ELSE ctc_date END AS ctc_date,
+       CASE WHEN late THEN NULL ELSE closing_scheduled END AS closing_scheduled,
+       CASE WHEN late THEN NULL ELSE funded_date END AS funded_date
+FROM s
+"""
+
+POST_CLOSING_STATUS_SQL = f"""
+WITH s AS (SELECT l.*, c.state AS property_state FROM mortgage_loans l LEFT JOIN counties c ON l.geo_id = c.geo_id),
+p AS (SELECT *, {POST_CLOSING} FROM s)
+SELECT loan_id, funding_type, trailing_docs_status,
+       CASE WHEN status = 'Funded' THEN {AGE} END AS trailing_docs_age_days,
+       CASE WHEN status = 'Funded' THEN CAST(date_trunc('month', funded_date) + INTERVAL 2 MONTH AS DATE) END
+         AS first_payment_date,
+       CASE WHEN status = 'Funded' THEN CASE WHEN ltv > 80 THEN 1 ELSE 0 END END AS escrow_flag
+FROM p
+"""
+
+LOCK_EXTENSIONS_SQL = f"""
+WITH s AS (SELECT loan_id, CAST(lock_date + lock_term_days AS DATE) AS lock_expiration,
+                  coalesce(funded_date, ctc_date, underwriting_end) AS end_point FROM mortgage_loans)
+SELECT loan_id, lock_expiration,
+       coalesce(CAST(ceil(greatest({_raw_days('CAST(lock_expiration AS TIMESTAMP)', 'end_point')}, 0) / 15.0)
+                     AS INTEGER), 0) AS lock_extensions
+FROM s
+"""
+
+FALLOUT_RISK_SQL = f"""
+WITH s AS (
+  SELECT *, greatest(coalesce({_raw_days('application_date', 'funded_date')},
+                              {_raw_days('application_date', "TIMESTAMP '2025-12-31 00:00:00'")}) - 30, 0) AS excess,
+         coalesce(fico < 640, false) AS low_fico, coalesce(dti > 50, false) AS high_dti
+  FROM mortgage_loans),
+p AS (
+  SELECT *, least(greatest((0.058 + 0.0062 * excess) * (CASE WHEN loan_purpose = 'Purchase' THEN 0.68 ELSE 1.30 END)
+                           * (CASE WHEN channel = 'Wholesale' THEN 1.16 ELSE 1 END)
+                           + CASE WHEN low_fico THEN 0.10 ELSE 0 END + CASE WHEN high_dti THEN 0.075 ELSE 0 END,
+                           0), 0.34) AS p
+  FROM s)
+SELECT loan_id, p::DOUBLE AS fallout_probability,
+       CASE WHEN low_fico OR high_dti THEN 'Credit' WHEN excess > 12 THEN 'Timing' ELSE 'None' END AS driver,
+       (p * loan_amount)::DOUBLE AS dollars_at_risk
+FROM p
+"""
+
+MISSINGNESS_PROFILE_SQL = """
+WITH cols AS (
+  SELECT channel, 'processor_id' AS column_name, processor_id IS NULL AS n FROM mortgage_loans UNION ALL
+  SELECT channel, 'closer_id', closer_id IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'property_type', property_type IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'occupancy', occupancy IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'appraised_value', appraised_value IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'cltv', cltv IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'dti', dti IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'fico', fico IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'employment_type', employment_type IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'lock_date', lock_date IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'lock_term_days', lock_term_days IS NULL FROM mortgage_loans UNION ALL
+  SELECT channel, 'amc_vendor_id', amc_vendor_id IS NULL FROM mortgage_loans)
+SELECT channel, column_name, count(*) AS rows, count(*) FILTER (WHERE n) AS null_count,
+       100.0 * count(*) FILTER (WHERE n) / count(*) AS pct_null
+FROM cols GROUP BY channel, column_name
+"""
+
+UNIT_DRIFT_PROFILE_SQL = """
+SELECT branch_id, min(dti) AS min_dti, max(dti) AS max_dti, count(*) FILTER (WHERE dti < 1) AS fraction_values
+FROM mortgage_loans GROUP BY branch_id
+"""
+
+UNIT_REPAIR_SQL = """
+SELECT loan_id, CASE WHEN dti < 1 THEN dti * 100 ELSE dti END AS dti_repaired, coalesce(dti < 1, false) AS was_repaired
+FROM mortgage_loans
+"""
+
+SEQUENCE_ANOMALIES_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+long AS ({" UNION ALL ".join(f"SELECT loan_id, '{n}' AS duration, {n} AS v FROM fact" for n, _, _ in DURATION_PAIRS)}),
+anyneg AS (SELECT count(DISTINCT loan_id) AS any_negative_loans FROM long WHERE v < 0)
+SELECT duration, count(*) FILTER (WHERE v < 0) AS negative_loans, (SELECT any_negative_loans FROM anyneg)
+  AS any_negative_loans
+FROM long GROUP BY duration
+"""
+
+ELIGIBILITY_AUDIT_SQL = """
+WITH l AS (SELECT *, trim(upper(occupancy)) AS occ FROM mortgage_loans),
+r AS (
+  SELECT 1 AS rule_id, count(*) FILTER (WHERE loan_type = 'Jumbo' AND ltv > 90) AS violations FROM l UNION ALL
+  SELECT 2, count(*) FILTER (WHERE loan_type = 'Jumbo' AND loan_amount <= 806500) FROM l UNION ALL
+  SELECT 3, count(*) FILTER (WHERE loan_type = 'Conventional' AND loan_amount > 806500) FROM l UNION ALL
+  SELECT 4, count(*) FILTER (WHERE loan_type = 'FHA' AND loan_amount > 524225) FROM l UNION ALL
+  SELECT 5, count(*) FILTER (WHERE loan_type = 'USDA' AND loan_amount > 377600) FROM l UNION ALL
+  SELECT 6, count(*) FILTER (WHERE loan_type IN ('FHA', 'VA', 'USDA') AND occ <> 'PRIMARY RESIDENCE') FROM l UNION ALL
+  SELECT 7, count(*) FILTER (WHERE occ = 'INVESTMENT' AND ltv > 85) FROM l UNION ALL
+  SELECT 8, count(*) FILTER (WHERE loan_type = 'USDA' AND loan_purpose = 'Cash-Out Refi') FROM l UNION ALL
+  SELECT 9, count(*) FILTER (WHERE loan_type = 'Conventional' AND loan_purpose = 'Cash-Out Refi' AND ltv > 80)
+    FROM l UNION ALL
+  SELECT 10, count(*) FILTER (WHERE (loan_type = 'Conventional' AND fico < 620) OR (loan_type = 'Jumbo' AND fico < 700)
+                               OR (loan_type = 'USDA' AND fico < 640)) FROM l UNION ALL
+  SELECT 11, count(*) FILTER (WHERE cltv < ltv) FROM l)
+SELECT rule_id, violations FROM r
+"""
+
+CONDITION_FACT_BUILD_SQL = f"""
+WITH {CONDITIONS_CTE}
+SELECT condition_id, loan_id, round_number, condition_type, condition_category, responsible_party, issued_date,
+       cleared_date, days_to_clear, is_prior_to_doc
+FROM condition_fact
+"""
+
+VW_CONDITION_REWORK_SQL = f"""
+WITH {CONDITIONS_CTE}
+SELECT condition_category, condition_type, responsible_party, {PERIOD} AS shock_period, channel, employment_type,
+       count(*) AS condition_count, avg(days_to_clear) AS avg_days_to_clear, avg(round_number) AS avg_round,
+       count(DISTINCT loan_id) AS loans_affected
+FROM condition_fact GROUP BY ALL
+"""
+
+REWORK_BY_PARTY_SQL = f"""
+WITH {CONDITIONS_CTE}
+SELECT condition_category, responsible_party, avg(days_to_clear) AS avg_days_to_clear,
+       count(DISTINCT loan_id) AS loans_affected, avg(round_number) AS avg_round
+FROM condition_fact WHERE {PERIOD} = 'Post-Shock' GROUP BY ALL
+"""
+
+REWORK_TREND_SQL = f"""
+WITH {CONDITIONS_CTE},
+per_loan AS (SELECT loan_id, count(*) AS n FROM condition_fact GROUP BY loan_id)
+SELECT CAST(date_trunc('month', l.application_date) AS DATE) AS application_month, count(*) AS loans,
+       avg(l.condition_rounds) AS avg_condition_rounds, coalesce(sum(p.n), 0) / count(*) AS conditions_per_loan
+FROM mortgage_loans l LEFT JOIN per_loan p ON l.loan_id = p.loan_id GROUP BY 1
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'loan_conditions' AS source_table, loan_id, count(*) AS orphan_rows FROM loan_conditions
+WHERE loan_id NOT IN (SELECT loan_id FROM mortgage_loans) GROUP BY loan_id
+UNION ALL
+SELECT 'servicing_events', loan_id, count(*) FROM servicing_events
+WHERE loan_id NOT IN (SELECT loan_id FROM mortgage_loans) GROUP BY loan_id
+"""
+
+VW_STAGE_CYCLE_TIME_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT shock_period, market_tier, property_state, channel, region, branch_name, loan_purpose, count(*) AS loans,
+       avg(days_app_to_docs) AS avg_doc_days, avg(days_processing) AS avg_processing_days,
+       avg(days_appraisal_wait) AS avg_appraisal_wait, avg(days_uw_queue_wait) AS avg_uw_wait,
+       avg(days_uw_touch) AS avg_uw_touch, avg(days_condition_clearing) AS avg_condition_days,
+       avg(days_ctc_to_funding) AS avg_ctc_days, avg(days_total_cycle) AS avg_total_cycle,
+       avg(condition_rounds) AS avg_condition_rounds
+FROM fact WHERE status = 'Funded' AND days_total_cycle > 0 GROUP BY ALL
+"""
+
+VW_APPRAISAL_DELAY_BY_COUNTY_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT property_state, property_county, market_tier, appraiser_panel_depth, shock_period, count(*) AS loans,
+       avg(days_appraisal_wait) AS avg_wait, sum(days_appraisal_wait) AS total_wait_days,
+       avg(days_appraisal_wait) - 8.0 AS excess_over_baseline
+FROM fact WHERE days_appraisal_wait IS NOT NULL GROUP BY ALL
+"""
+
+VW_FUNNEL_BY_MONTH_SQL = f"""
+WITH {LOAN_ROWS_CTE}
+SELECT strftime(application_date, '%Y-%m') AS app_month, channel, region, market_tier, count(*) AS applications,
+       count(*) FILTER (WHERE status = 'Funded') AS funded, count(*) FILTER (WHERE status = 'Fallout') AS fallout,
+       count(*) FILTER (WHERE status = 'In Process') AS in_process,
+       sum(CASE WHEN status = 'Funded' THEN loan_amount ELSE 0 END) AS funded_volume,
+       sum(CASE WHEN status = 'Fallout' THEN loan_amount ELSE 0 END) AS lost_volume
+FROM fact GROUP BY ALL
+"""
+
+VW_POST_CLOSING_AGING_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+p AS (SELECT *, {POST_CLOSING} FROM fact),
+a AS (SELECT *, {AGE} AS age FROM p)
+SELECT trailing_docs_status, funding_type, channel, region, branch_name, market_tier, count(*) AS loans,
+       avg(age) AS avg_age_days, count(*) FILTER (WHERE suspense_flag = 1) AS suspense_count,
+       avg(days_in_suspense) AS avg_days_in_suspense
+FROM a WHERE status = 'Funded' GROUP BY ALL
+"""
+
+TRAILING_DOC_AGING_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+p AS (SELECT *, {POST_CLOSING} FROM fact),
+a AS (SELECT *, {AGE} AS age FROM p)
+SELECT trailing_docs_status,
+       CASE WHEN age IS NULL THEN 'Unknown' WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
+            WHEN age <= 90 THEN '61-90' ELSE '90+' END AS age_bucket,
+       count(*) AS items
+FROM a WHERE trailing_docs_status IS NOT NULL AND trailing_docs_status <> 'Complete' GROUP BY ALL
+"""
+
+BRANCH_EXCEPTION_RATE_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+p AS (SELECT *, {POST_CLOSING} FROM fact)
+SELECT branch_id, count(*) AS funded, count(*) FILTER (WHERE trailing_docs_status = 'Exception') AS exceptions,
+       count(*) FILTER (WHERE trailing_docs_status = 'Exception') / count(*) AS exception_rate
+FROM p WHERE status = 'Funded' GROUP BY branch_id
+"""
+
+FUNDING_MIX_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+p AS (SELECT *, {POST_CLOSING} FROM fact WHERE status = 'Funded'),
+g AS (SELECT funding_type, count(*) AS loans, sum(loan_amount) AS volume FROM p GROUP BY funding_type)
+SELECT funding_type, loans, volume, loans / sum(loans) OVER () AS loan_share, volume / sum(volume) OVER () AS volume_share
+FROM g
+"""
+
+SUSPENSE_RANKING_SQL = """
+WITH c AS (SELECT suspense_reason, count(*) AS suspense_count FROM mortgage_loans
+           WHERE suspense_flag = 1 AND suspense_reason IS NOT NULL GROUP BY suspense_reason),
+r AS (SELECT row_number() OVER (ORDER BY suspense_count DESC, suspense_reason ASC) AS rank, suspense_reason,
+             suspense_count FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, suspense_reason, suspense_count FROM r WHERE rank <= 5
+"""
+
+DELIVERY_TIMELINESS_SQL = f"""
+WITH d AS (SELECT channel, {_raw_days('funded_date', 'investor_delivery_date')} AS days FROM mortgage_loans
+           WHERE status = 'Funded' AND funded_date IS NOT NULL AND investor_delivery_date IS NOT NULL)
+SELECT channel, count(*) AS delivered, avg(days) AS avg_days, count(*) FILTER (WHERE days <= 15) / count(*)
+  AS on_time_share
+FROM d GROUP BY channel
+"""
+
+TITLE_TURNAROUND_SQL = f"""
+WITH d AS (SELECT CAST(date_trunc('month', funded_date) AS DATE) AS funding_month,
+                  {_raw_days('funded_date', 'title_policy_received_date')} AS days
+           FROM mortgage_loans WHERE status = 'Funded' AND funded_date IS NOT NULL
+           AND title_policy_received_date IS NOT NULL)
+SELECT funding_month, count(*) AS loans, avg(days) AS mean_days, quantile_cont(days, 0.5) AS p50_days,
+       quantile_cont(days, 0.9) AS p90_days
+FROM d GROUP BY funding_month
+"""
+
+STAGE_MEDIANS_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+long AS ({" UNION ALL ".join(f"SELECT branch_id, '{n}' AS stage, {n} AS v FROM fact" for n, _, _ in DURATION_PAIRS[:7])}),
+o AS (SELECT stage, median(v) AS overall_median_days FROM long GROUP BY stage)
+SELECT l.stage, l.branch_id, median(l.v)::DOUBLE AS median_days, any_value(o.overall_median_days)::DOUBLE
+  AS overall_median_days
+FROM long l JOIN o ON l.stage = o.stage WHERE l.v IS NOT NULL GROUP BY l.stage, l.branch_id
+"""
+
+PRODUCT_PROFILE_SQL = """
+SELECT loan_type, count(*) AS loans, avg(loan_amount) AS avg_amount, max(ltv) AS max_ltv, min(fico) AS min_fico,
+       avg(note_rate) AS avg_note_rate
+FROM mortgage_loans GROUP BY loan_type
+"""
+
+RATE_TREND_SQL = """
+SELECT week_start, market_rate_30yr,
+       coalesce(round_even(market_rate_30yr - lag(market_rate_30yr, 4) OVER (ORDER BY week_start), 3), 0.0)
+         AS rate_4wk_change,
+       avg(market_rate_30yr) OVER (ORDER BY week_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rate_3wk_mean
+FROM rate_quotes
+"""
+
+MONTHLY_RESAMPLE_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE)
+                AS month),
+means AS (SELECT CAST(date_trunc('month', week_start) AS DATE) AS month, avg(market_rate_30yr) AS r30,
+                 avg(market_rate_15yr) AS r15, avg(short_rate) AS rs FROM rate_quotes GROUP BY 1),
+j AS (SELECT m.month, r30, r15, rs FROM months m LEFT JOIN means USING (month))
+SELECT month,
+  coalesce(last_value(r30 IGNORE NULLS) OVER w1, first_value(r30 IGNORE NULLS) OVER w2) AS market_rate_30yr,
+  coalesce(last_value(r15 IGNORE NULLS) OVER w1, first_value(r15 IGNORE NULLS) OVER w2) AS market_rate_15yr,
+  coalesce(last_value(rs IGNORE NULLS) OVER w1, first_value(rs IGNORE NULLS) OVER w2) AS short_rate
+FROM j
+WINDOW w1 AS (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       w2 AS (ORDER BY month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+REFI_INCENTIVE_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series((SELECT min(week_start) FROM rate_quotes),
+                                                 (SELECT max(week_start) FROM rate_quotes), INTERVAL 1 DAY)) AS DATE)
+              AS day),
+q AS (SELECT *, lead(week_start) OVER (ORDER BY week_start) AS next_week FROM rate_quotes),
+d AS (SELECT day, market_rate_30yr AS rate FROM days JOIN q ON day >= week_start
+      AND (next_week IS NULL OR day < next_week))
+SELECT day, rate, max(rate) OVER (ORDER BY day ROWS BETWEEN 364 PRECEDING AND CURRENT ROW) AS trailing_high,
+       greatest(max(rate) OVER (ORDER BY day ROWS BETWEEN 364 PRECEDING AND CURRENT ROW) - rate, 0) AS incentive
+FROM d
+"""
+
+DAILY_ARRIVALS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE)
+              AS day),
+c AS (SELECT CAST(application_date AS DATE) AS day, count(*) AS n FROM mortgage_loans GROUP BY 1)
+SELECT day, coalesce(n, 0) AS applications,
+       avg(coalesce(n, 0)) OVER (ORDER BY day ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS mean_14d
+FROM days LEFT JOIN c USING (day)
+"""
+
+VENDOR_SPIKES_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+m AS (SELECT amc_vendor_id AS vendor_id, CAST(date_trunc('month', appraisal_ordered) AS DATE) AS order_month,
+             avg(days_appraisal_wait) AS avg_wait
+      FROM fact WHERE amc_vendor_id IS NOT NULL AND days_appraisal_wait IS NOT NULL GROUP BY 1, 2)
+SELECT a.vendor_id, a.order_month, a.avg_wait, b.avg_wait AS prev_avg_wait,
+       coalesce(a.avg_wait > 1.25 * b.avg_wait, false) AS is_spike
+FROM m a LEFT JOIN m b ON a.vendor_id = b.vendor_id AND b.order_month = a.order_month - INTERVAL 1 MONTH
+"""
+
+SERVICING_TAPE_INGEST_SQL = """
+WITH known AS (SELECT DISTINCT * FROM servicing_events WHERE loan_id IN (SELECT loan_id FROM mortgage_loans)),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY loan_id, as_of_month) AS versions,
+         row_number() OVER (PARTITION BY loan_id, as_of_month ORDER BY reported_at DESC,
+           (delinquency_status IS NOT NULL) DESC, coalesce(paid_off_this_month, 0) DESC,
+           coalesce(list_position(['Current', '30 DPD', '60 DPD', '90+ DPD', 'Foreclosure', 'REO', 'Liquidated'],
+                                  delinquency_status), 0) DESC) AS rn
+  FROM known)
+SELECT loan_id, as_of_month, delinquency_status, paid_off_this_month, pool_id, reported_at, versions
+FROM ranked WHERE rn = 1
+"""
+
+SERVICING_LATE_ARRIVALS_STREAM_SQL = """
+SELECT as_of_month, count(*) AS rows_received,
+       count(*) FILTER (WHERE reported_at > CAST(last_day(as_of_month) + INTERVAL 46 DAY AS TIMESTAMP)) AS late_rows,
+       count(DISTINCT loan_id) AS loans_reported
+FROM servicing_events GROUP BY as_of_month
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "stage_durations": STAGE_DURATIONS_SQL,
+    "period_and_tier": PERIOD_AND_TIER_SQL,
+    "dashboard_fields": DASHBOARD_FIELDS_SQL,
+    "bottleneck_shift": BOTTLENECK_SHIFT_SQL,
+    "kpi_median_cycle": KPI_MEDIAN_CYCLE_SQL,
+    "kpi_median_appraisal_wait": KPI_MEDIAN_APPRAISAL_WAIT_SQL,
+    "kpi_fallout_dollars": KPI_FALLOUT_DOLLARS_SQL,
+    "kpi_rural_delay_share": KPI_RURAL_DELAY_SHARE_SQL,
+    "stage_decomposition": STAGE_DECOMPOSITION_SQL,
+    "wait_vs_touch": WAIT_VS_TOUCH_SQL,
+    "appraisal_delay_map": APPRAISAL_DELAY_MAP_SQL,
+    "delay_concentration": DELAY_CONCENTRATION_SQL,
+    "fallout_by_period": FALLOUT_BY_PERIOD_SQL,
+    "fallout_trend": FALLOUT_TREND_SQL,
+    "product_pricing_gap": PRODUCT_PRICING_GAP_SQL,
+    "panel_capacity": PANEL_CAPACITY_SQL,
+    "quarterly_volume_share": QUARTERLY_VOLUME_SHARE_SQL,
+    "msr_net_activity": MSR_NET_ACTIVITY_SQL,
+    "star_enrich": STAR_ENRICH_SQL,
+    "rate_asof": RATE_ASOF_SQL,
+    "focus_filter": FOCUS_FILTER_SQL,
+    "fallout_truncate": FALLOUT_TRUNCATE_SQL,
+    "cutoff_censor": CUTOFF_CENSOR_SQL,
+    "post_closing_status": POST_CLOSING_STATUS_SQL,
+    "lock_extensions": LOCK_EXTENSIONS_SQL,
+    "fallout_risk": FALLOUT_RISK_SQL,
+    "missingness_profile": MISSINGNESS_PROFILE_SQL,
+    "unit_drift_profile": UNIT_DRIFT_PROFILE_SQL,
+    "unit_repair": UNIT_REPAIR_SQL,
+    "sequence_anomalies": SEQUENCE_ANOMALIES_SQL,
+    "eligibility_audit": ELIGIBILITY_AUDIT_SQL,
+    "condition_fact_build": CONDITION_FACT_BUILD_SQL,
+    "vw_condition_rework": VW_CONDITION_REWORK_SQL,
+    "rework_by_party": REWORK_BY_PARTY_SQL,
+    "rework_trend": REWORK_TREND_SQL,
+    "orphan_rows": ORPHAN_ROWS_SQL,
+    "vw_stage_cycle_time": VW_STAGE_CYCLE_TIME_SQL,
+    "vw_appraisal_delay_by_county": VW_APPRAISAL_DELAY_BY_COUNTY_SQL,
+    "vw_funnel_by_month": VW_FUNNEL_BY_MONTH_SQL,
+    "vw_post_closing_aging": VW_POST_CLOSING_AGING_SQL,
+    "trailing_doc_aging": TRAILING_DOC_AGING_SQL,
+    "branch_exception_rate": BRANCH_EXCEPTION_RATE_SQL,
+    "funding_mix": FUNDING_MIX_SQL,
+    "suspense_ranking": SUSPENSE_RANKING_SQL,
+    "delivery_timeliness": DELIVERY_TIMELINESS_SQL,
+    "title_turnaround": TITLE_TURNAROUND_SQL,
+    "stage_medians": STAGE_MEDIANS_SQL,
+    "product_profile": PRODUCT_PROFILE_SQL,
+    "rate_trend": RATE_TREND_SQL,
+    "monthly_resample": MONTHLY_RESAMPLE_SQL,
+    "refi_incentive": REFI_INCENTIVE_SQL,
+    "daily_arrivals": DAILY_ARRIVALS_SQL,
+    "vendor_spikes": VENDOR_SPIKES_SQL,
+    "servicing_tape_ingest": SERVICING_TAPE_INGEST_SQL,
+    "servicing_late_arrivals_stream": SERVICING_LATE_ARRIVALS_STREAM_SQL,
+}
+
+# Columns that identify a row of each query's result (empty: a single row).
+RESULT_KEYS: dict[str, tuple[str, ...]] = {
+    "stage_durations": ("loan_id",), "period_and_tier": ("loan_id",), "dashboard_fields": ("loan_id",),
+    "bottleneck_shift": ("metric",), "kpi_median_cycle": (), "kpi_median_appraisal_wait": (),
+    "kpi_fallout_dollars": (), "kpi_rural_delay_share": (), "stage_decomposition": ("stage", "shock_period"),
+    "wait_vs_touch": ("stage", "shock_period"), "appraisal_delay_map": ("property_state", "property_county"),
+    "delay_concentration": ("market_tier",), "fallout_by_period": ("shock_period",),
+    "fallout_trend": ("application_month", "shock_period"), "product_pricing_gap": (), "panel_capacity": ("geo_id",),
+    "quarterly_volume_share": ("quarter_start",), "msr_net_activity": ("month",), "star_enrich": ("loan_id",),
+    "rate_asof": ("loan_id",), "focus_filter": ("loan_id",), "fallout_truncate": ("loan_id",),
+    "cutoff_censor": ("loan_id",), "post_closing_status": ("loan_id",), "lock_extensions": ("loan_id",),
+    "fallout_risk": ("loan_id",), "missingness_profile": ("channel", "column_name"),
+    "unit_drift_profile": ("branch_id",), "unit_repair": ("loan_id",), "sequence_anomalies": ("duration",),
+    "eligibility_audit": ("rule_id",), "condition_fact_build": ("condition_id",),
+    "vw_condition_rework": ("condition_category", "condition_type", "responsible_party", "shock_period", "channel",
+                            "employment_type"),
+    "rework_by_party": ("condition_category", "responsible_party"), "rework_trend": ("application_month",),
+    "orphan_rows": ("source_table", "loan_id"),
+    "vw_stage_cycle_time": ("shock_period", "market_tier", "property_state", "channel", "region", "branch_name",
+                            "loan_purpose"),
+    "vw_appraisal_delay_by_county": ("property_state", "property_county", "market_tier", "appraiser_panel_depth",
+                                     "shock_period"),
+    "vw_funnel_by_month": ("app_month", "channel", "region", "market_tier"),
+    "vw_post_closing_aging": ("trailing_docs_status", "funding_type", "channel", "region", "branch_name",
+                              "market_tier"),
+    "trailing_doc_aging": ("trailing_docs_status", "age_bucket"), "branch_exception_rate": ("branch_id",),
+    "funding_mix": ("funding_type",), "suspense_ranking": ("rank",), "delivery_timeliness": ("channel",),
+    "title_turnaround": ("funding_month",), "stage_medians": ("stage", "branch_id"), "product_profile": ("loan_type",),
+    "rate_trend": ("week_start",), "monthly_resample": ("month",), "refi_incentive": ("day",),
+    "daily_arrivals": ("day",), "vendor_spikes": ("vendor_id", "order_month"),
+    "servicing_tape_ingest": ("loan_id", "as_of_month"), "servicing_late_arrivals_stream": ("as_of_month",),
+}
