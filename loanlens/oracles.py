@@ -647,6 +647,229 @@ SELECT as_of_month, count(*) AS rows_received,
 FROM servicing_events GROUP BY as_of_month
 """
 
+
+# ---------------------------------------------------------------- servicing book
+def _r(expr: str, digits: int) -> str:
+    """Round half-even to ``digits`` decimals on the scaled value."""
+    scale = f"1{'0' * digits}.0::DOUBLE"
+    return f"(round_even(({expr}) * {scale}, 0) / {scale} + 0.0::DOUBLE)"
+
+
+def _clip(expr: str, lo: float, hi: float) -> str:
+    return f"least(greatest({expr}, {lo}::DOUBLE), {hi}::DOUBLE)"
+
+
+_PER_LOAN = "PARTITION BY loan_id ORDER BY as_of_month"
+_SO_FAR = f"({_PER_LOAN} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_EARLIER = f"({_PER_LOAN} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+# The resolved tapes of known loans, the monthly rates and every servicing
+# column, unrounded (suffix _u) and rounded, one row per loan and month.
+SERVICING_BOOK_CTE = f"""
+known AS (SELECT DISTINCT * FROM servicing_events WHERE loan_id IN (SELECT loan_id FROM mortgage_loans)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id, as_of_month ORDER BY reported_at DESC,
+           (delinquency_status IS NOT NULL) DESC, coalesce(paid_off_this_month, 0) DESC,
+           coalesce(list_position(['Current', '30 DPD', '60 DPD', '90+ DPD', 'Foreclosure', 'REO', 'Liquidated'],
+                                  delinquency_status), 0) DESC) AS rn
+  FROM known),
+tapes AS (SELECT loan_id, as_of_month, delinquency_status AS tape_status, paid_off_this_month AS tape_paid
+          FROM ranked WHERE rn = 1),
+rmeans AS (SELECT CAST(date_trunc('month', week_start) AS DATE) AS as_of_month,
+                  avg(market_rate_30yr) AS r30, avg(short_rate) AS rs FROM rate_quotes GROUP BY 1),
+rspine AS (SELECT CAST(unnest(generate_series(DATE '2000-01-01', DATE '2040-12-01', INTERVAL 1 MONTH)) AS DATE)
+           AS as_of_month),
+rates AS (
+  SELECT as_of_month,
+    coalesce(last_value(r30 IGNORE NULLS) OVER w1, first_value(r30 IGNORE NULLS) OVER w2) AS market_rate_30yr,
+    coalesce(last_value(rs IGNORE NULLS) OVER w1, first_value(rs IGNORE NULLS) OVER w2) AS short_rate
+  FROM rspine LEFT JOIN rmeans USING (as_of_month)
+  WINDOW w1 AS (ORDER BY as_of_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w2 AS (ORDER BY as_of_month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+ret AS (SELECT loan_id, CAST(date_trunc('month', funded_date) AS DATE) AS funding_month, note_rate, loan_amount,
+               ltv, fico, loan_type, occupancy
+        FROM mortgage_loans WHERE status = 'Funded' AND servicing_status = 'Retained' AND funded_date IS NOT NULL),
+spine AS (SELECT ret.*, CAST(unnest(generate_series(funding_month, DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE)
+            AS as_of_month
+          FROM ret WHERE funding_month <= DATE '2026-06-01'),
+st AS (
+  SELECT s.*, t.tape_status, t.tape_paid,
+         coalesce(t.tape_paid = 1 OR t.tape_status = 'Liquidated', false) AS exit_now,
+         coalesce(last_value(t.tape_status IGNORE NULLS) OVER {_SO_FAR}, 'Current') AS delinquency_status
+  FROM spine s LEFT JOIN tapes t USING (loan_id, as_of_month)),
+alive AS (SELECT * FROM (SELECT *, coalesce(sum(CAST(exit_now AS INT)) OVER {_EARLIER}, 0) AS exits_before FROM st)
+          WHERE exits_before = 0),
+sm AS (
+  SELECT a.loan_id, a.as_of_month, a.funding_month, a.note_rate, a.loan_amount, a.ltv, a.fico, a.loan_type,
+         a.occupancy, a.delinquency_status,
+         coalesce(lag(a.delinquency_status) OVER ({_PER_LOAN}), 'Current') AS bom_status,
+         {_r("CAST(date_diff('day', a.funding_month, a.as_of_month) AS DOUBLE) / 30.44::DOUBLE", 1)}
+           AS seasoning_months,
+         r.market_rate_30yr, r.short_rate,
+         {_r("a.note_rate - r.market_rate_30yr", 3)} AS rate_incentive,
+         CAST(a.as_of_month = a.funding_month AS INT) AS is_new_addition,
+         CAST(a.exit_now AND coalesce(a.tape_paid = 1, false) AS INT) AS paid_off_this_month,
+         CAST(a.exit_now AND coalesce(a.tape_status = 'Liquidated', false) AS INT) AS liquidated_this_month,
+         row_number() OVER ({_PER_LOAN}) AS idx
+  FROM alive a LEFT JOIN rates r USING (as_of_month)),
+am0 AS (
+  SELECT *, note_rate / 1200.0::DOUBLE AS r,
+         CASE WHEN note_rate / 1200.0::DOUBLE <= 0 THEN 1e-6::DOUBLE ELSE note_rate / 1200.0::DOUBLE END AS rp,
+         bom_status IN ('Current', '30 DPD') AS paying,
+         CAST(coalesce(sum(CAST(bom_status IN ('Current', '30 DPD') AS INT)) OVER {_EARLIER}, 0) AS DOUBLE) AS k,
+         CAST(coalesce(sum(CAST(rate_incentive > 0.5 AS INT)) OVER {_EARLIER}, 0) AS DOUBLE) AS j
+  FROM sm),
+am1 AS (SELECT *, loan_amount * rp / (1.0::DOUBLE - pow(1.0::DOUBLE + rp, -360.0::DOUBLE)) AS payment_u FROM am0),
+am2 AS (SELECT *, greatest(CASE WHEN r = 0 THEN loan_amount - k * payment_u
+                               ELSE loan_amount * pow(1.0::DOUBLE + r, k)
+                                    - payment_u * (pow(1.0::DOUBLE + r, k) - 1.0::DOUBLE) / r END, 0.0::DOUBLE)
+                   AS upb_beginning_u FROM am1),
+am3 AS (SELECT *, CASE WHEN paying THEN least(greatest(payment_u - upb_beginning_u * r, 0.0::DOUBLE),
+                                              upb_beginning_u) ELSE 0.0::DOUBLE END AS scheduled_u FROM am2),
+am4 AS (SELECT *, CASE WHEN paid_off_this_month = 1 THEN upb_beginning_u - scheduled_u ELSE 0.0::DOUBLE END
+                  AS unscheduled_u FROM am3),
+book AS (
+  SELECT *,
+    CASE WHEN liquidated_this_month = 1 THEN 0.0::DOUBLE ELSE upb_beginning_u - scheduled_u - unscheduled_u END
+      AS upb_ending_u,
+    greatest(pow(0.945::DOUBLE, j), 0.30::DOUBLE) AS burnout,
+    ltv > 80 AS escrowed,
+    delinquency_status IN ('60 DPD', '90+ DPD', 'Foreclosure', 'REO') AS advancing
+  FROM am4),
+speeds AS (
+  SELECT *, {_clip("(0.055::DOUBLE + 0.365::DOUBLE * (1.0::DOUBLE / (1.0::DOUBLE + exp(-2.2::DOUBLE * "
+                   "(rate_incentive - 0.95::DOUBLE)))) * " + _clip("seasoning_months / 9.0::DOUBLE", 0.12, 1.0)
+                   + " * burnout) * CASE WHEN occupancy = 'Investment' THEN 0.82::DOUBLE ELSE 1.0::DOUBLE END",
+                   0.005, 0.90)} AS cpr_u
+  FROM book),
+panel AS (
+  SELECT *,
+    {_r("payment_u", 2)} AS monthly_payment, {_r("upb_beginning_u", 2)} AS upb_beginning,
+    {_r("scheduled_u", 2)} AS scheduled_principal, {_r("unscheduled_u", 2)} AS unscheduled_principal,
+    {_r("upb_ending_u", 2)} AS upb_ending,
+    {_r("cpr_u", 4)} AS annualized_cpr,
+    {_r("1.0::DOUBLE - pow(1.0::DOUBLE - cpr_u, 1.0::DOUBLE / 12.0::DOUBLE)", 5)} AS smm,
+    CAST(idx - coalesce(max(CASE WHEN delinquency_status = 'Current' THEN idx END) OVER {_SO_FAR}, 0) AS INT)
+      AS months_delinquent,
+    CASE WHEN escrowed THEN {_r("CAST(idx - coalesce(max(CASE WHEN NOT advancing THEN idx END) OVER " + _SO_FAR
+                                 + ", 0) AS DOUBLE) * 0.31::DOUBLE * payment_u", 2)}
+         ELSE 0.0::DOUBLE END AS escrow_advance_balance
+  FROM speeds)
+"""
+
+SERVICING_MONTHS_SQL = f"""
+WITH {SERVICING_BOOK_CTE}
+SELECT loan_id, as_of_month, seasoning_months, market_rate_30yr, rate_incentive, bom_status, delinquency_status,
+       is_new_addition, paid_off_this_month, liquidated_this_month
+FROM panel
+"""
+
+AMORTIZATION_SQL = f"""
+WITH {SERVICING_BOOK_CTE}
+SELECT loan_id, as_of_month, monthly_payment, upb_beginning, scheduled_principal, unscheduled_principal, upb_ending
+FROM panel
+"""
+
+PREPAY_BURNOUT_SQL = f"WITH {SERVICING_BOOK_CTE} SELECT loan_id, as_of_month, burnout FROM panel"
+
+PREPAY_SPEEDS_SQL = f"WITH {SERVICING_BOOK_CTE} SELECT loan_id, as_of_month, annualized_cpr, smm FROM panel"
+
+CREDIT_RISK_SCORES_SQL = f"""
+WITH {SERVICING_BOOK_CTE}
+SELECT loan_id, as_of_month,
+  {_clip("(CASE WHEN fico IS NULL THEN 1.0 WHEN fico < 620 THEN 3.30 WHEN fico < 660 THEN 2.35 WHEN fico < 700 "
+         "THEN 1.62 WHEN fico < 740 THEN 1.10 WHEN fico < 780 THEN 0.78 ELSE 0.55 END)::DOUBLE"
+         " * (CASE WHEN ltv > 95 THEN 1.55 WHEN ltv > 90 THEN 1.32 WHEN ltv > 80 THEN 1.12 ELSE 0.92 END)::DOUBLE"
+         " * (CASE loan_type WHEN 'FHA' THEN 1.85 WHEN 'USDA' THEN 1.55 WHEN 'VA' THEN 1.25 WHEN 'Jumbo' THEN 0.62"
+         " ELSE 1.0 END)::DOUBLE"
+         " * (CASE occupancy WHEN 'Investment' THEN 1.28 WHEN 'Second Home' THEN 1.12 ELSE 1.0 END)::DOUBLE * "
+         + _clip("1.65::DOUBLE * exp(-pow(seasoning_months - 24.0::DOUBLE, 2.0::DOUBLE) / 392.0::DOUBLE)",
+                 0.06, 1.75), 0.03, 4.5)} AS risk_multiplier
+FROM panel
+"""
+
+DELINQUENCY_STREAKS_SQL = f"WITH {SERVICING_BOOK_CTE} SELECT loan_id, as_of_month, months_delinquent FROM panel"
+
+ESCROW_ADVANCES_SQL = f"WITH {SERVICING_BOOK_CTE} SELECT loan_id, as_of_month, escrow_advance_balance FROM panel"
+
+SERVICING_ECONOMICS_SQL = f"""
+WITH {SERVICING_BOOK_CTE}
+SELECT loan_id, as_of_month,
+  {_r("92.0::DOUBLE * pow(1.034::DOUBLE, CAST(date_diff('day', DATE '2024-01-01', as_of_month) AS DOUBLE)"
+      " / 365.25::DOUBLE) * (CASE delinquency_status WHEN 'Current' THEN 1 WHEN '30 DPD' THEN 3.4"
+      " WHEN '60 DPD' THEN 5.1 WHEN '90+ DPD' THEN 8.6 WHEN 'Foreclosure' THEN 11.5 WHEN 'REO' THEN 13"
+      " WHEN 'Liquidated' THEN 0 ELSE 1 END)::DOUBLE", 2)} AS servicing_cost_annual,
+  {_r("upb_ending_u * (0.0022::DOUBLE + 0.0041::DOUBLE * CAST(escrowed AS INT)) * short_rate / 100.0::DOUBLE"
+      " * 0.72::DOUBLE", 2)} AS float_income,
+  {_r("21.0::DOUBLE / 12.0::DOUBLE", 2)} AS ancillary_income
+FROM panel
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {SERVICING_BOOK_CTE}
+SELECT loan_id, as_of_month, upb_ending, CAST(ltv > 80 AS INT) AS escrow_flag, occupancy, loan_type, fico
+FROM panel WHERE as_of_month = (SELECT max(as_of_month) FROM panel) AND upb_ending > 0
+"""
+
+DELINQUENCY_MIX_SQL = f"""
+WITH {SERVICING_BOOK_CTE},
+snap AS (SELECT * FROM panel WHERE as_of_month = (SELECT max(as_of_month) FROM panel) AND upb_ending > 0)
+SELECT delinquency_status, count(*) AS loans,
+       100.0::DOUBLE * count(*) / (SELECT count(*) FROM snap) AS pct_of_loans,
+       100.0::DOUBLE * (SELECT count(*) FROM snap WHERE delinquency_status = 'Current') / (SELECT count(*) FROM snap)
+         AS pct_current,
+       100.0::DOUBLE * (SELECT count(*) FROM snap WHERE delinquency_status IN ('90+ DPD', 'Foreclosure', 'REO'))
+         / (SELECT count(*) FROM snap) AS pct_serious
+FROM snap GROUP BY delinquency_status
+"""
+
+SERVICING_PORTFOLIO_SHARE_SQL = f"""
+WITH {SERVICING_BOOK_CTE},
+live AS (SELECT *, CAST(date_trunc('quarter', as_of_month) AS DATE) AS quarter_start FROM panel
+         WHERE upb_ending > 0),
+last_month AS (SELECT quarter_start, max(as_of_month) AS month_used FROM live GROUP BY 1)
+SELECT l.quarter_start, m.month_used, sum(upb_ending) AS total_upb,
+       sum(CASE WHEN loan_type = 'VA' THEN upb_ending ELSE 0 END) / sum(upb_ending) AS product_share,
+       avg(annualized_cpr) AS avg_cpr
+FROM live l JOIN last_month m ON l.quarter_start = m.quarter_start AND l.as_of_month = m.month_used
+GROUP BY 1, 2
+"""
+
+PREPAY_S_CURVE_SQL = f"""
+WITH {SERVICING_BOOK_CTE},
+b AS (SELECT *, floor(rate_incentive / 0.25::DOUBLE) * 0.25::DOUBLE + 0.0::DOUBLE AS incentive_bin FROM panel),
+g AS (SELECT incentive_bin, count(*) AS loan_months, sum(unscheduled_principal) AS prepaid,
+             sum(upb_beginning - scheduled_principal) AS exposed, avg(annualized_cpr) AS modelled_cpr
+      FROM b GROUP BY 1)
+SELECT incentive_bin, loan_months,
+       CASE WHEN exposed = 0 THEN NULL ELSE prepaid / exposed END AS realised_smm,
+       CASE WHEN exposed = 0 THEN NULL ELSE 1.0::DOUBLE - pow(1.0::DOUBLE - prepaid / exposed, 12.0::DOUBLE) END
+         AS realised_cpr,
+       modelled_cpr
+FROM g
+"""
+
+ROLL_RATE_MATRIX_SQL = f"""
+WITH {SERVICING_BOOK_CTE},
+t AS (SELECT bom_status AS from_status, delinquency_status AS to_status FROM panel WHERE idx > 1)
+SELECT from_status, to_status, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share
+FROM t GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {SERVICING_BOOK_CTE},
+a AS (SELECT funding_month AS vintage_month, CAST(date_diff('month', funding_month, as_of_month) AS INT)
+             AS age_months, loan_id, upb_ending FROM panel),
+base AS (SELECT vintage_month, count(*) AS loans0 FROM a WHERE age_months = 0 GROUP BY 1),
+amt AS (SELECT funding_month AS vintage_month, sum(loan_amount) AS amount
+        FROM (SELECT DISTINCT loan_id, funding_month, loan_amount FROM panel) GROUP BY 1),
+g AS (SELECT vintage_month, age_months, count(*) AS loans, sum(upb_ending) AS upb
+      FROM a WHERE upb_ending > 0 GROUP BY 1, 2)
+SELECT g.vintage_month, g.age_months, g.loans, g.loans / base.loans0 AS loan_share, g.upb / amt.amount AS upb_share
+FROM g LEFT JOIN base USING (vintage_month) LEFT JOIN amt USING (vintage_month)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "stage_durations": STAGE_DURATIONS_SQL,
     "period_and_tier": PERIOD_AND_TIER_SQL,
@@ -703,6 +926,20 @@ ORACLE_SQL: dict[str, str] = {
     "vendor_spikes": VENDOR_SPIKES_SQL,
     "servicing_tape_ingest": SERVICING_TAPE_INGEST_SQL,
     "servicing_late_arrivals_stream": SERVICING_LATE_ARRIVALS_STREAM_SQL,
+    "servicing_months": SERVICING_MONTHS_SQL,
+    "amortization": AMORTIZATION_SQL,
+    "prepay_burnout": PREPAY_BURNOUT_SQL,
+    "prepay_speeds": PREPAY_SPEEDS_SQL,
+    "credit_risk_scores": CREDIT_RISK_SCORES_SQL,
+    "delinquency_streaks": DELINQUENCY_STREAKS_SQL,
+    "escrow_advances": ESCROW_ADVANCES_SQL,
+    "servicing_economics": SERVICING_ECONOMICS_SQL,
+    "latest_snapshot": LATEST_SNAPSHOT_SQL,
+    "delinquency_mix": DELINQUENCY_MIX_SQL,
+    "servicing_portfolio_share": SERVICING_PORTFOLIO_SHARE_SQL,
+    "prepay_s_curve": PREPAY_S_CURVE_SQL,
+    "roll_rate_matrix": ROLL_RATE_MATRIX_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -736,4 +973,11 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "rate_trend": ("week_start",), "monthly_resample": ("month",), "refi_incentive": ("day",),
     "daily_arrivals": ("day",), "vendor_spikes": ("vendor_id", "order_month"),
     "servicing_tape_ingest": ("loan_id", "as_of_month"), "servicing_late_arrivals_stream": ("as_of_month",),
+    "servicing_months": ("loan_id", "as_of_month"), "amortization": ("loan_id", "as_of_month"),
+    "prepay_burnout": ("loan_id", "as_of_month"), "prepay_speeds": ("loan_id", "as_of_month"),
+    "credit_risk_scores": ("loan_id", "as_of_month"), "delinquency_streaks": ("loan_id", "as_of_month"),
+    "escrow_advances": ("loan_id", "as_of_month"), "servicing_economics": ("loan_id", "as_of_month"),
+    "latest_snapshot": ("loan_id",), "delinquency_mix": ("delinquency_status",),
+    "servicing_portfolio_share": ("quarter_start",), "prepay_s_curve": ("incentive_bin",),
+    "roll_rate_matrix": ("from_status", "to_status"), "cohort_retention": ("vintage_month", "age_months"),
 }
