@@ -870,6 +870,216 @@ SELECT g.vintage_month, g.age_months, g.loans, g.loans / base.loans0 AS loan_sha
 FROM g LEFT JOIN base USING (vintage_month) LEFT JOIN amt USING (vintage_month)
 """
 
+
+# ---------------------------------------------------------------- loans, calendar and pipeline
+RATE_VS_MARKET_SQL = """
+WITH lender AS (SELECT CAST(date_trunc('month', funded_date) AS DATE) AS month, avg(note_rate) AS lender_rate
+                FROM mortgage_loans WHERE status = 'Funded' AND funded_date IS NOT NULL GROUP BY 1),
+means AS (SELECT CAST(date_trunc('month', week_start) AS DATE) AS month, avg(market_rate_30yr) AS r
+          FROM rate_quotes GROUP BY 1),
+picked AS (
+  SELECT l.month, l.lender_rate,
+         coalesce((SELECT r FROM means m WHERE m.month <= l.month ORDER BY m.month DESC LIMIT 1),
+                  (SELECT r FROM means m WHERE m.month > l.month ORDER BY m.month LIMIT 1)) AS market_rate
+  FROM lender l)
+SELECT month, lender_rate, market_rate, market_rate - lender_rate AS advantage FROM picked
+"""
+
+# Stage name with its entry and exit milestones, in pipeline order.
+QUEUE_STAGES = (
+    ("Document Collection", "application_date", "docs_received"),
+    ("Processing", "processing_start", "processing_end"),
+    ("Appraisal", "appraisal_ordered", "appraisal_received"),
+    ("Underwriting", "underwriting_start", "underwriting_end"),
+    ("Condition Clearing", "conditional_approval_date", "final_conditions_cleared"),
+    ("Clear to Close", "ctc_date", "funded_date"),
+)
+
+DAILY_QUEUE_CTE = "stays AS (" + " UNION ALL ".join(
+    f"SELECT branch_id, '{name}' AS stage, CAST({a} AS DATE) AS entry_day, CAST({b} AS DATE) AS exit_day "
+    f"FROM mortgage_loans" for name, a, b in QUEUE_STAGES) + """),
+deltas AS (SELECT branch_id, stage, entry_day AS day, 1 AS delta FROM stays WHERE entry_day IS NOT NULL
+           UNION ALL
+           SELECT branch_id, stage, coalesce(exit_day, DATE '2025-12-31'), -1 FROM stays WHERE entry_day IS NOT NULL),
+net AS (SELECT branch_id, stage, day, sum(delta) AS delta FROM deltas
+        WHERE day BETWEEN DATE '2024-01-01' AND DATE '2025-12-31' GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+grid AS (SELECT k.branch_id, k.stage, days.day FROM (SELECT DISTINCT branch_id, stage FROM net) k CROSS JOIN days),
+depth AS (SELECT g.day AS snapshot_date, g.branch_id, g.stage,
+                 sum(coalesce(n.delta, 0)) OVER (PARTITION BY g.branch_id, g.stage ORDER BY g.day) AS depth
+          FROM grid g LEFT JOIN net n USING (branch_id, stage, day)),
+queue AS (SELECT snapshot_date, branch_id, stage, CAST(depth AS INT) AS loans_in_stage FROM depth WHERE depth > 0)
+"""
+
+DAILY_QUEUE_BUILD_SQL = f"WITH {DAILY_QUEUE_CTE} SELECT * FROM queue"
+
+QUEUE_SUMMARY_SQL = f"""
+WITH {DAILY_QUEUE_CTE},
+daily AS (SELECT stage, snapshot_date, sum(loans_in_stage) AS depth FROM queue GROUP BY 1, 2)
+SELECT stage, avg(depth) FILTER (WHERE depth > 0) AS avg_depth_stored, sum(depth) / 731.0::DOUBLE AS avg_depth_all
+FROM daily GROUP BY stage
+"""
+
+# Observed US federal holidays, 2024 to 2026 (the business calendar's list).
+HOLIDAYS_SQL = ", ".join(f"DATE '{d}'" for d in (
+    "2024-01-01", "2024-01-15", "2024-02-19", "2024-05-27", "2024-06-19", "2024-07-04", "2024-09-02",
+    "2024-10-14", "2024-11-11", "2024-11-28", "2024-12-25",
+    "2025-01-01", "2025-01-20", "2025-02-17", "2025-05-26", "2025-06-19", "2025-07-04", "2025-09-01",
+    "2025-10-13", "2025-11-11", "2025-11-27", "2025-12-25",
+    "2026-01-01", "2026-01-19", "2026-02-16", "2026-05-25", "2026-06-19", "2026-07-03", "2026-09-07",
+    "2026-10-12", "2026-11-11", "2026-11-26", "2026-12-25"))
+
+CALENDAR_CTE = f"""
+cal AS (
+  SELECT day, day IN ({HOLIDAYS_SQL}) AS is_holiday, dayofweek(day) IN (0, 6) AS is_weekend,
+         date_diff('day', day, last_day(day)) <= 4 AS is_month_end_rush
+  FROM (SELECT CAST(unnest(generate_series(DATE '2023-12-01', DATE '2027-01-31', INTERVAL 1 DAY)) AS DATE) AS day))
+"""
+
+BUSINESS_DAY_ROLL_SQL = f"""
+WITH {CALENDAR_CTE},
+nxt AS (SELECT c.day, (SELECT min(b.day) FROM cal b WHERE b.day >= c.day AND NOT b.is_holiday AND NOT b.is_weekend)
+               AS business_day FROM cal c)
+SELECT l.loan_id,
+       CASE WHEN l.funded_date IS NULL THEN NULL
+            ELSE l.funded_date + INTERVAL (date_diff('day', CAST(l.funded_date AS DATE), n.business_day)) DAY END
+         AS rolled_funded_date
+FROM mortgage_loans l LEFT JOIN nxt n ON n.day = CAST(l.funded_date AS DATE)
+"""
+
+CALENDAR_EFFECTS_SQL = f"""
+WITH {CALENDAR_CTE},
+typed AS (SELECT day, CASE WHEN is_holiday THEN 'Holiday' WHEN is_weekend THEN 'Weekend'
+                           WHEN is_month_end_rush THEN 'Month End Rush' ELSE 'Weekday' END AS day_type
+          FROM cal WHERE day BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'),
+apps AS (SELECT CAST(application_date AS DATE) AS day, count(*) AS n FROM mortgage_loans GROUP BY 1),
+funds AS (SELECT CAST(funded_date AS DATE) AS day, count(*) AS n FROM mortgage_loans
+          WHERE funded_date IS NOT NULL GROUP BY 1)
+SELECT day_type, count(*) AS days, coalesce(sum(a.n), 0) / count(*) AS applications_per_day,
+       coalesce(sum(f.n), 0) / count(*) AS fundings_per_day
+FROM typed t LEFT JOIN apps a USING (day) LEFT JOIN funds f USING (day)
+GROUP BY day_type
+"""
+
+BACKLOG_EWMA_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE)
+              AS day),
+c AS (SELECT CAST(application_date AS DATE) AS day, count(*) AS n FROM mortgage_loans GROUP BY 1),
+x AS (SELECT day, avg(coalesce(n, 0)) OVER (ORDER BY day ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS x,
+             row_number() OVER (ORDER BY day) - 1 AS i
+      FROM days LEFT JOIN c USING (day)),
+b AS (SELECT day, x,
+             sum(x * pow(2.0::DOUBLE, i / 52.0::DOUBLE)) OVER (ORDER BY day) /
+             sum(pow(2.0::DOUBLE, i / 52.0::DOUBLE)) OVER (ORDER BY day) AS backlog
+      FROM x)
+SELECT day, backlog, 0.38::DOUBLE * x + 0.62::DOUBLE * backlog AS demand FROM b
+"""
+
+RISK_BASED_PRICING_SQL = """
+WITH q AS (SELECT week_start, market_rate_30yr FROM rate_quotes),
+priced AS (
+  SELECT l.loan_id, l.note_rate,
+         coalesce((SELECT market_rate_30yr FROM q WHERE q.week_start <= CAST(l.application_date AS DATE)
+                   ORDER BY week_start DESC LIMIT 1),
+                  (SELECT market_rate_30yr FROM q ORDER BY week_start LIMIT 1)) AS market_rate,
+         (CASE WHEN fico < 660 THEN 0.62 WHEN fico < 700 THEN 0.34 WHEN fico < 740 THEN 0.14 ELSE 0 END
+          + CASE WHEN ltv > 90 THEN 0.22 ELSE 0 END
+          + CASE occupancy WHEN 'Investment' THEN 0.71 WHEN 'Second Home' THEN 0.34 ELSE 0 END
+          + CASE loan_type WHEN 'VA' THEN -0.28 WHEN 'FHA' THEN -0.18 WHEN 'USDA' THEN -0.22
+                           WHEN 'Jumbo' THEN 0.12 ELSE 0 END
+          + CASE WHEN loan_purpose = 'Cash-Out Refi' THEN 0.28 ELSE 0 END)::DOUBLE AS addons
+  FROM mortgage_loans l),
+m AS (SELECT *, round_even(least(greatest(market_rate + addons, 3.5::DOUBLE), 10.5::DOUBLE) * 1000.0::DOUBLE, 0)
+               / 1000.0::DOUBLE AS model_rate FROM priced)
+SELECT loan_id, market_rate, model_rate,
+       round_even((note_rate - model_rate) * 1000.0::DOUBLE, 0) / 1000.0::DOUBLE + 0.0::DOUBLE AS rate_gap
+FROM m
+"""
+
+ELIGIBILITY_LIMITS_SQL = """
+WITH b AS (
+  SELECT loan_id, ltv, fico, loan_amount, loan_type, loan_purpose, upper(trim(occupancy)) AS occ,
+    CASE loan_type
+      WHEN 'Conventional' THEN CASE loan_purpose WHEN 'Purchase' THEN 97 WHEN 'Rate-Term Refi' THEN 95
+                                                 WHEN 'Cash-Out Refi' THEN 80 END
+      WHEN 'FHA' THEN CASE loan_purpose WHEN 'Purchase' THEN 96.5 WHEN 'Rate-Term Refi' THEN 97.75
+                                        WHEN 'Cash-Out Refi' THEN 80 END
+      WHEN 'VA' THEN CASE loan_purpose WHEN 'Purchase' THEN 100 WHEN 'Rate-Term Refi' THEN 100
+                                       WHEN 'Cash-Out Refi' THEN 90 END
+      WHEN 'USDA' THEN CASE loan_purpose WHEN 'Purchase' THEN 100 WHEN 'Rate-Term Refi' THEN 100 END
+      WHEN 'Jumbo' THEN CASE loan_purpose WHEN 'Purchase' THEN 89.9 WHEN 'Rate-Term Refi' THEN 80
+                                          WHEN 'Cash-Out Refi' THEN 75 END
+      ELSE 97 END::DOUBLE AS program_cap,
+    CASE loan_type WHEN 'Conventional' THEN 620 WHEN 'FHA' THEN 580 WHEN 'VA' THEN 580 WHEN 'USDA' THEN 640
+                   WHEN 'Jumbo' THEN 700 ELSE 620 END AS min_fico
+  FROM mortgage_loans),
+c AS (SELECT *, CASE WHEN program_cap IS NOT NULL THEN
+                  least(program_cap, CASE occ WHEN 'INVESTMENT' THEN 85 WHEN 'SECOND HOME' THEN 90
+                                              ELSE 100 END::DOUBLE) END AS max_ltv FROM b)
+SELECT loan_id, max_ltv, CAST(min_fico AS INT) AS min_fico, max_ltv - ltv AS ltv_headroom,
+  list_filter([
+    CASE WHEN coalesce(ltv > max_ltv, false) THEN 'ltv' END,
+    CASE WHEN coalesce(CASE loan_type WHEN 'Conventional' THEN loan_amount > 806500 WHEN 'FHA' THEN loan_amount > 524225
+                                      WHEN 'VA' THEN loan_amount > 1500000 WHEN 'USDA' THEN loan_amount > 377600
+                                      WHEN 'Jumbo' THEN loan_amount <= 806500 END, false) THEN 'amount' END,
+    CASE WHEN coalesce(fico < min_fico, false) THEN 'fico' END,
+    CASE WHEN coalesce(loan_type IN ('FHA', 'VA', 'USDA') AND occ <> 'PRIMARY RESIDENCE', false) THEN 'occupancy' END,
+    CASE WHEN loan_type = 'USDA' AND loan_purpose = 'Cash-Out Refi' THEN 'purpose' END], lambda x: x IS NOT NULL)
+    AS rules_broken
+FROM c
+"""
+
+VENDOR_COVERAGE_SQL = """
+WITH tokens AS (SELECT vendor_id, is_national, trim(unnest(string_split(coverage_states, ','))) AS token
+                FROM appraisal_vendors),
+loans AS (SELECT l.loan_id, l.amc_vendor_id, c.state FROM mortgage_loans l LEFT JOIN counties c ON l.geo_id = c.geo_id),
+cov AS (SELECT DISTINCT s.state, t.vendor_id, t.is_national
+        FROM (SELECT DISTINCT state FROM counties) s JOIN tokens t ON t.token = s.state OR t.token = 'ALL'),
+per_state AS (SELECT state, list_sort(list(DISTINCT vendor_id)) AS eligible_vendors,
+                     coalesce(min(vendor_id) FILTER (WHERE is_national = 0),
+                              min(vendor_id) FILTER (WHERE is_national <> 0)) AS preferred_vendor
+              FROM cov GROUP BY state)
+SELECT l.loan_id, coalesce(p.eligible_vendors, []::VARCHAR[]) AS eligible_vendors, p.preferred_vendor,
+       CASE WHEN l.amc_vendor_id IS NULL THEN NULL
+            ELSE list_contains(coalesce(p.eligible_vendors, []::VARCHAR[]), l.amc_vendor_id) END AS assigned_eligible
+FROM loans l LEFT JOIN per_state p ON l.state = p.state
+"""
+
+REAPPLICATION_CTE = """
+r AS (SELECT loan_id, status, fallout_reason, CAST(application_date AS DATE) AS app_day, geo_id, branch_id,
+             loan_type, loan_purpose, loan_amount, fico, CASE WHEN dti < 1 THEN dti * 100 ELSE dti END AS dti
+      FROM mortgage_loans),
+pairs AS (
+  SELECT b.loan_id, a.loan_id AS original_loan_id, CAST(date_diff('day', a.app_day, b.app_day) AS INT) AS days_between
+  FROM r a JOIN r b
+    ON a.geo_id = b.geo_id AND a.branch_id = b.branch_id AND a.loan_type = b.loan_type
+   AND a.loan_purpose = b.loan_purpose AND a.loan_amount = b.loan_amount
+   AND date_diff('day', a.app_day, b.app_day) BETWEEN 20 AND 75
+  WHERE a.status = 'Fallout' AND starts_with(a.fallout_reason, 'Denied')
+    AND (a.fico IS NULL OR b.fico IS NULL OR b.fico - a.fico BETWEEN 2 AND 25)
+    AND (a.dti IS NULL OR b.dti IS NULL OR a.dti - b.dti BETWEEN 0.5 AND 4.5)),
+matches AS (SELECT loan_id, original_loan_id, days_between FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY days_between, original_loan_id) AS rn FROM pairs)
+  WHERE rn = 1)
+"""
+
+REAPPLICATION_MATCH_SQL = f"WITH {REAPPLICATION_CTE} SELECT * FROM matches"
+
+COHORT_COMPARE_SQL = f"""
+WITH {REAPPLICATION_CTE},
+t AS (SELECT l.*, CASE WHEN l.loan_id IN (SELECT loan_id FROM matches) THEN 'member' ELSE 'other' END AS cohort,
+             {_days("application_date", "funded_date")} AS days_total_cycle
+      FROM mortgage_loans l)
+SELECT cohort, count(*) AS loans, avg(CASE WHEN status = 'Funded' THEN 1.0 ELSE 0.0 END)::DOUBLE AS funded_share,
+       avg(days_total_cycle) AS avg_total_cycle, avg(loan_amount) AS avg_amount
+FROM t GROUP BY cohort
+"""
+
+CSV_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in (
+        "mortgage_loans", "loan_conditions", "servicing_events", "msr_trades", "rate_quotes", "counties",
+        "branches", "staff", "appraisal_vendors", "branch_staffing"))
+
 ORACLE_SQL: dict[str, str] = {
     "stage_durations": STAGE_DURATIONS_SQL,
     "period_and_tier": PERIOD_AND_TIER_SQL,
@@ -940,6 +1150,18 @@ ORACLE_SQL: dict[str, str] = {
     "prepay_s_curve": PREPAY_S_CURVE_SQL,
     "roll_rate_matrix": ROLL_RATE_MATRIX_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
+    "rate_vs_market": RATE_VS_MARKET_SQL,
+    "daily_queue_build": DAILY_QUEUE_BUILD_SQL,
+    "queue_summary": QUEUE_SUMMARY_SQL,
+    "business_day_roll": BUSINESS_DAY_ROLL_SQL,
+    "calendar_effects": CALENDAR_EFFECTS_SQL,
+    "backlog_ewma": BACKLOG_EWMA_SQL,
+    "risk_based_pricing": RISK_BASED_PRICING_SQL,
+    "eligibility_limits": ELIGIBILITY_LIMITS_SQL,
+    "vendor_coverage": VENDOR_COVERAGE_SQL,
+    "reapplication_match": REAPPLICATION_MATCH_SQL,
+    "cohort_compare": COHORT_COMPARE_SQL,
+    "csv_export": CSV_EXPORT_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -980,4 +1202,9 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "latest_snapshot": ("loan_id",), "delinquency_mix": ("delinquency_status",),
     "servicing_portfolio_share": ("quarter_start",), "prepay_s_curve": ("incentive_bin",),
     "roll_rate_matrix": ("from_status", "to_status"), "cohort_retention": ("vintage_month", "age_months"),
+    "rate_vs_market": ("month",), "daily_queue_build": ("snapshot_date", "branch_id", "stage"),
+    "queue_summary": ("stage",), "business_day_roll": ("loan_id",), "calendar_effects": ("day_type",),
+    "backlog_ewma": ("day",), "risk_based_pricing": ("loan_id",), "eligibility_limits": ("loan_id",),
+    "vendor_coverage": ("loan_id",), "reapplication_match": ("loan_id",), "cohort_compare": ("cohort",),
+    "csv_export": ("table_name",),
 }
