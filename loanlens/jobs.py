@@ -169,7 +169,7 @@ def condition_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     conditions(t).write.mode("errorifexists").parquet(f"{run}/fact_condition")
     (t.loan_conditions.join(t.mortgage_loans.select("loan_id"), "loan_id", "left_anti")
      .write.mode("errorifexists").parquet(f"{run}/quarantine"))
-    export.mark_latest(root, run)
+    export.mark_latest(spark, root, run, data_dir, ["fact_condition", "quarantine"])
     return spark.read.parquet(f"{run}/fact_condition")
 
 
@@ -427,7 +427,7 @@ def daily_queue_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run = export.new_run_folder(root)
     (queue.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM"))
      .write.mode("errorifexists").partitionBy("snapshot_month").parquet(f"{run}/fact_daily_queue"))
-    export.mark_latest(root, run)
+    export.mark_latest(spark, root, run, data_dir, ["fact_daily_queue"])
     return spark.read.parquet(f"{run}/fact_daily_queue").select(
         "snapshot_date", "branch_id", "stage", "loans_in_stage")
 
@@ -554,7 +554,7 @@ def servicing_late_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFr
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     tables = {name: t.table(name) for name in TABLE_NAMES}
-    return export.csv_export(spark, tables, f"{work_dir(spark)}/csv_export")
+    return export.csv_export(spark, tables, f"{work_dir(spark)}/csv_export", data_dir)
 
 
 def published_tables(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
@@ -587,7 +587,7 @@ VIEW_BUILDERS = {
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return export.warehouse_publish(spark, published_tables(spark, t), f"{work_dir(spark)}/warehouse")
+    return export.warehouse_publish(spark, published_tables(spark, t), f"{work_dir(spark)}/warehouse", data_dir)
 
 
 # An example of the ad hoc questions the warehouse answers: funded cycle time
@@ -602,11 +602,9 @@ GROUP BY shock_period, market_tier
 
 def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_WAREHOUSE_SQL) -> DataFrame:
     root = f"{work_dir(spark)}/warehouse"
-    try:
-        export.latest_run(root)
-    except FileNotFoundError:
-        warehouse_publish(spark, data_dir)
-    return export.warehouse_sql(spark, root, sql, VIEW_BUILDERS)
+    if export.latest_run(spark, root, data_dir) is None:
+        warehouse_publish(spark, data_dir).collect()
+    return export.warehouse_sql(spark, root, sql, VIEW_BUILDERS, data_dir)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,9 +134,10 @@ def state_vendor_coverage(vendors: DataFrame, counties: DataFrame) -> DataFrame:
         "vendor_id", "is_national",
         F.explode(F.split("coverage_states", ",")).alias("token")
     ).withColumn("token", F.trim("token"))
-    states = counties.select(F.col("state").alias("property_state")).distinct()
-    pairs = states.join(F.broadcast(tokens),
-                        (F.col("token") == F.col("property_state")) | (F.col("token") == "ALL"))
+    # Each state matches its own code and the ALL sentinel, so the match is an equi-join.
+    states = (counties.select(F.col("state").alias("property_state")).distinct()
+              .withColumn("token", F.explode(F.array(F.col("property_state"), F.lit("ALL")))))
+    pairs = states.join(F.broadcast(tokens), "token")
     return (pairs.groupBy("property_state").agg(
         F.array_sort(F.collect_set("vendor_id")).alias("eligible_vendors"),
         F.coalesce(F.min(F.when(F.col("is_national") == 0, F.col("vendor_id"))),

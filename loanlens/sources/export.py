@@ -8,37 +8,50 @@ replaces the earlier one for every reader without deleting any files.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
-LATEST_MARKER = "_LATEST"
+RUNS_FOLDER = "_runs"
 
 
 def new_run_folder(root: str) -> str:
     """A fresh, never-used folder under ``root`` for one run's output."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{root.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def mark_latest(root: str, run_folder: str) -> None:
-    """Record ``run_folder`` as the latest run of ``root``."""
-    if root.startswith("file:") or "://" not in root:
-        local = root.replace("file:", "", 1) if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        tmp = f"{local}/{LATEST_MARKER}.{uuid.uuid4().hex}"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(run_folder)
-        os.replace(tmp, f"{local}/{LATEST_MARKER}")
+def mark_latest(spark: SparkSession, root: str, run_folder: str, source: str = "",
+                tables: list[str] | None = None) -> None:
+    """Record a finished run of ``root``: its folder, source data folder and table names.
+
+    Each run adds its own one-line JSON record under ``root/_runs`` through
+    Spark, so the record works on any file system the cluster reaches, and
+    no earlier file is overwritten or deleted.
+    """
+    name = run_folder.rstrip("/").rsplit("/", 1)[-1].replace("=", "-")
+    record = spark.createDataFrame([(run_folder, source, list(tables or []))],
+                                   "run string, source string, tables array<string>")
+    record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{RUNS_FOLDER}/{name}")
 
 
-def latest_run(root: str) -> str:
-    local = root.replace("file:", "", 1) if root.startswith("file:") else root
-    with open(f"{local}/{LATEST_MARKER}", encoding="utf-8") as f:
-        return f.read().strip()
+def latest_run(spark: SparkSession, root: str, source: str | None = None):
+    """The latest recorded run of ``root`` (optionally from one source folder), or None.
+
+    Run folder names start with a UTC time stamp, so the greatest name is the
+    newest run. Returns the record as a Row with ``run``, ``source`` and ``tables``.
+    """
+    try:
+        records = (spark.read.schema("run string, source string, tables array<string>")
+                   .option("recursiveFileLookup", True).json(f"{root.rstrip('/')}/{RUNS_FOLDER}"))
+    except AnalysisException:
+        return None
+    if source is not None:
+        records = records.filter(F.col("source") == source)
+    return records.orderBy(F.col("run").desc()).limit(1).first()
 
 
 # ---------------------------------------------------------------- csv
@@ -63,7 +76,7 @@ def _iso_dates(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str, source: str = "") -> DataFrame:
     """Write each table as one folder of headed CSV and report its row count.
 
     Counts are read back from the written files, so they prove the round
@@ -73,7 +86,7 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
     for name, df in tables.items():
         (_iso_dates(df).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
          .csv(f"{run}/{name}"))
-    mark_latest(root, run)
+    mark_latest(spark, root, run, source, list(tables))
     counts = None
     for name in tables:
         back = (spark.read.option("header", True).option("multiLine", True).csv(f"{run}/{name}")
@@ -94,12 +107,15 @@ LAYOUT = {
 }
 
 
-def warehouse_publish(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def warehouse_publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                      source: str = "") -> DataFrame:
     """Write the published tables into a queryable store, laid out for month, state and branch filters.
 
     Facts are partitioned by month so month filters prune whole folders,
     and sorted within files by state and branch so Parquet statistics skip
-    row groups. Returns one row per table with its path and row count.
+    row groups. Rows are range-partitioned on the month and sort columns
+    first, so a large month is split over many tasks and files instead of
+    landing in one. Returns one row per table with its path and row count.
     """
     run = new_run_folder(root)
     for name, df in tables.items():
@@ -109,14 +125,13 @@ def warehouse_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
             out = out.withColumn("app_month", F.date_format("application_date", "yyyy-MM"))
         if name == "fact_daily_queue" and "snapshot_month" not in df.columns:
             out = out.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM"))
-        writer_df = out.repartition(part) if part else out
-        if sort_cols:
-            writer_df = writer_df.sortWithinPartitions(*[c for c in sort_cols if c in out.columns])
+        order = [c for c in ([part] if part else []) + list(sort_cols) if c in out.columns]
+        writer_df = out.repartitionByRange(*order).sortWithinPartitions(*order) if order else out
         writer = writer_df.write.mode("errorifexists")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(f"{run}/{name}")
-    mark_latest(root, run)
+    mark_latest(spark, root, run, source, list(tables))
     summary = None
     for name in tables:
         back = spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -125,15 +140,18 @@ def warehouse_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
     return summary
 
 
-def register_warehouse(spark: SparkSession, root: str, views: dict | None = None) -> list[str]:
+def register_warehouse(spark: SparkSession, root: str, views: dict | None = None,
+                       source: str | None = None) -> list[str]:
     """Expose the latest published tables, and the given view builders, as temporary views.
 
     ``views`` maps a view name to a function of a table lookup
     (``name -> DataFrame``) returning the view's DataFrame.
     """
-    run = latest_run(root)
-    local = run.replace("file:", "", 1) if run.startswith("file:") else run
-    names = sorted(n for n in os.listdir(local) if not n.startswith((".", "_")))
+    record = latest_run(spark, root, source)
+    if record is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    run = record["run"]
+    names = sorted(record["tables"])
     frames = {}
     for name in names:
         frames[name] = spark.read.parquet(f"{run}/{name}")
@@ -144,7 +162,8 @@ def register_warehouse(spark: SparkSession, root: str, views: dict | None = None
     return names
 
 
-def warehouse_sql(spark: SparkSession, root: str, sql: str, views: dict | None = None) -> DataFrame:
+def warehouse_sql(spark: SparkSession, root: str, sql: str, views: dict | None = None,
+                  source: str | None = None) -> DataFrame:
     """Answer SQL over the latest published tables and views, by name."""
-    register_warehouse(spark, root, views)
+    register_warehouse(spark, root, views, source)
     return spark.sql(sql)
