@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 RUNS_FOLDER = "_runs"
 
@@ -62,7 +62,15 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     nanoseconds; pass such a column as ``long`` in the schema and convert.
     """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))
+            .option("encoding", "UTF-8").option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def csv_schema(schema: StructType) -> StructType:
+    """The schema of a table as exported to CSV: dates and timestamps become dates."""
+    return StructType([StructField(f.name, DateType(), f.nullable)
+                       if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType)) else f
+                       for f in schema.fields])
 
 
 def _iso_dates(df: DataFrame) -> DataFrame:
@@ -84,7 +92,9 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str, sou
     """
     run = new_run_folder(root)
     for name, df in tables.items():
+        # Values are written as stored: the writer would otherwise trim white space.
         (_iso_dates(df).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{run}/{name}"))
     mark_latest(spark, root, run, source, list(tables))
     counts = None
