@@ -16,7 +16,7 @@ from loanlens.functions import params as P
 from loanlens.functions.calendar import date_dim
 from loanlens.operators import benchmarks, joins, loans as L, quality as Q, servicing as S, timeseries as T
 from loanlens.plans import analyses, dashboards, reports, validation, views
-from loanlens.session import work_dir
+from loanlens.session import materialize, work_dir
 from loanlens.sources import export
 from loanlens.sources.tables import TABLE_NAMES, Tables
 from loanlens.streaming import tapes as streams
@@ -627,9 +627,12 @@ def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_WAREHOU
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 41 checks. The servicing panel is written once to the shared work folder
+    and read back, so the snapshot, shock and history checks do not rebuild it."""
     t = Tables(spark, data_dir)
     fact = loan_fact(t)
-    snap = _snapshot(spark, t)
+    panel = materialize(spark, S.msr_panel(book(spark, t)), "validation_panel")
+    snap = S.latest_snapshot(panel, t.mortgage_loans)
     return validation.validation_report(
         tables={name: t.table(name) for name in TABLE_NAMES},
         fact=fact,
@@ -639,7 +642,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         concentration=analyses.delay_concentration(fact),
         fallout=analyses.fallout_by_period(fact),
         shocks=analyses.shock_sensitivity(S.rate_shock_revaluation(snap)),
-        history=analyses.prepay_history(S.msr_panel(book(spark, t))),
+        history=analyses.prepay_history(panel),
         mix=analyses.delinquency_mix(snap),
         missing=Q.missingness_profile(t.mortgage_loans),
         reapplications=Q.reapplication_match(t.mortgage_loans),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.calendar import month_spine
-from loanlens.functions.exprs import clip, date_lit, flag, lookup, month_start, round_half_even
+from loanlens.functions.exprs import (clip, date_lit, flag, lookup, month_start, months_between_starts,
+                                      round_half_even)
 from loanlens.operators.joins import monthly_rates
 
 
@@ -86,13 +87,26 @@ def rates_by_month(spark: SparkSession, rates: DataFrame) -> DataFrame:
 
 
 def servicing_months(spark: SparkSession, loans: DataFrame, tapes: DataFrame, rates: DataFrame,
-                     end: str = P.SERVICING_END) -> DataFrame:
+                     end: str = P.SERVICING_END, prepay: P.PrepaymentModel = P.PrepaymentModel()) -> DataFrame:
     """One row per retained funded loan per month from funding to exit or ``end``.
 
     ``tapes`` are resolved tape rows (:func:`resolve_tapes`). A month with no
     row or no status keeps the previous status (Current at first). The loan
     leaves after its first payoff or liquidation month. Loan attributes used
     downstream ride along.
+
+    The month-to-month state later steps need is computed here too, in two
+    window passes over one ``loan_id`` partitioning: the carried status and
+    the exit, then the BOM status and running counts. Every count looks only
+    backwards and months are consecutive, so the month number stands in for a
+    row index and dropping the months after an exit changes no kept row.
+    State columns start with ``_``:
+
+    - ``_month_no``: months since funding (0 in the funding month);
+    - ``_k``: earlier months that began paying (BOM Current or 30 DPD);
+    - ``_j``: earlier months with refinance incentive above the burnout threshold;
+    - ``_last_current`` / ``_last_reset``: month number of the latest month ending
+      Current / ending outside the escrow-advance states, up to this month.
     """
     base = retained_loans(loans).filter(F.col("funding_month") <= date_lit(end))
     months = base.withColumn("as_of_month", F.explode(F.sequence(
@@ -100,7 +114,13 @@ def servicing_months(spark: SparkSession, loans: DataFrame, tapes: DataFrame, ra
     tape = tapes.select("loan_id", "as_of_month",
                         F.col("delinquency_status").alias("_tape_status"),
                         F.col("paid_off_this_month").alias("_tape_paid_off"))
-    df = months.join(tape, ["loan_id", "as_of_month"], "left")
+    df = (months.join(tape, ["loan_id", "as_of_month"], "left")
+          .join(rates_by_month(spark, rates).select("as_of_month", "market_rate_30yr", "short_rate"),
+                "as_of_month", "left"))
+    df = df.withColumns({
+        "_month_no": months_between_starts("funding_month", "as_of_month"),
+        "rate_incentive": round_half_even(F.col("note_rate") - F.col("market_rate_30yr"), 3),
+    })
     exit_now = F.coalesce((F.col("_tape_paid_off") == 1) | (F.col("_tape_status") == "Liquidated"), F.lit(False))
     df = df.withColumns({
         "delinquency_status": F.coalesce(F.last("_tape_status", ignorenulls=True).over(up_to_here()),
@@ -108,12 +128,21 @@ def servicing_months(spark: SparkSession, loans: DataFrame, tapes: DataFrame, ra
         "_exits_before": F.coalesce(F.sum(flag(exit_now)).over(before_here()), F.lit(0)),
         "_exit_now": exit_now,
     }).filter(F.col("_exits_before") == 0)
-    df = df.withColumn("bom_status", F.coalesce(F.lag("delinquency_status").over(loan_month()), F.lit("Current")))
-    df = df.join(rates_by_month(spark, rates).select("as_of_month", "market_rate_30yr", "short_rate"),
-                 "as_of_month", "left")
+    status = F.col("delinquency_status")
+    paying = flag(status.isin(list(P.PAYING_STATES)))
+    # BOM status of month i is the status of month i - 1, so the paying months
+    # before month m are the first month (BOM Current) plus months 0..m-2 by status.
+    two_back = loan_month().rowsBetween(Window.unboundedPreceding, -2)
+    df = df.withColumns({
+        "bom_status": F.coalesce(F.lag(status).over(loan_month()), F.lit("Current")),
+        "_k": (flag(F.col("_month_no") >= 1) + F.coalesce(F.sum(paying).over(two_back), F.lit(0))).cast("double"),
+        "_j": F.coalesce(F.sum(flag(F.col("rate_incentive") > prepay.burnout_incentive)).over(before_here()),
+                         F.lit(0)).cast("double"),
+        "_last_current": F.max(F.when(status == "Current", F.col("_month_no"))).over(up_to_here()),
+        "_last_reset": F.max(F.when(~status.isin(list(P.ADVANCE_STATES)), F.col("_month_no"))).over(up_to_here()),
+    })
     return df.withColumns({
         "seasoning_months": round_half_even(F.datediff("as_of_month", "funding_month") / F.lit(30.44), 1),
-        "rate_incentive": round_half_even(F.col("note_rate") - F.col("market_rate_30yr"), 3),
         "is_new_addition": flag(F.col("as_of_month") == F.col("funding_month")),
         "paid_off_this_month": flag(F.col("_exit_now") & (F.col("_tape_paid_off") == 1)),
         "liquidated_this_month": flag(F.col("_exit_now") & (F.col("_tape_status") == "Liquidated")),
@@ -130,8 +159,9 @@ def amortization(months: DataFrame, model: P.ValuationModel = P.ValuationModel()
     """Level-payment balance, scheduled and unscheduled principal per month.
 
     Months in which the borrower did not pay add no interest, so the
-    beginning balance after ``k`` paying months has a closed form; ``k`` is a
-    running count over earlier months. A payoff prepays the balance left
+    beginning balance after ``k`` paying months has a closed form; ``k``
+    (``_k``) is the running count of earlier paying months from
+    :func:`servicing_months`. A payoff prepays the balance left
     after the scheduled part; a liquidation writes the balance to zero.
     Unrounded values are kept (``_``-prefixed) for downstream formulas.
     """
@@ -141,11 +171,7 @@ def amortization(months: DataFrame, model: P.ValuationModel = P.ValuationModel()
     principal = F.col("loan_amount")
     payment = principal * r_pay / (F.lit(1.0) - F.pow(F.lit(1.0) + r_pay, F.lit(-n)))
     paying = F.col("bom_status").isin(list(P.PAYING_STATES))
-    df = months.withColumns({
-        "_payment": payment,
-        "_k": F.coalesce(F.sum(flag(paying)).over(before_here()), F.lit(0)).cast("double"),
-        "_paying": paying,
-    })
+    df = months.withColumns({"_payment": payment, "_paying": paying})
     growth = F.pow(F.lit(1.0) + r, F.col("_k"))
     closed = principal * growth - F.col("_payment") * (growth - F.lit(1.0)) / r
     upb_beg = F.greatest(
@@ -172,12 +198,12 @@ def amortization(months: DataFrame, model: P.ValuationModel = P.ValuationModel()
 def prepay_burnout(months: DataFrame, model: P.PrepaymentModel = P.PrepaymentModel()) -> DataFrame:
     """Burnout: borrowers who had a strong incentive and stayed become slower to refinance.
 
-    ``j`` counts earlier months with incentive above the threshold, so a
-    month's own incentive only affects later months.
+    ``j`` (``_j`` from :func:`servicing_months`) counts earlier months with
+    incentive above the threshold, so a month's own incentive only affects
+    later months.
     """
-    j = F.coalesce(F.sum(flag(F.col("rate_incentive") > model.burnout_incentive)).over(before_here()), F.lit(0))
     return months.withColumn("burnout", F.greatest(
-        F.pow(F.lit(1.0 - model.burnout_decay), j.cast("double")), F.lit(model.burnout_floor)))
+        F.pow(F.lit(1.0 - model.burnout_decay), F.col("_j")), F.lit(model.burnout_floor)))
 
 
 def cpr_expr(incentive: Column, seasoning: Column, burnout: Column, occupancy: Column,
@@ -260,13 +286,11 @@ def expected_migration(spark: SparkSession, months_with_risk: DataFrame) -> Data
 def delinquency_streaks(months: DataFrame) -> DataFrame:
     """Consecutive months ending outside Current; a cure resets the count to 0.
 
-    Gaps and islands: the count is the distance to the latest Current month.
+    Gaps and islands: the count is the distance to the latest Current month
+    (``_last_current``), or to the month before funding when there is none.
     """
-    idx = F.row_number().over(loan_month())
-    df = months.withColumn("_idx", idx)
-    last_current = F.max(F.when(F.col("delinquency_status") == "Current", F.col("_idx"))).over(up_to_here())
-    return df.withColumn("months_delinquent", (F.col("_idx") - F.coalesce(last_current, F.lit(0))).cast("int")) \
-        .drop("_idx")
+    return months.withColumn("months_delinquent", (
+        F.col("_month_no") - F.coalesce(F.col("_last_current"), F.lit(-1))).cast("int"))
 
 
 def escrow_advances(months_with_payment: DataFrame, model: P.ValuationModel = P.ValuationModel()) -> DataFrame:
@@ -274,17 +298,14 @@ def escrow_advances(months_with_payment: DataFrame, model: P.ValuationModel = P.
 
     Each month ending 60 DPD or worse adds a share of the payment; any other
     month repays the balance to zero, so the balance is the share times the
-    length of the current serious run. Expects ``_payment`` (amortization).
+    length of the current serious run, the distance to ``_last_reset``.
+    Expects ``_payment`` (amortization).
     """
-    idx = F.row_number().over(loan_month())
-    df = months_with_payment.withColumn("_idx2", idx)
-    advancing = F.col("delinquency_status").isin(list(P.ADVANCE_STATES))
-    last_reset = F.max(F.when(~advancing, F.col("_idx2"))).over(up_to_here())
-    run = (F.col("_idx2") - F.coalesce(last_reset, F.lit(0))).cast("double")
+    run = (F.col("_month_no") - F.coalesce(F.col("_last_reset"), F.lit(-1))).cast("double")
     escrowed = F.col("ltv") > model.escrow_ltv
     balance = F.when(escrowed, run * F.lit(model.advance_share) * F.col("_payment")).otherwise(F.lit(0.0))
-    return df.withColumn("_escrow_advance", balance).withColumn(
-        "escrow_advance_balance", round_half_even("_escrow_advance", 2)).drop("_idx2")
+    return months_with_payment.withColumn("_escrow_advance", balance).withColumn(
+        "escrow_advance_balance", round_half_even("_escrow_advance", 2))
 
 
 # ---------------------------------------------------------------- economics
@@ -378,7 +399,7 @@ PANEL_COLUMNS = (
 
 
 def servicing_book(spark: SparkSession, loans: DataFrame, events: DataFrame, rates: DataFrame,
-                   end: str = P.SERVICING_END) -> DataFrame:
+                   end: str = P.SERVICING_END, prepay: P.PrepaymentModel = P.PrepaymentModel()) -> DataFrame:
     """Every servicing derivation on one loan × month frame, unrounded columns included.
 
     The tapes are restricted to known loans and resolved, then the months,
@@ -386,10 +407,10 @@ def servicing_book(spark: SparkSession, loans: DataFrame, events: DataFrame, rat
     roll-forward are added in turn. All windows share ``loan_month()``.
     """
     tapes = resolve_tapes(known_tapes(events, loans))
-    months = servicing_months(spark, loans, tapes, rates, end)
+    months = servicing_months(spark, loans, tapes, rates, end, prepay)
     df = amortization(months)
-    df = prepay_burnout(df)
-    df = prepay_speeds(df)
+    df = prepay_burnout(df, prepay)
+    df = prepay_speeds(df, prepay)
     df = credit_risk_scores(df)
     df = delinquency_streaks(df)
     df = escrow_advances(df)

@@ -43,6 +43,15 @@ class Thresholds:
     property_variants_min: int = 8
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """Save a small result to the session's checkpoint folder and cut its lineage.
+
+    Several checks read the same one-row aggregate; without this, the union
+    of checks would recompute the aggregate's inputs once per check.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _check(df: DataFrame, check_id: int, label: str, passed: Column, detail: Column) -> DataFrame:
     return df.select(F.lit(check_id).alias("check_id"), F.lit(label).alias("label"),
                      F.coalesce(passed, F.lit(False)).alias("passed"), detail.cast("string").alias("detail"))
@@ -70,21 +79,31 @@ def validation_report(tables: dict[str, DataFrame], fact: DataFrame, conditions_
     for name, df in tables.items():
         one = df.limit(1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
         present = one if present is None else present.unionByName(one)
-    add(_check(present.agg(F.count_if(F.col("n") > 0).alias("k"), F.count(F.lit(1)).alias("m")), 1,
+    add(_check(_once(present.agg(F.count_if(F.col("n") > 0).alias("k"), F.count(F.lit(1)).alias("m"))), 1,
                "all input tables present", F.col("k") == F.col("m"),
                F.format_string("%d of %d tables have rows", "k", "m")))
     n_views = fact.sparkSession.range(1).select(F.lit(len(view_names)).alias("v"))
     add(_check(n_views, 2, "7 analytical views present", F.col("v") == 7, F.format_string("found %d", "v")))
-    loans_n = fact.agg(F.count(F.lit(1)).alias("n"))
+    # One scan of the fact for every fact-level measure the checks use.
+    band = F.col("fico").between(700, 760)
+    fm = _once(fact.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.coalesce(test, F.lit(False))).alias(f"r{rid}") for rid, test in eligibility_rules()],
+        F.avg(F.when(band & (F.col("loan_type") == "VA"), F.col("note_rate"))).alias("va"),
+        F.avg(F.when(band & (F.col("loan_type") == "Conventional"), F.col("note_rate"))).alias("conv"),
+        F.count_if((F.col("branch_id") == th.dti_quirk_branch) & (F.col("dti") < 1)).alias("q"),
+        F.count_if(F.col("days_uw_queue_wait") < 0).alias("neg"),
+        F.count_distinct("property_type").alias("variants")))
+    loans_n = fm
     add(_check(loans_n, 3, f"loan count in {th.min_loans:,}-{th.max_loans:,} range",
                F.col("n").between(th.min_loans, th.max_loans), F.format_string("%d loans", "n")))
-    add(_check(conditions_orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("o")), 4,
+    add(_check(_once(conditions_orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("o"))), 4,
                "no orphaned conditions", F.col("o") == 0, F.format_string("%d orphans", "o")))
-    add(_check(tape_orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("o")), 5,
+    add(_check(_once(tape_orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("o"))), 5,
                "no orphaned servicing rows", F.col("o") == 0, F.format_string("%d orphans", "o")))
     # ---- bottleneck
-    b = bottleneck.agg(*[(_metric(bottleneck, m, "post") / _metric(bottleneck, m, "pre")).alias(m) for m in
-                         ("total_cycle", "appraisal_wait", "uw_queue_wait", "uw_touch", "condition_rounds")])
+    b = _once(bottleneck.agg(*[(_metric(bottleneck, m, "post") / _metric(bottleneck, m, "pre")).alias(m) for m in
+                               ("total_cycle", "appraisal_wait", "uw_queue_wait", "uw_touch", "condition_rounds")]))
     add(_check(b, 6, "cycle time materially worse post-shock", F.col("total_cycle") > th.cycle_ratio,
                F.format_string("ratio %.2f", "total_cycle")))
     add(_check(b, 7, "appraisal wait more than doubled", F.col("appraisal_wait") > th.appraisal_ratio,
@@ -97,10 +116,10 @@ def validation_report(tables: dict[str, DataFrame], fact: DataFrame, conditions_
     add(_check(b, 10, "condition rework increased", F.col("condition_rounds") > th.rounds_ratio,
                F.format_string("ratio %.2f", "condition_rounds")))
     # ---- geography
-    g = concentration.agg(_where("market_tier", "Rural", "share_of_loans").alias("ls"),
-                          _where("market_tier", "Rural", "share_of_delay_days").alias("ds"),
-                          _where("market_tier", "Rural", "avg_wait").alias("rw"),
-                          F.max(F.when(F.col("market_tier") == "Metro", F.col("avg_wait"))).alias("mw"))
+    g = _once(concentration.agg(_where("market_tier", "Rural", "share_of_loans").alias("ls"),
+                                _where("market_tier", "Rural", "share_of_delay_days").alias("ds"),
+                                _where("market_tier", "Rural", "avg_wait").alias("rw"),
+                                F.max(F.when(F.col("market_tier") == "Metro", F.col("avg_wait"))).alias("mw")))
     add(_check(g, 11, "rural is a minority of volume", F.col("ls").between(*th.rural_share),
                F.format_string("rural share %.3f", "ls")))
     add(_check(g, 12, "rural carries disproportionate delay", F.col("ds") > th.rural_delay_vs_share * F.col("ls"),
@@ -108,28 +127,30 @@ def validation_report(tables: dict[str, DataFrame], fact: DataFrame, conditions_
     add(_check(g, 13, "rural appraisal wait materially worse than metro",
                F.col("rw") > th.rural_wait_vs_metro * F.col("mw"), F.format_string("%.1f vs %.1f days", "rw", "mw")))
     # ---- fallout
-    f = fallout.agg(_where("shock_period", "Pre-Shock", "fallout_pct").alias("pre"),
-                    _where("shock_period", "Post-Shock", "fallout_pct").alias("post"),
-                    F.sum("lost_volume_m").alias("lost"))
+    f = _once(fallout.agg(_where("shock_period", "Pre-Shock", "fallout_pct").alias("pre"),
+                          _where("shock_period", "Post-Shock", "fallout_pct").alias("post"),
+                          F.sum("lost_volume_m").alias("lost")))
     add(_check(f, 14, "fallout rate rose after the shock", F.col("post") > th.fallout_ratio * F.col("pre"),
                F.format_string("%.1f%% -> %.1f%%", "pre", "post")))
     add(_check(f, 15, "fallout dollars are material", F.col("lost") > th.lost_volume_min_m,
                F.format_string("$%.0fM lost", "lost")))
     # ---- servicing value
-    s = shocks.agg(F.first("value_rises_with_rates").alias("vm"), F.first("cpr_falls_with_rates").alias("cm"),
-                   F.max(F.when(F.col("rate_shock_bp") == -100, F.col("pct_change_from_base"))).alias("down"),
-                   F.first("upside_smaller_than_downside").alias("asym"))
+    s = _once(shocks.agg(
+        F.first("value_rises_with_rates").alias("vm"), F.first("cpr_falls_with_rates").alias("cm"),
+        F.max(F.when(F.col("rate_shock_bp") == -100, F.col("pct_change_from_base"))).alias("down"),
+        F.first("upside_smaller_than_downside").alias("asym")))
     add(_check(s, 16, "servicing value rises with rates", F.col("vm"), F.format_string("monotonic %s", "vm")))
     add(_check(s, 17, "prepayment speed falls as rates rise", F.col("cm"), F.format_string("monotonic %s", "cm")))
     add(_check(s, 18, "downside sensitivity is realistic at -100bp", F.col("down").between(*th.down_100bp_range),
                F.format_string("%+.1f%% at -100bp", "down")))
     add(_check(s, 19, "upside is muted against downside", F.col("asym"), F.format_string("asymmetric %s", "asym")))
-    h = history.agg(F.first("cpr_ratio_after_before").alias("c"), F.first("multiple_ratio_after_before").alias("m"))
+    h = _once(history.agg(F.first("cpr_ratio_after_before").alias("c"),
+                          F.first("multiple_ratio_after_before").alias("m")))
     add(_check(h, 20, "prepayment spiked when rates fell", F.col("c") > th.historic_cpr_ratio,
                F.format_string("ratio %.2f", "c")))
     add(_check(h, 21, "multiple compressed when rates fell", F.col("m") < th.historic_multiple_ratio,
                F.format_string("ratio %.2f", "m")))
-    d = mix.agg(F.first("pct_current").alias("cur"), F.first("pct_serious").alias("ser"))
+    d = _once(mix.agg(F.first("pct_current").alias("cur"), F.first("pct_serious").alias("ser")))
     add(_check(d, 22, "portfolio is mostly performing", F.col("cur").between(*th.current_pct_range),
                F.format_string("%.1f%% current", "cur")))
     add(_check(d, 23, "serious delinquency is realistic", F.col("ser") < th.serious_pct_max,
@@ -141,38 +162,32 @@ def validation_report(tables: dict[str, DataFrame], fact: DataFrame, conditions_
                    "no investment property above 85% LTV", "no USDA cash-out refinances",
                    "conventional cash-out capped at 80% LTV", "FICO respects product minimums",
                    "CLTV never below LTV"]
-    rules = fact.agg(*[F.count_if(F.coalesce(test, F.lit(False))).alias(f"r{rid}")
-                       for rid, test in eligibility_rules()])
+    rules = fm
     for (rid, _), label in zip(eligibility_rules(), rule_labels):
         add(_check(rules, 23 + rid, label, F.col(f"r{rid}") == 0, F.format_string("%d violations", f"r{rid}")))
-    band = fact.filter(F.col("fico").between(700, 760)).agg(
-        F.avg(F.when(F.col("loan_type") == "VA", F.col("note_rate"))).alias("va"),
-        F.avg(F.when(F.col("loan_type") == "Conventional", F.col("note_rate"))).alias("conv"))
-    add(_check(band, 35, "VA prices below conventional at equal credit", F.col("va") < F.col("conv"),
+    add(_check(fm, 35, "VA prices below conventional at equal credit", F.col("va") < F.col("conv"),
                F.format_string("VA %.3f vs conventional %.3f", "va", "conv")))
     # ---- planted defects
-    miss = missing.filter(F.col("column_name") == "dti").agg(
+    miss = _once(missing.filter(F.col("column_name") == "dti").agg(
         F.max(F.when(F.col("channel") == "Wholesale", F.col("pct_null"))).alias("w"),
-        F.max(F.when(F.col("channel") == "Retail", F.col("pct_null"))).alias("r"))
+        F.max(F.when(F.col("channel") == "Retail", F.col("pct_null"))).alias("r")))
     add(_check(miss, 36, "missingness is non-random (Wholesale worst)", F.col("w") > th.missing_ratio * F.col("r"),
                F.format_string("Wholesale %.1f%% vs Retail %.1f%%", "w", "r")))
-    quirk = fact.agg(F.count_if((F.col("branch_id") == th.dti_quirk_branch) & (F.col("dti") < 1)).alias("q"))
-    add(_check(quirk, 37, f"DTI unit quirk present at {th.dti_quirk_branch}", F.col("q") > th.dti_quirk_min,
+    add(_check(fm, 37, f"DTI unit quirk present at {th.dti_quirk_branch}", F.col("q") > th.dti_quirk_min,
                F.format_string("%d fraction-format rows", "q")))
-    add(_check(reapplications.agg(F.count(F.lit(1)).alias("n")), 38, "near-copy reapplications present",
+    add(_check(_once(reapplications.agg(F.count(F.lit(1)).alias("n"))), 38, "near-copy reapplications present",
                F.col("n") >= th.reapplications_min, F.format_string("%d rows", "n")))
-    neg = fact.agg(F.count_if(F.col("days_uw_queue_wait") < 0).alias("n"))
-    add(_check(neg, 39, "out-of-sequence timestamps produce negative durations",
-               F.col("n") >= th.negative_waits_min, F.format_string("%d negative queue waits", "n")))
-    variants = fact.agg(F.count_distinct("property_type").alias("n"))
-    add(_check(variants, 40, "case and white-space variants present", F.col("n") > th.property_variants_min,
-               F.format_string("%d property_type strings", "n")))
-    sp = spikes.filter(F.year("order_month") == 2025).agg(F.count_if("is_spike").alias("n"))
+    add(_check(fm, 39, "out-of-sequence timestamps produce negative durations",
+               F.col("neg") >= th.negative_waits_min, F.format_string("%d negative queue waits", "neg")))
+    add(_check(fm, 40, "case and white-space variants present", F.col("variants") > th.property_variants_min,
+               F.format_string("%d property_type strings", "variants")))
+    sp = _once(spikes.filter(F.year("order_month") == 2025).agg(F.count_if("is_spike").alias("n")))
     add(_check(sp, 41, "a vendor outage shows as a monthly spike", F.col("n") > 0,
                F.format_string("%d vendor-months above the prior month", "n")))
     report = checks[0]
     for c in checks[1:]:
         report = report.unionByName(c)
+    report = _once(report)
     tally = report.agg(F.count_if("passed").alias("k"), F.count(F.lit(1)).alias("m")).select(
         F.lit(0).alias("check_id"), F.lit("tally").alias("label"), (F.col("k") == F.col("m")).alias("passed"),
         F.format_string("%d of %d checks passed", "k", "m").alias("detail"))

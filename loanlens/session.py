@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: timestamps are naive wall-clock values, so the
 # session time zone must not shift them; adaptive execution coalesces small
@@ -48,3 +48,16 @@ def work_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
+
+    Used where one large intermediate feeds several results: they read the
+    written table instead of recomputing its shuffles, and the lineage is cut,
+    so a lost executor recomputes from the written files, not from the inputs.
+    """
+    import uuid
+    path = f"{work_dir(spark)}/{name}/part-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
