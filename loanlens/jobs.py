@@ -582,7 +582,9 @@ def published_tables(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
         "fact_condition": conditions(t),
         "fact_daily_queue": T.daily_queue_depth(t.mortgage_loans, spark),
         "fact_msr_monthly": S.msr_panel(book(spark, t)),
-        "fact_msr_rate_shock": S.rate_shock_revaluation(_snapshot(spark, t)),
+        # Revalued from the panel as published, so the servicing book is built once.
+        "fact_msr_rate_shock": lambda written: S.rate_shock_revaluation(
+            S.latest_snapshot(written["fact_msr_monthly"], t.mortgage_loans)),
         "dim_date": date_dim(spark),
         "dim_rates": t.rate_quotes,
         "dim_geography": t.counties,

@@ -123,12 +123,19 @@ def warehouse_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
 
     Facts are partitioned by month so month filters prune whole folders,
     and sorted within files by state and branch so Parquet statistics skip
-    row groups. Rows are range-partitioned on the month and sort columns
-    first, so a large month is split over many tasks and files instead of
-    landing in one. Returns one row per table with its path and row count.
+    row groups. Rows are rebalanced on the month before writing, so a
+    large month is split over many tasks and files instead of landing in
+    one, and each month gets few files. A value of ``tables`` may be a function of the tables
+    written so far (name to DataFrame read back), so a table derived from
+    another is built from its files rather than recomputed. Returns one row
+    per table with its path and row count.
     """
     run = new_run_folder(root)
+    written: dict[str, DataFrame] = {}
     for name, df in tables.items():
+        if callable(df):
+            # Built from tables already published in this run, read back from their files.
+            df = df(written)
         part, sort_cols = LAYOUT.get(name, (None, ()))
         out = df
         if name == "fact_loan" and "app_month" not in df.columns:
@@ -136,11 +143,15 @@ def warehouse_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
         if name == "fact_daily_queue" and "snapshot_month" not in df.columns:
             out = out.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM"))
         order = [c for c in ([part] if part else []) + list(sort_cols) if c in out.columns]
-        writer_df = out.repartitionByRange(*order).sortWithinPartitions(*order) if order else out
+        # Rebalance on the folder column: adaptive execution splits a large month over
+        # several tasks and merges small ones, without a sampling pass over the input.
+        writer_df = out.hint("rebalance", part) if part else out.hint("rebalance")
+        writer_df = writer_df.sortWithinPartitions(*order) if order else writer_df
         writer = writer_df.write.mode("errorifexists")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(f"{run}/{name}")
+        written[name] = spark.read.parquet(f"{run}/{name}")
     mark_latest(spark, root, run, source, list(tables))
     summary = None
     for name in tables:
