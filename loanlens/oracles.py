@@ -864,8 +864,9 @@ a AS (SELECT funding_month AS vintage_month, CAST(date_diff('month', funding_mon
 base AS (SELECT vintage_month, count(*) AS loans0 FROM a WHERE age_months = 0 GROUP BY 1),
 amt AS (SELECT funding_month AS vintage_month, sum(loan_amount) AS amount
         FROM (SELECT DISTINCT loan_id, funding_month, loan_amount FROM panel) GROUP BY 1),
-g AS (SELECT vintage_month, age_months, count(*) AS loans, sum(upb_ending) AS upb
-      FROM a WHERE upb_ending > 0 GROUP BY 1, 2)
+g AS (SELECT vintage_month, age_months, count(*) FILTER (WHERE upb_ending > 0) AS loans,
+             coalesce(sum(upb_ending) FILTER (WHERE upb_ending > 0), 0) AS upb
+      FROM a GROUP BY 1, 2)
 SELECT g.vintage_month, g.age_months, g.loans, g.loans / base.loans0 AS loan_share, g.upb / amt.amount AS upb_share
 FROM g LEFT JOIN base USING (vintage_month) LEFT JOIN amt USING (vintage_month)
 """
