@@ -37,13 +37,17 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs and stream checkpoints.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the setting is absent (a local run)
-    is a fresh folder made and recorded in the session.
+    every executor can reach. Only when the setting is absent in a local run
+    is a fresh folder made and recorded in the session; on a cluster a
+    missing setting is an error, since a machine-local folder would not be
+    shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="loanlens-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
