@@ -126,8 +126,15 @@ def fallout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published loan fact, ordered by application date within range partitions."""
-    fact = published_loan_fact(Tables(spark, data_dir))
+    """The published loan fact, ordered by application date within range partitions.
+
+    The extract's own columns come first, in their stored order, then the
+    derived ones, so the fact reads as the extract plus its enrichments.
+    """
+    t = Tables(spark, data_dir)
+    fact = published_loan_fact(t)
+    stored = t.mortgage_loans.columns
+    fact = fact.select(*stored, *[c for c in fact.columns if c not in stored])
     return fact.repartitionByRange("application_date").sortWithinPartitions("application_date")
 
 
