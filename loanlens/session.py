@@ -17,6 +17,17 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Sizing for large inputs: shuffles start wide and adaptive execution merges
+# partitions toward the advisory size, so small runs end up with few tasks
+# and large runs keep each task's share of a shuffle near 128 MB; scans split
+# files into 256 MB pieces. Applied unless the session already sets them.
+SIZING_SETTINGS = {
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "loanlens") -> SparkSession:
@@ -26,6 +37,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
+    for key, value in SIZING_SETTINGS.items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
