@@ -570,19 +570,6 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.csv_export(spark, tables, f"{work_dir(spark)}/csv_export", data_dir)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loan table as CSV, then scan it back with declared types.
-
-    The round trip a CSV consumer makes: dates and timestamps arrive as
-    ISO days (the export drops the time), numbers and flags with their types.
-    """
-    loans = Tables(spark, data_dir).mortgage_loans
-    root = f"{work_dir(spark)}/csv_scan"
-    export.csv_export(spark, {"mortgage_loans": loans}, root, data_dir).collect()
-    record = export.latest_run(spark, root, data_dir)
-    return export.csv_scan(spark, f"{record['run']}/mortgage_loans", export.csv_schema(loans.schema))
-
-
 def published_tables(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     return {
         "fact_loan": published_loan_fact(t),

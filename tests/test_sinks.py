@@ -31,12 +31,3 @@ def test_warehouse_publish_and_sql(spark, small_dir):
     view = jobs.warehouse_sql(spark, small_dir, "SELECT sum(applications) AS n FROM vw_funnel_by_month").collect()
     assert view[0]["n"] == published["fact_loan"]
 
-
-def test_csv_scan_reads_back_every_row_with_types(spark, odd_dir):
-    from pyspark.sql import functions as F
-    back = jobs.csv_scan(spark, odd_dir)
-    loans = spark.read.parquet(os.path.join(odd_dir, "mortgage_loans.parquet"))
-    expected = loans.select(*[F.to_date(c).alias(c) if t.startswith("timestamp") else F.col(c)
-                              for c, t in loans.dtypes])
-    assert back.schema["fico"].dataType.simpleString() == "int"
-    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
