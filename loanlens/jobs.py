@@ -504,7 +504,7 @@ def msr_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, t: Tables) -> DataFrame:
-    return S.latest_snapshot(S.msr_panel(book(spark, t)), t.mortgage_loans)
+    return S.latest_snapshot(S.msr_panel(book(spark, t)), t.mortgage_loans, spark)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from loanlens.functions.calendar import month_spine
 from loanlens.functions.exprs import (clip, date_lit, flag, lookup, month_start, months_between_starts,
                                       round_half_even)
 from loanlens.operators.joins import monthly_rates
+from loanlens.session import materialize
 
 
 
@@ -428,14 +429,24 @@ def msr_panel(book: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- snapshot
-def latest_snapshot(panel: DataFrame, loans: DataFrame) -> DataFrame:
+def latest_snapshot(panel: DataFrame, loans: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Loans with a balance in the panel's last month, with escrow flag, occupancy, product and FICO.
 
-    The last month is a one-row aggregate of the panel, used as a semi-join
-    filter that Spark broadcasts.
+    A loan's months are consecutive up to its exit, so the rows of the book's
+    last month are the loans whose own last row falls in it. Each loan's last
+    row is taken with an aggregate on ``loan_id``, which the panel is already
+    partitioned by; given a session, that loan-level table is written once to
+    the shared work folder, so the last month and its rows are read from it
+    instead of rebuilding the panel twice. The last month is a one-row
+    aggregate used as a broadcast semi-join filter.
     """
-    last = panel.agg(F.max("as_of_month").alias("as_of_month"))
-    snap = panel.join(F.broadcast(last), "as_of_month", "left_semi").filter(F.col("upb_ending") > 0)
+    values = [c for c in panel.columns if c != "loan_id"]
+    last_rows = (panel.groupBy("loan_id").agg(F.max_by(F.struct(*values), "as_of_month").alias("_last"))
+                 .select("loan_id", "_last.*"))
+    if spark is not None:
+        last_rows = materialize(spark, last_rows, "last_panel_rows")
+    last = last_rows.agg(F.max("as_of_month").alias("as_of_month"))
+    snap = last_rows.join(F.broadcast(last), "as_of_month", "left_semi").filter(F.col("upb_ending") > 0)
     meta = loans.select("loan_id", flag(F.col("ltv") > 80).alias("escrow_flag"), "occupancy", "loan_type", "fico")
     return snap.join(meta, "loan_id", "left").withColumn("escrow_flag", F.coalesce("escrow_flag", F.lit(0)))
 
