@@ -553,13 +553,15 @@ def servicing_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tape files into the keyed store, then read the current row per loan and month."""
     t = Tables(spark, data_dir)
     store = export.new_run_folder(f"{work_dir(spark)}/servicing_tapes")
-    streams.ingest_tapes(spark, data_dir, t.mortgage_loans, store, file_pattern="servicing_events.parquet")
+    source, pattern = streams.table_source(spark, data_dir)
+    streams.ingest_tapes(spark, source, t.mortgage_loans, store, file_pattern=pattern)
     return streams.current_tapes(spark, store)
 
 
 def servicing_late_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = export.new_run_folder(f"{work_dir(spark)}/late_arrivals")
-    streams.stream_late_arrivals(spark, data_dir, store, file_pattern="servicing_events.parquet")
+    source, pattern = streams.table_source(spark, data_dir)
+    streams.stream_late_arrivals(spark, source, store, file_pattern=pattern)
     return streams.late_arrival_counts(spark, store)
 
 

@@ -46,6 +46,23 @@ def _run(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = Tr
     return handle
 
 
+def table_source(spark: SparkSession, data_dir: str, table: str = "servicing_events") -> tuple[str, str | None]:
+    """Where to stream one table of a data folder from: (source folder, file-name pattern or None).
+
+    A table written by Spark is a folder of part files and is streamed from
+    that folder. A table stored as a single file is streamed from the data
+    folder, picking the file by name. The check goes through the cluster's
+    file system, so it works on any storage Spark reaches.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return data_dir, f"{table}.parquet"
+
+
 # ---------------------------------------------------------------- ingest
 def ingest_tapes(spark: SparkSession, source: str, loans: DataFrame, store: str,
                  file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:

@@ -68,3 +68,21 @@ def test_late_arrivals_stream_counts_every_row(spark, odd_dir, tmp_path):
     for r in want:
         assert (got[r["as_of_month"]]["rows_received"], got[r["as_of_month"]]["late_rows"],
                 got[r["as_of_month"]]["loans_reported"]) == (r["n"], r["late"], r["loans"])
+
+
+def test_ingest_job_reads_file_and_folder_tables(spark, odd_dir, tmp_path):
+    """The tape table may be one Parquet file or a folder of part files, as Spark writes it."""
+    from loanlens import jobs
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(odd_dir):
+        if name != "servicing_events.parquet":
+            os.link(os.path.join(odd_dir, name), folder / name)
+    events = spark.read.parquet(os.path.join(odd_dir, "servicing_events.parquet"))
+    events.repartition(3).write.parquet(str(folder / "servicing_events.parquet"))
+    from_folder = jobs.servicing_tape_ingest(spark, str(folder))
+    from_file = jobs.servicing_tape_ingest(spark, odd_dir)
+    assert from_folder.count() == from_file.count()
+    assert from_folder.exceptAll(from_file).count() == 0
+    late = jobs.servicing_late_arrivals_stream(spark, str(folder))
+    assert late.agg({"rows_received": "sum"}).first()[0] == events.count()
