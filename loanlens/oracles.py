@@ -872,6 +872,120 @@ FROM g LEFT JOIN base USING (vintage_month) LEFT JOIN amt USING (vintage_month)
 """
 
 
+
+# ---------------------------------------------------------------- servicing-right value
+_HAIRCUT = ("CASE {s} WHEN 'Current' THEN 1.0 WHEN '30 DPD' THEN 0.88 WHEN '60 DPD' THEN 0.68 WHEN '90+ DPD' THEN 0.42 "
+            "WHEN 'Foreclosure' THEN 0.20 WHEN 'REO' THEN 0.06 WHEN 'Liquidated' THEN 0.0 ELSE 1.0 END::DOUBLE")
+_COST_FACTOR = ("CASE {s} WHEN 'Current' THEN 1 WHEN '30 DPD' THEN 3.4 WHEN '60 DPD' THEN 5.1 WHEN '90+ DPD' THEN 8.6 "
+                "WHEN 'Foreclosure' THEN 11.5 WHEN 'REO' THEN 13 WHEN 'Liquidated' THEN 0 ELSE 1 END::DOUBLE")
+
+
+def _cpr(incentive: str, seasoning: str, burnout: str, occupancy: str) -> str:
+    s_curve = f"(1.0::DOUBLE / (1.0::DOUBLE + exp(-2.2::DOUBLE * ({incentive} - 0.95::DOUBLE))))"
+    ramp = _clip(f"{seasoning} / 9.0::DOUBLE", 0.12, 1.0)
+    return _clip(f"(0.055::DOUBLE + 0.365::DOUBLE * {s_curve} * {ramp} * {burnout}) * CASE WHEN {occupancy} = "
+                 f"'Investment' THEN 0.82::DOUBLE ELSE 1.0::DOUBLE END", 0.005, 0.90)
+
+
+def _multiple(cpr: str, status: str, cost: str, short_rate: str, escrow: str) -> str:
+    """Servicing-right multiple: life, delinquency haircut, cost drag and float lift, bounded."""
+    life = _clip(f"sqrt({_clip(f'1.0::DOUBLE / greatest({cpr}, 0.02::DOUBLE)', 1.2, 14.0)} / 7.0::DOUBLE)", 0.42, 1.32)
+    drag = _clip(f"1.18::DOUBLE - 0.18::DOUBLE * {_clip(f'{cost} / 92.0::DOUBLE', 0.5, 6.0)}", 0.35, 1.12)
+    lift = f"(1.0::DOUBLE + 0.055::DOUBLE * {short_rate} * CASE WHEN {escrow} THEN 1.0::DOUBLE ELSE 0.35::DOUBLE END)"
+    return _clip(f"4.15::DOUBLE * {life} * {_HAIRCUT.format(s=status)} * {drag} * {lift}", 2.05, 5.40)
+
+
+VALUED_CTE = f"""
+{SERVICING_BOOK_CTE},
+costed AS (
+  SELECT *,
+    92.0::DOUBLE * pow(1.034::DOUBLE, CAST(date_diff('day', DATE '2024-01-01', as_of_month) AS DOUBLE)
+      / 365.25::DOUBLE) * {_COST_FACTOR.format(s="delinquency_status")} AS cost_u,
+    upb_ending_u * (0.0022::DOUBLE + 0.0041::DOUBLE * CAST(escrowed AS INT)) * short_rate / 100.0::DOUBLE
+      * 0.72::DOUBLE AS float_u,
+    paid_off_this_month = 1 OR liquidated_this_month = 1 AS exited
+  FROM panel),
+multiples AS (
+  SELECT *, {_multiple("cpr_u", "bom_status", "cost_u", "short_rate", "escrowed")} AS mult_bom_u,
+            {_multiple("cpr_u", "delinquency_status", "cost_u", "short_rate", "escrowed")} AS mult_eom_u
+  FROM costed),
+valued AS (
+  SELECT *, upb_beginning_u * mult_bom_u / 100.0::DOUBLE AS value_bom_u,
+         CASE WHEN exited THEN 0.0::DOUBLE ELSE upb_ending_u * mult_eom_u / 100.0::DOUBLE END AS value_eom_u,
+         -scheduled_u * mult_bom_u / 100.0::DOUBLE AS runoff_u,
+         -unscheduled_u * mult_bom_u / 100.0::DOUBLE AS prepay_u,
+         CASE WHEN exited THEN 0.0::DOUBLE ELSE upb_ending_u * (mult_eom_u - mult_bom_u) / 100.0::DOUBLE END
+           AS credit_u
+  FROM multiples),
+published AS (
+  SELECT loan_id, as_of_month, seasoning_months, upb_beginning, upb_ending, scheduled_principal,
+    unscheduled_principal, note_rate, {_r("market_rate_30yr", 3)} AS market_rate_30yr,
+    {_r("short_rate", 3)} AS short_rate, rate_incentive, annualized_cpr, smm, delinquency_status,
+    months_delinquent, {_r("cost_u", 2)} AS servicing_cost_annual, escrow_advance_balance,
+    {_r("float_u", 2)} AS float_income, {_r("21.0::DOUBLE / 12.0::DOUBLE", 2)} AS ancillary_income,
+    {_r("mult_eom_u", 4)} AS msr_multiple, {_r("value_bom_u", 2)} AS msr_value_bom,
+    {_r("value_eom_u", 2)} AS msr_value_eom, {_r("runoff_u", 2)} AS rf_runoff, {_r("prepay_u", 2)} AS rf_prepay,
+    {_r("credit_u", 2)} AS rf_credit_and_rate,
+    {_r("value_eom_u - value_bom_u - runoff_u - prepay_u - credit_u", 2)} AS rf_residual,
+    is_new_addition, paid_off_this_month, liquidated_this_month,
+    {_r("mult_bom_u", 4)} AS msr_multiple_bom
+  FROM valued)
+"""
+
+MSR_VALUATION_SQL = f"""
+WITH {VALUED_CTE}
+SELECT loan_id, as_of_month, upb_beginning, upb_ending, msr_multiple_bom, msr_multiple, msr_value_bom, msr_value_eom
+FROM published
+"""
+
+MSR_ROLL_FORWARD_SQL = f"""
+WITH {VALUED_CTE}
+SELECT loan_id, as_of_month, msr_value_bom, msr_value_eom, rf_runoff, rf_prepay, rf_credit_and_rate, rf_residual
+FROM published
+"""
+
+MSR_PANEL_BUILD_SQL = f"""
+WITH {VALUED_CTE}
+SELECT * EXCLUDE (msr_multiple_bom) FROM published
+"""
+
+VW_MSR_PORTFOLIO_MONTHLY_SQL = f"""
+WITH {VALUED_CTE}
+SELECT as_of_month, count(*) AS loan_count, sum(upb_ending) AS total_upb, sum(msr_value_eom) AS total_msr_value,
+       avg(msr_multiple) AS avg_multiple, avg(annualized_cpr) AS avg_cpr, avg(market_rate_30yr) AS market_rate,
+       sum(rf_runoff) AS rf_runoff, sum(rf_prepay) AS rf_prepay, sum(rf_credit_and_rate) AS rf_credit_and_rate,
+       sum(servicing_cost_annual) / 12.0::DOUBLE AS monthly_servicing_cost, sum(float_income) AS float_income,
+       sum(CASE WHEN delinquency_status <> 'Current' THEN upb_ending ELSE 0.0 END) AS delinquent_upb
+FROM published WHERE upb_ending > 0 GROUP BY as_of_month
+"""
+
+VW_MSR_VINTAGE_PERFORMANCE_SQL = f"""
+WITH {VALUED_CTE}
+SELECT strftime(l.funded_date, '%Y-%m') AS vintage_month, p.seasoning_months, count(*) AS loans,
+       avg(p.annualized_cpr) AS avg_cpr, avg(p.msr_multiple) AS avg_multiple,
+       count(*) FILTER (WHERE p.delinquency_status <> 'Current') / count(*) AS dq_rate
+FROM published p JOIN mortgage_loans l ON p.loan_id = l.loan_id
+WHERE p.upb_ending > 0 GROUP BY 1, 2
+"""
+
+RATE_SHOCK_BUILD_SQL = f"""
+WITH {VALUED_CTE},
+snap AS (SELECT p.*, CAST(l.ltv > 80 AS INT) AS escrow_flag, l.occupancy
+         FROM published p LEFT JOIN mortgage_loans l ON p.loan_id = l.loan_id
+         WHERE p.as_of_month = (SELECT max(as_of_month) FROM published) AND p.upb_ending > 0),
+shocked AS (SELECT *, market_rate_30yr + rate_shock_bp / 100.0::DOUBLE AS market_s,
+                   greatest(short_rate + rate_shock_bp / 100.0::DOUBLE, 0.05::DOUBLE) AS short_s
+            FROM snap, (SELECT unnest([-200, -150, -100, -50, 0, 50, 100, 150, 200]) AS rate_shock_bp)),
+scored AS (SELECT *, {_cpr("(note_rate - market_s)", "seasoning_months", "1.0::DOUBLE", "occupancy")} AS cpr_s
+           FROM shocked),
+priced AS (SELECT *, {_multiple("cpr_s", "delinquency_status", "servicing_cost_annual", "short_s", "escrow_flag > 0")}
+             AS mult_s FROM scored)
+SELECT loan_id, as_of_month, CAST(rate_shock_bp AS INT) AS rate_shock_bp, {_r("market_s", 3)} AS shocked_market_rate,
+       {_r("cpr_s", 4)} AS scenario_cpr, {_r("mult_s", 4)} AS scenario_multiple,
+       {_r("upb_ending * mult_s / 100.0::DOUBLE", 2)} AS scenario_msr_value
+FROM priced
+"""
+
 # ---------------------------------------------------------------- loans, calendar and pipeline
 RATE_VS_MARKET_SQL = """
 WITH lender AS (SELECT CAST(date_trunc('month', funded_date) AS DATE) AS month, avg(note_rate) AS lender_rate
@@ -1163,6 +1277,12 @@ ORACLE_SQL: dict[str, str] = {
     "reapplication_match": REAPPLICATION_MATCH_SQL,
     "cohort_compare": COHORT_COMPARE_SQL,
     "csv_export": CSV_EXPORT_SQL,
+    "msr_valuation": MSR_VALUATION_SQL,
+    "msr_roll_forward": MSR_ROLL_FORWARD_SQL,
+    "msr_panel_build": MSR_PANEL_BUILD_SQL,
+    "vw_msr_portfolio_monthly": VW_MSR_PORTFOLIO_MONTHLY_SQL,
+    "vw_msr_vintage_performance": VW_MSR_VINTAGE_PERFORMANCE_SQL,
+    "rate_shock_build": RATE_SHOCK_BUILD_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1208,4 +1328,8 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "backlog_ewma": ("day",), "risk_based_pricing": ("loan_id",), "eligibility_limits": ("loan_id",),
     "vendor_coverage": ("loan_id",), "reapplication_match": ("loan_id",), "cohort_compare": ("cohort",),
     "csv_export": ("table_name",),
+    "msr_valuation": ("loan_id", "as_of_month"), "msr_roll_forward": ("loan_id", "as_of_month"),
+    "msr_panel_build": ("loan_id", "as_of_month"), "vw_msr_portfolio_monthly": ("as_of_month",),
+    "vw_msr_vintage_performance": ("vintage_month", "seasoning_months"),
+    "rate_shock_build": ("loan_id", "rate_shock_bp"),
 }
