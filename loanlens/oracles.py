@@ -968,8 +968,8 @@ FROM published p JOIN mortgage_loans l ON p.loan_id = l.loan_id
 WHERE p.upb_ending > 0 GROUP BY 1, 2
 """
 
-RATE_SHOCK_BUILD_SQL = f"""
-WITH {VALUED_CTE},
+RATE_SHOCK_CTE = f"""
+{VALUED_CTE},
 snap AS (SELECT p.*, CAST(l.ltv > 80 AS INT) AS escrow_flag, l.occupancy
          FROM published p LEFT JOIN mortgage_loans l ON p.loan_id = l.loan_id
          WHERE p.as_of_month = (SELECT max(as_of_month) FROM published) AND p.upb_ending > 0),
@@ -979,11 +979,67 @@ shocked AS (SELECT *, market_rate_30yr + rate_shock_bp / 100.0::DOUBLE AS market
 scored AS (SELECT *, {_cpr("(note_rate - market_s)", "seasoning_months", "1.0::DOUBLE", "occupancy")} AS cpr_s
            FROM shocked),
 priced AS (SELECT *, {_multiple("cpr_s", "delinquency_status", "servicing_cost_annual", "short_s", "escrow_flag > 0")}
-             AS mult_s FROM scored)
-SELECT loan_id, as_of_month, CAST(rate_shock_bp AS INT) AS rate_shock_bp, {_r("market_s", 3)} AS shocked_market_rate,
-       {_r("cpr_s", 4)} AS scenario_cpr, {_r("mult_s", 4)} AS scenario_multiple,
-       {_r("upb_ending * mult_s / 100.0::DOUBLE", 2)} AS scenario_msr_value
-FROM priced
+             AS mult_s FROM scored),
+grid AS (
+  SELECT loan_id, as_of_month, CAST(rate_shock_bp AS INT) AS rate_shock_bp, {_r("market_s", 3)} AS shocked_market_rate,
+         {_r("cpr_s", 4)} AS scenario_cpr, {_r("mult_s", 4)} AS scenario_multiple,
+         {_r("upb_ending * mult_s / 100.0::DOUBLE", 2)} AS scenario_msr_value
+  FROM priced)
+"""
+
+RATE_SHOCK_BUILD_SQL = f"WITH {RATE_SHOCK_CTE} SELECT * FROM grid"
+
+SHOCK_SENSITIVITY_SQL = f"""
+WITH {RATE_SHOCK_CTE},
+per AS (SELECT rate_shock_bp, sum(scenario_msr_value) / 1e6::DOUBLE AS msr_value_m, avg(scenario_cpr) AS avg_cpr
+        FROM grid GROUP BY 1),
+pct AS (SELECT *, (msr_value_m - (SELECT msr_value_m FROM per WHERE rate_shock_bp = 0))
+                  / (SELECT msr_value_m FROM per WHERE rate_shock_bp = 0) * 100.0::DOUBLE AS pct_change_from_base
+        FROM per),
+steps AS (SELECT *, coalesce(msr_value_m >= lag(msr_value_m) OVER (ORDER BY rate_shock_bp), true) AS value_up,
+                    coalesce(avg_cpr <= lag(avg_cpr) OVER (ORDER BY rate_shock_bp), true) AS cpr_down
+          FROM pct)
+SELECT rate_shock_bp, msr_value_m, avg_cpr, pct_change_from_base,
+       bool_and(value_up) OVER () AS value_rises_with_rates, bool_and(cpr_down) OVER () AS cpr_falls_with_rates,
+       abs((SELECT pct_change_from_base FROM pct WHERE rate_shock_bp = 100))
+         < abs((SELECT pct_change_from_base FROM pct WHERE rate_shock_bp = -100)) AS upside_smaller_than_downside
+FROM steps
+"""
+
+PREPAY_HISTORY_SQL = f"""
+WITH {VALUED_CTE},
+m AS (SELECT as_of_month, avg(annualized_cpr) AS avg_cpr, avg(msr_multiple) AS avg_multiple,
+             avg(market_rate_30yr) AS market_rate
+      FROM published WHERE upb_ending > 0 GROUP BY 1)
+SELECT *, as_of_month IN (DATE '2024-08-01', DATE '2024-11-01') AS is_compared_month,
+       (SELECT avg_cpr FROM m WHERE as_of_month = DATE '2024-11-01')
+         / (SELECT avg_cpr FROM m WHERE as_of_month = DATE '2024-08-01') AS cpr_ratio_after_before,
+       (SELECT avg_multiple FROM m WHERE as_of_month = DATE '2024-11-01')
+         / (SELECT avg_multiple FROM m WHERE as_of_month = DATE '2024-08-01') AS multiple_ratio_after_before
+FROM m
+"""
+
+PORTFOLIO_ROLL_FORWARD_SQL = f"""
+WITH {VALUED_CTE},
+per AS (
+  SELECT as_of_month, CASE WHEN is_new_addition = 1 THEN value_bom_u ELSE 0.0::DOUBLE END AS addition,
+         CASE WHEN is_new_addition = 1 THEN 0.0::DOUBLE
+              ELSE value_bom_u - coalesce(lag(value_eom_u) OVER ({_PER_LOAN}), 0.0::DOUBLE) END AS revaluation,
+         runoff_u, prepay_u, credit_u, value_eom_u - value_bom_u - runoff_u - prepay_u - credit_u AS residual,
+         value_eom_u
+  FROM valued),
+mo AS (SELECT as_of_month, sum(addition) AS additions, sum(revaluation) AS revaluation, sum(runoff_u) AS runoff,
+              sum(prepay_u) AS prepayment, sum(credit_u) AS credit_and_rate, sum(residual) AS residual,
+              sum(value_eom_u) AS closing_value
+       FROM per GROUP BY 1),
+o AS (SELECT *, coalesce(lag(closing_value) OVER (ORDER BY as_of_month), 0.0::DOUBLE) AS opening_value FROM mo)
+SELECT as_of_month, round(opening_value, 2) AS opening_value, round(additions, 2) AS additions,
+       round(revaluation, 2) AS revaluation, round(runoff, 2) AS runoff, round(prepayment, 2) AS prepayment,
+       round(credit_and_rate, 2) AS credit_and_rate, round(residual, 2) AS residual,
+       round(closing_value, 2) AS closing_value,
+       round(closing_value - (opening_value + additions + revaluation + runoff + prepayment + credit_and_rate
+                              + residual), 2) AS tie_out_gap
+FROM o
 """
 
 # ---------------------------------------------------------------- loans, calendar and pipeline
@@ -1283,6 +1339,9 @@ ORACLE_SQL: dict[str, str] = {
     "vw_msr_portfolio_monthly": VW_MSR_PORTFOLIO_MONTHLY_SQL,
     "vw_msr_vintage_performance": VW_MSR_VINTAGE_PERFORMANCE_SQL,
     "rate_shock_build": RATE_SHOCK_BUILD_SQL,
+    "shock_sensitivity": SHOCK_SENSITIVITY_SQL,
+    "prepay_history": PREPAY_HISTORY_SQL,
+    "portfolio_roll_forward": PORTFOLIO_ROLL_FORWARD_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1331,5 +1390,6 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "msr_valuation": ("loan_id", "as_of_month"), "msr_roll_forward": ("loan_id", "as_of_month"),
     "msr_panel_build": ("loan_id", "as_of_month"), "vw_msr_portfolio_monthly": ("as_of_month",),
     "vw_msr_vintage_performance": ("vintage_month", "seasoning_months"),
-    "rate_shock_build": ("loan_id", "rate_shock_bp"),
+    "rate_shock_build": ("loan_id", "rate_shock_bp"), "shock_sensitivity": ("rate_shock_bp",),
+    "prepay_history": ("as_of_month",), "portfolio_roll_forward": ("as_of_month",),
 }
