@@ -1042,6 +1042,50 @@ SELECT as_of_month, round(opening_value, 2) AS opening_value, round(additions, 2
 FROM o
 """
 
+
+# Observed roll rates (from state, to state, probability, whether it is the deterioration step).
+ROLL_RATES_SQL = """
+(VALUES ('Current', 'Current', 0.9955, false), ('Current', '30 DPD', 0.0045, true),
+        ('30 DPD', 'Current', 0.71, false), ('30 DPD', '30 DPD', 0.11, false), ('30 DPD', '60 DPD', 0.18, true),
+        ('60 DPD', 'Current', 0.31, false), ('60 DPD', '30 DPD', 0.19, false), ('60 DPD', '60 DPD', 0.16, false),
+        ('60 DPD', '90+ DPD', 0.34, true),
+        ('90+ DPD', 'Current', 0.14, false), ('90+ DPD', '30 DPD', 0.06, false), ('90+ DPD', '90+ DPD', 0.71, false),
+        ('90+ DPD', 'Foreclosure', 0.09, true),
+        ('Foreclosure', 'Foreclosure', 0.88, false), ('Foreclosure', 'Current', 0.05, false),
+        ('Foreclosure', 'REO', 0.07, true),
+        ('REO', 'REO', 0.78, false), ('REO', 'Liquidated', 0.22, false),
+        ('Liquidated', 'Liquidated', 1.0, false)) AS rr(from_status, to_status, p, is_worse)
+"""
+
+EXPECTED_MIGRATION_SQL = f"""
+WITH {SERVICING_BOOK_CTE},
+risk AS (
+  SELECT as_of_month, bom_status AS from_status, upb_beginning,
+    {_clip("(CASE WHEN fico IS NULL THEN 1.0 WHEN fico < 620 THEN 3.30 WHEN fico < 660 THEN 2.35 WHEN fico < 700 "
+           "THEN 1.62 WHEN fico < 740 THEN 1.10 WHEN fico < 780 THEN 0.78 ELSE 0.55 END)::DOUBLE"
+           " * (CASE WHEN ltv > 95 THEN 1.55 WHEN ltv > 90 THEN 1.32 WHEN ltv > 80 THEN 1.12 ELSE 0.92 END)::DOUBLE"
+           " * (CASE loan_type WHEN 'FHA' THEN 1.85 WHEN 'USDA' THEN 1.55 WHEN 'VA' THEN 1.25 WHEN 'Jumbo' THEN 0.62"
+           " ELSE 1.0 END)::DOUBLE"
+           " * (CASE occupancy WHEN 'Investment' THEN 1.28 WHEN 'Second Home' THEN 1.12 ELSE 1.0 END)::DOUBLE * "
+           + _clip("1.65::DOUBLE * exp(-pow(seasoning_months - 24.0::DOUBLE, 2.0::DOUBLE) / 392.0::DOUBLE)",
+                   0.06, 1.75), 0.03, 4.5)} AS risk
+  FROM panel),
+rr AS (SELECT * FROM {ROLL_RATES_SQL}),
+rows AS (SELECT from_status, coalesce(max(p) FILTER (WHERE is_worse), 0.0) AS worse_base,
+                sum(p) FILTER (WHERE NOT is_worse) AS others FROM rr GROUP BY 1),
+probs AS (
+  SELECT r.as_of_month, r.from_status, m.to_status, r.upb_beginning,
+         least(w.worse_base * r.risk, 0.95::DOUBLE) AS worse_p,
+         CASE WHEN m.is_worse THEN least(w.worse_base * r.risk, 0.95::DOUBLE)
+              ELSE greatest(1.0::DOUBLE - least(w.worse_base * r.risk, 0.95::DOUBLE), 0.001::DOUBLE)
+                   * m.p / greatest(w.others, 1e-9::DOUBLE) END AS raw_p
+  FROM risk r JOIN rr m ON r.from_status = m.from_status JOIN rows w ON r.from_status = w.from_status)
+SELECT as_of_month, from_status, to_status, count(*) AS loans_from,
+       sum(raw_p / (worse_p + greatest(1.0::DOUBLE - worse_p, 0.001::DOUBLE))) AS expected_loans,
+       sum(raw_p / (worse_p + greatest(1.0::DOUBLE - worse_p, 0.001::DOUBLE)) * upb_beginning) AS expected_upb
+FROM probs GROUP BY 1, 2, 3
+"""
+
 # ---------------------------------------------------------------- loans, calendar and pipeline
 RATE_VS_MARKET_SQL = """
 WITH lender AS (SELECT CAST(date_trunc('month', funded_date) AS DATE) AS month, avg(note_rate) AS lender_rate
@@ -1342,6 +1386,7 @@ ORACLE_SQL: dict[str, str] = {
     "shock_sensitivity": SHOCK_SENSITIVITY_SQL,
     "prepay_history": PREPAY_HISTORY_SQL,
     "portfolio_roll_forward": PORTFOLIO_ROLL_FORWARD_SQL,
+    "expected_migration": EXPECTED_MIGRATION_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1392,4 +1437,5 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "vw_msr_vintage_performance": ("vintage_month", "seasoning_months"),
     "rate_shock_build": ("loan_id", "rate_shock_bp"), "shock_sensitivity": ("rate_shock_bp",),
     "prepay_history": ("as_of_month",), "portfolio_roll_forward": ("as_of_month",),
+    "expected_migration": ("as_of_month", "from_status", "to_status"),
 }
