@@ -1176,18 +1176,62 @@ FROM typed t LEFT JOIN apps a USING (day) LEFT JOIN funds f USING (day)
 GROUP BY day_type
 """
 
-BACKLOG_EWMA_SQL = """
-WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE)
+BACKLOG_CTE = """
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE)
               AS day),
 c AS (SELECT CAST(application_date AS DATE) AS day, count(*) AS n FROM mortgage_loans GROUP BY 1),
-x AS (SELECT day, avg(coalesce(n, 0)) OVER (ORDER BY day ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS x,
+x AS (SELECT day, coalesce(n, 0) AS applications,
+             avg(coalesce(n, 0)) OVER (ORDER BY day ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS x,
              row_number() OVER (ORDER BY day) - 1 AS i
       FROM days LEFT JOIN c USING (day)),
-b AS (SELECT day, x,
+b AS (SELECT day, applications, x,
              sum(x * pow(2.0::DOUBLE, i / 52.0::DOUBLE)) OVER (ORDER BY day) /
              sum(pow(2.0::DOUBLE, i / 52.0::DOUBLE)) OVER (ORDER BY day) AS backlog
-      FROM x)
-SELECT day, backlog, 0.38::DOUBLE * x + 0.62::DOUBLE * backlog AS demand FROM b
+      FROM x),
+bd AS (SELECT *, 0.38::DOUBLE * x + 0.62::DOUBLE * backlog AS demand FROM b)
+"""
+
+BACKLOG_EWMA_SQL = f"WITH {BACKLOG_CTE} SELECT day, backlog, demand FROM bd"
+
+# Stage: (target utilisation at pre-shock demand, surge elasticity, utilisation cap).
+CONGESTION_STAGES = (("processing", 0.55, 0.45, 3.0), ("appraisal", 0.68, 0.0, 3.5), ("underwriting", 0.63, 0.55, 3.0))
+
+
+def _stage_columns(stage: str, target: float, elasticity: float, cap: float) -> str:
+    capacity = (f"(base_demand / {target}::DOUBLE * (1.0::DOUBLE + {elasticity}::DOUBLE "
+                f"* (lagged_surge - 1.0::DOUBLE)))")
+    util = _clip(f"demand / {capacity}", 0.0, cap)
+    mult = _clip(f"1.0::DOUBLE + pow(greatest({util} - 0.8::DOUBLE, 0.0::DOUBLE) / 0.2::DOUBLE, 1.75::DOUBLE)",
+                 1.0, 2.85)
+    return f"{capacity} AS {stage}_capacity, {util} AS {stage}_utilization, {mult} AS {stage}_multiplier"
+
+
+CAPACITY_CTE = f"""
+{BACKLOG_CTE},
+base AS (SELECT *, greatest((SELECT avg(demand) FROM bd WHERE day <= DATE '2024-07-31'), 1e-9::DOUBLE)
+                   AS base_demand FROM bd),
+surged AS (SELECT *, greatest(demand / base_demand, 1.0::DOUBLE) AS surge FROM base),
+lagged AS (SELECT *, coalesce(lag(surge, 28) OVER (ORDER BY day), 1.0::DOUBLE) AS lagged_surge FROM surged),
+capacity AS (
+  SELECT day, applications, x AS mean_14d, backlog, demand, base_demand, surge, lagged_surge,
+         {", ".join(_stage_columns(*stage) for stage in CONGESTION_STAGES)}
+  FROM lagged)
+"""
+
+CAPACITY_UTILIZATION_SQL = f"WITH {CAPACITY_CTE} SELECT * FROM capacity"
+
+STAGE_CONGESTION_SQL = f"""
+WITH {CAPACITY_CTE},
+l AS (SELECT loan_id,
+             least(greatest(CAST(docs_received AS DATE), DATE '2024-01-01'), DATE '2025-12-31') AS p_day,
+             least(greatest(CAST(appraisal_ordered AS DATE), DATE '2024-01-01'), DATE '2025-12-31') AS a_day,
+             least(greatest(CAST({UW_READY} AS DATE), DATE '2024-01-01'), DATE '2025-12-31') AS u_day
+      FROM mortgage_loans)
+SELECT l.loan_id, coalesce(p.processing_multiplier, 1.0) AS mult_processing,
+       coalesce(a.appraisal_multiplier, 1.0) AS mult_appraisal,
+       coalesce(u.underwriting_multiplier, 1.0) AS mult_underwriting
+FROM l LEFT JOIN capacity p ON p.day = l.p_day LEFT JOIN capacity a ON a.day = l.a_day
+       LEFT JOIN capacity u ON u.day = l.u_day
 """
 
 RISK_BASED_PRICING_SQL = """
@@ -1387,6 +1431,8 @@ ORACLE_SQL: dict[str, str] = {
     "prepay_history": PREPAY_HISTORY_SQL,
     "portfolio_roll_forward": PORTFOLIO_ROLL_FORWARD_SQL,
     "expected_migration": EXPECTED_MIGRATION_SQL,
+    "capacity_utilization": CAPACITY_UTILIZATION_SQL,
+    "stage_congestion": STAGE_CONGESTION_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1438,4 +1484,5 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "rate_shock_build": ("loan_id", "rate_shock_bp"), "shock_sensitivity": ("rate_shock_bp",),
     "prepay_history": ("as_of_month",), "portfolio_roll_forward": ("as_of_month",),
     "expected_migration": ("as_of_month", "from_status", "to_status"),
+    "capacity_utilization": ("day",), "stage_congestion": ("loan_id",),
 }
