@@ -1234,6 +1234,89 @@ FROM l LEFT JOIN capacity p ON p.day = l.p_day LEFT JOIN capacity a ON a.day = l
        LEFT JOIN capacity u ON u.day = l.u_day
 """
 
+
+# Loans with durations, dimension attributes, county panel capacity and the congestion they met.
+BENCHMARK_CTE = f"""
+{LOAN_ROWS_CTE},
+{CAPACITY_CTE},
+pc AS (SELECT geo_id, round_even(appraiser_panel_depth::DOUBLE
+                                 / (SELECT median(appraiser_panel_depth) FROM counties), 3) AS panel_capacity_index
+       FROM counties),
+bench AS (
+  SELECT f.*, pc.panel_capacity_index, s.experience_tier AS underwriter_tier,
+         coalesce(s.capacity_index, 1.0) AS underwriter_capacity,
+         coalesce(p.processing_multiplier, 1.0) AS mp, coalesce(a.appraisal_multiplier, 1.0) AS ma,
+         coalesce(u.underwriting_multiplier, 1.0) AS mu
+  FROM fact f
+  LEFT JOIN pc ON f.geo_id = pc.geo_id
+  LEFT JOIN staff s ON f.underwriter_id = s.employee_id
+  LEFT JOIN capacity p ON p.day = least(greatest(CAST(f.docs_received AS DATE), DATE '2024-01-01'), DATE '2025-12-31')
+  LEFT JOIN capacity a
+    ON a.day = least(greatest(CAST(f.appraisal_ordered AS DATE), DATE '2024-01-01'), DATE '2025-12-31')
+  LEFT JOIN capacity u
+    ON u.day = least(greatest(CAST(f.uw_ready_date AS DATE), DATE '2024-01-01'), DATE '2025-12-31'))
+"""
+
+
+def _excess(m: str) -> str:
+    return f"(greatest({m} - 1.0::DOUBLE, 0.0::DOUBLE) / 1.85::DOUBLE)"
+
+
+_THIN = _clip("1.0::DOUBLE / greatest(coalesce(panel_capacity_index, 1.0::DOUBLE), 0.25::DOUBLE)", 1.0, 3.0)
+
+STAGE_BENCHMARKS_SQL = f"""
+WITH {BENCHMARK_CTE},
+e AS (
+  SELECT *,
+    3.5::DOUBLE * CASE employment_type WHEN 'Self-Employed' THEN 1.62 WHEN 'Mixed' THEN 1.31 ELSE 1.0 END::DOUBLE
+      * CASE WHEN channel = 'Wholesale' THEN 1.24 ELSE 1.0 END::DOUBLE AS expected_docs_days,
+    0.9::DOUBLE * mp AS expected_processing_wait_days,
+    4.0::DOUBLE * (1.0::DOUBLE + 0.30::DOUBLE * (mp - 1.0::DOUBLE)) AS expected_processing_days,
+    CASE WHEN rural_flag = 1
+         THEN 9.0::DOUBLE * pow(ma, 0.62::DOUBLE) * (1.0::DOUBLE + (0.78::DOUBLE + 0.32::DOUBLE * ({_THIN} - 1.0::DOUBLE))
+              * {_excess("ma")})
+         ELSE 8.0::DOUBLE * pow(ma, 0.58::DOUBLE) END AS expected_appraisal_days,
+    1.1::DOUBLE * mu AS expected_uw_queue_days,
+    4.2::DOUBLE * (1.0::DOUBLE + 0.78::DOUBLE * (mu - 1.0::DOUBLE)) / underwriter_capacity
+      * CASE WHEN employment_type = 'Self-Employed' THEN 1.28 ELSE 1.0 END::DOUBLE
+      * CASE WHEN loan_type = 'Jumbo' THEN 1.22 ELSE 1.0 END::DOUBLE AS expected_uw_touch_days,
+    0.8::DOUBLE AS expected_clear_to_ctc_days,
+    4.5::DOUBLE * (1.0::DOUBLE + 0.12::DOUBLE * (mu - 1.0::DOUBLE)) AS expected_ctc_to_funding_days
+  FROM bench)
+SELECT loan_id, expected_docs_days, expected_processing_wait_days, expected_processing_days,
+       expected_appraisal_days, expected_uw_queue_days, expected_uw_touch_days, expected_clear_to_ctc_days,
+       expected_ctc_to_funding_days,
+       days_app_to_docs - expected_docs_days AS gap_docs_days,
+       {_raw_days("docs_received", "processing_start")} - expected_processing_wait_days AS gap_processing_wait_days,
+       days_processing - expected_processing_days AS gap_processing_days,
+       days_appraisal_wait - expected_appraisal_days AS gap_appraisal_days,
+       days_uw_queue_wait - expected_uw_queue_days AS gap_uw_queue_days,
+       days_uw_touch - expected_uw_touch_days AS gap_uw_touch_days,
+       {_raw_days("final_conditions_cleared", "ctc_date")} - expected_clear_to_ctc_days AS gap_clear_to_ctc_days,
+       days_ctc_to_funding - expected_ctc_to_funding_days AS gap_ctc_to_funding_days
+FROM e
+"""
+
+REWORK_BENCHMARKS_SQL = f"""
+WITH {BENCHMARK_CTE},
+r AS (
+  SELECT *, least(1.0::DOUBLE + 0.40::DOUBLE + 3.60::DOUBLE * {_excess("greatest(mp, mu)")}
+                  + 0.70::DOUBLE * {_excess("mp")}
+                  + CASE underwriter_tier WHEN 'Junior' THEN 0.55 WHEN 'Mid' THEN 0.16 WHEN 'Senior' THEN 0.0
+                                          ELSE 0.2 END::DOUBLE
+                  + CASE employment_type WHEN 'Self-Employed' THEN 0.48 WHEN 'Mixed' THEN 0.26 ELSE 0 END::DOUBLE
+                  + CASE WHEN channel = 'Wholesale' THEN 0.34 ELSE 0 END::DOUBLE
+                  + CASE WHEN fico < 680 THEN 0.29 ELSE 0 END::DOUBLE
+                  + CASE WHEN ltv > 90 THEN 0.14 ELSE 0 END::DOUBLE, 9.0::DOUBLE) AS expected_rounds
+  FROM bench)
+SELECT loan_id, condition_rounds, expected_rounds, condition_rounds - expected_rounds AS gap_rounds,
+       days_condition_clearing,
+       expected_rounds * 4.0::DOUBLE * (1.0::DOUBLE + 0.18::DOUBLE * (mu - 1.0::DOUBLE)) AS expected_condition_days,
+       days_condition_clearing
+         - expected_rounds * 4.0::DOUBLE * (1.0::DOUBLE + 0.18::DOUBLE * (mu - 1.0::DOUBLE)) AS gap_condition_days
+FROM r
+"""
+
 RISK_BASED_PRICING_SQL = """
 WITH q AS (SELECT week_start, market_rate_30yr FROM rate_quotes),
 priced AS (
@@ -1433,6 +1516,8 @@ ORACLE_SQL: dict[str, str] = {
     "expected_migration": EXPECTED_MIGRATION_SQL,
     "capacity_utilization": CAPACITY_UTILIZATION_SQL,
     "stage_congestion": STAGE_CONGESTION_SQL,
+    "stage_benchmarks": STAGE_BENCHMARKS_SQL,
+    "rework_benchmarks": REWORK_BENCHMARKS_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1485,4 +1570,5 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "prepay_history": ("as_of_month",), "portfolio_roll_forward": ("as_of_month",),
     "expected_migration": ("as_of_month", "from_status", "to_status"),
     "capacity_utilization": ("day",), "stage_congestion": ("loan_id",),
+    "stage_benchmarks": ("loan_id",), "rework_benchmarks": ("loan_id",),
 }
