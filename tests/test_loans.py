@@ -91,3 +91,14 @@ def test_backlog_example(spark):
                                    "day date, mean_14d double")
     got = [r["backlog"] for r in backlog_ewma(series).orderBy("day").collect()]
     assert got == pytest.approx([1.0, 3.013330, 2.671041], abs=1e-6)
+
+
+def test_calendar_enrich_flags(spark, build_tables):
+    folder = build_tables(mortgage_loans=[
+        _loan("LN1", application_date=ts("2024-07-04 09:00:00")),   # Independence Day, a Thursday
+        _loan("LN2", application_date=ts("2024-08-31 10:00:00")),   # a Saturday, month end
+        _loan("LN3", application_date=ts("2024-03-12 10:00:00"))])  # an ordinary Tuesday
+    got = {r["loan_id"]: r for r in jobs.calendar_enrich(spark, folder).collect()}
+    assert (got["LN1"]["is_holiday"], got["LN1"]["is_weekend"], got["LN1"]["is_business_day"]) == (1, 0, 0)
+    assert (got["LN2"]["is_weekend"], got["LN2"]["is_month_end"], got["LN2"]["is_month_end_rush"]) == (1, 1, 1)
+    assert (got["LN3"]["is_business_day"], got["LN3"]["quarter"], got["LN3"]["week_start"]) == (1, "Q1", day("2024-03-11"))
