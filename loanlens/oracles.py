@@ -1317,6 +1317,46 @@ SELECT loan_id, condition_rounds, expected_rounds, condition_rounds - expected_r
 FROM r
 """
 
+
+DEMAND_VS_EXPECTED_SQL = f"""
+WITH rdays AS (SELECT CAST(unnest(generate_series((SELECT min(week_start) FROM rate_quotes),
+                                                  (SELECT max(week_start) FROM rate_quotes), INTERVAL 1 DAY)) AS DATE)
+               AS day),
+q AS (SELECT *, lead(week_start) OVER (ORDER BY week_start) AS next_week FROM rate_quotes),
+d AS (SELECT day, market_rate_30yr AS rate FROM rdays JOIN q ON day >= week_start
+      AND (next_week IS NULL OR day < next_week)),
+inc AS (SELECT day, greatest(max(rate) OVER (ORDER BY day ROWS BETWEEN 364 PRECEDING AND CURRENT ROW) - rate,
+                             0.0::DOUBLE) AS incentive FROM d),
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+p AS (SELECT CAST(application_date AS DATE) AS day, count(*) AS n,
+             count(*) FILTER (WHERE loan_purpose = 'Purchase') AS pu,
+             count(*) FILTER (WHERE loan_purpose = 'Rate-Term Refi') AS rt,
+             count(*) FILTER (WHERE loan_purpose = 'Cash-Out Refi') AS co
+      FROM mortgage_loans GROUP BY 1),
+j AS (SELECT days.day, coalesce(p.n, 0) AS applications, coalesce(p.pu, 0) AS pu, coalesce(p.rt, 0) AS rt,
+             coalesce(p.co, 0) AS co, coalesce(inc.incentive, 0.0::DOUBLE) AS incentive
+      FROM days LEFT JOIN p ON days.day = p.day LEFT JOIN inc ON days.day = inc.day),
+idx AS (
+  SELECT *,
+    (0.10::DOUBLE + 2.55::DOUBLE * pow(incentive, 1.55::DOUBLE)
+     + 0.92::DOUBLE * (1.0::DOUBLE + 0.30::DOUBLE * sin(2.0::DOUBLE * pi() * (dayofyear(day) - 78) / 365.0::DOUBLE))
+       * (1.0::DOUBLE + 0.22::DOUBLE * incentive))
+    * CASE WHEN isodow(day) BETWEEN 1 AND 4 THEN 1.13 WHEN isodow(day) = 5 THEN 0.94 WHEN isodow(day) = 6 THEN 0.24
+           ELSE 0.14 END::DOUBLE
+    * CASE WHEN day IN ({HOLIDAYS_SQL}) THEN 0.18 ELSE 1.0 END::DOUBLE AS demand_index,
+    {_clip("incentive / 1.10::DOUBLE", 0.0, 1.0)} AS t
+  FROM j)
+SELECT day, incentive, demand_index, applications,
+       demand_index / sum(demand_index) OVER () * sum(applications) OVER () AS expected_applications,
+       CASE WHEN applications = 0 THEN NULL ELSE pu / applications END AS purchase_share,
+       0.78::DOUBLE + (0.41::DOUBLE - 0.78::DOUBLE) * t AS expected_purchase_share,
+       CASE WHEN applications = 0 THEN NULL ELSE rt / applications END AS rate_term_share,
+       0.08::DOUBLE + (0.42::DOUBLE - 0.08::DOUBLE) * t AS expected_rate_term_share,
+       CASE WHEN applications = 0 THEN NULL ELSE co / applications END AS cash_out_share,
+       0.14::DOUBLE + (0.17::DOUBLE - 0.14::DOUBLE) * t AS expected_cash_out_share
+FROM idx
+"""
+
 RISK_BASED_PRICING_SQL = """
 WITH q AS (SELECT week_start, market_rate_30yr FROM rate_quotes),
 priced AS (
@@ -1518,6 +1558,7 @@ ORACLE_SQL: dict[str, str] = {
     "stage_congestion": STAGE_CONGESTION_SQL,
     "stage_benchmarks": STAGE_BENCHMARKS_SQL,
     "rework_benchmarks": REWORK_BENCHMARKS_SQL,
+    "demand_vs_expected": DEMAND_VS_EXPECTED_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1570,5 +1611,5 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "prepay_history": ("as_of_month",), "portfolio_roll_forward": ("as_of_month",),
     "expected_migration": ("as_of_month", "from_status", "to_status"),
     "capacity_utilization": ("day",), "stage_congestion": ("loan_id",),
-    "stage_benchmarks": ("loan_id",), "rework_benchmarks": ("loan_id",),
+    "stage_benchmarks": ("loan_id",), "rework_benchmarks": ("loan_id",), "demand_vs_expected": ("day",),
 }
