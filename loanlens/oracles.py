@@ -1357,6 +1357,18 @@ SELECT day, incentive, demand_index, applications,
 FROM idx
 """
 
+
+def _title_case(col: str) -> str:
+    """Trim, then upper-case each space-separated word's first character and lower-case the rest."""
+    return (f"array_to_string(list_transform(string_split(trim({col}), ' '), "
+            f"lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
+
+
+CATEGORY_NORMALIZE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_before, "
+    f"count(DISTINCT {_title_case(c)}) AS distinct_after FROM mortgage_loans"
+    for c in ("property_type", "occupancy"))
+
 RISK_BASED_PRICING_SQL = """
 WITH q AS (SELECT week_start, market_rate_30yr FROM rate_quotes),
 priced AS (
@@ -1559,6 +1571,7 @@ ORACLE_SQL: dict[str, str] = {
     "stage_benchmarks": STAGE_BENCHMARKS_SQL,
     "rework_benchmarks": REWORK_BENCHMARKS_SQL,
     "demand_vs_expected": DEMAND_VS_EXPECTED_SQL,
+    "category_normalize": CATEGORY_NORMALIZE_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1612,4 +1625,5 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "expected_migration": ("as_of_month", "from_status", "to_status"),
     "capacity_utilization": ("day",), "stage_congestion": ("loan_id",),
     "stage_benchmarks": ("loan_id",), "rework_benchmarks": ("loan_id",), "demand_vs_expected": ("day",),
+    "category_normalize": ("column_name",),
 }
