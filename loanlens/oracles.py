@@ -1369,6 +1369,21 @@ CATEGORY_NORMALIZE_SQL = " UNION ALL ".join(
     f"count(DISTINCT {_title_case(c)}) AS distinct_after FROM mortgage_loans"
     for c in ("property_type", "occupancy"))
 
+
+CALENDAR_ENRICH_SQL = f"""
+WITH cal AS (
+  SELECT d AS day, year(d) AS year, 'Q' || quarter(d) AS quarter, month(d) AS month_num, strftime(d, '%b') AS month_name,
+         CAST(date_trunc('month', d) AS DATE) AS month_start, CAST(date_trunc('week', d) AS DATE) AS week_start,
+         strftime(d, '%A') AS day_of_week, CAST(isodow(d) IN (6, 7) AS INT) AS is_weekend,
+         CAST(d IN ({HOLIDAYS_SQL}) AS INT) AS is_holiday,
+         CAST(isodow(d) NOT IN (6, 7) AND d NOT IN ({HOLIDAYS_SQL}) AS INT) AS is_business_day,
+         CAST(d = last_day(d) AS INT) AS is_month_end, CAST(date_diff('day', d, last_day(d)) AS INT) AS days_to_month_end,
+         CAST(date_diff('day', d, last_day(d)) <= 4 AS INT) AS is_month_end_rush, strftime(d, '%Y-%m') AS fiscal_period
+  FROM (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS d))
+SELECT l.loan_id, l.application_date, c.* EXCLUDE (day)
+FROM mortgage_loans l LEFT JOIN cal c ON c.day = CAST(l.application_date AS DATE)
+"""
+
 RISK_BASED_PRICING_SQL = """
 WITH q AS (SELECT week_start, market_rate_30yr FROM rate_quotes),
 priced AS (
@@ -1572,6 +1587,7 @@ ORACLE_SQL: dict[str, str] = {
     "rework_benchmarks": REWORK_BENCHMARKS_SQL,
     "demand_vs_expected": DEMAND_VS_EXPECTED_SQL,
     "category_normalize": CATEGORY_NORMALIZE_SQL,
+    "calendar_enrich": CALENDAR_ENRICH_SQL,
 }
 
 # Columns that identify a row of each query's result (empty: a single row).
@@ -1625,5 +1641,5 @@ RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "expected_migration": ("as_of_month", "from_status", "to_status"),
     "capacity_utilization": ("day",), "stage_congestion": ("loan_id",),
     "stage_benchmarks": ("loan_id",), "rework_benchmarks": ("loan_id",), "demand_vs_expected": ("day",),
-    "category_normalize": ("column_name",),
+    "category_normalize": ("column_name",), "calendar_enrich": ("loan_id",),
 }
