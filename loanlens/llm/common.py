@@ -138,5 +138,6 @@ def connected_components(links: DataFrame, name: str) -> DataFrame:
         edges = materialize(spark, least.select("a", F.col("least").alias("b")).unionAll(small).distinct(), name)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or now[0] == 0:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = edges.select(F.col("b").alias("a"), "b").distinct()
+            return edges.unionAll(roots).toDF("node", "component")
         before = now

@@ -167,12 +167,14 @@ def learn_toxicity(texts: DataFrame, text: str, toxic: str) -> ToxicityModel:
     beginnings would reach. Its weight is the log odds it adds. Listed insults
     stay in use where the labels say nothing about them. Near copies of a text
     would all vouch for its rare words, so texts that agree in the smallest
-    hash of their words count once.
+    hash of three words in a row count once.
     """
     words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")
+    # The array around the words binds them, so that they are split once and not for every word.
+    least = F.transform(F.array(words), lambda all_: F.array_min(F.transform(
+        all_, lambda word, i: F.xxhash64(word, F.get(all_, i + 1), F.get(all_, i + 2)))))[0]
     labelled = materialize(texts.sparkSession, texts.select(
-        F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"),
-        F.array_min(F.transform(words, lambda word: F.xxhash64(word))).alias("least")).where("toxic in (0, 1)")
+        F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), least.alias("least")).where("toxic in (0, 1)")
         .dropDuplicates(["toxic", "least"]), "labelled_texts")
     totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
