@@ -9,6 +9,8 @@ the start of a longer piece. Texts longer than a sequence are cut first.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +24,7 @@ ID_BYTES = 4
 # Pieces that a task packs against each other at once.
 POOL_PIECES = 1024
 # Words whose ids a task keeps, and the longest word it keeps.
-KEPT_WORDS, KEPT_WORD_BYTES = 400_000, 64
+KEPT_WORDS, KEPT_WORD_BYTES = 600_000, 64
 # Bytes of ids in one batch of results.
 BATCH_BYTES = 8 << 20
 
@@ -41,7 +43,8 @@ class WordTokenizer:
     """Token ids of a text, looked up word by word.
 
     The tokenizer's own rules never join characters across white space, so a
-    text's ids are those of its words in turn. Ids are little-endian 32-bit.
+    text's ids are those of its words in turn. Ids are 32-bit, little-endian on
+    the machines that Spark runs on.
     """
 
     def __init__(self, path: str):
@@ -52,14 +55,14 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [_words(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        found = self.tokenizer.encode_batch([word.decode(errors="replace") for word in new], add_special_tokens=False)
-        ids = {word: np.array(one.ids, "<u4").tobytes() for word, one in zip(new, found)}
-        known.update(ids)
+        new = list(set().union(*split) - known.keys())
+        found = self.tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new],
+                                                 add_special_tokens=False)
+        known.update(zip(new, [array("I", one.ids).tobytes() for one in found]))
         out = [b"".join([known[word] for word in words]) for words in split]
         for word in new:
             if len(word) > KEPT_WORD_BYTES:
@@ -67,6 +70,18 @@ class WordTokenizer:
         return out
 
 
+# Where a letter meets other signs the tokenizer cuts anyway; a space there makes more words equal.
+LETTER_END = re.compile(rb"(?<=[a-z])(?=[.,!?*$%&#])")
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Parts that can be encoded one by one: lower case, as the tokenizer makes it, and cut where it cuts.
+
+    Texts that may hold the name of a special token are left as they are.
+    """
+    return text.split() if b"<|" in text else LETTER_END.sub(b" ", text.lower()).split()
+
+
 @dataclass
 class Piece:
     """Tokens ``start`` to ``start + length`` of a text; those from ``loss_from`` on bear loss."""
