@@ -46,13 +46,29 @@ def is_business_day(day: str | Column, holidays=US_HOLIDAYS) -> Column:
     return ~is_weekend(day) & ~is_holiday(day, holidays)
 
 
-def next_business_day(day: str | Column, holidays=US_HOLIDAYS, horizon: int = 7) -> Column:
+def longest_closure(holidays=US_HOLIDAYS) -> int:
+    """The most days in a row that are weekend days or holidays."""
+    closed = {dt.date.fromisoformat(h) for h in holidays}
+    shut = lambda day: day in closed or day.weekday() >= 5
+    longest, one = 2, dt.timedelta(days=1)
+    for day in closed:
+        first = last = day
+        while shut(first - one):
+            first -= one
+        while shut(last + one):
+            last += one
+        longest = max(longest, (last - first).days + 1)
+    return longest
+
+
+def next_business_day(day: str | Column, holidays=US_HOLIDAYS) -> Column:
     """The date itself when it is a business day, else the next one.
 
-    A run of non-business days is at most a long weekend, so looking a week
-    ahead always finds one; the expression needs no join.
+    The expression looks as far ahead as the longest closure in the holiday
+    list, so it always finds one and needs no join.
     """
     d = col(day)
+    horizon = longest_closure(holidays)
     candidates = [F.when(is_business_day(F.date_add(d, k), holidays), F.date_add(d, k))
                   for k in range(horizon + 1)]
     return F.coalesce(*candidates)
@@ -68,26 +84,29 @@ def date_dim(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     """
     days = spark.range(1).select(F.explode(F.sequence(
         F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end)))).alias("date_key"))
-    d = F.col("date_key")
+    return days.withColumns(calendar_attributes(F.col("date_key"), holidays))
+
+
+def calendar_attributes(d: Column, holidays=US_HOLIDAYS) -> dict[str, Column]:
+    """The calendar attributes of a date, by name; all are null for a missing date."""
     weekend = is_weekend(d)
     holiday = is_holiday(d, holidays)
-    return days.select(
-        d,
-        F.year(d).alias("year"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter"),
-        F.month(d).alias("month_num"),
-        F.date_format(d, "MMM").alias("month_name"),
-        F.trunc(d, "MM").alias("month_start"),
-        F.date_sub(d, F.weekday(d)).alias("week_start"),
-        F.date_format(d, "EEEE").alias("day_of_week"),
-        weekend.cast("int").alias("is_weekend"),
-        holiday.cast("int").alias("is_holiday"),
-        (~weekend & ~holiday).cast("int").alias("is_business_day"),
-        (d == F.last_day(d)).cast("int").alias("is_month_end"),
-        F.datediff(F.last_day(d), d).alias("days_to_month_end"),
-        (F.datediff(F.last_day(d), d) <= 4).cast("int").alias("is_month_end_rush"),
-        F.date_format(d, "yyyy-MM").alias("fiscal_period"),
-    )
+    return {
+        "year": F.year(d),
+        "quarter": F.concat(F.lit("Q"), F.quarter(d).cast("string")),
+        "month_num": F.month(d),
+        "month_name": F.date_format(d, "MMM"),
+        "month_start": F.trunc(d, "MM"),
+        "week_start": F.date_sub(d, F.weekday(d)),
+        "day_of_week": F.date_format(d, "EEEE"),
+        "is_weekend": weekend.cast("int"),
+        "is_holiday": holiday.cast("int"),
+        "is_business_day": (~weekend & ~holiday).cast("int"),
+        "is_month_end": (d == F.last_day(d)).cast("int"),
+        "days_to_month_end": F.datediff(F.last_day(d), d),
+        "is_month_end_rush": (F.datediff(F.last_day(d), d) <= 4).cast("int"),
+        "fiscal_period": F.date_format(d, "yyyy-MM"),
+    }
 
 
 def day_spine(spark: SparkSession, start: str, end: str, name: str = "day") -> DataFrame:

@@ -77,3 +77,8 @@ def lookup(key: str | Column, mapping: dict, default=None) -> Column:
 def months_between_starts(start_month: str | Column, month: str | Column) -> Column:
     """Whole months from one first-of-month date to another."""
     return F.months_between(col(month), col(start_month)).cast("int")
+
+
+def strip_space(text: Column) -> Column:
+    """Text without white space at its ends: spaces, tabs, line breaks and the like."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -9,6 +9,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,7 +178,9 @@ def condition_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     conditions(t).write.mode("errorifexists").parquet(f"{run}/fact_condition")
     (t.loan_conditions.join(t.mortgage_loans.select("loan_id"), "loan_id", "left_anti")
      .write.mode("errorifexists").parquet(f"{run}/quarantine"))
-    export.mark_latest(spark, root, run, data_dir, ["fact_condition", "quarantine"])
+    (spark.read.parquet(f"{run}/quarantine").agg(F.count("*").alias("set_aside_conditions"))
+     .write.mode("errorifexists").parquet(f"{run}/quarantine_count"))
+    export.mark_latest(spark, root, run, data_dir, ["fact_condition", "quarantine", "quarantine_count"])
     return spark.read.parquet(f"{run}/fact_condition")
 
 
@@ -375,7 +379,7 @@ def cycle_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with the business-calendar attributes of its application day."""
     loans = Tables(spark, data_dir).mortgage_loans.select("loan_id", "application_date")
-    return T.calendar_enrich(loans, spark, "application_date")
+    return T.calendar_enrich(loans, "application_date")
 
 
 def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,17 +554,25 @@ def portfolio_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 def servicing_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the tape files into the keyed store, then read the current row per loan and month."""
-    t = Tables(spark, data_dir)
-    store = export.new_run_folder(f"{work_dir(spark)}/servicing_tapes")
+    """Stream new tape files into the source's store and save the current row per loan and month.
+
+    The store lasts, so each call reads only files that came since the last.
+    Rows of unknown loans are saved beside the table, counted per loan.
+    """
+    loans = Tables(spark, data_dir).mortgage_loans
     source, pattern = streams.table_source(spark, data_dir)
-    streams.ingest_tapes(spark, source, t.mortgage_loans, store, file_pattern=pattern)
-    return streams.current_tapes(spark, store)
+    store = f"{work_dir(spark)}/servicing_tapes/{streams.store_name(source, pattern)}"
+    streams.ingest_tapes(spark, source, store, file_pattern=pattern)
+    run = export.new_run_folder(f"{store}/current")
+    streams.current_tapes(spark, store, loans).write.mode("errorifexists").parquet(f"{run}/servicing_current")
+    streams.set_aside_tapes(spark, store, loans).write.mode("errorifexists").parquet(f"{run}/set_aside")
+    export.mark_latest(spark, f"{store}/current", run, data_dir, ["servicing_current", "set_aside"])
+    return spark.read.parquet(f"{run}/servicing_current")
 
 
 def servicing_late_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = export.new_run_folder(f"{work_dir(spark)}/late_arrivals")
     source, pattern = streams.table_source(spark, data_dir)
+    store = f"{work_dir(spark)}/late_arrivals/{streams.store_name(source, pattern)}"
     streams.stream_late_arrivals(spark, source, store, file_pattern=pattern)
     return streams.late_arrival_counts(spark, store)
 
@@ -574,7 +586,9 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_tables(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     return {
-        "fact_loan": published_loan_fact(t),
+        # All facts and views describe the loans as stored; the repaired loans are a table beside them.
+        "fact_loan": loan_fact(t),
+        "fact_loan_repaired": published_loan_fact(t),
         "fact_condition": conditions(t),
         "fact_daily_queue": T.daily_queue_depth(t.mortgage_loans, spark),
         "fact_msr_monthly": S.msr_panel(book(spark, t)),
@@ -625,25 +639,42 @@ def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_WAREHOU
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 41 checks. The servicing panel is written once to the shared work folder
-    and read back, so the snapshot, shock and history checks do not rebuild it."""
+    """Measures of the tables held against their expected ranges.
+
+    The servicing panel is written once to the shared work folder and read
+    back, so the snapshot, shock and history measures do not rebuild it.
+    """
     t = Tables(spark, data_dir)
-    fact = loan_fact(t)
-    panel = materialize(spark, S.msr_panel(book(spark, t)), "validation_panel")
-    snap = S.latest_snapshot(panel, t.mortgage_loans)
-    return validation.validation_report(
-        tables={name: t.table(name) for name in TABLE_NAMES},
-        fact=fact,
-        conditions_orphans=joins.orphan_rows(t.loan_conditions, t.mortgage_loans, "loan_conditions"),
-        tape_orphans=joins.orphan_rows(t.servicing_events, t.mortgage_loans, "servicing_events"),
-        bottleneck=analyses.bottleneck_shift(fact),
-        concentration=analyses.delay_concentration(fact),
-        fallout=analyses.fallout_by_period(fact),
-        shocks=analyses.shock_sensitivity(S.rate_shock_revaluation(snap)),
-        history=analyses.prepay_history(panel),
-        mix=analyses.delinquency_mix(snap),
-        missing=Q.missingness_profile(t.mortgage_loans),
-        reapplications=Q.reapplication_match(t.mortgage_loans),
-        spikes=Q.vendor_spikes(L.stage_durations(t.mortgage_loans)),
-        view_names=list(VIEW_BUILDERS))
 
+    @cache
+    def panel() -> DataFrame:
+        return materialize(spark, S.msr_panel(book(spark, t)), "validation_panel")
+
+    snapshot = lambda: S.latest_snapshot(panel(), t.mortgage_loans)
+    facts = {"fact_loan": lambda: loan_fact(t), "fact_condition": lambda: conditions(t), "fact_msr_monthly": panel}
+
+    class Facts:
+        def __getitem__(self, name: str) -> DataFrame:
+            return facts[name]()
+
+    V = validation
+    return V.validation_report(
+        spark,
+        tables={name: partial(t.table, name) for name in TABLE_NAMES},
+        views={name: partial(build, Facts()) for name, build in VIEW_BUILDERS.items()},
+        measures=[
+            lambda: V.loan_measures(loan_fact(t)),
+            lambda: V.orphan_measure(joins.orphan_rows(t.loan_conditions, t.mortgage_loans, "loan_conditions"),
+                                     "condition rows of unknown loans"),
+            lambda: V.orphan_measure(joins.orphan_rows(t.servicing_events, t.mortgage_loans, "servicing_events"),
+                                     "tape rows of unknown loans"),
+            lambda: V.shift_measures(analyses.bottleneck_shift(loan_fact(t))),
+            lambda: V.tier_measures(analyses.delay_concentration(loan_fact(t))),
+            lambda: V.fallout_measures(analyses.fallout_by_period(loan_fact(t))),
+            lambda: V.shock_measures(analyses.shock_sensitivity(S.rate_shock_revaluation(snapshot()))),
+            lambda: V.history_measures(analyses.prepay_history(panel())),
+            lambda: V.delinquency_measures(analyses.delinquency_mix(snapshot())),
+            lambda: V.missing_measures(Q.missingness_profile(t.mortgage_loans)),
+            lambda: Q.reapplication_match(t.mortgage_loans).agg(F.count("*").alias("reapplications")),
+            lambda: V.vendor_measures(Q.vendor_spikes(L.stage_durations(t.mortgage_loans))),
+        ])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.calendar import US_HOLIDAYS, next_business_day
-from loanlens.functions.exprs import day_diff, round_half_even
+from loanlens.functions.exprs import day_diff, round_half_even, strip_space
 
 
 # ---------------------------------------------------------------- star
@@ -133,7 +133,7 @@ def state_vendor_coverage(vendors: DataFrame, counties: DataFrame) -> DataFrame:
     tokens = vendors.select(
         "vendor_id", "is_national",
         F.explode(F.split("coverage_states", ",")).alias("token")
-    ).withColumn("token", F.trim("token"))
+    ).withColumn("token", strip_space(F.col("token")))
     # Each state matches its own code and the ALL sentinel, so the match is an equi-join.
     states = (counties.select(F.col("state").alias("property_state")).distinct()
               .withColumn("token", F.explode(F.array(F.col("property_state"), F.lit("ALL")))))

@@ -18,7 +18,7 @@ from loanlens.functions import params as P
 from loanlens.functions.calendar import month_spine
 from loanlens.functions.exprs import (clip, date_lit, flag, lookup, month_start, months_between_starts,
                                       round_half_even)
-from loanlens.operators.joins import monthly_rates
+from loanlens.operators.joins import monthly_rates, quote_range
 from loanlens.session import materialize
 
 
@@ -36,10 +36,6 @@ def before_here() -> Window:
     return loan_month().rowsBetween(Window.unboundedPreceding, -1)
 
 
-# Month range of the rate lookup; fills reach months outside the quotes.
-RATE_MONTHS = ("2000-01-01", "2040-12-01")
-
-
 # ---------------------------------------------------------------- tapes
 def status_severity(status: str | Column = "delinquency_status") -> Column:
     """1 for Current up to 7 for Liquidated; 0 for null or unknown text."""
@@ -81,10 +77,21 @@ def retained_loans(loans: DataFrame) -> DataFrame:
                     "loan_amount", "ltv", "fico", "loan_type", "occupancy"))
 
 
-def rates_by_month(spark: SparkSession, rates: DataFrame) -> DataFrame:
-    """Mean monthly rates, gap-filled, over a fixed bounded month range (broadcast)."""
-    return F.broadcast(monthly_rates(rates, month_spine(spark, *RATE_MONTHS)).withColumnRenamed(
-        "month", "as_of_month"))
+def with_month_rates(df: DataFrame, rates: DataFrame, month: str) -> DataFrame:
+    """Attach the mean rates of each row's month; a month outside the quotes takes the nearest one's.
+
+    The lookup has one row for each month between the first and last quote,
+    so it is bounded by the rate history and is broadcast.
+    """
+    first, last = quote_range(rates)
+    if first is None:
+        missing = F.lit(None).cast("double")
+        return df.withColumns({"market_rate_30yr": missing, "market_rate_15yr": missing, "short_rate": missing})
+    first, last = first.replace(day=1), last.replace(day=1)
+    months = month_spine(rates.sparkSession, first.isoformat(), last.isoformat())
+    lookup = F.broadcast(monthly_rates(rates, months).withColumnRenamed("month", "_rate_month"))
+    nearest = F.when(F.col(month).isNotNull(), F.least(F.greatest(F.col(month), F.lit(first)), F.lit(last)))
+    return df.withColumn("_rate_month", nearest).join(lookup, "_rate_month", "left").drop("_rate_month")
 
 
 def servicing_months(spark: SparkSession, loans: DataFrame, tapes: DataFrame, rates: DataFrame,
@@ -115,9 +122,8 @@ def servicing_months(spark: SparkSession, loans: DataFrame, tapes: DataFrame, ra
     tape = tapes.select("loan_id", "as_of_month",
                         F.col("delinquency_status").alias("_tape_status"),
                         F.col("paid_off_this_month").alias("_tape_paid_off"))
-    df = (months.join(tape, ["loan_id", "as_of_month"], "left")
-          .join(rates_by_month(spark, rates).select("as_of_month", "market_rate_30yr", "short_rate"),
-                "as_of_month", "left"))
+    df = with_month_rates(months.join(tape, ["loan_id", "as_of_month"], "left"), rates, "as_of_month").drop(
+        "market_rate_15yr")
     df = df.withColumns({
         "_month_no": months_between_starts("funding_month", "as_of_month"),
         "rate_incentive": round_half_even(F.col("note_rate") - F.col("market_rate_30yr"), 3),

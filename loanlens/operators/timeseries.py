@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
-from loanlens.functions.calendar import US_HOLIDAYS, date_dim, day_spine, is_holiday
+from loanlens.functions.calendar import US_HOLIDAYS, calendar_attributes, day_spine, is_holiday
 from loanlens.functions.exprs import clip, date_lit, round_half_even
 from loanlens.operators.joins import monthly_rates, weekly_rate_by_day
 
@@ -144,7 +144,8 @@ def stage_congestion(loans: DataFrame, congestion: DataFrame, start: str = P.WIN
                                    ("underwriting", "uw_ready_date", "mult_underwriting")):
         key = f"_{stage}_day"
         series = F.broadcast(congestion.select(F.col("day").alias(key), F.col(f"{stage}_multiplier").alias(name)))
-        out = (out.withColumn(key, F.least(F.greatest(F.to_date(milestone), lo), hi))
+        clamped = F.when(F.col(milestone).isNotNull(), F.least(F.greatest(F.to_date(milestone), lo), hi))
+        out = (out.withColumn(key, clamped)
                .join(series, key, "left").drop(key)
                .withColumn(name, F.coalesce(F.col(name), F.lit(1.0))))
     return out
@@ -172,7 +173,9 @@ def demand_vs_expected(loans: DataFrame, rates: DataFrame, spark: SparkSession,
     spine = day_spine(spark, start, end)
     df = (spine.join(purposes, "day", "left").join(F.broadcast(incentive), "day", "left")
           .fillna(0, subset=["applications", "_purchase", "_rate_term", "_cash_out"])
-          .withColumn("incentive", F.coalesce("incentive", F.lit(0.0))))
+          # After the last quote its incentive goes on; before the first there is none.
+          .withColumn("incentive", F.coalesce(F.last("incentive", ignorenulls=True).over(
+              Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))))
     i = F.col("incentive")
     season = F.lit(1.0) + F.lit(0.30) * F.sin(F.lit(2 * math.pi) * (F.dayofyear(day) - F.lit(78)) / F.lit(365.0))
     base = F.lit(0.10) + F.lit(2.55) * F.pow(i, F.lit(1.55)) + F.lit(0.92) * season * (F.lit(1.0) + F.lit(0.22) * i)
@@ -239,10 +242,7 @@ def daily_queue_depth(loans: DataFrame, spark: SparkSession, start: str = P.WIND
 
 
 # ---------------------------------------------------------------- calendar
-def calendar_enrich(df: DataFrame, spark: SparkSession, date_col: str, holidays=US_HOLIDAYS,
-                    start: str = "2024-01-01", end: str = "2026-12-31") -> DataFrame:
-    """Attach the calendar attributes of a date column (broadcast join on the day)."""
-    cal = F.broadcast(date_dim(spark, start, end, holidays))
-    return df.withColumn("_cal_day", F.to_date(date_col)).join(
-        cal.withColumnRenamed("date_key", "_cal_day"), "_cal_day", "left").drop("_cal_day")
+def calendar_enrich(df: DataFrame, date_col: str, holidays=US_HOLIDAYS) -> DataFrame:
+    """Attach the calendar attributes of a date column, computed from the date itself."""
+    return df.withColumns(calendar_attributes(F.to_date(date_col), holidays))
 

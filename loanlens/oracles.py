@@ -396,7 +396,7 @@ FROM mortgage_loans GROUP BY branch_id
 """
 
 UNIT_REPAIR_SQL = """
-SELECT loan_id, CASE WHEN dti < 1 THEN dti * 100 ELSE dti END AS dti_repaired, coalesce(dti < 1, false) AS was_repaired
+SELECT loan_id, CASE WHEN dti < 1 THEN dti * 100 ELSE dti END AS dti_repaired, coalesce(dti < 1 AND dti <> 0, false) AS was_repaired
 FROM mortgage_loans
 """
 
@@ -1223,9 +1223,9 @@ CAPACITY_UTILIZATION_SQL = f"WITH {CAPACITY_CTE} SELECT * FROM capacity"
 STAGE_CONGESTION_SQL = f"""
 WITH {CAPACITY_CTE},
 l AS (SELECT loan_id,
-             least(greatest(CAST(docs_received AS DATE), DATE '2024-01-01'), DATE '2025-12-31') AS p_day,
-             least(greatest(CAST(appraisal_ordered AS DATE), DATE '2024-01-01'), DATE '2025-12-31') AS a_day,
-             least(greatest(CAST({UW_READY} AS DATE), DATE '2024-01-01'), DATE '2025-12-31') AS u_day
+             CASE WHEN docs_received IS NOT NULL THEN least(greatest(CAST(docs_received AS DATE), DATE '2024-01-01'), DATE '2025-12-31') END AS p_day,
+             CASE WHEN appraisal_ordered IS NOT NULL THEN least(greatest(CAST(appraisal_ordered AS DATE), DATE '2024-01-01'), DATE '2025-12-31') END AS a_day,
+             CASE WHEN {UW_READY} IS NOT NULL THEN least(greatest(CAST({UW_READY} AS DATE), DATE '2024-01-01'), DATE '2025-12-31') END AS u_day
       FROM mortgage_loans)
 SELECT l.loan_id, coalesce(p.processing_multiplier, 1.0) AS mult_processing,
        coalesce(a.appraisal_multiplier, 1.0) AS mult_appraisal,
@@ -1250,11 +1250,11 @@ bench AS (
   FROM fact f
   LEFT JOIN pc ON f.geo_id = pc.geo_id
   LEFT JOIN staff s ON f.underwriter_id = s.employee_id
-  LEFT JOIN capacity p ON p.day = least(greatest(CAST(f.docs_received AS DATE), DATE '2024-01-01'), DATE '2025-12-31')
+  LEFT JOIN capacity p ON p.day = CASE WHEN f.docs_received IS NOT NULL THEN least(greatest(CAST(f.docs_received AS DATE), DATE '2024-01-01'), DATE '2025-12-31') END
   LEFT JOIN capacity a
-    ON a.day = least(greatest(CAST(f.appraisal_ordered AS DATE), DATE '2024-01-01'), DATE '2025-12-31')
+    ON a.day = CASE WHEN f.appraisal_ordered IS NOT NULL THEN least(greatest(CAST(f.appraisal_ordered AS DATE), DATE '2024-01-01'), DATE '2025-12-31') END
   LEFT JOIN capacity u
-    ON u.day = least(greatest(CAST(f.uw_ready_date AS DATE), DATE '2024-01-01'), DATE '2025-12-31'))
+    ON u.day = CASE WHEN f.uw_ready_date IS NOT NULL THEN least(greatest(CAST(f.uw_ready_date AS DATE), DATE '2024-01-01'), DATE '2025-12-31') END)
 """
 
 

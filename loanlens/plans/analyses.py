@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.exprs import date_lit
-from loanlens.operators.servicing import rates_by_month
+from loanlens.operators.servicing import with_month_rates
 
 BOTTLENECK_METRICS = (
     ("appraisal_wait", "days_appraisal_wait"),
@@ -109,9 +109,7 @@ def rate_vs_market(spark: SparkSession, loans: DataFrame, rates: DataFrame) -> D
     funded = loans.filter((F.col("status") == P.FUNDED) & F.col("funded_date").isNotNull())
     lender = funded.groupBy(F.trunc(F.to_date("funded_date"), "MM").alias("month")).agg(
         F.avg("note_rate").alias("lender_rate"))
-    market = rates_by_month(spark, rates).select(F.col("as_of_month").alias("month"),
-                                                 F.col("market_rate_30yr").alias("market_rate"))
-    return (lender.join(market, "month", "left")
+    return (with_month_rates(lender, rates, "month").withColumnRenamed("market_rate_30yr", "market_rate")
             .withColumn("advantage", F.col("market_rate") - F.col("lender_rate"))
             .select("month", "lender_rate", "market_rate", "advantage"))
 

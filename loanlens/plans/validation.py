@@ -1,195 +1,198 @@
-"""The validation report: 41 checks tying the tables to the operating story.
+"""Validation of the tables and of the story they tell, as measures held against bounds.
 
-Each check is a one-row Spark aggregate giving ``(check_id, label, passed,
-detail)``; the rows are unioned and closed by a tally row. Thresholds are
-parameters: they describe an expected business story, so on other data a
-check may rightly report ``passed = false``.
+A measure is one number from one query's result. A rule names a measure and
+the range it should lie in; its label and detail are made from these, so a
+rule is one line. Ranges describe an expected business story, so on other data
+a rule may rightly fail. A measure that cannot be computed, because a table or
+column is missing, fails its rules and leaves the others alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.quality import eligibility_rules
 
 
 @dataclass(frozen=True)
-class Thresholds:
-    min_loans: int = 20_000
-    max_loans: int = 25_000
-    cycle_ratio: float = 1.30
-    appraisal_ratio: float = 2.0
-    uw_queue_ratio_max: float = 1.6
-    appraisal_vs_touch: float = 1.8
-    rounds_ratio: float = 1.20
-    rural_share: tuple = (0.15, 0.30)
-    rural_delay_vs_share: float = 1.6
-    rural_wait_vs_metro: float = 1.8
-    fallout_ratio: float = 1.5
-    lost_volume_min_m: float = 500.0
-    down_100bp_range: tuple = (-45.0, -15.0)
-    historic_cpr_ratio: float = 1.35
-    historic_multiple_ratio: float = 0.95
-    current_pct_range: tuple = (92.0, 99.0)
-    serious_pct_max: float = 4.0
-    missing_ratio: float = 2.0
-    dti_quirk_branch: str = "BR05"
-    dti_quirk_min: int = 100
-    reapplications_min: int = 30
-    negative_waits_min: int = 40
-    property_variants_min: int = 8
-
-
-def _once(df: DataFrame) -> DataFrame:
-    """Save a small result to the session's checkpoint folder and cut its lineage.
-
-    Several checks read the same one-row aggregate; without this, the union
-    of checks would recompute the aggregate's inputs once per check.
-    """
-    return df.checkpoint(eager=True)
-
-
-def _check(df: DataFrame, check_id: int, label: str, passed: Column, detail: Column) -> DataFrame:
-    return df.select(F.lit(check_id).alias("check_id"), F.lit(label).alias("label"),
-                     F.coalesce(passed, F.lit(False)).alias("passed"), detail.cast("string").alias("detail"))
-
-
-def _metric(df: DataFrame, metric: str, col: str) -> Column:
-    return _where("metric", metric, col)
-
-
-def _where(key: str, value: str, col: str) -> Column:
-    """The value of ``col`` on the row whose ``key`` equals ``value`` (small results only)."""
-    return F.max(F.when(F.col(key) == value, F.col(col)))
-
-
-def validation_report(tables: dict[str, DataFrame], fact: DataFrame, conditions_orphans: DataFrame,
-                      tape_orphans: DataFrame, bottleneck: DataFrame, concentration: DataFrame,
-                      fallout: DataFrame, shocks: DataFrame, history: DataFrame, mix: DataFrame,
-                      missing: DataFrame, reapplications: DataFrame, spikes: DataFrame,
-                      view_names: list[str], th: Thresholds = Thresholds()) -> DataFrame:
-    """Evaluate the checks; the inputs are the outputs of the library's own queries."""
-    checks: list[DataFrame] = []
-    add = checks.append
-    # ---- structure
-    present = None
-    for name, df in tables.items():
-        one = df.limit(1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-        present = one if present is None else present.unionByName(one)
-    add(_check(_once(present.agg(F.count_if(F.col("n") > 0).alias("k"), F.count(F.lit(1)).alias("m"))), 1,
-               "all input tables present", F.col("k") == F.col("m"),
-               F.format_string("%d of %d tables have rows", "k", "m")))
-    n_views = fact.sparkSession.range(1).select(F.lit(len(view_names)).alias("v"))
-    add(_check(n_views, 2, "7 analytical views present", F.col("v") == 7, F.format_string("found %d", "v")))
-    # One scan of the fact for every fact-level measure the checks use.
-    band = F.col("fico").between(700, 760)
-    fm = _once(fact.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.coalesce(test, F.lit(False))).alias(f"r{rid}") for rid, test in eligibility_rules()],
-        F.avg(F.when(band & (F.col("loan_type") == "VA"), F.col("note_rate"))).alias("va"),
-        F.avg(F.when(band & (F.col("loan_type") == "Conventional"), F.col("note_rate"))).alias("conv"),
-        F.count_if((F.col("branch_id") == th.dti_quirk_branch) & (F.col("dti") < 1)).alias("q"),
-        F.count_if(F.col("days_uw_queue_wait") < 0).alias("neg"),
-        F.count_distinct("property_type").alias("variants")))
-    loans_n = fm
-    add(_check(loans_n, 3, f"loan count in {th.min_loans:,}-{th.max_loans:,} range",
-               F.col("n").between(th.min_loans, th.max_loans), F.format_string("%d loans", "n")))
-    add(_check(_once(conditions_orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("o"))), 4,
-               "no orphaned conditions", F.col("o") == 0, F.format_string("%d orphans", "o")))
-    add(_check(_once(tape_orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("o"))), 5,
-               "no orphaned servicing rows", F.col("o") == 0, F.format_string("%d orphans", "o")))
-    # ---- bottleneck
-    b = _once(bottleneck.agg(*[(_metric(bottleneck, m, "post") / _metric(bottleneck, m, "pre")).alias(m) for m in
-                               ("total_cycle", "appraisal_wait", "uw_queue_wait", "uw_touch", "condition_rounds")]))
-    add(_check(b, 6, "cycle time materially worse post-shock", F.col("total_cycle") > th.cycle_ratio,
-               F.format_string("ratio %.2f", "total_cycle")))
-    add(_check(b, 7, "appraisal wait more than doubled", F.col("appraisal_wait") > th.appraisal_ratio,
-               F.format_string("ratio %.2f", "appraisal_wait")))
-    add(_check(b, 8, "underwriting queue stayed flat", F.col("uw_queue_wait") < th.uw_queue_ratio_max,
-               F.format_string("ratio %.2f", "uw_queue_wait")))
-    add(_check(b, 9, "appraisal grew far faster than underwriting touch",
-               F.col("appraisal_wait") > th.appraisal_vs_touch * F.col("uw_touch"),
-               F.format_string("%.2f vs %.2f", "appraisal_wait", "uw_touch")))
-    add(_check(b, 10, "condition rework increased", F.col("condition_rounds") > th.rounds_ratio,
-               F.format_string("ratio %.2f", "condition_rounds")))
-    # ---- geography
-    g = _once(concentration.agg(_where("market_tier", "Rural", "share_of_loans").alias("ls"),
-                                _where("market_tier", "Rural", "share_of_delay_days").alias("ds"),
-                                _where("market_tier", "Rural", "avg_wait").alias("rw"),
-                                F.max(F.when(F.col("market_tier") == "Metro", F.col("avg_wait"))).alias("mw")))
-    add(_check(g, 11, "rural is a minority of volume", F.col("ls").between(*th.rural_share),
-               F.format_string("rural share %.3f", "ls")))
-    add(_check(g, 12, "rural carries disproportionate delay", F.col("ds") > th.rural_delay_vs_share * F.col("ls"),
-               F.format_string("delay share %.3f vs loan share %.3f", "ds", "ls")))
-    add(_check(g, 13, "rural appraisal wait materially worse than metro",
-               F.col("rw") > th.rural_wait_vs_metro * F.col("mw"), F.format_string("%.1f vs %.1f days", "rw", "mw")))
-    # ---- fallout
-    f = _once(fallout.agg(_where("shock_period", "Pre-Shock", "fallout_pct").alias("pre"),
-                          _where("shock_period", "Post-Shock", "fallout_pct").alias("post"),
-                          F.sum("lost_volume_m").alias("lost")))
-    add(_check(f, 14, "fallout rate rose after the shock", F.col("post") > th.fallout_ratio * F.col("pre"),
-               F.format_string("%.1f%% -> %.1f%%", "pre", "post")))
-    add(_check(f, 15, "fallout dollars are material", F.col("lost") > th.lost_volume_min_m,
-               F.format_string("$%.0fM lost", "lost")))
-    # ---- servicing value
-    s = _once(shocks.agg(
-        F.first("value_rises_with_rates").alias("vm"), F.first("cpr_falls_with_rates").alias("cm"),
-        F.max(F.when(F.col("rate_shock_bp") == -100, F.col("pct_change_from_base"))).alias("down"),
-        F.first("upside_smaller_than_downside").alias("asym")))
-    add(_check(s, 16, "servicing value rises with rates", F.col("vm"), F.format_string("monotonic %s", "vm")))
-    add(_check(s, 17, "prepayment speed falls as rates rise", F.col("cm"), F.format_string("monotonic %s", "cm")))
-    add(_check(s, 18, "downside sensitivity is realistic at -100bp", F.col("down").between(*th.down_100bp_range),
-               F.format_string("%+.1f%% at -100bp", "down")))
-    add(_check(s, 19, "upside is muted against downside", F.col("asym"), F.format_string("asymmetric %s", "asym")))
-    h = _once(history.agg(F.first("cpr_ratio_after_before").alias("c"),
-                          F.first("multiple_ratio_after_before").alias("m")))
-    add(_check(h, 20, "prepayment spiked when rates fell", F.col("c") > th.historic_cpr_ratio,
-               F.format_string("ratio %.2f", "c")))
-    add(_check(h, 21, "multiple compressed when rates fell", F.col("m") < th.historic_multiple_ratio,
-               F.format_string("ratio %.2f", "m")))
-    d = _once(mix.agg(F.first("pct_current").alias("cur"), F.first("pct_serious").alias("ser")))
-    add(_check(d, 22, "portfolio is mostly performing", F.col("cur").between(*th.current_pct_range),
-               F.format_string("%.1f%% current", "cur")))
-    add(_check(d, 23, "serious delinquency is realistic", F.col("ser") < th.serious_pct_max,
-               F.format_string("%.2f%% serious", "ser")))
-    # ---- eligibility (one scan for the eleven rules, then one check each)
-    rule_labels = ["no jumbo above 90% LTV", "all jumbo loans exceed the conforming limit",
-                   "no conventional above the conforming limit", "no FHA above the FHA ceiling",
-                   "no USDA above its limit", "no government loans on non-owner-occupied property",
-                   "no investment property above 85% LTV", "no USDA cash-out refinances",
-                   "conventional cash-out capped at 80% LTV", "FICO respects product minimums",
-                   "CLTV never below LTV"]
-    rules = fm
-    for (rid, _), label in zip(eligibility_rules(), rule_labels):
-        add(_check(rules, 23 + rid, label, F.col(f"r{rid}") == 0, F.format_string("%d violations", f"r{rid}")))
-    add(_check(fm, 35, "VA prices below conventional at equal credit", F.col("va") < F.col("conv"),
-               F.format_string("VA %.3f vs conventional %.3f", "va", "conv")))
-    # ---- planted defects
-    miss = _once(missing.filter(F.col("column_name") == "dti").agg(
-        F.max(F.when(F.col("channel") == "Wholesale", F.col("pct_null"))).alias("w"),
-        F.max(F.when(F.col("channel") == "Retail", F.col("pct_null"))).alias("r")))
-    add(_check(miss, 36, "missingness is non-random (Wholesale worst)", F.col("w") > th.missing_ratio * F.col("r"),
-               F.format_string("Wholesale %.1f%% vs Retail %.1f%%", "w", "r")))
-    add(_check(fm, 37, f"DTI unit quirk present at {th.dti_quirk_branch}", F.col("q") > th.dti_quirk_min,
-               F.format_string("%d fraction-format rows", "q")))
-    add(_check(_once(reapplications.agg(F.count(F.lit(1)).alias("n"))), 38, "near-copy reapplications present",
-               F.col("n") >= th.reapplications_min, F.format_string("%d rows", "n")))
-    add(_check(fm, 39, "out-of-sequence timestamps produce negative durations",
-               F.col("neg") >= th.negative_waits_min, F.format_string("%d negative queue waits", "neg")))
-    add(_check(fm, 40, "case and white-space variants present", F.col("variants") > th.property_variants_min,
-               F.format_string("%d property_type strings", "variants")))
-    sp = _once(spikes.filter(F.year("order_month") == 2025).agg(F.count_if("is_spike").alias("n")))
-    add(_check(sp, 41, "a vendor outage shows as a monthly spike", F.col("n") > 0,
-               F.format_string("%d vendor-months above the prior month", "n")))
-    report = checks[0]
-    for c in checks[1:]:
-        report = report.unionByName(c)
-    report = _once(report)
-    tally = report.agg(F.count_if("passed").alias("k"), F.count(F.lit(1)).alias("m")).select(
-        F.lit(0).alias("check_id"), F.lit("tally").alias("label"), (F.col("k") == F.col("m")).alias("passed"),
-        F.format_string("%d of %d checks passed", "k", "m").alias("detail"))
-    return report.unionByName(tally)
+class Rule:
+    """``measure`` lies between ``low`` and ``high``; either end may be open."""
+
+    measure: str
+    low: float | None = None
+    high: float | None = None
+
+    @property
+    def label(self) -> str:
+        bounds = [f"{word} {bound:,g}" for word, bound in (("at least", self.low), ("at most", self.high))
+                  if bound is not None]
+        return f"{self.measure}: {' and '.join(bounds)}"
+
+
+# Measures of program limits, in the order of the eligibility rules.
+LIMIT_MEASURES = tuple(f"files breaking limit {number}: {what}" for number, what in enumerate((
+    "jumbo LTV", "jumbo amount", "conventional amount", "FHA amount", "USDA amount", "government occupancy",
+    "investor LTV", "USDA purpose", "conventional cash-out LTV", "FICO floor", "CLTV under LTV"), 1))
+
+RULES = (
+    Rule("unreadable input tables", high=0),
+    Rule("views that do not resolve", high=0),
+    Rule("applications", 20_000, 25_000),
+    Rule("condition rows of unknown loans", high=0),
+    Rule("tape rows of unknown loans", high=0),
+    Rule("total cycle, after / before", 1.3),
+    Rule("appraisal wait, after / before", 2.0),
+    Rule("underwriting queue, after / before", high=1.6),
+    Rule("appraisal growth / underwriting work growth", 1.8),
+    Rule("condition rounds, after / before", 1.2),
+    Rule("rural share of loans", 0.15, 0.3),
+    Rule("rural share of delay / share of loans", 1.6),
+    Rule("rural wait / metro wait", 1.8),
+    Rule("fallout rate, after / before", 1.5),
+    Rule("lost volume in millions", 500),
+    Rule("book value rises with each shock", 1),
+    Rule("prepayment speed falls with each shock", 1),
+    Rule("value change at -100 bp in percent", -45, -15),
+    Rule("gain at higher rates under loss at lower", 1),
+    Rule("prepayment speed, November / August 2024", 1.35),
+    Rule("value multiple, November / August 2024", high=0.95),
+    Rule("percent of loans current", 92, 99),
+    Rule("percent of loans seriously delinquent", high=4),
+    *(Rule(measure, high=0) for measure in LIMIT_MEASURES),
+    Rule("VA rate minus conventional rate, FICO 700-760", high=0),
+    Rule("missing DTI, wholesale / retail", 2),
+    Rule("fractional DTI values in one branch", 100),
+    Rule("reapplications", 30),
+    Rule("negative underwriting waits", 40),
+    Rule("spellings of property type", 9),
+    Rule("one vendor's monthly jump / its peers' jump", 1.25),
+)
+
+
+def _value(key: str, name: str, column: str) -> Column:
+    """``column`` on the row whose ``key`` is ``name``."""
+    return F.max(F.when(F.col(key) == name, F.col(column)))
+
+
+def _change(metric: str) -> Column:
+    return _value("metric", metric, "post") / _value("metric", metric, "pre")
+
+
+def loan_measures(fact: DataFrame) -> DataFrame:
+    """Everything that one pass over the loan fact can tell."""
+    rate = lambda product: F.avg(F.when(F.col("fico").between(700, 760) & (F.col("loan_type") == product),
+                                        F.col("note_rate")))
+    fractional = fact.groupBy("branch_id").agg(F.count_if(F.col("dti") < 1).alias("n")).agg(F.max("n").alias("n"))
+    return fact.agg(
+        F.count("*").alias("applications"),
+        *[F.count_if(F.coalesce(test, F.lit(False))).alias(measure)
+          for (_, test), measure in zip(eligibility_rules(), LIMIT_MEASURES)],
+        (rate("VA") - rate("Conventional")).alias("VA rate minus conventional rate, FICO 700-760"),
+        F.count_if(F.col("days_uw_queue_wait") < 0).alias("negative underwriting waits"),
+        F.count_distinct("property_type").alias("spellings of property type"),
+    ).join(fractional.select(F.col("n").alias("fractional DTI values in one branch")), how="left", on=F.lit(True))
+
+
+def orphan_measure(orphans: DataFrame, name: str) -> DataFrame:
+    return orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias(name))
+
+
+def shift_measures(shift: DataFrame) -> DataFrame:
+    return shift.agg(
+        _change("total_cycle").alias("total cycle, after / before"),
+        _change("appraisal_wait").alias("appraisal wait, after / before"),
+        _change("uw_queue_wait").alias("underwriting queue, after / before"),
+        (_change("appraisal_wait") / _change("uw_touch")).alias("appraisal growth / underwriting work growth"),
+        _change("condition_rounds").alias("condition rounds, after / before"))
+
+
+def tier_measures(tiers: DataFrame) -> DataFrame:
+    rural = lambda column: _value("market_tier", "Rural", column)
+    return tiers.agg(
+        rural("share_of_loans").alias("rural share of loans"),
+        (rural("share_of_delay_days") / rural("share_of_loans")).alias("rural share of delay / share of loans"),
+        (rural("avg_wait") / _value("market_tier", "Metro", "avg_wait")).alias("rural wait / metro wait"))
+
+
+def fallout_measures(fallout: DataFrame) -> DataFrame:
+    rate = lambda period: _value("shock_period", period, "fallout_pct")
+    return fallout.agg((rate("Post-Shock") / rate("Pre-Shock")).alias("fallout rate, after / before"),
+                       F.sum("lost_volume_m").alias("lost volume in millions"))
+
+
+def shock_measures(shocks: DataFrame) -> DataFrame:
+    return shocks.agg(
+        F.first("value_rises_with_rates").cast("int").alias("book value rises with each shock"),
+        F.first("cpr_falls_with_rates").cast("int").alias("prepayment speed falls with each shock"),
+        F.max(F.when(F.col("rate_shock_bp") == -100, F.col("pct_change_from_base")))
+        .alias("value change at -100 bp in percent"),
+        F.first("upside_smaller_than_downside").cast("int").alias("gain at higher rates under loss at lower"))
+
+
+def history_measures(history: DataFrame) -> DataFrame:
+    return history.agg(F.first("cpr_ratio_after_before").alias("prepayment speed, November / August 2024"),
+                       F.first("multiple_ratio_after_before").alias("value multiple, November / August 2024"))
+
+
+def delinquency_measures(mix: DataFrame) -> DataFrame:
+    return mix.agg(F.first("pct_current").alias("percent of loans current"),
+                   F.first("pct_serious").alias("percent of loans seriously delinquent"))
+
+
+def missing_measures(missing: DataFrame) -> DataFrame:
+    dti = missing.where(F.col("column_name") == "dti")
+    return dti.agg(F.try_divide(_value("channel", "Wholesale", "pct_null"), _value("channel", "Retail", "pct_null"))
+                   .alias("missing DTI, wholesale / retail"))
+
+
+def vendor_measures(spikes: DataFrame) -> DataFrame:
+    """The largest monthly jump of a vendor's wait against the median vendor's in the same month.
 
+    A market-wide slowdown lifts all vendors alike and so does not count.
+    """
+    jump = F.col("avg_wait") / F.col("prev_avg_wait")
+    months = spikes.where("prev_avg_wait > 0").groupBy("order_month").agg(
+        (F.max(jump) / F.median(jump)).alias("over_peers"))
+    return months.agg(F.max("over_peers").alias("one vendor's monthly jump / its peers' jump"))
+
+
+def unresolved(builders: dict[str, Callable[[], DataFrame]]) -> int:
+    """How many of these tables or views cannot be read or resolved."""
+    failed = 0
+    for build in builders.values():
+        try:
+            build().schema
+        except (AnalysisException, ValueError):
+            failed += 1
+    return failed
+
+
+def validation_report(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]],
+                      views: dict[str, Callable[[], DataFrame]], measures: list[Callable[[], DataFrame]],
+                      rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Hold every measure against its rule: check_id, label, passed and detail, and a tally as check 0.
+
+    ``measures`` build one-row results whose columns are named as in the rules.
+    Each runs once; what comes back is one number a rule.
+    """
+    found: dict[str, float | None] = {"unreadable input tables": unresolved(tables),
+                                      "views that do not resolve": unresolved(views)}
+    for build in measures:
+        try:
+            row = build().first()
+        except (AnalysisException, ValueError):
+            continue
+        found |= row.asDict() if row else {}
+    rows = []
+    for number, rule in enumerate(rules, 1):
+        value = found.get(rule.measure)
+        passed = value is not None and (rule.low is None or value >= rule.low) and (rule.high is None or value <= rule.high)
+        rows.append((number, rule.label, passed, "not measured" if value is None else f"measured {float(value):,.4g}"))
+    good = sum(row[2] for row in rows)
+    rows.append((0, "all rules", good == len(rules), f"{good} of {len(rules)} hold"))
+    return spark.createDataFrame(rows, "check_id int, label string, passed boolean, detail string")

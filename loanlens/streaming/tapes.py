@@ -13,10 +13,12 @@ expire.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.servicing import resolve_tapes
+from loanlens.operators.servicing import known_tapes, resolve_tapes
 
 TAPE_SCHEMA = ("loan_id string, as_of_month date, delinquency_status string, paid_off_this_month int, "
                "pool_id string, reported_at timestamp_ntz")
@@ -64,29 +66,34 @@ def table_source(spark: SparkSession, data_dir: str, table: str = "servicing_eve
 
 
 # ---------------------------------------------------------------- ingest
-def ingest_tapes(spark: SparkSession, source: str, loans: DataFrame, store: str,
+def ingest_tapes(spark: SparkSession, source: str, store: str,
                  file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Append new tape rows to the store: known loans to the log, unknown loans to quarantine.
+    """Append all new tape rows to the store's one log.
 
-    ``store`` holds ``log``, ``quarantine`` and their checkpoints. The loan
-    keys are a static side of a stream-static semi or anti join.
+    Whether a row's loan is known is asked when the log is read, never when a
+    row arrives. So a stop at any point loses nothing, and rows that came
+    before their loan count as soon as the loan exists.
     """
-    keys = loans.select("loan_id")
-    tapes = tape_stream(spark, source, file_pattern, max_files_per_trigger)
-    known = tapes.join(keys, "loan_id", "left_semi")
-    unknown = tapes.join(keys, "loan_id", "left_anti")
-    _run(known, f"{store}/log", f"{store}/_checkpoints/log")
-    _run(unknown, f"{store}/quarantine", f"{store}/_checkpoints/quarantine")
+    _run(tape_stream(spark, source, file_pattern, max_files_per_trigger), f"{store}/log", f"{store}/_checkpoints/log")
+
+
+def store_name(source: str, file_pattern: str | None = None) -> str:
+    """A lasting folder name for the store of one source, so that each run goes on where the last one ended."""
+    return hashlib.sha256(f"{source.rstrip('/')}/{file_pattern or ''}".encode()).hexdigest()[:16]
+
+
+def logged_tapes(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(TAPE_SCHEMA).parquet(f"{store}/log")
 
 
-def current_tapes(spark: SparkSession, store: str) -> DataFrame:
-    """The store as a table keyed by loan and month: latest tape wins (merge on read)."""
-    return resolve_tapes(spark.read.schema(TAPE_SCHEMA).parquet(f"{store}/log"))
+def current_tapes(spark: SparkSession, store: str, loans: DataFrame) -> DataFrame:
+    """The store as a table keyed by loan and month, for loans that exist: latest tape wins."""
+    return resolve_tapes(known_tapes(logged_tapes(spark, store), loans))
 
 
-def quarantined(spark: SparkSession, store: str) -> DataFrame:
-    """Rows set aside because their loan is unknown, counted per loan."""
-    rows = spark.read.schema(TAPE_SCHEMA).parquet(f"{store}/quarantine")
+def set_aside_tapes(spark: SparkSession, store: str, loans: DataFrame) -> DataFrame:
+    """Rows whose loan is unknown so far, counted per loan."""
+    rows = logged_tapes(spark, store).join(loans.select("loan_id"), "loan_id", "left_anti")
     return rows.groupBy("loan_id").agg(F.count(F.lit(1)).alias("rows"))
 
 

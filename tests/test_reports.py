@@ -69,8 +69,27 @@ def test_validation_report_shape(spark, folder):
     assert df["check_id"].tolist() == list(range(0, 42))
     checks = df[df.check_id > 0]
     tally = df[df.check_id == 0].iloc[0]
-    assert tally["detail"] == f"{int(checks['passed'].sum())} of 41 checks passed"
+    assert tally["detail"] == f"{int(checks['passed'].sum())} of 41 hold"
     assert tally["passed"] == bool(checks["passed"].all())
+    assert not (checks["detail"] == "not measured").any()
+    assert checks["passed"].iloc[:2].all()
+
+
+def test_validation_reports_what_is_missing(spark):
+    """A table that cannot be read, a view over a missing column and a measure out of range each fail their rule."""
+    from loanlens.plans.validation import Rule, validation_report, vendor_measures
+    rules = (Rule("unreadable input tables", high=0), Rule("views that do not resolve", high=0), Rule("rows", 5),
+             Rule("one vendor's monthly jump / its peers' jump", 1.25))
+    def waits(jump):
+        rows = [(v, m, w, 10.0) for m in (1, 2) for v, w in (("a", 10.0), ("b", 10.0), ("c", jump if m == 2 else 10.0))]
+        return lambda: vendor_measures(spark.createDataFrame(
+            rows, "vendor_id string, order_month int, avg_wait double, prev_avg_wait double"))
+    good, bad = lambda: spark.range(7), lambda: spark.range(7).select("no_such_column")
+    count = lambda n: lambda: spark.range(n).selectExpr("count(*) AS rows")
+    for tables, views, n, jump, passed in ((good, good, 7, 20.0, [True] * 4), (bad, good, 7, 20.0, [False, True, True, True]),
+                                           (good, bad, 3, 10.0, [True, False, False, False])):
+        report = validation_report(spark, {"t": tables}, {"v": views}, [count(n), waits(jump), bad], rules).collect()
+        assert [row["passed"] for row in report] == [*passed, all(passed)]
 
 
 def test_portfolio_view_counts_live_loans(spark, folder):

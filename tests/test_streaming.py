@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def _stage(files, landing, upto):
     for i, f in enumerate(files[:upto]):
         target = os.path.join(landing, f"tape_{i}.parquet")
         if not os.path.exists(target):
-            os.link(f, target)
+            shutil.copyfile(f, target)
 
 
 def test_ingest_restarts_without_loss_or_double_count(spark, odd_dir, tmp_path):
@@ -35,20 +36,21 @@ def test_ingest_restarts_without_loss_or_double_count(spark, odd_dir, tmp_path):
     loans = spark.read.parquet(os.path.join(odd_dir, "mortgage_loans.parquet"))
     landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
     _stage(files, landing, 2)
-    streams.ingest_tapes(spark, landing, loans, store, max_files_per_trigger=1)
+    streams.ingest_tapes(spark, landing, store, max_files_per_trigger=1)
     # Run again over the same files (a restart after a stop), then after more files land.
-    streams.ingest_tapes(spark, landing, loans, store, max_files_per_trigger=1)
+    streams.ingest_tapes(spark, landing, store, max_files_per_trigger=1)
     _stage(files, landing, len(files))
-    streams.ingest_tapes(spark, landing, loans, store, max_files_per_trigger=1)
-    got = streams.current_tapes(spark, store)
-    want = resolve_tapes(events.join(loans.select("loan_id"), "loan_id", "left_semi"))
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    log_rows = spark.read.parquet(f"{store}/log").count()
-    quarantine_rows = spark.read.parquet(f"{store}/quarantine").count()
-    assert log_rows + quarantine_rows == events.count()
-    unknown = events.join(loans.select("loan_id"), "loan_id", "left_anti").count()
-    assert quarantine_rows == unknown
+    streams.ingest_tapes(spark, landing, store, max_files_per_trigger=1)
+    assert streams.logged_tapes(spark, store).count() == events.count()
+    # A loan that is added between two runs brings its earlier rows with it.
+    late = loans.join(events.select("loan_id").distinct(), "loan_id", "left_semi").limit(1).first()["loan_id"]
+    for known in (loans.where(F.col("loan_id") != late), loans):
+        got = streams.current_tapes(spark, store, known)
+        want = resolve_tapes(events.join(known.select("loan_id"), "loan_id", "left_semi"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        aside = streams.set_aside_tapes(spark, store, known)
+        assert aside.agg(F.sum("rows")).first()[0] == events.join(known.select("loan_id"), "loan_id", "left_anti").count()
+        assert (aside.where(F.col("loan_id") == late).count() == 0) == (known is loans)
 
 
 def test_late_arrivals_stream_counts_every_row(spark, odd_dir, tmp_path):
@@ -77,7 +79,7 @@ def test_ingest_job_reads_file_and_folder_tables(spark, odd_dir, tmp_path):
     folder.mkdir()
     for name in os.listdir(odd_dir):
         if name != "servicing_events.parquet":
-            os.link(os.path.join(odd_dir, name), folder / name)
+            shutil.copyfile(os.path.join(odd_dir, name), folder / name)
     events = spark.read.parquet(os.path.join(odd_dir, "servicing_events.parquet"))
     events.repartition(3).write.parquet(str(folder / "servicing_events.parquet"))
     from_folder = jobs.servicing_tape_ingest(spark, str(folder))
