@@ -456,7 +456,7 @@ def _book_columns(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 def servicing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    tapes = S.resolve_tapes(S.known_tapes(t.servicing_events, t.mortgage_loans))
+    tapes = S.resolve_tapes(t.servicing_events.repartition("loan_id"))
     return S.servicing_months(spark, t.mortgage_loans, tapes, t.rate_quotes).select(*S.SERVICING_MONTH_COLUMNS)
 
 

@@ -117,13 +117,17 @@ def servicing_months(spark: SparkSession, loans: DataFrame, tapes: DataFrame, ra
       Current / ending outside the escrow-advance states, up to this month.
     """
     base = retained_loans(loans).filter(F.col("funding_month") <= date_lit(end))
-    months = base.withColumn("as_of_month", F.explode(F.sequence(
+    # A loan's tape months travel as one row, and months are laid out only after the
+    # join, so the loan-by-month table is never shuffled.
+    reported = F.struct("as_of_month", F.struct("delinquency_status", "paid_off_this_month"))
+    tape = tapes.groupBy("loan_id").agg(F.map_from_entries(F.collect_list(reported)).alias("_tape"))
+    # The merge join leaves its rows dealt by loan, as the windows below need them.
+    months = base.join(tape.hint("merge"), "loan_id", "left").withColumn("as_of_month", F.explode(F.sequence(
         F.col("funding_month"), date_lit(end), F.expr("INTERVAL 1 MONTH"))))
-    tape = tapes.select("loan_id", "as_of_month",
-                        F.col("delinquency_status").alias("_tape_status"),
-                        F.col("paid_off_this_month").alias("_tape_paid_off"))
-    df = with_month_rates(months.join(tape, ["loan_id", "as_of_month"], "left"), rates, "as_of_month").drop(
-        "market_rate_15yr")
+    seen = F.try_element_at("_tape", F.col("as_of_month"))
+    months = months.withColumns({"_tape_status": seen["delinquency_status"],
+                                 "_tape_paid_off": seen["paid_off_this_month"]}).drop("_tape")
+    df = with_month_rates(months, rates, "as_of_month").drop("market_rate_15yr")
     df = df.withColumns({
         "_month_no": months_between_starts("funding_month", "as_of_month"),
         "rate_incentive": round_half_even(F.col("note_rate") - F.col("market_rate_30yr"), 3),
@@ -409,11 +413,11 @@ def servicing_book(spark: SparkSession, loans: DataFrame, events: DataFrame, rat
                    end: str = P.SERVICING_END, prepay: P.PrepaymentModel = P.PrepaymentModel()) -> DataFrame:
     """Every servicing derivation on one loan × month frame, unrounded columns included.
 
-    The tapes are restricted to known loans and resolved, then the months,
+    The tapes are dealt by loan once and resolved there, then the months,
     balances, burnout, speeds, risk, streaks, advances, economics, value and
     roll-forward are added in turn. All windows share ``loan_month()``.
     """
-    tapes = resolve_tapes(known_tapes(events, loans))
+    tapes = resolve_tapes(events.repartition("loan_id"))
     months = servicing_months(spark, loans, tapes, rates, end, prepay)
     df = amortization(months)
     df = prepay_burnout(df, prepay)
