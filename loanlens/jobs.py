@@ -37,6 +37,12 @@ def loan_fact(t: Tables) -> DataFrame:
     return L.dashboard_fields(df)
 
 
+def loan_times(t: Tables) -> DataFrame:
+    """Loans with durations, shock period and dashboard flags: what the loan table alone can tell."""
+    df = L.stage_durations(t.mortgage_loans).withColumn("shock_period", L.shock_period("application_date"))
+    return L.dashboard_fields(df)
+
+
 def published_loan_fact(t: Tables) -> DataFrame:
     """The published fact: stale fallout milestones cleared and late fundings reopened first."""
     repaired = L.cutoff_censor(L.fallout_truncate(t.mortgage_loans))
@@ -217,11 +223,11 @@ def vw_post_closing_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dashboard
 def kpi_median_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.kpi_median_cycle(loan_fact(Tables(spark, data_dir)))
+    return dashboards.kpi_median_cycle(loan_times(Tables(spark, data_dir)))
 
 
 def kpi_median_appraisal_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.kpi_median_appraisal_wait(loan_fact(Tables(spark, data_dir)))
+    return dashboards.kpi_median_appraisal_wait(loan_times(Tables(spark, data_dir)))
 
 
 def kpi_fallout_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,11 +239,11 @@ def kpi_rural_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_decomposition(spark: SparkSession, data_dir: str, valid_only: bool = False) -> DataFrame:
-    return dashboards.stage_decomposition(loan_fact(Tables(spark, data_dir)), valid_only)
+    return dashboards.stage_decomposition(loan_times(Tables(spark, data_dir)), valid_only)
 
 
 def wait_vs_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.wait_vs_touch(loan_fact(Tables(spark, data_dir)))
+    return dashboards.wait_vs_touch(loan_times(Tables(spark, data_dir)))
 
 
 def appraisal_delay_map(spark: SparkSession, data_dir: str, wait_range=None) -> DataFrame:
@@ -250,12 +256,12 @@ def rework_by_party(spark: SparkSession, data_dir: str, categories=None) -> Data
 
 
 def fallout_trend(spark: SparkSession, data_dir: str, last_months: int | None = None) -> DataFrame:
-    return dashboards.fallout_trend(loan_fact(Tables(spark, data_dir)), last_months)
+    return dashboards.fallout_trend(loan_times(Tables(spark, data_dir)), last_months)
 
 
 # ---------------------------------------------------------------- analyses
 def bottleneck_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.bottleneck_shift(loan_fact(Tables(spark, data_dir)))
+    return analyses.bottleneck_shift(loan_times(Tables(spark, data_dir)))
 
 
 def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +269,7 @@ def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fallout_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.fallout_by_period(loan_fact(Tables(spark, data_dir)))
+    return analyses.fallout_by_period(loan_times(Tables(spark, data_dir)))
 
 
 def product_pricing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
