@@ -25,6 +25,26 @@ US_HOLIDAYS = (
     "2026-12-25",
 )
 
+# US federal holidays by rule: fixed dates (month, day), and the nth weekday of
+# a month (month, weekday from Monday = 0, n; -1 is the last one).
+FIXED_HOLIDAYS = ((1, 1), (6, 19), (7, 4), (11, 11), (12, 25))
+WEEKDAY_HOLIDAYS = ((1, 0, 3), (2, 0, 3), (5, 0, -1), (9, 0, 1), (10, 0, 2), (11, 3, 4))
+
+
+def us_holidays(first_year: int, last_year: int) -> tuple[str, ...]:
+    """Observed federal holidays of whole years, in date order, as ISO dates."""
+    found = []
+    for year in range(first_year, last_year + 2):  # New Year's Day may be observed in the year before
+        for month, day in FIXED_HOLIDAYS:
+            date = dt.date(year, month, day)
+            found.append(date + dt.timedelta({5: -1, 6: 1}.get(date.weekday(), 0)))
+        for month, weekday, n in WEEKDAY_HOLIDAYS:
+            days = [date for day in range(1, 32 - (month in (2, 9, 11)) - 2 * (month == 2))
+                    if (date := dt.date(year, month, day)).weekday() == weekday]
+            found.append(days[n if n < 0 else n - 1])
+    return tuple(date.isoformat() for date in sorted(found) if first_year <= date.year <= last_year)
+
+
 CALENDAR_START = "2024-01-01"
 CALENDAR_END = "2026-12-31"
 

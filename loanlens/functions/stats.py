@@ -49,5 +49,36 @@ def exact_quantiles(df: DataFrame, value: str, keys: list[str], quantiles: dict[
     return out.withColumnRenamed("_n", "n_values")
 
 
+def fine_quantiles(df: DataFrame, value: str, keys: list[str], quantiles: dict[str, float],
+                   width: float = 0.01) -> DataFrame:
+    """Exact quantiles of values that hardly repeat; one row per group with a value.
+
+    Values are first counted in bins of ``width``, which tells the bins that
+    hold the wanted positions. Only the values of those bins are then sorted,
+    each bin by itself, so no task sorts a whole group. Keys must not be null.
+    """
+    keys = list(keys)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
+                                                     F.floor(F.col(value) / F.lit(width)).alias("_bin"))
+    bins = rows.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    bins = bins.withColumns({"_before": F.sum("_c").over(upto) - F.col("_c"),
+                             "_n": F.sum("_c").over(Window.partitionBy(*keys))})
+    place = {name: F.lit(float(q)) * (F.col("_n") - F.lit(1)) for name, q in quantiles.items()}
+    ends = [end(p) for p in place.values() for end in (F.floor, F.ceil)]
+    wanted = bins.where(F.exists(F.array(*ends), lambda at: (F.col("_before") <= at) & (at < F.col("_before") + F.col("_c"))))
+    inside = Window.partitionBy(*keys, "_bin").orderBy("_v")
+    sorted_rows = (rows.join(wanted.drop("_c"), [*keys, "_bin"])
+                   .withColumn("_at", F.col("_before") + F.row_number().over(inside) - F.lit(1)))
+    aggs = [F.first("_n").alias("_n")]
+    for name, at in place.items():
+        aggs += [F.max(F.when(F.col("_at") == end(at), F.col("_v"))).alias(f"_{name}_{side}")
+                 for side, end in (("lo", F.floor), ("hi", F.ceil))]
+    found = sorted_rows.groupBy(*keys).agg(*aggs)
+    return found.select(*keys, F.col("_n").alias("n_values"), *[
+        (F.col(f"_{name}_lo") + (at - F.floor(at)) * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))).alias(name)
+        for name, at in place.items()])
+
+
 def median_of(df: DataFrame, value: str, keys: list[str], name: str = "median") -> DataFrame:
     return exact_quantiles(df, value, keys, {name: 0.5})

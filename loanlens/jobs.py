@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
-from loanlens.functions.calendar import date_dim
+from loanlens.functions.calendar import date_dim, us_holidays
 from loanlens.operators import benchmarks, joins, loans as L, quality as Q, servicing as S, timeseries as T
-from loanlens.plans import analyses, dashboards, reports, validation, views
+from loanlens.plans import analyses, dashboards, reports, servicing_reports, validation, views
 from loanlens.session import materialize, work_dir
 from loanlens.sources import export
 from loanlens.sources.tables import TABLE_NAMES, Tables
-from loanlens.streaming import tapes as streams
+from loanlens.streaming import conditions as condition_streams, tapes as streams
 
 
 # ---------------------------------------------------------------- shared builders
@@ -190,6 +190,16 @@ def condition_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/fact_condition")
 
 
+def _published(spark: SparkSession, data_dir: str, name: str, **tables: DataFrame) -> DataFrame:
+    """Write tables to a new run folder of ``name``, record the run and return the first table as written."""
+    root = f"{work_dir(spark)}/{name}"
+    run = export.new_run_folder(root)
+    for table, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{run}/{table}")
+    export.mark_latest(spark, root, run, data_dir, list(tables))
+    return spark.read.parquet(f"{run}/{next(iter(tables))}")
+
+
 # ---------------------------------------------------------------- views
 def vw_stage_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.vw_stage_cycle_time(loan_fact(Tables(spark, data_dir)))
@@ -259,6 +269,25 @@ def fallout_trend(spark: SparkSession, data_dir: str, last_months: int | None =
     return dashboards.fallout_trend(loan_times(Tables(spark, data_dir)), last_months)
 
 
+def located_loans(t: Tables) -> DataFrame:
+    """Loans with times, flags, and the state and market tier of their county."""
+    places = t.counties.select("geo_id", F.col("state").alias("property_state"),
+                               L.market_tier("rural_flag").alias("market_tier"))
+    return loan_times(t).join(places, "geo_id", "left")
+
+
+def dashboard_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of each period for the portfolio and by branch, state and county."""
+    return dashboards.dashboard_drilldown(located_loans(Tables(spark, data_dir)))
+
+
+def dashboard_state_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows behind the dashboard's charts for the portfolio and each state."""
+    t = Tables(spark, data_dir)
+    return _published(spark, data_dir, "dashboard_state_sheets",
+                      state_sheets=dashboards.dashboard_state_sheets(located_loans(t), conditions(t)))
+
+
 # ---------------------------------------------------------------- analyses
 def bottleneck_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.bottleneck_shift(loan_times(Tables(spark, data_dir)))
@@ -326,6 +355,17 @@ def eligibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.eligibility_audit(Tables(spark, data_dir).mortgage_loans)
 
 
+def loan_clean_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write loans with known defects repaired or flagged, and how many values each repair changed."""
+    cleaned = materialize(spark, Q.clean_loans(spark, L.stage_durations(Tables(spark, data_dir).mortgage_loans)),
+                          "cleaned_loans")
+    marks = [c for c in cleaned.columns if c.startswith("_")]
+    return _published(
+        spark, data_dir, "loan_clean", loan_clean=cleaned.drop(*marks),
+        repairs=cleaned.agg(*[F.count_if(F.col(c)).alias(c[1:]) for c in marks],
+                            F.sum("has_timestamp_anomaly").alias("loans_with_negative_durations")))
+
+
 # ---------------------------------------------------------------- reports
 def trailing_doc_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trailing_doc_aging(loan_fact(Tables(spark, data_dir)))
@@ -355,6 +395,27 @@ def stage_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_medians(L.stage_durations(Tables(spark, data_dir).mortgage_loans))
 
 
+def stage_medians_by_segment(spark: SparkSession, data_dir: str, segments=reports.SEGMENTS) -> DataFrame:
+    """Exact stage medians for every value of the segment columns."""
+    t = Tables(spark, data_dir)
+    rows = located_loans(t).join(t.branches.select("branch_id", "region"), "branch_id", "left")
+    return reports.stage_medians_by_segment(rows, segments)
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appraisal vendors against their promise and their peers, before and after the shock."""
+    t = Tables(spark, data_dir)
+    return reports.vendor_scorecard(loan_times(t), t.appraisal_vendors)
+
+
+def branch_workload_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly workload of each branch against its staff."""
+    t = Tables(spark, data_dir)
+    backlog = T.branch_backlog(t.mortgage_loans, t.branch_staffing)
+    return _published(spark, data_dir, "branch_workload", branch_workload=reports.branch_workload(
+        L.stage_durations(t.mortgage_loans), t.branch_staffing, backlog))
+
+
 def cohort_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.cohort_compare(L.stage_durations(t.mortgage_loans), Q.reapplication_match(t.mortgage_loans))
@@ -382,6 +443,16 @@ def cycle_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------- time series
+def date_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the business calendar from the first application's year to the year after the last one's."""
+    years = Tables(spark, data_dir).mortgage_loans.agg(
+        F.year(F.min("application_date")).alias("first"), F.year(F.max("application_date")).alias("last")).first()
+    empty = years["first"] is None
+    first, last = (1970, 1970) if empty else (years["first"], years["last"] + 1)
+    days = date_dim(spark, f"{first:04}-01-01", f"{last:04}-12-31", us_holidays(first, last))
+    return _published(spark, data_dir, "date_dim", date_dim=days.limit(0) if empty else days)
+
+
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with the business-calendar attributes of its application day."""
     loans = Tables(spark, data_dir).mortgage_loans.select("loan_id", "application_date")
@@ -558,7 +629,46 @@ def portfolio_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.portfolio_roll_forward(book(spark, Tables(spark, data_dir)))
 
 
+def pool_remittance_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly investor report of each loan pool."""
+    t = Tables(spark, data_dir)
+    tapes = S.resolve_tapes(t.servicing_events.repartition("loan_id"))
+    return _published(spark, data_dir, "pool_remittance",
+                      pool_remittance=servicing_reports.pool_remittance(book(spark, t), tapes))
+
+
+def delinquency_forecast(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """The last month's servicing book by status, projected under observed roll rates."""
+    return servicing_reports.delinquency_forecast(spark, book(spark, Tables(spark, data_dir)), months)
+
+
+def prepay_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the prepayment curve; compare fitted with observed payoff rates."""
+    path = export.new_run_folder(f"{work_dir(spark)}/prepay_model")
+    return servicing_reports.prepay_model_fit(spark, book(spark, Tables(spark, data_dir)), f"{path}/model")
+
+
+def tape_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delinquency as known at the reporting deadline against now."""
+    t = Tables(spark, data_dir)
+    return servicing_reports.tape_restatement_impact(S.known_tapes(t.servicing_events, t.mortgage_loans))
+
+
 # ---------------------------------------------------------------- streams
+def open_conditions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream new condition rows into a lasting store and return the open worklist.
+
+    Conditions of unknown loans are saved beside it.
+    """
+    loans = Tables(spark, data_dir).mortgage_loans
+    source, pattern = streams.table_source(spark, data_dir, "loan_conditions")
+    store = f"{work_dir(spark)}/conditions/{streams.store_name(source, pattern)}"
+    condition_streams.ingest_conditions(spark, source, store, pattern)
+    rows = condition_streams.logged_conditions(spark, store)
+    return _published(spark, data_dir, "open_conditions", worklist=condition_streams.open_worklist(rows, loans),
+                      set_aside=rows.join(loans.select("loan_id"), "loan_id", "left_anti"))
+
+
 def servicing_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream new tape files into the source's store and save the current row per loan and month.
 
@@ -644,6 +754,34 @@ def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_WAREHOU
     return export.warehouse_sql(spark, root, sql, VIEW_BUILDERS, data_dir)
 
 
+# Each question is answered by one number from the published tables and views.
+WAREHOUSE_QUESTIONS_SQL = """
+SELECT 'loans' AS question, CAST(COUNT(*) AS DOUBLE) AS answer FROM fact_loan
+UNION ALL SELECT 'funded', CAST(COALESCE(SUM(funded), 0) AS DOUBLE) FROM vw_funnel_by_month
+UNION ALL SELECT 'orphan_conditions', CAST(COUNT(*) AS DOUBLE)
+  FROM fact_condition c LEFT ANTI JOIN fact_loan l ON c.loan_id = l.loan_id
+UNION ALL SELECT 'unfunded_serviced', CAST(COUNT(DISTINCT m.loan_id) AS DOUBLE)
+  FROM fact_msr_monthly m JOIN fact_loan l ON m.loan_id = l.loan_id WHERE l.status <> 'Funded'
+UNION ALL SELECT 'rural_delay_share',
+    try_divide(SUM(CASE WHEN market_tier = 'Rural' THEN total_wait_days ELSE 0 END), SUM(total_wait_days))
+  FROM vw_appraisal_delay_by_county WHERE shock_period = 'Post-Shock'
+UNION ALL SELECT 'drifted_branches', CAST(COUNT(DISTINCT branch_id) AS DOUBLE) FROM fact_loan WHERE dti < 1
+UNION ALL SELECT 'property_types', CAST(COUNT(DISTINCT property_type) AS DOUBLE) FROM fact_loan
+UNION ALL SELECT 'borrower_conditions', CAST(COALESCE(SUM(condition_count), 0) AS DOUBLE)
+  FROM vw_condition_rework WHERE responsible_party = 'Borrower'
+UNION ALL SELECT 'serviced_loans', CAST(COUNT(DISTINCT loan_id) AS DOUBLE)
+  FROM fact_msr_monthly
+  WHERE upb_ending > 0 AND as_of_month = (SELECT MAX(as_of_month) FROM fact_msr_monthly)
+UNION ALL SELECT 'peak_underwriting', CAST(COALESCE(MAX(loans), 0) AS DOUBLE)
+  FROM (SELECT SUM(loans_in_stage) AS loans FROM fact_daily_queue WHERE stage = 'Underwriting' GROUP BY snapshot_date)
+"""
+
+
+def warehouse_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten figures answered from the published warehouse alone."""
+    return warehouse_sql(spark, data_dir, WAREHOUSE_QUESTIONS_SQL)
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of the tables held against their expected ranges.
 

@@ -171,6 +171,12 @@ def orphan_rows(child: DataFrame, parent: DataFrame, source_table: str, key: str
             .select(F.lit(source_table).alias("source_table"), key, "orphan_rows"))
 
 
+def condition_category(condition_type: str = "condition_type"):
+    """The part of a condition type before " - ", or all of it."""
+    return F.when(F.instr(condition_type, " - ") > 0,
+                  F.substring_index(condition_type, " - ", 1)).otherwise(F.col(condition_type))
+
+
 def condition_party(condition_type: str = "condition_type", category: str = "condition_category"):
     return (F.when(F.col(condition_type).isin(list(P.PROCESSOR_CONDITION_TYPES)), "Processor")
             .when(F.col(category).isin(list(P.THIRD_PARTY_CATEGORIES)), "Third Party")
@@ -189,11 +195,9 @@ def condition_fact(conditions: DataFrame, loans: DataFrame) -> DataFrame:
                 .select("loan_id", F.col("final_conditions_cleared").alias("_loan_cleared")))
     conds = conditions.dropDuplicates(["condition_id"])
     joined = conds.join(approved, "loan_id", "inner")
-    category = F.when(F.instr("condition_type", " - ") > 0,
-                      F.substring_index("condition_type", " - ", 1)).otherwise(F.col("condition_type"))
     cleared = F.when(F.col("cleared_at").isNotNull() & F.col("_loan_cleared").isNotNull(),
                      F.least("cleared_at", "_loan_cleared")).otherwise(F.col("cleared_at"))
-    out = joined.withColumn("condition_category", category).withColumns({
+    out = joined.withColumn("condition_category", condition_category()).withColumns({
         "responsible_party": condition_party(),
         "issued_date": F.col("issued_at"),
         "cleared_date": cleared,

@@ -43,6 +43,15 @@ def status_severity(status: str | Column = "delinquency_status") -> Column:
     return F.coalesce(F.array_position(F.array(*[F.lit(x) for x in P.DQ_STATES]), s), F.lit(0))
 
 
+def tape_priority() -> Column:
+    """Orders the tape rows of one loan and month; the greatest one counts."""
+    return F.struct(
+        F.col("reported_at"),
+        F.col("delinquency_status").isNotNull().cast("int"),
+        F.coalesce(F.col("paid_off_this_month"), F.lit(0)),
+        status_severity("delinquency_status"))
+
+
 def resolve_tapes(events: DataFrame) -> DataFrame:
     """One current row per loan and month from re-sent and restated tape rows.
 
@@ -53,14 +62,9 @@ def resolve_tapes(events: DataFrame) -> DataFrame:
     """
     cols = ["loan_id", "as_of_month", "delinquency_status", "paid_off_this_month", "pool_id", "reported_at"]
     distinct_rows = events.select(*cols).distinct()
-    priority = F.struct(
-        F.col("reported_at"),
-        F.col("delinquency_status").isNotNull().cast("int"),
-        F.coalesce(F.col("paid_off_this_month"), F.lit(0)),
-        status_severity("delinquency_status"))
     value = F.struct("delinquency_status", "paid_off_this_month", "pool_id", "reported_at")
     return (distinct_rows.groupBy("loan_id", "as_of_month")
-            .agg(F.max_by(value, priority).alias("_kept"), F.count(F.lit(1)).alias("versions"))
+            .agg(F.max_by(value, tape_priority()).alias("_kept"), F.count(F.lit(1)).alias("versions"))
             .select("loan_id", "as_of_month", "_kept.*", "versions"))
 
 

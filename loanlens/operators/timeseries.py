@@ -65,6 +65,19 @@ def daily_counts(loans: DataFrame, spark: SparkSession, date_col: str = "applica
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")))
 
 
+def branch_backlog(loans: DataFrame, branches: DataFrame, start: str = P.WINDOW_START,
+                   end: str = P.WINDOW_END) -> DataFrame:
+    """Backlog per branch and day, each branch's from its own arrivals; ``branches`` lists the ids."""
+    days = F.sequence(date_lit(start), date_lit(end))
+    spine = branches.select("branch_id").distinct().withColumn("day", F.explode(days))
+    counts = loans.groupBy("branch_id", F.to_date("application_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("applications"))
+    trailing = Window.partitionBy("branch_id").orderBy("day").rowsBetween(-13, 0)
+    arrivals = spine.join(counts, ["branch_id", "day"], "left").fillna(0, ["applications"]).withColumn(
+        "mean_14d", F.avg("applications").over(trailing))
+    return backlog_ewma(arrivals, start=start, keys=("branch_id",))
+
+
 def daily_arrivals(loans: DataFrame, spark: SparkSession, start: str = P.WINDOW_START,
                    end: str = P.WINDOW_END, smoothing_days: int = 14) -> DataFrame:
     """Applications per day, zero-filled, with a trailing mean over ``smoothing_days``."""
@@ -74,7 +87,7 @@ def daily_arrivals(loans: DataFrame, spark: SparkSession, start: str = P.WINDOW_
 
 
 def backlog_ewma(arrivals: DataFrame, halflife_days: float = 52.0, arrivals_weight: float = 0.38,
-                 start: str = P.WINDOW_START) -> DataFrame:
+                 start: str = P.WINDOW_START, keys=()) -> DataFrame:
     """Backlog as the weight-normalised exponential mean of smoothed arrivals.
 
     With decay ``w = 0.5^(1/h)``, ``Σ w^(t−i)·x_i / Σ w^(t−i)`` equals the
@@ -83,7 +96,7 @@ def backlog_ewma(arrivals: DataFrame, halflife_days: float = 52.0, arrivals_weig
     """
     idx = F.datediff("day", date_lit(start)).cast("double")
     weight = F.pow(F.lit(2.0), idx / F.lit(float(halflife_days)))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     out = arrivals.withColumn("_wt", weight)
     out = out.withColumn("backlog", F.sum(F.col("_wt") * F.col("mean_14d")).over(w) / F.sum("_wt").over(w))
     return out.withColumn(

@@ -3,7 +3,8 @@
 Inputs are the enriched loan fact (``loan_fact``) and, for rework, the
 published condition fact. Sheets that compare two periods compute every
 (stage, period) mean in one aggregate and then unfold it, so the output
-always has all its rows, even for a period without loans.
+always has all its rows, even for a period without loans. ``keys`` names
+segment columns: every figure is then given for each of their values.
 """
 
 from __future__ import annotations
@@ -38,31 +39,67 @@ def valid_loans(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("valid_duration_loan"))
 
 
-def kpi_median_cycle(fact: DataFrame) -> DataFrame:
+def kpi_median_cycle(fact: DataFrame, keys=()) -> DataFrame:
     """Median total cycle time of valid loans, and how many valid loans there are."""
-    q = exact_quantiles(valid_loans(fact), "days_total_cycle", [], {"median_cycle_days": 0.5})
-    return q.select("median_cycle_days", F.coalesce("n_rows", F.lit(0)).cast("long").alias("valid_loans"))
+    q = exact_quantiles(valid_loans(fact), "days_total_cycle", keys, {"median_cycle_days": 0.5})
+    return q.select(*keys, "median_cycle_days", F.coalesce("n_rows", F.lit(0)).cast("long").alias("valid_loans"))
 
 
-def kpi_median_appraisal_wait(fact: DataFrame) -> DataFrame:
+def kpi_median_appraisal_wait(fact: DataFrame, keys=()) -> DataFrame:
     """Median appraisal wait of valid loans."""
-    return exact_quantiles(valid_loans(fact), "days_appraisal_wait", [], {"median_appraisal_wait": 0.5}).select(
-        "median_appraisal_wait")
+    return exact_quantiles(valid_loans(fact), "days_appraisal_wait", keys, {"median_appraisal_wait": 0.5}).select(
+        *keys, "median_appraisal_wait")
 
 
-def kpi_fallout_dollars(fact: DataFrame) -> DataFrame:
+def kpi_fallout_dollars(fact: DataFrame, keys=()) -> DataFrame:
     """Total amount of fallen-out applications."""
-    return fact.agg(F.sum("fallout_dollars").alias("fallout_dollars"))
+    return fact.groupBy(*keys).agg(F.sum("fallout_dollars").alias("fallout_dollars"))
 
 
-def kpi_rural_delay_share(fact: DataFrame) -> DataFrame:
+def rural_delay_share():
+    """Share of valid loans' appraisal-wait days that fall on rural loans, as an aggregate."""
+    wait = F.when(F.col("valid_duration_loan"), F.col("days_appraisal_wait"))
+    return F.try_divide(F.sum(F.when(F.col("market_tier") == "Rural", wait)), F.sum(wait))
+
+
+def kpi_rural_delay_share(fact: DataFrame, keys=()) -> DataFrame:
     """Share of valid loans' appraisal-wait days that fall on rural loans."""
-    wait = F.col("days_appraisal_wait")
-    return valid_loans(fact).agg(F.try_divide(
-        F.sum(F.when(F.col("market_tier") == "Rural", wait)), F.sum(wait)).alias("rural_delay_share"))
+    return fact.groupBy(*keys).agg(rural_delay_share().alias("rural_delay_share"))
+
+
+def headline_figures(fact: DataFrame, keys) -> DataFrame:
+    """All headline figures of each segment: loans, two medians, fallout dollars and rural delay share.
+
+    Sums and medians are computed apart and meet in one last aggregate, which
+    also pairs segments whose value is missing.
+    """
+    keys = list(keys)
+    sums = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("loans"), F.sum("fallout_dollars").alias("fallout_dollars"),
+                                   rural_delay_share().alias("rural_delay_share"))
+    parts = (sums, kpi_median_cycle(fact, keys).drop("valid_loans"), kpi_median_appraisal_wait(fact, keys))
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.unionByName(part, allowMissingColumns=True)
+    figures = ("loans", "median_cycle_days", "median_appraisal_wait", "fallout_dollars", "rural_delay_share")
+    return joined.groupBy(*keys).agg(*[F.max(c).alias(c) for c in figures])
+
+
+DRILLDOWN_SEGMENTS = ("branch_id", "property_state", "geo_id")
 
 
-def _period_means(df: DataFrame, stages, with_order: bool) -> DataFrame:
+def dashboard_drilldown(fact: DataFrame, segments=DRILLDOWN_SEGMENTS) -> DataFrame:
+    """Headline figures of each period focus for the portfolio and each value of the segment columns."""
+    period = F.col("shock_period")
+    focus = F.array_compact(F.array(F.lit("All"), F.when(period.isin(*COMPARED_PERIODS), period)))
+    parts = [F.struct(F.lit("portfolio").alias("segment"), F.lit("all").alias("segment_value"))] + [
+        F.struct(F.lit(c).alias("segment"), F.col(c).cast("string").alias("segment_value")) for c in segments]
+    used = ["fallout_dollars", "valid_duration_loan", "days_total_cycle", "days_appraisal_wait", "market_tier"]
+    rows = (fact.withColumn("period_focus", F.explode(focus))
+            .select("period_focus", F.inline(F.array(*parts)), *used))
+    return headline_figures(rows, ["period_focus", "segment", "segment_value"])
+
+
+def _period_means(df: DataFrame, stages, with_order: bool, keys=()) -> DataFrame:
     aggs = [F.avg(F.when(F.col("shock_period") == p, F.col(c))).alias(f"{i}|{p}")
             for i, (_, c) in enumerate(stages) for p in COMPARED_PERIODS]
     rows = []
@@ -73,18 +110,18 @@ def _period_means(df: DataFrame, stages, with_order: bool) -> DataFrame:
                 fields.append(F.lit(i + 1).alias("stage_order"))
             fields += [F.lit(p).alias("shock_period"), F.col(f"`{i}|{p}`").alias("avg_days")]
             rows.append(F.struct(*fields))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return df.groupBy(*keys).agg(*aggs).select(*keys, F.inline(F.array(*rows)))
 
 
-def stage_decomposition(fact: DataFrame, valid_only: bool = False) -> DataFrame:
+def stage_decomposition(fact: DataFrame, valid_only: bool = False, keys=()) -> DataFrame:
     """Mean of seven stage durations before and after the shock, in display order."""
     df = valid_loans(fact) if valid_only else fact
-    return _period_means(df, DECOMPOSITION_STAGES, with_order=True)
+    return _period_means(df, DECOMPOSITION_STAGES, with_order=True, keys=keys)
 
 
-def wait_vs_touch(fact: DataFrame) -> DataFrame:
+def wait_vs_touch(fact: DataFrame, keys=()) -> DataFrame:
     """Waiting against working time of valid loans before and after the shock."""
-    return _period_means(valid_loans(fact), WAIT_TOUCH_STAGES, with_order=False)
+    return _period_means(valid_loans(fact), WAIT_TOUCH_STAGES, with_order=False, keys=keys)
 
 
 def appraisal_delay_map(fact: DataFrame, wait_range: tuple | None = None) -> DataFrame:
@@ -110,32 +147,67 @@ def appraisal_delay_map(fact: DataFrame, wait_range: tuple | None = None) -> Dat
     return out.select("property_state", "property_county", "avg_wait", "loans", "avg_panel_depth")
 
 
-def rework_by_party(conditions: DataFrame, fact: DataFrame, categories=None) -> DataFrame:
+def rework_by_party(conditions: DataFrame, fact: DataFrame, categories=None, keys=()) -> DataFrame:
     """Post-shock clearing time, loans affected and mean round by category and party."""
-    post = fact.filter(F.col("shock_period") == "Post-Shock").select("loan_id")
-    rows = conditions.join(post, "loan_id", "left_semi")
+    post = fact.filter(F.col("shock_period") == "Post-Shock").select("loan_id", *keys)
+    rows = conditions.join(post, "loan_id", "inner" if keys else "left_semi")
     if categories is not None:
         rows = rows.filter(F.col("condition_category").isin(list(categories)))
-    return rows.groupBy("condition_category", "responsible_party").agg(
+    return rows.groupBy(*keys, "condition_category", "responsible_party").agg(
         F.avg("days_to_clear").alias("avg_days_to_clear"),
         F.count_distinct("loan_id").alias("loans_affected"),
         F.avg("round_number").cast("double").alias("avg_round"))
 
 
-def fallout_trend(fact: DataFrame, last_months: int | None = None) -> DataFrame:
+def fallout_trend(fact: DataFrame, last_months: int | None = None, keys=()) -> DataFrame:
     """Fallout dollars by application month and period, with the peak month and period totals.
 
     The windows run over the aggregated result, one row per month and
     period, which the calendar bounds.
     """
     monthly = (fact.filter(F.col("status") == P.FALLOUT)
-               .groupBy("application_month", "shock_period")
+               .groupBy(*keys, "application_month", "shock_period")
                .agg(F.sum("loan_amount").alias("fallout_dollars")))
     if last_months is not None:
         latest = F.max("application_month").over(Window.partitionBy())
         monthly = monthly.filter(F.col("application_month") > F.add_months(latest, -int(last_months)))
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*keys)
     return monthly.select(
-        "application_month", "shock_period", "fallout_dollars",
+        *keys, "application_month", "shock_period", "fallout_dollars",
         (F.col("fallout_dollars") == F.max("fallout_dollars").over(whole)).alias("is_peak"),
-        F.sum("fallout_dollars").over(Window.partitionBy("shock_period")).alias("period_total"))
+        F.sum("fallout_dollars").over(Window.partitionBy(*keys, "shock_period")).alias("period_total"))
+
+
+ALL_STATES = "All"
+
+
+def dashboard_state_sheets(fact: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The rows behind four sheets for all loans together and for each state, one measure a row.
+
+    Every loan counts for the whole portfolio and for its state, so each sheet
+    is computed once for all states. Loans without a state count only in the
+    whole.
+    """
+    sheet_state = "sheet_state"
+    rows = fact.withColumn(sheet_state, F.explode(F.array_compact(F.array(F.lit(ALL_STATES), F.col("property_state")))))
+    keys = [sheet_state]
+
+    def sheet(name: str, df: DataFrame, period, item, measures) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return df.select(F.col(sheet_state).alias("property_state"), F.lit(name).alias("sheet"),
+                         period.alias("shock_period"), item.alias("item"), F.inline(values))
+
+    period = F.col("shock_period")
+    party = F.concat_ws(" | ", "condition_category", "responsible_party")
+    sheets = (
+        sheet("stage_decomposition", stage_decomposition(rows, keys=keys), period, F.col("stage"), ["avg_days"]),
+        sheet("wait_vs_touch", wait_vs_touch(rows, keys), period, F.col("stage"), ["avg_days"]),
+        sheet("rework_by_party", rework_by_party(conditions, rows, keys=keys), F.lit("Post-Shock"), party,
+              ["avg_days_to_clear", "loans_affected", "avg_round"]),
+        sheet("fallout_trend", fallout_trend(rows, keys=keys), period, F.date_format("application_month", "yyyy-MM"),
+              ["fallout_dollars"]),
+    )
+    out = sheets[0]
+    for part in sheets[1:]:
+        out = out.unionByName(part)
+    return out.where("value is not null")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.calendar import date_dim
-from loanlens.functions.exprs import day_diff, month_start
-from loanlens.functions.stats import exact_quantiles
+from loanlens.functions.exprs import day_diff, month_start, round_half_even
+from loanlens.functions.stats import exact_quantiles, fine_quantiles
 from loanlens.operators.servicing import loan_month
 
 MEDIAN_STAGES = ("days_app_to_docs", "days_processing", "days_appraisal_wait", "days_uw_queue_wait",
@@ -57,7 +57,7 @@ def title_turnaround(fact: DataFrame) -> DataFrame:
             .select(month_start("funded_date").alias("funding_month"),
                     day_diff("funded_date", "title_policy_received_date").alias("days")))
     stats = rows.groupBy("funding_month").agg(F.count(F.lit(1)).alias("loans"), F.avg("days").alias("mean_days"))
-    q = exact_quantiles(rows, "days", ["funding_month"], {"p50_days": 0.5, "p90_days": 0.9})
+    q = fine_quantiles(rows, "days", ["funding_month"], {"p50_days": 0.5, "p90_days": 0.9})
     return stats.join(q.select("funding_month", "p50_days", "p90_days"), "funding_month", "left")
 
 
@@ -95,6 +95,71 @@ def stage_medians(fact: DataFrame, keys=("branch_id",)) -> DataFrame:
             .select("stage", *keys, "median_days", "overall_median_days"))
 
 
+SEGMENTS = ("shock_period", "market_tier", "property_state", "channel", "region", "branch_id", "loan_purpose")
+
+
+def stage_medians_by_segment(fact: DataFrame, segments=SEGMENTS) -> DataFrame:
+    """Exact median of each stage duration for every value of the segment columns, beside the overall one."""
+    stages = F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).alias("value")) for c in MEDIAN_STAGES])
+    long = fact.select(*segments, F.inline(stages)).where("value is not null")
+    parts = F.array(*[F.struct(F.lit(c).alias("segment"), F.col(c).cast("string").alias("segment_value"))
+                      for c in segments])
+    each = exact_quantiles(long.select("stage", "value", F.inline(parts)), "value",
+                           ["segment", "segment_value", "stage"], {"median_days": 0.5})
+    overall = exact_quantiles(long, "value", ["stage"], {"overall_median_days": 0.5})
+    # One row for each of the seven stages.
+    return each.join(F.broadcast(overall.select("stage", "overall_median_days")), "stage").select(
+        "segment", "segment_value", "stage", F.col("n_values").cast("long").alias("loans"), "median_days",
+        "overall_median_days")
+
+
+def vendor_scorecard(loans: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Appraisal vendors before and after the shock: promised turnaround kept, and wait against peers.
+
+    Peers are all orders of the same county and month. Orders are first summed
+    by county, month, vendor and period; peer means come from those sums, so
+    no county's orders are gathered in one task.
+    """
+    wait = F.col("days_appraisal_wait")
+    orders = loans.where(F.col("amc_vendor_id").isNotNull() & wait.isNotNull()).join(
+        vendors.select(F.col("vendor_id").alias("amc_vendor_id"), "sla_days"), "amc_vendor_id", "left")
+    place = ["geo_id", "order_month"]
+    sums = orders.groupBy("geo_id", month_start("appraisal_ordered").alias("order_month"),
+                          F.col("amc_vendor_id").alias("vendor_id"), "shock_period").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(wait).alias("days"), F.count("sla_days").alias("promised"),
+        F.count_if(wait <= F.col("sla_days")).alias("kept"))
+    peers = Window.partitionBy(*place)
+    peer_mean = F.sum("days").over(peers) / F.sum("n").over(peers)
+    return sums.withColumn("gap", F.col("days") - F.col("n") * peer_mean).groupBy("vendor_id", "shock_period").agg(
+        F.sum("n").alias("orders"), (F.sum("days") / F.sum("n")).alias("avg_wait"),
+        F.try_divide(F.sum("kept"), F.sum("promised")).alias("within_sla_share"),
+        round_half_even(F.sum("gap") / F.sum("n"), 4).alias("adjusted_gap"))
+
+
+def branch_workload(loans: DataFrame, staffing: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Arrivals, backlog, output per head and waiting of each staffed branch and month.
+
+    ``loans`` needs stage durations; ``backlog`` has one row per branch and day.
+    """
+    keys = ["branch_id", "month_start"]
+    arrived = loans.groupBy("branch_id", month_start("application_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("applications"))
+    done = loans.where(F.col("underwriting_end").isNotNull()).groupBy(
+        "branch_id", month_start("underwriting_end").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("underwritten"), F.avg("days_uw_queue_wait").alias("avg_uw_queue_wait"),
+        F.avg("days_appraisal_wait").alias("avg_appraisal_wait"))
+    at_end = backlog.where(F.col("day") == F.last_day("day")).select(
+        "branch_id", F.trunc("day", "MM").alias("month_start"), "backlog")
+    staffed = staffing.groupBy(*keys).agg(F.max("loan_officers").alias("loan_officers"),
+                                          F.max("underwriters").alias("underwriters"))
+    out = staffed.join(arrived, keys, "left").join(done, keys, "left").join(at_end, keys, "left").fillna(
+        0, ["applications", "underwritten"])
+    return out.select(
+        *keys, "applications", F.try_divide("applications", "loan_officers").alias("applications_per_officer"), "backlog",
+        "underwritten", F.try_divide("underwritten", "underwriters").alias("files_per_underwriter"),
+        "avg_uw_queue_wait", "avg_appraisal_wait")
+
+
 def cohort_compare(loans: DataFrame, members: DataFrame) -> DataFrame:
     """A chosen set of loans against all other loans: count, funded share, cycle time and amount.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.servicing import known_tapes, resolve_tapes
@@ -25,13 +25,13 @@ TAPE_SCHEMA = ("loan_id string, as_of_month date, delinquency_status string, pai
 
 
 def tape_stream(spark: SparkSession, source: str, file_pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, schema: str = TAPE_SCHEMA) -> DataFrame:
     """A stream over the tape files in the folder ``source``.
 
     ``file_pattern`` (a glob on file names) picks the tape files when the
     folder also holds other tables.
     """
-    reader = spark.readStream.schema(TAPE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -66,6 +66,13 @@ def table_source(spark: SparkSession, data_dir: str, table: str = "servicing_eve
 
 
 # ---------------------------------------------------------------- ingest
+def append_new_rows(spark: SparkSession, source: str, store: str, schema: str, file_pattern: str | None = None,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Append the rows of all files that the store has not read yet to its log, exactly once."""
+    _run(tape_stream(spark, source, file_pattern, max_files_per_trigger, schema), f"{store}/log",
+         f"{store}/_checkpoints/log")
+
+
 def ingest_tapes(spark: SparkSession, source: str, store: str,
                  file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Append all new tape rows to the store's one log.
@@ -74,7 +81,7 @@ def ingest_tapes(spark: SparkSession, source: str, store: str,
     row arrives. So a stop at any point loses nothing, and rows that came
     before their loan count as soon as the loan exists.
     """
-    _run(tape_stream(spark, source, file_pattern, max_files_per_trigger), f"{store}/log", f"{store}/_checkpoints/log")
+    append_new_rows(spark, source, store, TAPE_SCHEMA, file_pattern, max_files_per_trigger)
 
 
 def store_name(source: str, file_pattern: str | None = None) -> str:
@@ -98,15 +105,15 @@ def set_aside_tapes(spark: SparkSession, store: str, loans: DataFrame) -> DataFr
 
 
 # ---------------------------------------------------------------- lateness
-def late_arrival_flags(tapes: DataFrame, grace_days: int = 45) -> DataFrame:
-    """Per tape row: its reporting month, loan and whether it came after the grace period.
-
-    A row is late when reported after midnight starting day ``grace + 1``
-    after the month's last day.
-    """
+def is_late(grace_days: int = 45) -> Column:
+    """Whether a tape row came after midnight starting day ``grace + 1`` after its month's last day."""
     deadline = F.date_add(F.last_day("as_of_month"), grace_days + 1).cast("timestamp_ntz")
-    return tapes.select("as_of_month", "loan_id",
-                        F.coalesce(F.col("reported_at") > deadline, F.lit(False)).cast("int").alias("is_late"))
+    return F.coalesce(F.col("reported_at") > deadline, F.lit(False))
+
+
+def late_arrival_flags(tapes: DataFrame, grace_days: int = 45) -> DataFrame:
+    """Per tape row: its reporting month, loan and whether it came after the grace period."""
+    return tapes.select("as_of_month", "loan_id", is_late(grace_days).cast("int").alias("is_late"))
 
 
 def stream_late_arrivals(spark: SparkSession, source: str, store: str, grace_days: int = 45,
