@@ -72,13 +72,16 @@ def delinquency_forecast(spark: SparkSession, book: DataFrame, months: int = 12)
 
     One aggregate counts moves by month and pair of statuses. Their totals, at
     most one row for each pair, come to the driver, where the months ahead are
-    a few products with an eight-by-eight matrix.
+    a few products with one small matrix.
     """
     to = F.when(F.col("paid_off_this_month") == 1, PAID_OFF).otherwise(F.col("delinquency_status"))
     counted = materialize(spark, book.groupBy(
         "as_of_month", "bom_status", "delinquency_status", to.alias("to"), "is_new_addition").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("upb_ending") > 0).alias("open")), "status_moves")
+    # Servicers may report statuses beyond the known ones; each is a state of its own.
+    seen = {row[0] for row in counted.select(F.explode(F.array("bom_status", "delinquency_status", "to"))).distinct().collect()}
     states = [*P.DQ_STATES, PAID_OFF]
+    states += sorted(seen - set(states))
     moves = np.zeros((len(states), len(states)))
     for row in counted.where("is_new_addition = 0").groupBy("bom_status", "to").agg(F.sum("n").alias("n")).collect():
         moves[states.index(row["bom_status"]), states.index(row["to"])] = row["n"]

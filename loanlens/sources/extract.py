@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NANOS_PER_DAY = 86_400 * 10**9
+NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 
 def parse_date(text: str) -> Column:
     """A date from ISO text or from nanoseconds since 1970, whole or in float notation; else null."""
-    nanos = F.col(text).try_cast("double")
-    days = F.floor(nanos / F.lit(float(NANOS_PER_DAY))).cast("int")
+    nanos = F.when(F.col(text).rlike(NUMBER), F.col(text).try_cast("double"))
+    days = F.floor(nanos / F.lit(float(NANOS_PER_DAY))).try_cast("int")
     return F.when(F.col(text).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col(text).try_cast("date")).otherwise(
         F.date_add(F.lit(dt.date(1970, 1, 1)), days))
 

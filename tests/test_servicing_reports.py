@@ -70,9 +70,9 @@ def test_cleaned_loans_keep_every_loan(spark, small_dir):
 
 
 def test_dates_in_every_notation(spark):
-    texts = ["2024-03-01", "1709251200000000000", "1.7092512E18", None, "soon", "2024-13-01"]
+    texts = ["2024-03-01", "1709251200000000000", "1.7092512E18", None, "soon", "2024-13-01", "NaN", "1e300"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t")).collect()
-    assert [r[0] for r in found] == [dt.date(2024, 3, 1)] * 3 + [None] * 3
+    assert [r[0] for r in found] == [dt.date(2024, 3, 1)] * 3 + [None] * 5
 
 
 def test_worklist_goes_on_after_a_stop(spark, tmp_path):
