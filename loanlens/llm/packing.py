@@ -12,6 +12,8 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from loanlens.llm.common import binary_list, read_documents, text_bytes
 ID_BYTES = 4
 # Pieces that a task packs against each other at once.
 POOL_PIECES = 1024
-# Words whose ids a task keeps, and the longest word it keeps.
+# Words whose ids a worker process keeps, and the longest word it keeps.
 KEPT_WORDS, KEPT_WORD_BYTES = 600_000, 64
+# Stands between words that are encoded together.
+WORD_MARK = "\x01"
 # Bytes of ids in one batch of results.
 BATCH_BYTES = 8 << 20
 
@@ -53,21 +57,46 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.mark_ids = self._ids([WORD_MARK])[0]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. One long text of marked words is encoded faster than many short ones."""
+        ids = np.array(self._ids([f" {WORD_MARK} ".join(words)])[0], "<u4")
+        marks = np.flatnonzero(ids == self.mark_ids[0]) if len(self.mark_ids) == 1 else []
+        if len(marks) != len(words) - 1:  # a word holds the mark itself, or the vocabulary lacks it
+            return [array("I", one).tobytes() for one in self._ids(words)]
+        data = ids.tobytes()
+        starts, ends = (marks + 1) * ID_BYTES, marks * ID_BYTES
+        return [data[low:high] for low, high in zip([0, *starts.tolist()], [*ends.tolist(), len(data)])]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [_words(text) for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
+        if len(self.known) > KEPT_WORDS:  # the words met first are mostly the frequent ones
+            self.known = dict(islice(self.known.items(), KEPT_WORDS // 2))
         known = self.known
-        new = list(set().union(*split) - known.keys())
-        found = self.tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new],
-                                                 add_special_tokens=False)
-        known.update(zip(new, [array("I", one.ids).tobytes() for one in found]))
-        out = [b"".join([known[word] for word in words]) for words in split]
-        for word in new:
-            if len(word) > KEPT_WORD_BYTES:
-                del known[word]
-        return out
+        split = [_words(text) for text in texts]
+        found = [list(map(known.get, words)) for words in split]
+        gaps = []  # (ids of a text, place, word) of words that are not known yet
+        for words, ids in zip(split, found):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append((ids, at, words[at]))
+        new = list({word for _, _, word in gaps})
+        if new:
+            fresh = dict(zip(new, self._encode_words([word.decode(errors="replace") for word in new])))
+            for ids, at, word in gaps:
+                ids[at] = fresh[word]
+            known.update((word, ids) for word, ids in fresh.items() if len(word) <= KEPT_WORD_BYTES)
+        return [b"".join(ids) for ids in found]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs, so that its known words serve the next task too."""
+    return WordTokenizer(path)
 
 
 # Where a letter meets other signs the tokenizer cuts anyway; a space there makes more words equal.
@@ -155,7 +184,7 @@ def pack_texts(df: DataFrame, key: str, text: str, tokenizer_file: str, end_id:
     def pack(batches):
         from pyspark import TaskContext
 
-        tokenizer, end = WordTokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         pool: list[Piece] = []
         rows: list[tuple] = []
