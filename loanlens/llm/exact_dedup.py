@@ -20,6 +20,8 @@ from loanlens.session import materialize
 
 # Mean number of digests that share one hash function and one row of slots.
 BUCKET_DIGESTS = 4096
+# Mean number of arriving digests that are looked up in a bucket at once.
+PART_DIGESTS = 65_536
 # Mean number of digests placed by one seed.
 SEED_DIGESTS = 4
 
@@ -138,16 +140,21 @@ def add_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 
     An arrival whose slot holds the same digest joins that text; the others
     stand for themselves. Returns ``digest``, ``winner`` and ``copies`` for
-    every text of either side.
+    every text of either side. Where arrivals outnumber the history by far, or
+    there is none, each bucket is settled in several parts by digest.
     """
+    arrivals = materialize(arrivals.sparkSession, arrivals, "arrived_digests")
     first = history.select("buckets").first()
     buckets = first["buckets"] if first else 1
+    parts = arrivals.count() // (buckets * PART_DIGESTS) + 1
+    history = history.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def settle(new: pa.Table, old: pa.Table) -> pa.Table:
         digests, winners, copies = _rows(new["digest"]), new["winner"].to_pylist(), new["copies"].to_pylist()
         if old.num_rows:
             slots = np.frombuffer(old["digests"][0].as_py(), np.uint8).reshape(-1, 32)
             old_winners, old_copies = old["winners"][0].as_py(), old["copies"][0].as_py()
+            own = np.ascontiguousarray(slots[:, -4:]).view(">u4")[:, 0] % parts == old["part"][0].as_py()
             at = PerfectHash(len(slots), np.frombuffer(old["seeds"][0].as_py(), np.uint64)).slot(digests)
             known = (slots[at] == digests).all(axis=1)
             for i in np.flatnonzero(known):
@@ -155,14 +162,16 @@ def add_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
                 old_copies[slot] += copies[i]
                 old_winners[slot] = max((w for w in (old_winners[slot], winners[i]) if w is not None), default=None)
             fresh = np.flatnonzero(~known)
-            digests = np.concatenate([slots, digests[fresh]])
-            winners = old_winners + [winners[i] for i in fresh]
-            copies = old_copies + [copies[i] for i in fresh]
+            kept = np.flatnonzero(own)  # the bucket's other texts are told by its other parts
+            digests = np.concatenate([slots[kept], digests[fresh]])
+            winners = [old_winners[i] for i in kept] + [winners[i] for i in fresh]
+            copies = [old_copies[i] for i in kept] + [copies[i] for i in fresh]
         return pa.table({"digest": pa.array([row.tobytes() for row in digests], pa.binary()),
                          "winner": pa.array(winners, pa.int64()), "copies": pa.array(copies, pa.int64())})
 
-    return arrivals.withColumn("bucket", _bucket(buckets)).groupBy("bucket").cogroup(
-        history.groupBy("bucket")).applyInArrow(settle, "digest binary, winner long, copies long")
+    part = F.conv(F.right(F.hex("digest"), F.lit(8)), 16, 10).cast("long") % parts
+    return arrivals.withColumns({"bucket": _bucket(buckets), "part": part}).groupBy("bucket", "part").cogroup(
+        history.groupBy("bucket", "part")).applyInArrow(settle, "digest binary, winner long, copies long")
 
 
 def resolve_duplicates(df: DataFrame, key: str, text: str, arrived: F.Column) -> DataFrame:

@@ -10,8 +10,11 @@ import numpy as np
 import pytest
 import xxhash
 
+from loanlens.llm import exact_dedup
 from loanlens.llm.common import connected_components, id_remainder
-from loanlens.llm.exact_dedup import PerfectHash, resolve_duplicates
+from loanlens.llm.exact_dedup import (
+    PerfectHash, add_arrivals, build_history, distinct_digests, resolve_duplicates, with_digests,
+)
 from loanlens.llm.sharding import Shuffle, assign_shards
 from loanlens.llm.simhash import near_duplicate_groups
 from loanlens.llm.vector_groups import near_vector_groups
@@ -94,7 +97,15 @@ def test_simhash_finds_every_pair_within_the_radius(spark):
         assert {p: found.get(p, p) for p in prints} == components(prints, close)
 
 
-def test_exact_groups(docs, rows, no_docs, strange_docs):
+def split_texts(docs, arrived):
+    """Distinct arriving texts and the history of the others."""
+    keyed = with_digests(docs, "doc_id", "text", arrived)
+    return distinct_digests(keyed.where("arrived")), build_history(distinct_digests(keyed.where("not arrived")))
+
+
+@pytest.mark.parametrize("part_digests", [exact_dedup.PART_DIGESTS, 3])
+def test_exact_groups(docs, rows, no_docs, strange_docs, monkeypatch, part_digests):
+    monkeypatch.setattr(exact_dedup, "PART_DIGESTS", part_digests)
     lower = lambda text: (text or "").encode().lower()
     groups = defaultdict(list)
     for i, text, *_ in rows:
@@ -109,6 +120,7 @@ def test_exact_groups(docs, rows, no_docs, strange_docs):
     for arrived in (id_remainder("doc_id", 1) == 1, id_remainder("doc_id", 1) == 0):  # no arrivals, no history
         assert {r["keep_id"] for r in resolve_duplicates(docs, "doc_id", "text", arrived).collect()} == {
             max(group) for group in groups.values()}
+        assert add_arrivals(*split_texts(docs, arrived)).count() == len(groups)
         assert resolve_duplicates(no_docs, "doc_id", "text", arrived).count() == 0
     odd = resolve_duplicates(strange_docs, "doc_id", "text", id_remainder("doc_id", 2) == 1).collect()
     assert sorted((r["group_size"], r["kept"]) for r in odd) == [(1, True), (3, False), (3, True), (3, True)]
