@@ -498,8 +498,7 @@ def stage_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _benchmark_input(spark: SparkSession, t: Tables) -> DataFrame:
     df = L.stage_durations(t.mortgage_loans)
     df = joins.star_enrich(df, t.branches, t.counties, t.staff)
-    df = df.join(F.broadcast(analyses.panel_capacity(t.counties).select("geo_id", "panel_capacity_index")),
-                 "geo_id", "left")
+    df = df.join(analyses.panel_capacity(t.counties).select("geo_id", "panel_capacity_index"), "geo_id", "left")
     return T.stage_congestion(df, congestion(spark, t))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import params as P
 from loanlens.functions.calendar import US_HOLIDAYS, next_business_day
 from loanlens.functions.exprs import day_diff, round_half_even, strip_space
+from loanlens.sources.tables import bounded_broadcast
 
 
 # ---------------------------------------------------------------- star
@@ -123,6 +124,10 @@ def business_day_roll(df: DataFrame, column: str = "funded_date", out: str = "ro
 
 
 # ---------------------------------------------------------------- vendors
+# States whose vendors may be broadcast; more are joined by a shuffle.
+COVERED_STATES = 10_000
+
+
 def state_vendor_coverage(vendors: DataFrame, counties: DataFrame) -> DataFrame:
     """Per state of the county table: covering vendors, in id order, and the preferred one.
 
@@ -137,7 +142,7 @@ def state_vendor_coverage(vendors: DataFrame, counties: DataFrame) -> DataFrame:
     # Each state matches its own code and the ALL sentinel, so the match is an equi-join.
     states = (counties.select(F.col("state").alias("property_state")).distinct()
               .withColumn("token", F.explode(F.array(F.col("property_state"), F.lit("ALL")))))
-    pairs = states.join(F.broadcast(tokens), "token")
+    pairs = states.join(tokens, "token")
     return (pairs.groupBy("property_state").agg(
         F.array_sort(F.collect_set("vendor_id")).alias("eligible_vendors"),
         F.coalesce(F.min(F.when(F.col("is_national") == 0, F.col("vendor_id"))),
@@ -147,10 +152,10 @@ def state_vendor_coverage(vendors: DataFrame, counties: DataFrame) -> DataFrame:
 def vendor_coverage(loans: DataFrame, counties: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per loan: vendors covering its property state, the preferred one, and
     whether the assigned vendor is among them."""
-    coverage = state_vendor_coverage(vendors, counties)
+    coverage = bounded_broadcast(state_vendor_coverage(vendors, counties), COVERED_STATES)
     geo = counties.select("geo_id", F.col("state").alias("property_state"))
     out = (loans.join(geo, "geo_id", "left")
-           .join(F.broadcast(coverage), "property_state", "left"))
+           .join(coverage, "property_state", "left"))
     eligible = F.coalesce("eligible_vendors", F.array().cast("array<string>"))
     return out.withColumns({
         "eligible_vendors": eligible,

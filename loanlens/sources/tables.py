@@ -54,8 +54,6 @@ DIMENSION_ROW_BOUND = {
     "rate_quotes": 100_000,
 }
 
-_row_counts: dict[str, int] = {}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table and check its required columns."""
@@ -67,28 +65,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def bounded_broadcast(df: DataFrame, bound: int, cache_key: str | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, bound: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``bound`` rows.
 
     The check reads at most ``bound + 1`` rows, so it stays cheap even on a
     large table; when it fails the DataFrame is returned as is and Spark
     plans a shuffle join instead.
     """
-    if cache_key is not None and cache_key in _row_counts:
-        n = _row_counts[cache_key]
-    else:
-        n = df.limit(bound + 1).count()
-        if cache_key is not None:
-            _row_counts[cache_key] = n
-    return F.broadcast(df) if n <= bound else df
+    return F.broadcast(df) if df.limit(bound + 1).count() <= bound else df
 
 
 class Tables:
-    """Lazy handle on the input tables of one data folder."""
+    """Lazy handle on the input tables of one data folder, as one job reads them.
+
+    Dimension sizes are checked once for each handle, so a table that has
+    grown is measured again by the next job.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self._dimensions: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in REQUIRED_COLUMNS:
@@ -96,8 +93,9 @@ class Tables:
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.data_dir, name)
         bound = DIMENSION_ROW_BOUND.get(name)
-        if bound is not None:
-            df = bounded_broadcast(df, bound, cache_key=f"{self.data_dir}/{name}")
-        return df
+        if bound is None:
+            return read_table(self.spark, self.data_dir, name)
+        if name not in self._dimensions:
+            self._dimensions[name] = bounded_broadcast(read_table(self.spark, self.data_dir, name), bound)
+        return self._dimensions[name]
