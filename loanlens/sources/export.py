@@ -62,7 +62,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     nanoseconds; pass such a column as ``long`` in the schema and convert.
     """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("encoding", "UTF-8").option("mode", "FAILFAST")
+            .option("encoding", "UTF-8").option("mode", "FAILFAST").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -92,14 +92,14 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str, sou
     """
     run = new_run_folder(root)
     for name, df in tables.items():
-        # Values are written as stored: the writer would otherwise trim white space.
+        # Values are written as stored: the writer would otherwise trim white space. A quote inside a value is doubled.
         (_iso_dates(df).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{run}/{name}"))
     mark_latest(spark, root, run, source, list(tables))
     counts = None
     for name in tables:
-        back = (spark.read.option("header", True).option("multiLine", True).csv(f"{run}/{name}")
+        back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/{name}")
                 .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
         counts = back if counts is None else counts.unionByName(back)
     return counts

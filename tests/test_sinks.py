@@ -21,6 +21,16 @@ def test_csv_export_round_trip(spark, odd_dir):
     assert all(len(v) == 10 and v[4] == "-" for v in sample)
 
 
+def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    """Quotes are doubled, as CSV readers expect, and every value comes back as stored."""
+    values = ['say "hi"', 'a, "b"', "two\nlines", " padded ", "back\\slash", '"', None]
+    table = spark.createDataFrame(list(enumerate(values)), "id int, name string").coalesce(1)
+    assert export.csv_export(spark, {"names": table}, str(tmp_path), "made").first()["row_count"] == len(values)
+    path = f"{export.latest_run(spark, str(tmp_path), 'made')['run']}/names"
+    assert dict(map(tuple, export.csv_scan(spark, path, table.schema).collect())) == dict(enumerate(values))
+    assert '"say ""hi"""' in "".join(row["value"] for row in spark.read.text(path).collect())
+
+
 def test_warehouse_publish_and_sql(spark, small_dir):
     published = {r["table_name"]: r["row_count"] for r in jobs.warehouse_publish(spark, small_dir).collect()}
     assert published["fact_loan"] == spark.read.parquet(os.path.join(small_dir, "mortgage_loans.parquet")).count()
