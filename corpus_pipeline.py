@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import id_remainder, read_documents
-from loanlens.llm.exact_dedup import resolve_duplicates
+from loanlens.llm.exact_dedup import digest_column, resolve_duplicates
 from loanlens.llm.packing import packed_documents
 from loanlens.llm.secret_scan import find_secrets, redact_secrets
-from loanlens.llm.simhash import near_duplicate_groups
+from loanlens.llm.simhash import fingerprint_column, near_duplicate_groups
 from loanlens.llm.toxicity import document_toxicity_model, score_toxicity
 from loanlens.session import materialize
 from loanlens.sources.tables import bounded_broadcast
@@ -31,30 +31,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_toxicity(docs, "text", model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 
-def _kept_only(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """Documents whose id has a row marked ``kept``; of rows that repeat an id one stays.
+def _kept_only(docs: DataFrame, decided: DataFrame, mark: F.Column) -> DataFrame:
+    """Documents whose own text is ``kept``; of rows that agree in id and mark one stays.
 
-    Few ids are dropped or repeated, so these are looked up in the documents
-    rather than all documents being shuffled.
+    ``decided`` holds ``doc_id``, ``mark`` and ``kept`` of every row; the column
+    ``mark`` computes the same mark from a document's text. Few ids are dropped,
+    missing or repeated, so these are looked up in the documents rather than all
+    documents being shuffled, and only texts of repeated ids are marked again.
     """
-    ids = materialize(docs.sparkSession, decided.groupBy(F.col("doc_id").alias("_id")).agg(
+    spark = docs.sparkSession
+    decided = materialize(spark, decided.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_its"), "kept"),
+                          "decided_rows")
+    ids = materialize(spark, decided.groupBy("_id").agg(
         F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("not _kept or _rows > 1"), "decided_ids")
     same = F.col("doc_id").eqNullSafe(F.col("_id"))
     others = docs.join(bounded_broadcast(ids, BROADCAST_IDS), same, "left_anti")
-    repeated = docs.join(bounded_broadcast(ids.where("_kept"), BROADCAST_IDS), same, "left_semi")
-    return others.unionByName(repeated.dropDuplicates(["doc_id"]))
+    several = bounded_broadcast(ids.where("_kept").select(F.col("_id").alias("doc_id")), BROADCAST_IDS)
+    staying = decided.where("kept").join(several, same, "left_semi").distinct()
+    repeated = docs.join(several.withColumnRenamed("doc_id", "_id"), same, "left_semi").withColumn("_mark", mark)
+    repeated = repeated.join(bounded_broadcast(staying, BROADCAST_IDS), same & (F.col("_mark") == F.col("_its")), "left_semi")
+    return others.unionByName(repeated.dropDuplicates(["doc_id", "_mark"]).drop("_mark"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts: the one with the largest id."""
     found = resolve_duplicates(docs, "doc_id", "text", id_remainder("doc_id", 2) == 1)
-    return _kept_only(docs, found)
+    return _kept_only(docs, found.withColumnRenamed("digest", "mark"), digest_column("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id."""
     found = near_duplicate_groups(docs, "doc_id", "text", shingle=3, radius=2)
-    return _kept_only(docs, found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _kept_only(docs, found.withColumnRenamed("fingerprint", "mark"), fingerprint_column("text", shingle=3))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -108,6 +108,13 @@ def with_digests(df: DataFrame, key: str, text: str, arrived: F.Column) -> DataF
                      ).mapInArrow(out, "key long, arrived boolean, digest binary")
 
 
+def digest_column(text: str) -> F.Column:
+    """The digest that ``with_digests`` gives, as a column beside others."""
+    digests = F.arrow_udf(lambda texts: pa.array([text_digest(value) for value in binary_list(texts)], pa.binary()),
+                          "binary")
+    return digests(text_bytes(text))
+
+
 def distinct_digests(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("digest").agg(F.max("key").alias("winner"), F.count("*").alias("copies"))
 

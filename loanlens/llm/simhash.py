@@ -51,6 +51,13 @@ def with_fingerprints(df: DataFrame, key: str, text: str, shingle: int) -> DataF
         out, "key long, fingerprint long").withColumnRenamed("key", key)
 
 
+def fingerprint_column(text: str, shingle: int) -> F.Column:
+    """The fingerprint that ``with_fingerprints`` gives, as a column beside others."""
+    prints = F.arrow_udf(lambda texts: pa.array(np.array(
+        [fingerprint(value, shingle) for value in binary_list(texts)], np.uint64).view(np.int64)), "long")
+    return prints(text_bytes(text))
+
+
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that join all fingerprints within ``radius`` bits into the same groups.
 
@@ -74,9 +81,11 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 def near_duplicate_groups(df: DataFrame, key: str, text: str, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of at most ``radius`` bits.
 
-    Returns ``key``, ``fingerprint`` and ``component_id``, the smallest key of
-    the group. Missing and empty texts share the fingerprint 0. Rows without a
-    key get a group like any other, but never name it unless no member has one.
+    Returns ``key``, ``fingerprint``, ``component_id``, the smallest key of the
+    group, and ``kept``, whether the row stands for its group; only rows equal in
+    key and fingerprint do so together. Missing and empty texts share the
+    fingerprint 0. Rows without a key get a group like any other, but never name
+    it unless no member has one.
     """
     spark = df.sparkSession
     prints = materialize(spark, with_fingerprints(df, key, text, shingle), "fingerprints")
@@ -84,9 +93,12 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str, shingle: int = 3,
     groups = prints.groupBy("fingerprint").agg(F.min(key).alias("least")).join(
         members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    named = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    return prints.join(groups.join(named, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        key, "fingerprint", "component_id")
+    first = F.min(F.struct(F.col("least").isNull(), "least", "fingerprint"))
+    named = groups.groupBy("component").agg(first.alias("first")).select(
+        "component", F.col("first.least").alias("component_id"), F.col("first.fingerprint").alias("stands"))
+    return prints.join(groups.join(named, "component").select("fingerprint", "component_id", "stands"), "fingerprint").select(
+        key, "fingerprint", "component_id",
+        (F.col(key).eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("stands"))).alias("kept"))
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
