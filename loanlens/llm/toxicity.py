@@ -36,6 +36,10 @@ LEXICON_ENTRIES = 5_000
 STEM_LENGTHS = range(4, 9)
 # Word beginnings that a task counts before it hands the counts on.
 COUNTED_STEMS = 300_000
+# How many times more often a learned word beginning occurs in toxic texts than in clean ones, at least.
+LEAST_LIFT = 3
+# Odds of a text without matches at most, however many of the labelled texts are toxic.
+PRIOR_ODDS = 1 / 3
 # Weight of listed insults and threats that the labels say nothing about.
 LISTED_WEIGHT = 4.0
 
@@ -162,9 +166,10 @@ def _count_stems(batches):
 def learn_toxicity(texts: DataFrame, text: str, toxic: str) -> ToxicityModel:
     """Learn insulting word beginnings from texts labelled 0 or 1.
 
-    A beginning is kept if its texts are toxic far more often than others: its
-    log-likelihood ratio must exceed what the best of as many chance
-    beginnings would reach. Its weight is the log odds it adds. Listed insults
+    A beginning is kept if it occurs in a far larger part of the toxic texts than
+    of the clean ones, whatever the share of either: its log-likelihood ratio
+    must exceed what the best of as many chance beginnings would reach. Its
+    weight is the log odds it adds. Listed insults
     stay in use where the labels say nothing about them. Near copies of a text
     would all vouch for its rare words, so texts that agree in the smallest
     hash of three words in a row count once.
@@ -179,7 +184,7 @@ def learn_toxicity(texts: DataFrame, text: str, toxic: str) -> ToxicityModel:
     totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     listed = {word: (INSULT, LISTED_WEIGHT) for word in INSULTS} | {word: (THREAT, LISTED_WEIGHT) for word in THREATS}
-    prior = math.log((bad + 1) / (good + 9))
+    prior = math.log(min((bad + 1) / (good + 9), PRIOR_ODDS))
     if not bad or not good:
         return ToxicityModel(prior, listed)
     share = bad / (bad + good)
@@ -189,7 +194,7 @@ def learn_toxicity(texts: DataFrame, text: str, toxic: str) -> ToxicityModel:
     ratio = (F.col("toxic") * F.log(F.col("toxic") / (all_ * share))
              + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (all_ * (1 - share)))).otherwise(0))
     stems = materialize(texts.sparkSession, stems, "word_beginnings")
-    strong = (stems.where((F.col("toxic") >= 3) & (F.col("toxic") > all_ * max(0.5, 2 * share)))
+    strong = (stems.where((F.col("toxic") >= 3) & (F.col("toxic") * good > LEAST_LIFT * F.col("clean") * bad))
               .withColumn("ratio", ratio).where(F.col("ratio") > math.log(stems.count() + 1))
               .orderBy(F.desc("ratio"), F.desc(F.length("stem")), "stem").limit(LEXICON_ENTRIES).collect())
     kept: dict[str, tuple[int, float]] = {}
