@@ -36,11 +36,20 @@ class Rule:
     least: int = 1
 
 
+# What follows a private key's first line: all up to its last line or, where that is missing, the lines of
+# base64, with headers before them and a shorter line behind. Line breaks may be written as \n or be spaces.
+# Possessive repeats keep the search linear.
+_BREAK = r"(?:[ \t\r\n]|\\[nr])++"
+KEY_BODY = (r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+            rf"|(?:{_BREAK}[A-Za-z-]++:[^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{40,}}+)++"
+            r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\r\n\\\"']))?"
+            rf"|{_BREAK}[A-Za-z0-9+/=]++(?![\s\S]))?")
+
 RULES = (
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
