@@ -125,6 +125,8 @@ def score_text(text: str, model: ToxicityModel, finder) -> tuple[float, int]:
         start = max(low.rfind(mark, max(0, first - CLAUSE_LETTERS), first) for mark in CLAUSE_END) + 1
         ends = [end for mark in CLAUSE_END if (end := low.find(mark, last, last + CLAUSE_LETTERS)) >= 0]
         done = min(ends, default=min(len(low), last + CLAUSE_LETTERS))
+        if cut := WORD.match(low, done):  # a window ends behind a whole word
+            done = cut.end()
         clauses[max(start, first - CLAUSE_LETTERS), done] = None
     weights: dict[str, float] = {}
     matched = 0
