@@ -6,7 +6,6 @@ environment variable TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -60,11 +59,3 @@ def build_tables(spark, small_dir, tmp_path):
             spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
         return str(folder)
     return write
-
-
-def ts(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)
-
-
-def day(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)

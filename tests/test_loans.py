@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import day, ts
+from compare import day, ts
 from loanlens import jobs
 from loanlens.operators import quality as Q
 

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import day, ts
+from compare import day, ts
 from loanlens import jobs
 
 # A made-up retained loan: 300,000 at 6%, LTV 85 (so escrowed), funded mid-January 2024.

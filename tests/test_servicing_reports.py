@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import day, ts
+from compare import day, ts
 from loanlens import jobs
 from loanlens.functions.calendar import US_HOLIDAYS, us_holidays
 from loanlens.operators.quality import borrower_cases
