@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from types import ModuleType
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,17 @@ def binary_list(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.to_pylist()]
 
 
+def kept_in_worker[T](name: str, build: Callable[[], T]) -> T:
+    """The object that ``build`` makes, made once for all tasks that a worker process runs.
+
+    It hangs on the process itself, not on this library, which executors need not have.
+    """
+    kept = sys.modules.setdefault("_kept_between_tasks", ModuleType("_kept_between_tasks")).__dict__
+    if name not in kept:
+        kept[name] = build()
+    return kept[name]
+
+
 def runs(batches, keys: int):
     """Tables of consecutive rows that are equal in the first ``keys`` (integer) columns."""
     held: list[pa.RecordBatch] = []
