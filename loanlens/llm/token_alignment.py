@@ -18,6 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,11 @@ from loanlens.llm.common import binary_list, kept_in_worker, read_documents, tex
 from loanlens.session import materialize
 
 # Text that is aligned in one go; a longer single text is aligned whole.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 # Stretches of text whose alignment a worker process keeps.
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 300_000
+# Stretches that are encoded as one text.
+TOGETHER = 4096
 # Pairs with at least this share of all links are at most so many, so they may be broadcast.
 FREQUENT_PAIRS = 1_000_000
 
@@ -78,8 +81,7 @@ class Side:
     ends: np.ndarray
 
     @staticmethod
-    def of(tokens: list[list[int]], sizes: np.ndarray) -> "Side":
-        ids = np.fromiter((i for one in tokens for i in one), np.int64, sum(map(len, tokens)))
+    def of(ids: np.ndarray, sizes: np.ndarray) -> "Side":
         ends = np.cumsum(sizes[ids])
         return Side(ids, ends - sizes[ids], ends)
 
@@ -105,18 +107,23 @@ def overlaps(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     return left, first[left] + within
 
 
-# A stretch from one run of spaces to the next. Neither tokenizer joins a space to what stands before it.
-STRETCH = re.compile(" *[^ ]+| +")
+# Text up to the next space that follows a letter or sign. Neither tokenizer joins such a space to what stands before.
+STRETCH = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*|\s+")
 
 
 def stretches(text: str) -> list[str]:
     """Cut a text, with a space put before it, where both tokenizers are sure to end a token."""
     found = STRETCH.findall(" " + text)
-    if len(found) > 1 and found[-1].isspace() and not found[-1].strip(" "):
+    if len(found) > 1 and found[-1].isspace():
         found[-2:] = [found[-2] + found[-1]]
     return found
 
 
+def can_follow(stretch: str) -> bool:
+    """Whether the stretch gets the same tokens behind another one; only one space may stand before its first sign."""
+    return not stretch[1:2].isspace() and "▁" not in stretch
+
+
 class Aligner:
     """Aligns two tokenizers over lists of texts; each different stretch of text is aligned once."""
 
@@ -137,21 +144,37 @@ class Aligner:
         self.groups, self.counts = self.groups[:after], self.counts[:after]
         self.pairs = self.pairs[:self.counts[:, 4].sum()]
 
+    def encode(self, new: list[str], together: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Encode stretches, so many as one text: ids of both sides, how many each stretch has, and whether it is whole.
+
+        Stretches that a tokenizer does not give back byte for byte are not whole and get no ids.
+        """
+        texts = ["".join(new[low:low + together]) for low in range(0, len(new), together)]
+        tokens = [self.a.encode(texts), self.b.encode([text[1:] for text in texts])]  # b adds the first space itself
+        whole = [all(b"".join(map(side.bytes.__getitem__, ids[i])) == text.encode()
+                     for side, ids in zip((self.a, self.b), tokens)) for i, text in enumerate(texts)]
+        ids = [np.array([i for one, good in zip(found, whole) if good for i in one], np.int64) for found in tokens]
+        whole = np.repeat(whole, together)[:len(new)] if new else np.zeros(0, bool)
+        stops = np.cumsum(np.where(whole, [len(one.encode()) for one in new], 0))
+        counts = [np.diff(np.searchsorted(np.cumsum(sizes[one]), stops, "right"), prepend=0)
+                  for one, sizes in zip(ids, self.sizes)]
+        return ids, counts, whole
+
     def learn(self, new: list[str]) -> None:
-        """Align new stretches, laid end to end."""
-        tokens = [self.a.encode(new), self.b.encode([one[1:] for one in new])]  # b adds the first space itself
-        whole = [all(b"".join(map(side.bytes.__getitem__, ids[i])) == one.encode()
-                     for side, ids in zip((self.a, self.b), tokens)) for i, one in enumerate(new)]
-        tokens = [[one if good else [] for one, good in zip(ids, whole)] for ids in tokens]
-        a, b = (Side.of(ids, sizes) for ids, sizes in zip(tokens, self.sizes))
+        """Align new stretches, laid end to end. Many short ones are encoded faster as one text."""
+        usual, odd = [one for one in new if can_follow(one)], [one for one in new if not can_follow(one)]
+        parts = [self.encode(usual, TOGETHER)]
+        if not parts[0][2].all():
+            parts = [self.encode(usual, 1)]
+        parts.append(self.encode(odd, 1))
+        new, whole = usual + odd, np.concatenate([part[2] for part in parts])
+        a, b = (Side.of(np.concatenate([part[0][i] for part in parts]), self.sizes[i]) for i in (0, 1))
+        ends = [np.cumsum(np.concatenate([part[1][i] for part in parts])) for i in (0, 1)]
         of_a, of_b = group_numbers(a, b)
         left, right = overlaps(a, b)
         linked = a.ends[left] == b.ends[right]
-        ends = [np.cumsum([len(one) for one in ids]) for ids in tokens]
-        totals = np.stack([ends[0], ends[1], np.append(0, of_a + 1)[ends[0]], np.searchsorted(left, ends[0]),
+        totals = np.stack([*ends, np.append(0, of_a + 1)[ends[0]], np.searchsorted(left, ends[0]),
                            np.searchsorted(left[linked], ends[0])], axis=1)
-        counts = np.diff(totals, axis=0, prepend=0)
-        counts[~np.array(whole)] = 0
         # All ids in the order group, side, place.
         order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
         group, second = np.concatenate([of_a, of_b])[order], order >= len(a.ids)
@@ -159,11 +182,11 @@ class Aligner:
         sign[:-1] = np.where(group[1:] != group[:-1], 2, second[1:] != second[:-1])
         words = list(map(self.words.__getitem__, (np.concatenate([a.ids, b.ids])[order] + sign * self.most).tolist()))
         low = 0
-        for high, good in zip((ends[0] + ends[1]).tolist(), whole):
+        for high, good in zip((ends[0] + ends[1]).tolist(), whole.tolist()):
             self.groups.append("".join(words[low:high]) if good else None)
             low = high
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.counts = np.concatenate([self.counts, counts])
+        self.counts = np.concatenate([self.counts, np.diff(totals, axis=0, prepend=0)])
         self.pairs = np.concatenate([self.pairs, a.ids[left[linked]] << 32 | b.ids[right[linked]]])
 
     def __call__(self, texts: list[bytes]) -> list[tuple]:
@@ -193,7 +216,7 @@ class Aligner:
         return out
 
 
-NAMES = ["row", "n_a", "n_b", "n_groups", "n_overlaps", "groups_sha256", "pairs", "times"]
+NAMES = ["key", "n_a", "n_b", "n_groups", "n_overlaps", "groups_sha256", "pairs", "times"]
 KINDS = [*[pa.int64()] * 5, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
 
@@ -210,19 +233,18 @@ def aligned_texts(df: DataFrame, key: str, text: str, byte_level_file: str, piec
         aligner = kept_in_worker(f"aligner {byte_level_file} {piece_file}", lambda: Aligner(
             ByteLevelTokenizer(byte_level_file), PieceTokenizer(piece_file)))
         for batch in batches:
-            texts = binary_list(batch.column(1))
-            low = size = 0
-            for high, value in enumerate(texts, 1):
-                size += len(value)
-                if size >= CHUNK_BYTES or high == len(texts):
-                    columns = zip(*aligner(texts[low:high]))
+            chunks = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+            cuts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1).tolist(), batch.num_rows]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                part = batch.slice(low, high - low)
+                if part.num_rows:
+                    columns = zip(*aligner(binary_list(part.column(1))))
                     arrays = [pa.array(column, kind) for column, kind in zip(columns, KINDS[1:])]
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], *arrays], NAMES)
-                    low, size = high, 0
+                    yield pa.RecordBatch.from_arrays([part.column(0), *arrays], NAMES)
 
-    return df.select(F.col(key).cast("long").alias("row"), text_bytes(text).alias("text")).mapInArrow(
-        align, "row long, n_a long, n_b long, n_groups long, n_overlaps long, groups_sha256 string, "
-               "pairs array<long>, times array<long>").withColumnRenamed("row", key)
+    return df.select(F.col(key).cast("long").alias("key"), text_bytes(text).alias("text")).mapInArrow(
+        align, "key long, n_a long, n_b long, n_groups long, n_overlaps long, groups_sha256 string, "
+               "pairs array<long>, times array<long>").withColumnRenamed("key", key)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -260,9 +282,9 @@ def link_strength(aligned: DataFrame, key: str) -> DataFrame:
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A byte-level and a SentencePiece vocabulary aligned over every document."""
     folder = os.environ["TOKENIZER_DIR"]
-    docs = materialize(spark, read_documents(spark, data_dir).select("doc_id", "text").withColumn(
-        "row", F.monotonically_increasing_id()), "numbered_documents")
-    aligned = materialize(spark, aligned_texts(docs, "row", "text", os.path.join(folder, "byte_bpe_50k.json"),
-                                               os.path.join(folder, "piece_bpe_32k.model")), "aligned_documents")
-    found = link_strength(aligned, "row").join(docs.select("row", "doc_id"), "row")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+    aligned = aligned_texts(read_documents(spark, data_dir), "doc_id", "text", os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
+    # Written once, rows keep their numbers whatever their ids are.
+    aligned = materialize(spark, aligned.withColumn("row", F.monotonically_increasing_id()), "aligned_documents")
+    return link_strength(aligned, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")

@@ -65,7 +65,7 @@ def result(df, key: str) -> dict:
 def test_documents_against_whole_texts(spark, docs, rows, tokenizers, tmp_path):
     # Made-up texts with special tokens, the piece sign, control characters and runs of spaces.
     made = ["<|endoftext|> is text", "<s> and </s>", "a▁b c", "  three   gaps    ", " ", "    ", "\n \n", "naïve façade's",
-            "x  <0x41> y", "tab\t\tand\x1cmore \x00", "ends in gaps  ", "日本語 テスト", "don't we'll 12345 3.14"]
+            "x  <0x41> y", "tab\t\tand\x1cmore \x00", "ends in gaps  ", "x\n \ny\r\n  z", "a \n", "\n\n b\t c  \n\n  d", "e\u00a0 \u2003f", "日本語 テスト", "don't we'll 12345 3.14"]
     extra = [(1000 + i, text, None, "", 0) for i, text in enumerate(made)]
     docs.unionByName(spark.createDataFrame(extra, docs.schema)).write.parquet(f"{tmp_path}/documents.parquet")
     texts = {row[0]: row[1] for row in rows + extra}
