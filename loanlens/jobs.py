@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from loanlens.functions import params as P
 from loanlens.functions.calendar import date_dim, us_holidays
 from loanlens.operators import benchmarks, joins, loans as L, quality as Q, servicing as S, timeseries as T
-from loanlens.plans import analyses, dashboards, reports, servicing_reports, validation, views
+from loanlens.plans import analyses, dashboards, reports, servicing_reports, shifts, time_studies, validation, views
 from loanlens.session import materialize, work_dir
-from loanlens.sources import export
+from loanlens.sources import export, tape_table
 from loanlens.sources.tables import TABLE_NAMES, Tables
-from loanlens.streaming import conditions as condition_streams, tapes as streams
+from loanlens.streaming import conditions as condition_streams, stuck_files, tapes as streams
 
 
 # ---------------------------------------------------------------- shared builders
@@ -402,6 +402,34 @@ def stage_medians_by_segment(spark: SparkSession, data_dir: str, segments=report
     return reports.stage_medians_by_segment(rows, segments)
 
 
+def stage_wait_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of files still in each stage by days waited, open files included."""
+    return time_studies.stage_wait_curves(loan_times(Tables(spark, data_dir)))
+
+
+def date_range_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of stage times for each state and month, and answer every range of months from these."""
+    summaries = time_studies.month_summaries(located_loans(Tables(spark, data_dir)))
+    return time_studies.range_medians(materialize(spark, summaries, "month_summaries"))
+
+
+def cycle_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the longer cycle time comes from another mix of loans, how much from slower handling."""
+    t = Tables(spark, data_dir)
+    rows = located_loans(t).join(t.branches.select("branch_id", "region"), "branch_id", "left")
+    return time_studies.cycle_change_causes(rows, tuple(s for s in reports.SEGMENTS if s != "shock_period"))
+
+
+def milestone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which files pass their milestones."""
+    return time_studies.milestone_paths(Tables(spark, data_dir).mortgage_loans)
+
+
+def shock_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which applications and stage times shifted in each state, found from the data alone."""
+    return shifts.shock_detection(located_loans(Tables(spark, data_dir)))
+
+
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appraisal vendors against their promise and their peers, before and after the shock."""
     t = Tables(spark, data_dir)
@@ -661,7 +689,7 @@ def open_conditions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = Tables(spark, data_dir).mortgage_loans
     source, pattern = streams.table_source(spark, data_dir, "loan_conditions")
-    store = f"{work_dir(spark)}/conditions/{streams.store_name(source, pattern)}"
+    store = streams.lasting_store(spark, f"{work_dir(spark)}/conditions", source, pattern)
     condition_streams.ingest_conditions(spark, source, store, pattern)
     rows = condition_streams.logged_conditions(spark, store)
     return _published(spark, data_dir, "open_conditions", worklist=condition_streams.open_worklist(rows, loans),
@@ -676,7 +704,7 @@ def servicing_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = Tables(spark, data_dir).mortgage_loans
     source, pattern = streams.table_source(spark, data_dir)
-    store = f"{work_dir(spark)}/servicing_tapes/{streams.store_name(source, pattern)}"
+    store = streams.lasting_store(spark, f"{work_dir(spark)}/servicing_tapes", source, pattern)
     streams.ingest_tapes(spark, source, store, file_pattern=pattern)
     run = export.new_run_folder(f"{store}/current")
     streams.current_tapes(spark, store, loans).write.mode("errorifexists").parquet(f"{run}/servicing_current")
@@ -685,13 +713,29 @@ def servicing_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/servicing_current")
 
 
+def servicing_tape_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all servicing tapes into a keyed table, load by load, and report what each load changed."""
+    t = Tables(spark, data_dir)
+    table = export.new_run_folder(f"{work_dir(spark)}/servicing_table")
+    tape_table.load_tapes(spark, table, t.servicing_events, t.mortgage_loans)
+    return tape_table.load_report(spark, table)
+
+
 def servicing_late_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source, pattern = streams.table_source(spark, data_dir)
-    store = f"{work_dir(spark)}/late_arrivals/{streams.store_name(source, pattern)}"
+    store = streams.lasting_store(spark, f"{work_dir(spark)}/late_arrivals", source, pattern)
     streams.stream_late_arrivals(spark, source, store, file_pattern=pattern)
     return streams.late_arrival_counts(spark, store)
 
 
+def stuck_file_alerts_stream(spark: SparkSession, data_dir: str, limit_days: float = 21) -> DataFrame:
+    """Stream the loans' milestones and raise one alert for each file that waits longer than the limit."""
+    store = export.new_run_folder(f"{work_dir(spark)}/stuck_files")
+    stuck_files.milestone_events(Tables(spark, data_dir).mortgage_loans).write.parquet(f"{store}/events")
+    stuck_files.stream_stuck_files(spark, f"{store}/events", store, limit_days)
+    return stuck_files.stuck_file_alerts(spark, store)
+
+
 # ---------------------------------------------------------------- sources and sinks
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -733,7 +777,8 @@ VIEW_BUILDERS = {
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return export.warehouse_publish(spark, published_tables(spark, t), f"{work_dir(spark)}/warehouse", data_dir)
+    return export.warehouse_publish(spark, published_tables(spark, t), f"{work_dir(spark)}/warehouse",
+                                    export.source_version(spark, data_dir, TABLE_NAMES))
 
 
 # An example of the ad hoc questions the warehouse answers: funded cycle time
@@ -747,10 +792,12 @@ GROUP BY shock_period, market_tier
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_WAREHOUSE_SQL) -> DataFrame:
+    """Answer SQL from the published warehouse; input files that changed since are published anew first."""
     root = f"{work_dir(spark)}/warehouse"
-    if export.latest_run(spark, root, data_dir) is None:
-        warehouse_publish(spark, data_dir).collect()
-    return export.warehouse_sql(spark, root, sql, VIEW_BUILDERS, data_dir)
+    version = export.source_version(spark, data_dir, TABLE_NAMES)
+    if export.latest_run(spark, root, version) is None:
+        warehouse_publish(spark, data_dir)
+    return export.warehouse_sql(spark, root, sql, VIEW_BUILDERS, version)
 
 
 # Each question is answered by one number from the published tables and views.

@@ -1489,7 +1489,80 @@ CSV_EXPORT_SQL = " UNION ALL ".join(
         "mortgage_loans", "loan_conditions", "servicing_events", "msr_trades", "rate_quotes", "counties",
         "branches", "staff", "appraisal_vendors", "branch_staffing"))
 
+# Milestones as a fallout really reached them.
+TRUNCATED = {
+    "appraisal_ordered": 1, "appraisal_received": 1, "underwriting_start": 2, "underwriting_end": 2,
+    "conditional_approval_date": 3, "final_conditions_cleared": 3, "ctc_date": 4, "closing_scheduled": 4, "funded_date": 4,
+}
+FALLOUT_STAGES = ("Processing", "Appraisal", "Underwriting", "Condition Clearing")
+REACHED_CTE = "reached AS (SELECT * REPLACE (" + ", ".join(
+    f"CASE WHEN status = 'Fallout' AND fallout_stage IN ({', '.join(repr(one) for one in FALLOUT_STAGES[:last])}) "
+    f"THEN NULL ELSE {column} END AS {column}" for column, last in TRUNCATED.items()) + ") FROM mortgage_loans)"
+
+WAITS = (("Document Collection", "application_date", "docs_received"), ("Processing", "processing_start", "processing_end"),
+         ("Appraisal", "appraisal_ordered", "appraisal_received"), ("Underwriting", "underwriting_start", "underwriting_end"),
+         ("Condition Clearing", "conditional_approval_date", "final_conditions_cleared"),
+         ("Clear to Close", "ctc_date", "funded_date"), ("Total", "application_date", "funded_date"))
+
+STAGE_WAIT_CURVES_SQL = f"""
+WITH {REACHED_CTE},
+waits AS ({" UNION ALL ".join(f"SELECT '{stage}' AS stage, {PERIOD} AS shock_period, status, {a} AS a, {b} AS b FROM reached"
+                              for stage, a, b in WAITS)}),
+files AS (
+  SELECT stage, shock_period, b IS NOT NULL AND b <= TIMESTAMP '2025-12-31' AS done,
+         floor((epoch_us(least(coalesce(b, TIMESTAMP '2025-12-31'), TIMESTAMP '2025-12-31')) - epoch_us(a)) / 86400000000)::INT AS days
+  FROM waits WHERE a <= TIMESTAMP '2025-12-31' AND (b >= a OR (b IS NULL AND status = 'In Process'))
+),
+ends AS (SELECT stage, shock_period, days, count(*) AS finished FROM files WHERE done GROUP BY ALL),
+risks AS (SELECT e.*, count(*) AS at_risk FROM ends e JOIN files f ON f.stage = e.stage AND f.shock_period = e.shock_period
+          AND f.days >= e.days GROUP BY ALL)
+SELECT r.stage, r.shock_period, r.days, r.at_risk, r.finished, product(1 - q.finished / q.at_risk) AS still_open_share
+FROM risks r JOIN risks q ON q.stage = r.stage AND q.shock_period = r.shock_period AND q.days <= r.days GROUP BY ALL
+"""
+
+PATH_MILESTONES = ("application_date", "docs_received", "processing_start", "processing_end", "appraisal_ordered",
+                   "appraisal_received", "underwriting_start", "underwriting_end", "conditional_approval_date",
+                   "final_conditions_cleared", "ctc_date", "funded_date")
+
+MILESTONE_PATHS_SQL = f"""
+WITH {REACHED_CTE},
+steps AS ({" UNION ALL ".join(f"SELECT loan_id, status, {name} AS reached_at, {i} AS place, '{name}' AS name FROM reached WHERE {name} IS NOT NULL"
+                              for i, name in enumerate(PATH_MILESTONES))}),
+paths AS (SELECT loan_id, status, string_agg(name, ' > ' ORDER BY reached_at, place) AS path,
+                 (epoch_us(max(reached_at)) - epoch_us(min(reached_at))) / 86400000000 AS days FROM steps GROUP BY loan_id, status)
+SELECT path, count(*) AS loans, count(*) / (SELECT count(*) FROM paths) AS loan_share,
+       avg((status = 'Funded')::INT) AS funded_share, avg((status = 'Fallout')::INT) AS fallout_share, avg(days) AS avg_days
+FROM paths GROUP BY path
+"""
+
+CAUSE_SEGMENTS = ("market_tier", "property_state", "channel", "region", "branch_id", "loan_purpose")
+
+CYCLE_CHANGE_CAUSES_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+rows AS (SELECT * FROM fact WHERE status = 'Funded' AND days_total_cycle > 0 AND days_uw_queue_wait >= 0
+         AND shock_period <> 'During Shock'),
+means AS (SELECT count(*) FILTER (shock_period = 'Pre-Shock') AS n_pre, count(*) FILTER (shock_period = 'Post-Shock') AS n_post,
+                 avg(days_total_cycle) FILTER (shock_period = 'Pre-Shock') AS pre,
+                 avg(days_total_cycle) FILTER (shock_period = 'Post-Shock') AS post FROM rows),
+each AS ({" UNION ALL ".join(f"SELECT '{name}' AS segment, {name} AS segment_value, shock_period, days_total_cycle AS v FROM rows"
+                             for name in CAUSE_SEGMENTS)}),
+parts AS (
+  SELECT segment, segment_value, count(*) FILTER (shock_period = 'Pre-Shock') / any_value(n_pre) AS share_pre,
+         count(*) FILTER (shock_period = 'Post-Shock') / any_value(n_post) AS share_post,
+         avg(v) FILTER (shock_period = 'Pre-Shock') AS avg_pre, avg(v) FILTER (shock_period = 'Post-Shock') AS avg_post,
+         any_value((pre + post) / 2) AS middle
+  FROM each CROSS JOIN means WHERE n_pre > 0 AND n_post > 0 GROUP BY segment, segment_value
+)
+SELECT segment, segment_value, share_pre, share_post, avg_pre, avg_post,
+       (share_post - share_pre) * ((coalesce(avg_pre, avg_post) + coalesce(avg_post, avg_pre)) / 2 - middle) AS mix_days,
+       (share_pre + share_post) / 2 * (coalesce(avg_post, avg_pre) - coalesce(avg_pre, avg_post)) AS speed_days
+FROM parts
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "stage_wait_curves": STAGE_WAIT_CURVES_SQL,
+    "milestone_paths": MILESTONE_PATHS_SQL,
+    "cycle_change_causes": CYCLE_CHANGE_CAUSES_SQL,
     "stage_durations": STAGE_DURATIONS_SQL,
     "period_and_tier": PERIOD_AND_TIER_SQL,
     "dashboard_fields": DASHBOARD_FIELDS_SQL,
@@ -1592,6 +1665,8 @@ ORACLE_SQL: dict[str, str] = {
 
 # Columns that identify a row of each query's result (empty: a single row).
 RESULT_KEYS: dict[str, tuple[str, ...]] = {
+    "stage_wait_curves": ("stage", "shock_period", "days"), "milestone_paths": ("path",),
+    "cycle_change_causes": ("segment", "segment_value"),
     "stage_durations": ("loan_id",), "period_and_tier": ("loan_id",), "dashboard_fields": ("loan_id",),
     "bottleneck_shift": ("metric",), "kpi_median_cycle": (), "kpi_median_appraisal_wait": (),
     "kpi_fallout_dollars": (), "kpi_rural_delay_share": (), "stage_decomposition": ("stage", "shock_period"),

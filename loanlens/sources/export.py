@@ -35,23 +35,47 @@ def mark_latest(spark: SparkSession, root: str, run_folder: str, source: str = "
     name = run_folder.rstrip("/").rsplit("/", 1)[-1].replace("=", "-")
     record = spark.createDataFrame([(run_folder, source, list(tables or []))],
                                    "run string, source string, tables array<string>")
-    record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{RUNS_FOLDER}/{name}")
+    record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{RUNS_FOLDER}/{name}-{uuid.uuid4().hex[:8]}")
 
 
-def latest_run(spark: SparkSession, root: str, source: str | None = None):
-    """The latest recorded run of ``root`` (optionally from one source folder), or None.
+def recorded_runs(spark: SparkSession, root: str, source: str | None = None) -> list:
+    """All finished runs of ``root`` (optionally from one source), oldest first.
 
-    Run folder names start with a UTC time stamp, so the greatest name is the
-    newest run. Returns the record as a Row with ``run``, ``source`` and ``tables``.
+    Run folder names start with a UTC time stamp, so names sort by age; records
+    of one run sort by source. Each is a Row with ``run``, ``source`` and ``tables``.
     """
     try:
         records = (spark.read.schema("run string, source string, tables array<string>")
                    .option("recursiveFileLookup", True).json(f"{root.rstrip('/')}/{RUNS_FOLDER}"))
     except AnalysisException:
-        return None
+        return []
     if source is not None:
         records = records.filter(F.col("source") == source)
-    return records.orderBy(F.col("run").desc()).limit(1).first()
+    return sorted(records.collect(), key=lambda row: (row["run"], row["source"]))
+
+
+def latest_run(spark: SparkSession, root: str, source: str | None = None):
+    """The latest recorded run of ``root`` (optionally from one source), or None."""
+    return next(reversed(recorded_runs(spark, root, source)), None)
+
+
+def folder_state(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """Path, time and size of every file below ``folder``, as ``path``, ``changed`` and ``length``; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if pattern:
+        files = files.option("pathGlobFilter", pattern)
+    return files.load(folder).select("path", F.col("modificationTime").alias("changed"), "length")
+
+
+def source_version(spark: SparkSession, data_dir: str, tables) -> str:
+    """A name for the present contents of a data folder's tables; it changes when any of their files does."""
+    folder = data_dir.rstrip("/")
+    state = None
+    for name in tables:
+        files = folder_state(spark, f"{folder}/{name}.parquet")
+        state = files if state is None else state.unionAll(files)
+    files, digest = state.agg(F.count("*"), F.sum(F.xxhash64("path", "changed", "length").cast("decimal(38,0)"))).first()
+    return f"{folder} ({files} files, {digest})"
 
 
 # ---------------------------------------------------------------- csv

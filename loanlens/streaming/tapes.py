@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.servicing import known_tapes, resolve_tapes
+from loanlens.sources.export import folder_state, latest_run, mark_latest, new_run_folder
 
 TAPE_SCHEMA = ("loan_id string, as_of_month date, delinquency_status string, paid_off_this_month int, "
                "pool_id string, reported_at timestamp_ntz")
@@ -39,7 +40,7 @@ def tape_stream(spark: SparkSession, source: str, file_pattern: str | None = Non
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, timeout: float | None = None):
+def run_to_end(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, timeout: float | None = None):
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", sink))
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 second")
@@ -69,7 +70,7 @@ def table_source(spark: SparkSession, data_dir: str, table: str = "servicing_eve
 def append_new_rows(spark: SparkSession, source: str, store: str, schema: str, file_pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> None:
     """Append the rows of all files that the store has not read yet to its log, exactly once."""
-    _run(tape_stream(spark, source, file_pattern, max_files_per_trigger, schema), f"{store}/log",
+    run_to_end(tape_stream(spark, source, file_pattern, max_files_per_trigger, schema), f"{store}/log",
          f"{store}/_checkpoints/log")
 
 
@@ -84,9 +85,26 @@ def ingest_tapes(spark: SparkSession, source: str, store: str,
     append_new_rows(spark, source, store, TAPE_SCHEMA, file_pattern, max_files_per_trigger)
 
 
-def store_name(source: str, file_pattern: str | None = None) -> str:
-    """A lasting folder name for the store of one source, so that each run goes on where the last one ended."""
-    return hashlib.sha256(f"{source.rstrip('/')}/{file_pattern or ''}".encode()).hexdigest()[:16]
+def lasting_store(spark: SparkSession, root: str, source: str, file_pattern: str | None = None) -> str:
+    """The store of one source under ``root``, so that each run goes on where the last one ended.
+
+    A stream reads a file once, by name. If a file that the store has seen now
+    has another size or time, a new store is begun from the files that lie in
+    the source. Files that are gone from it, such as archived ones, stay counted.
+    """
+    stores = f"{root}/{hashlib.sha256(f'{source.rstrip("/")}/{file_pattern or ""}'.encode()).hexdigest()[:16]}"
+    files = folder_state(spark, source, file_pattern)
+    last = latest_run(spark, stores)
+    if last is not None:
+        seen = spark.read.parquet(f"{last['run']}/seen")
+        there = files.join(seen.withColumnsRenamed({"changed": "_changed", "length": "_length"}), "path")
+        if there.where("changed <> _changed or length <> _length").isEmpty():
+            files.join(seen, "path", "left_anti").write.mode("append").parquet(f"{last['run']}/seen")
+            return last["run"]
+    store = new_run_folder(stores)
+    files.write.parquet(f"{store}/seen")
+    mark_latest(spark, stores, store, source)
+    return store
 
 
 def logged_tapes(spark: SparkSession, store: str) -> DataFrame:
@@ -120,7 +138,7 @@ def stream_late_arrivals(spark: SparkSession, source: str, store: str, grace_day
                          file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Stream tape rows into a sink of (reporting month, loan, late flag)."""
     flags = late_arrival_flags(tape_stream(spark, source, file_pattern, max_files_per_trigger), grace_days)
-    _run(flags, f"{store}/arrivals", f"{store}/_checkpoints/arrivals")
+    run_to_end(flags, f"{store}/arrivals", f"{store}/_checkpoints/arrivals")
 
 
 def late_arrival_counts(spark: SparkSession, store: str) -> DataFrame:
