@@ -420,6 +420,19 @@ def cycle_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_studies.cycle_change_causes(rows, tuple(s for s in reports.SEGMENTS if s != "shock_period"))
 
 
+def congestion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where capacity runs short: daily congestion of each stage by branch, channel, state and other segments."""
+    t = Tables(spark, data_dir)
+    rows = located_loans(t).join(t.branches.select("branch_id", "region"), "branch_id", "left")
+    return T.congestion_by_segment(rows, [s for s in reports.SEGMENTS if s != "shock_period"])
+
+
+def post_closing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows behind the post-closing charts, for every period focus and state."""
+    fact = materialize(spark, loan_fact(Tables(spark, data_dir)), "post_closing_loans")
+    return _published(spark, data_dir, "post_closing_dashboard", sheets=dashboards.post_closing_dashboard(fact))
+
+
 def milestone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which files pass their milestones."""
     return time_studies.milestone_paths(Tables(spark, data_dir).mortgage_loans)

@@ -55,8 +55,14 @@ def refi_incentive(rates: DataFrame, lookback_days: int = 365) -> DataFrame:
 
 # ---------------------------------------------------------------- arrivals
 def daily_counts(loans: DataFrame, spark: SparkSession, date_col: str = "application_date",
-                 start: str = P.WINDOW_START, end: str = P.WINDOW_END, name: str = "applications") -> DataFrame:
-    """Loans per calendar day on a zero-filled spine from ``start`` to ``end``."""
+                 start: str = P.WINDOW_START, end: str = P.WINDOW_END, name: str = "applications",
+                 keys=()) -> DataFrame:
+    """Loans per calendar day on a zero-filled spine from ``start`` to ``end``, for each value of ``keys``.
+
+    A missing segment value is a value of its own.
+    """
+    if keys:
+        return segment_days(loans, start, end, date_col, keys, {name: F.lit(True)})
     counts = (loans.select(F.to_date(date_col).alias("day"))
               .filter(F.col("day").between(date_lit(start), date_lit(end)))
               .groupBy("day").agg(F.count(F.lit(1)).alias(name)))
@@ -65,6 +71,21 @@ def daily_counts(loans: DataFrame, spark: SparkSession, date_col: str = "applica
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")))
 
 
+def segment_days(loans: DataFrame, start: str, end: str, date_col: str, keys, counts: dict) -> DataFrame:
+    """Loans for which each condition of ``counts`` holds, for every segment value with loans and every day.
+
+    Zero rows of all days are added before the last sum, so a missing value
+    needs no join.
+    """
+    whole = {name: F.lit(0).cast("long").alias(name) for name in counts}
+    segments = loans.select(*keys).distinct() if keys else loans.sparkSession.range(1)
+    days = segments.select(
+        *keys, F.explode(F.sequence(date_lit(start), date_lit(end))).alias("day"), *whole.values())
+    found = loans.withColumn("day", F.to_date(date_col)).where(F.col("day").between(date_lit(start), date_lit(end))).groupBy(
+        *keys, "day").agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    return days.unionByName(found).groupBy(*keys, "day").agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def branch_backlog(loans: DataFrame, branches: DataFrame, start: str = P.WINDOW_START,
                    end: str = P.WINDOW_END) -> DataFrame:
     """Backlog per branch and day, each branch's from its own arrivals; ``branches`` lists the ids."""
@@ -79,10 +100,10 @@ def branch_backlog(loans: DataFrame, branches: DataFrame, start: str = P.WINDOW_
 
 
 def daily_arrivals(loans: DataFrame, spark: SparkSession, start: str = P.WINDOW_START,
-                   end: str = P.WINDOW_END, smoothing_days: int = 14) -> DataFrame:
-    """Applications per day, zero-filled, with a trailing mean over ``smoothing_days``."""
-    w = Window.orderBy("day").rowsBetween(-(smoothing_days - 1), 0)
-    return (daily_counts(loans, spark, "application_date", start, end)
+                   end: str = P.WINDOW_END, smoothing_days: int = 14, keys=()) -> DataFrame:
+    """Applications per day, zero-filled, with a trailing mean over ``smoothing_days``, for each value of ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(-(smoothing_days - 1), 0)
+    return (daily_counts(loans, spark, "application_date", start, end, keys=keys)
             .withColumn("mean_14d", F.avg("applications").over(w)))
 
 
@@ -111,15 +132,15 @@ def congestion_multiplier(utilisation, model: P.CongestionModel = P.CongestionMo
 
 
 def capacity_utilization(backlog: DataFrame, model: P.CongestionModel = P.CongestionModel(),
-                         pre_end: str = P.PRE_SHOCK_END) -> DataFrame:
+                         pre_end: str = P.PRE_SHOCK_END, keys=()) -> DataFrame:
     """Daily capacity, utilisation and congestion multiplier of processing, appraisal and underwriting.
 
     Capacity is sized so that pre-shock demand runs at each stage's target
     utilisation; internal stages then flex with the surge seen four weeks
     earlier, while the external appraisal panel does not flex at all.
     """
-    whole = Window.partitionBy()
-    ordered = Window.orderBy("day")
+    whole = Window.partitionBy(*keys)
+    ordered = Window.partitionBy(*keys).orderBy("day")
     out = backlog.withColumn("base_demand", F.greatest(
         F.avg(F.when(F.col("day") <= date_lit(pre_end), F.col("demand"))).over(whole), F.lit(1e-9)))
     out = out.withColumn("surge", F.greatest(F.col("demand") / F.col("base_demand"), F.lit(1.0)))
@@ -135,11 +156,23 @@ def capacity_utilization(backlog: DataFrame, model: P.CongestionModel = P.Conges
 
 
 def congestion_series(loans: DataFrame, spark: SparkSession, model: P.CongestionModel = P.CongestionModel(),
-                      start: str = P.WINDOW_START, end: str = P.WINDOW_END) -> DataFrame:
-    """Arrivals, backlog and congestion per day from the observed applications."""
-    arrivals = daily_arrivals(loans, spark, start, end)
-    return capacity_utilization(backlog_ewma(arrivals, model.backlog_halflife_days, model.arrivals_weight, start),
-                                model)
+                      start: str = P.WINDOW_START, end: str = P.WINDOW_END, keys=()) -> DataFrame:
+    """Arrivals, backlog and congestion per day from the observed applications, for each value of ``keys``."""
+    arrivals = daily_arrivals(loans, spark, start, end, keys=keys)
+    backlog = backlog_ewma(arrivals, model.backlog_halflife_days, model.arrivals_weight, start, keys)
+    return capacity_utilization(backlog, model, keys=keys)
+
+
+def congestion_by_segment(loans: DataFrame, segments, model: P.CongestionModel = P.CongestionModel()) -> DataFrame:
+    """Daily demand and congestion of each stage for every value of every segment column, and for the portfolio."""
+    parts = F.array(F.struct(F.lit("portfolio").alias("segment"), F.lit("all").alias("segment_value")), *[
+        F.struct(F.lit(name).alias("segment"), F.col(name).cast("string").alias("segment_value")) for name in segments])
+    keys = ["segment", "segment_value"]
+    series = congestion_series(loans.select("application_date", F.inline(parts)), loans.sparkSession, model, keys=keys)
+    stages = F.array(*[F.struct(F.lit(stage.title()).alias("stage"), *[F.col(f"{stage}_{column}").alias(name) for column, name in (
+        ("capacity", "capacity"), ("utilization", "utilization"), ("multiplier", "congestion"))]) for stage in model.stages])
+    return series.select(*keys, "day", "demand", F.inline(stages)).select(
+        *keys, "stage", "day", "demand", "capacity", "utilization", "congestion")
 
 
 def stage_congestion(loans: DataFrame, congestion: DataFrame, start: str = P.WINDOW_START,
@@ -167,35 +200,32 @@ def stage_congestion(loans: DataFrame, congestion: DataFrame, start: str = P.WIN
 # ---------------------------------------------------------------- demand
 def demand_vs_expected(loans: DataFrame, rates: DataFrame, spark: SparkSession,
                        start: str = P.WINDOW_START, end: str = P.WINDOW_END,
-                       holidays=US_HOLIDAYS) -> DataFrame:
+                       holidays=US_HOLIDAYS, keys=()) -> DataFrame:
     """Observed daily applications and purpose mix against those implied by rates and the calendar.
 
+    With ``keys`` each segment's own total is spread over the days.
+
     The demand index rises with the refinance incentive, follows a spring
     season, and is scaled by weekday and holiday factors; expected volume
     spreads the observed total in proportion to the index.
     """
     day = F.col("day")
-    purposes = (loans.select(F.to_date("application_date").alias("day"), "loan_purpose")
-                .filter(day.between(date_lit(start), date_lit(end)))
-                .groupBy("day").agg(
-                    F.count(F.lit(1)).alias("applications"),
-                    F.count_if(F.col("loan_purpose") == "Purchase").alias("_purchase"),
-                    F.count_if(F.col("loan_purpose") == "Rate-Term Refi").alias("_rate_term"),
-                    F.count_if(F.col("loan_purpose") == "Cash-Out Refi").alias("_cash_out")))
-    incentive = refi_incentive(rates).select("day", "incentive")
-    spine = day_spine(spark, start, end)
-    df = (spine.join(purposes, "day", "left").join(F.broadcast(incentive), "day", "left")
-          .fillna(0, subset=["applications", "_purchase", "_rate_term", "_cash_out"])
-          # After the last quote its incentive goes on; before the first there is none.
-          .withColumn("incentive", F.coalesce(F.last("incentive", ignorenulls=True).over(
-              Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))))
+    purpose = F.col("loan_purpose")
+    purposes = segment_days(loans, start, end, "application_date", keys, {
+        "applications": F.lit(True), "_purchase": purpose == "Purchase", "_rate_term": purpose == "Rate-Term Refi",
+        "_cash_out": purpose == "Cash-Out Refi"})
+    # After the last quote its incentive goes on; before the first there is none.
+    incentive = day_spine(spark, start, end).join(refi_incentive(rates).select("day", "incentive"), "day", "left").withColumn(
+        "incentive", F.coalesce(F.last("incentive", ignorenulls=True).over(
+            Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0)))
+    df = purposes.join(F.broadcast(incentive), "day")
     i = F.col("incentive")
     season = F.lit(1.0) + F.lit(0.30) * F.sin(F.lit(2 * math.pi) * (F.dayofyear(day) - F.lit(78)) / F.lit(365.0))
     base = F.lit(0.10) + F.lit(2.55) * F.pow(i, F.lit(1.55)) + F.lit(0.92) * season * (F.lit(1.0) + F.lit(0.22) * i)
     dow = F.dayofweek(day)  # 1 = Sunday
     weekday = (F.when(dow.isin(2, 3, 4, 5), 1.13).when(dow == 6, 0.94).when(dow == 7, 0.24).otherwise(0.14))
     holiday = F.when(is_holiday(day, holidays), F.lit(0.18)).otherwise(F.lit(1.0))
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*keys)
     df = df.withColumn("demand_index", base * weekday * holiday)
     df = df.withColumn("expected_applications", F.col("demand_index") / F.sum("demand_index").over(whole)
                        * F.sum("applications").over(whole))
@@ -206,7 +236,7 @@ def demand_vs_expected(loans: DataFrame, rates: DataFrame, spark: SparkSession,
         cols[f"{name}_share"] = F.try_divide(F.col(f"_{name}"), F.col("applications").cast("double"))
         cols[f"expected_{name}_share"] = F.lit(lo) + (F.lit(hi) - F.lit(lo)) * t
     return df.withColumns(cols).select(
-        "day", "incentive", "demand_index", "applications", "expected_applications",
+        *keys, "day", "incentive", "demand_index", "applications", "expected_applications",
         "purchase_share", "expected_purchase_share", "rate_term_share", "expected_rate_term_share",
         "cash_out_share", "expected_cash_out_share")
 

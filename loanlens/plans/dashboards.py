@@ -9,11 +9,14 @@ segment columns: every figure is then given for each of their values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.stats import exact_quantiles
+from loanlens.plans import reports
 
 COMPARED_PERIODS = ("Pre-Shock", "Post-Shock")
 
@@ -211,3 +214,34 @@ def dashboard_state_sheets(fact: DataFrame, conditions: DataFrame) -> DataFrame:
     for part in sheets[1:]:
         out = out.unionByName(part)
     return out.where("value is not null")
+
+
+# Sheets of the post-closing dashboard: report, the columns that name an item, and its measures.
+POST_CLOSING_SHEETS = (
+    (reports.trailing_doc_aging, ("trailing_docs_status", "age_bucket"), ("items",)),
+    (reports.branch_exception_rate, ("branch_id",), ("funded", "exception_rate")),
+    (reports.funding_mix, ("funding_type",), ("loans", "volume", "loan_share", "volume_share")),
+    (reports.title_turnaround, ("funding_month",), ("loans", "mean_days", "p50_days", "p90_days")),
+    (reports.suspense_ranking, ("suspense_reason",), ("suspense_count",)),
+    (reports.delivery_timeliness, ("channel",), ("delivered", "avg_days", "on_time_share")),
+)
+
+
+def post_closing_dashboard(fact: DataFrame) -> DataFrame:
+    """The rows behind the post-closing charts for each period focus and state, one measure a row.
+
+    Each loan is dealt to the slices that show it, and each report runs once
+    over all slices. Loans without a state count only for all states.
+    """
+    focus = F.array_compact(F.array(F.lit("All"), F.when(F.col("shock_period") != "During Shock", F.col("shock_period"))))
+    state = F.array_compact(F.array(F.lit(ALL_STATES), F.col("property_state")))
+    keys = ["period_focus", "sheet_state"]
+    rows = fact.withColumn("period_focus", F.explode(focus)).withColumn("sheet_state", F.explode(state))
+    sheets = []
+    for report, item, measures in POST_CLOSING_SHEETS:
+        name = F.date_format("funding_month", "yyyy-MM") if item == ("funding_month",) else F.concat_ws(" | ", *item)
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        sheets.append(report(rows, keys=keys).select(
+            "period_focus", F.col("sheet_state").alias("property_state"), F.lit(report.__name__).alias("sheet"),
+            name.alias("item"), F.inline(values)))
+    return reduce(DataFrame.unionByName, sheets).where("value is not null")

@@ -20,65 +20,68 @@ MEDIAN_STAGES = ("days_app_to_docs", "days_processing", "days_appraisal_wait", "
                  "days_uw_touch", "days_condition_clearing", "days_ctc_to_funding")
 
 
-def trailing_doc_aging(fact: DataFrame, edges=(30, 60, 90)) -> DataFrame:
-    """Open post-closing items by document status and age bucket."""
+def trailing_doc_aging(fact: DataFrame, edges=(30, 60, 90), keys=()) -> DataFrame:
+    """Open post-closing items by document status and age bucket, for each value of ``keys``."""
     a, b, c = edges
     age = F.col("trailing_docs_age_days")
     bucket = (F.when(age.isNull(), "Unknown").when(age <= a, f"0-{a}").when(age <= b, f"{a + 1}-{b}")
               .when(age <= c, f"{b + 1}-{c}").otherwise(f"{c}+"))
     return (fact.filter(F.col("trailing_docs_status").isNotNull() & (F.col("trailing_docs_status") != "Complete"))
-            .groupBy("trailing_docs_status", bucket.alias("age_bucket"))
+            .groupBy(*keys, "trailing_docs_status", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("items")))
 
 
-def branch_exception_rate(fact: DataFrame) -> DataFrame:
+def branch_exception_rate(fact: DataFrame, keys=()) -> DataFrame:
     """Share of each branch's funded loans held in investor suspense (status Exception)."""
-    return (fact.filter(F.col("status") == P.FUNDED).groupBy("branch_id").agg(
+    return (fact.filter(F.col("status") == P.FUNDED).groupBy(*keys, "branch_id").agg(
         F.count(F.lit(1)).alias("funded"),
         F.count_if(F.col("trailing_docs_status") == "Exception").alias("exceptions"))
         .withColumn("exception_rate", F.col("exceptions") / F.col("funded")))
 
 
-def funding_mix(fact: DataFrame) -> DataFrame:
-    """Wet and dry funding counts, volume and shares of funded loans."""
-    per_type = (fact.filter(F.col("status") == P.FUNDED).groupBy("funding_type")
+def funding_mix(fact: DataFrame, keys=()) -> DataFrame:
+    """Wet and dry funding counts, volume and shares of funded loans, for each value of ``keys``."""
+    per_type = (fact.filter(F.col("status") == P.FUNDED).groupBy(*keys, "funding_type")
                 .agg(F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("volume")))
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*keys)
     return per_type.withColumns({
         "loan_share": F.col("loans") / F.sum("loans").over(whole),
         "volume_share": F.try_divide(F.col("volume"), F.sum("volume").over(whole)),
     })
 
 
-def title_turnaround(fact: DataFrame) -> DataFrame:
-    """Days from funding to title policy by funding month: count, mean and exact percentiles."""
+def title_turnaround(fact: DataFrame, keys=()) -> DataFrame:
+    """Days from funding to title policy by funding month: count, mean and exact percentiles.
+
+    ``keys`` are segment columns without missing values.
+    """
     rows = (fact.filter((F.col("status") == P.FUNDED) & F.col("funded_date").isNotNull()
                         & F.col("title_policy_received_date").isNotNull())
-            .select(month_start("funded_date").alias("funding_month"),
+            .select(*keys, month_start("funded_date").alias("funding_month"),
                     day_diff("funded_date", "title_policy_received_date").alias("days")))
-    stats = rows.groupBy("funding_month").agg(F.count(F.lit(1)).alias("loans"), F.avg("days").alias("mean_days"))
-    q = fine_quantiles(rows, "days", ["funding_month"], {"p50_days": 0.5, "p90_days": 0.9})
-    return stats.join(q.select("funding_month", "p50_days", "p90_days"), "funding_month", "left")
+    stats = rows.groupBy(*keys, "funding_month").agg(F.count(F.lit(1)).alias("loans"), F.avg("days").alias("mean_days"))
+    q = fine_quantiles(rows, "days", [*keys, "funding_month"], {"p50_days": 0.5, "p90_days": 0.9})
+    return stats.join(q.select(*keys, "funding_month", "p50_days", "p90_days"), [*keys, "funding_month"], "left")
 
 
-def suspense_ranking(loans: DataFrame, k: int = 5) -> DataFrame:
+def suspense_ranking(loans: DataFrame, k: int = 5, keys=()) -> DataFrame:
     """The k most frequent investor suspense reasons, ties broken by reason.
 
     Reasons are counted first; the ranking runs over that small result.
     """
     counts = (loans.filter((F.col("suspense_flag") == 1) & F.col("suspense_reason").isNotNull())
-              .groupBy("suspense_reason").agg(F.count(F.lit(1)).alias("suspense_count")))
-    w = Window.orderBy(F.col("suspense_count").desc(), F.col("suspense_reason").asc())
+              .groupBy(*keys, "suspense_reason").agg(F.count(F.lit(1)).alias("suspense_count")))
+    w = Window.partitionBy(*keys).orderBy(F.col("suspense_count").desc(), F.col("suspense_reason").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("rank").cast("int"), "suspense_reason", "suspense_count"))
+            .select(*keys, F.col("rank").cast("int"), "suspense_reason", "suspense_count"))
 
 
-def delivery_timeliness(fact: DataFrame, target_days: float = 15.0) -> DataFrame:
+def delivery_timeliness(fact: DataFrame, target_days: float = 15.0, keys=()) -> DataFrame:
     """Days from funding to investor delivery by channel, and the share within target."""
     rows = (fact.filter((F.col("status") == P.FUNDED) & F.col("funded_date").isNotNull()
                         & F.col("investor_delivery_date").isNotNull())
             .withColumn("_days", day_diff("funded_date", "investor_delivery_date")))
-    return rows.groupBy("channel").agg(
+    return rows.groupBy(*keys, "channel").agg(
         F.count(F.lit(1)).alias("delivered"),
         F.avg("_days").alias("avg_days"),
         (F.count_if(F.col("_days") <= target_days) / F.count(F.lit(1))).alias("on_time_share"))
@@ -198,10 +201,13 @@ def product_profile(loans: DataFrame) -> DataFrame:
         F.avg("note_rate").alias("avg_note_rate"))
 
 
-def queue_summary(queue: DataFrame, days_in_window: int = 731) -> DataFrame:
-    """Mean pipeline depth per stage over days with loans and over all days of the window."""
-    daily = queue.groupBy("stage", "snapshot_date").agg(F.sum("loans_in_stage").alias("_depth"))
-    return daily.groupBy("stage").agg(
+def queue_summary(queue: DataFrame, days_in_window: int = 731, keys=()) -> DataFrame:
+    """Mean pipeline depth per stage over days with loans and over all days of the window.
+
+    ``keys`` are columns of the queue, such as its branch or an attribute joined to it.
+    """
+    daily = queue.groupBy(*keys, "stage", "snapshot_date").agg(F.sum("loans_in_stage").alias("_depth"))
+    return daily.groupBy(*keys, "stage").agg(
         F.avg(F.when(F.col("_depth") > 0, F.col("_depth"))).alias("avg_depth_stored"),
         (F.sum("_depth") / F.lit(float(days_in_window))).alias("avg_depth_all"))
 
