@@ -12,7 +12,6 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import binary_list, read_documents, text_bytes
+from loanlens.llm.common import binary_list, kept_in_worker, read_documents, text_bytes
 
 ID_BYTES = 4
 # Pieces that a task packs against each other at once.
@@ -93,12 +92,6 @@ class WordTokenizer:
         return [b"".join(ids) for ids in found]
 
 
-@cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a worker process runs, so that its known words serve the next task too."""
-    return WordTokenizer(path)
-
-
 # Where a letter meets other signs the tokenizer cuts anyway; a space there makes more words equal.
 LETTER_END = re.compile(rb"(?<=[a-z])(?=[.,!?*$%&#])")
 
@@ -184,7 +177,7 @@ def pack_texts(df: DataFrame, key: str, text: str, tokenizer_file: str, end_id:
     def pack(batches):
         from pyspark import TaskContext
 
-        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = kept_in_worker(f"words {tokenizer_file}", lambda: WordTokenizer(tokenizer_file)), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         pool: list[Piece] = []
         rows: list[tuple] = []
@@ -240,8 +233,12 @@ KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Documents packed into sequences of at most 2048 tokens, each ending with token 1."""
-    return pack_texts(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    """Documents packed into sequences of at most 2048 tokens, each ending with token 1.
+
+    Plain documents have no limit on segments but their tokens.
+    """
+    return pack_texts(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1,
+                      limits=Limits(segments=2048))
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 STATES = [(role, opens) for role in ROLES for opens in (True, False)]
-MARKER = re.compile(r"\s*[\[(<*#]*\s*([^\W\d_]{1,12})\s*[\])>*]*\s*[:>\]|-]\s*")
+MARKER = re.compile(r"\s*[\[(<*#]*\s*([^\W\d_]{1,12})\s*[\])>*]*\s*(?:[:>\]|]|-(?=\s))\s*")
 MARKERS = {
     "system": "system", "instructions": "system", "context": "system",
     "user": "user", "human": "user", "question": "user", "q": "user", "customer": "user", "me": "user",
@@ -134,7 +134,7 @@ def parse_transcript(text: str, model: RoleModel) -> list[tuple[str, str]]:
     for line, (role, opens) in zip(lines, model.decode(lines)):
         marker, rest = split_marker(line)
         if opens or not turns or turns[-1][0] != role:
-            turns.append((role, [rest if marker != NO_MARKER else line]))
+            turns.append((role, [rest if marker == role else line]))
         else:
             turns[-1][1].append(line)
     return [(role, "\n".join(parts).strip()) for role, parts in turns]
@@ -146,7 +146,7 @@ def render_turns(turns: list[tuple[str, str]]) -> str:
 
 
 def format_transcripts(df: DataFrame, text: str, model: RoleModel) -> DataFrame:
-    """Add ``turns`` (role and text of each) and ``rendered`` to every row.
+    """Add ``turns`` (role and text of each) and ``rendered`` to every row, in place of columns of these names.
 
     A missing or blank transcript has no turns and renders as an empty text.
     """
@@ -157,4 +157,5 @@ def format_transcripts(df: DataFrame, text: str, model: RoleModel) -> DataFrame:
             yield pd.DataFrame({"turns": [[{"role": r, "text": t} for r, t in turns] for turns in found],
                                 "rendered": [render_turns(turns) for turns in found]})
 
-    return df.withColumn("_parsed", parse(F.col(text))).select("*", "_parsed.turns", "_parsed.rendered").drop("_parsed")
+    parsed = df.withColumn("_parsed", parse(F.col(text)))
+    return parsed.withColumns({"turns": F.col("_parsed.turns"), "rendered": F.col("_parsed.rendered")}).drop("_parsed")

@@ -2,12 +2,17 @@
 
 Each pass gives every vector a code of random sign hashes, sorts by label and
 code, and compares each vector with the next few. Vectors at a small angle
-share most hashes, so they stand close in most of the passes. The links of all
-passes make groups; inside a group every pair is then compared to count links.
+share most hashes, so they stand close in many of the passes. Hashes are taken
+around the label's mean vector, and more passes are made the more vectors a
+label has, so that as many links are found in a large label as in a small one.
+The links of all passes make groups; inside a group every pair is then compared
+to count links.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +20,34 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.common import Forest, connected_components, runs, with_row_numbers
 from loanlens.session import materialize
+from loanlens.sources.tables import bounded_broadcast
 
 HASHES = 62        # sign hashes in a code
 BLOCK_ROWS = 1024  # vectors that one comparison step holds
-PASSES = 10
 WINDOW = 64        # following vectors that each one is compared with
+# Share of the links exactly at the threshold that the passes are planned to find; closer pairs are found more often.
+FOUND_SHARE = 0.995
+# A mean vector that holds a larger part of its label's vectors is planned for as if it held this part.
+MOST_SHARED = 0.72
+CENTRES = 100_000  # labels whose mean vectors may be broadcast
+NO_KEY = 1 << 62   # numbers from here on stand for vectors whose rows have no key
 
 
-def _unit_rows(column, width: int) -> np.ndarray:
-    """Vectors of length one in double precision; a short vector counts as zero in its missing places."""
+def _rows(column, width: int) -> np.ndarray:
+    """Vectors in double precision; a short vector counts as zero in its missing places."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     if (sizes == width).all():
-        rows = values.reshape(-1, width)
-    else:
-        rows = np.zeros((len(sizes), width))
-        rows[np.arange(width) < sizes[:, None]] = values
+        return values.reshape(-1, width)
+    rows = np.zeros((len(sizes), width))
+    rows[np.arange(width) < sizes[:, None]] = values
+    return rows
+
+
+def _unit_rows(column, width: int) -> np.ndarray:
+    """Vectors of length one."""
+    rows = _rows(column, width)
     # Scaling by the largest component first keeps squares of extreme values finite.
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -46,21 +62,53 @@ def comparable_vectors(df: DataFrame, key: str, vector: str, label: str) -> Data
     good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (df.where(F.col(label).isNotNull() & good & F.exists(vector, lambda x: x != 0))
             .groupBy(F.col(label).cast("long").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
-            .agg(F.min(F.col(key).cast("long")).alias("id"), F.count("*").alias("copies")))
+            .agg(F.min(F.col(key).cast("long")).alias("id"), F.count("*").alias("copies"))
+            .withColumn("id", F.coalesce("id", F.lit(NO_KEY) + F.pmod(F.xxhash64("label", "vector"), F.lit(NO_KEY)))))
+
+
+def label_centres(vectors: DataFrame, width: int) -> DataFrame:
+    """Mean unit vector (``centre``) and number of vectors (``n``) of each label."""
+    def add_up(batches):
+        for batch in batches:
+            if batch.num_rows:
+                labels, place = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+                totals = np.zeros((len(labels), width))
+                np.add.at(totals, place, _unit_rows(batch.column(1), width))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(labels), pa.array(np.bincount(place)), pa.array(totals.tolist())], ["label", "n", "total"])
+
+    parts = vectors.select("label", "vector").mapInArrow(add_up, "label long, n long, total array<double>")
+    means = parts.select("label", "n", F.posexplode("total")).groupBy("label", "pos").agg(
+        F.sum("n").alias("n"), (F.sum("col") / F.sum("n")).alias("mean"))
+    return means.groupBy("label").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("pos", "mean"))).alias("at")
+                                      ).select("label", "n", F.col("at")["mean"].alias("centre"))
+
+
+def passes_needed(n: int, shared: float, threshold: float, window: int = WINDOW) -> int:
+    """Passes that find the planned share of links among ``n`` vectors whose mean has the squared length ``shared``.
+
+    Two vectors at the threshold agree in a hash with a chance that their angle
+    around the mean gives. They stand within the window if they agree in the
+    first hashes, so many that no more than a window of vectors shares them.
+    """
+    shared = min(shared, MOST_SHARED)
+    angle = math.acos(max(-1.0, min(1.0, (threshold - shared) / (1 - shared))))
+    close = (1 - angle / math.pi) ** max(0.0, math.log2(n / window))
+    return 1 if close >= FOUND_SHARE else math.ceil(math.log(1 - FOUND_SHARE) / math.log(1 - close))
 
 
-def pass_links(vectors: DataFrame, width: int, threshold: float, turn: int, window: int) -> DataFrame:
+def pass_links(vectors: DataFrame, centres: DataFrame, width: int, threshold: float, turn: int, window: int) -> DataFrame:
     """Links between vectors that stand at most ``window`` places apart in the order of one pass."""
     planes = np.random.default_rng(turn).standard_normal((width, HASHES))
 
     def with_codes(batches):
         for batch in batches:
             if batch.num_rows:
-                bits = _unit_rows(batch.column(2), width) @ planes > 0
+                bits = (_unit_rows(batch.column(2), width) - _rows(batch.column(3), width)) @ planes > 0
                 code = bits @ (1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code)], ["label", "id", "vector", "code"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(code)], ["label", "id", "vector", "code"])
 
-    coded = vectors.select("label", "id", "vector").mapInArrow(
+    coded = vectors.join(centres, "label").select("label", "id", "vector", "centre").mapInArrow(
         with_codes, "label long, id long, vector array<double>, code long")
     numbered = with_row_numbers(coded, ["label", "code", "id"], "sorted_vectors")
     own = F.floor(F.col("row_number") / BLOCK_ROWS)
@@ -121,27 +169,35 @@ def count_links(members: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def near_vector_groups(df: DataFrame, key: str, vector: str, label: str, threshold: float = 0.93,
-                       passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+                       passes: int | None = None, window: int = WINDOW) -> DataFrame:
     """Group vectors of equal label that are linked by cosines of at least ``threshold``.
 
     Returns ``key``, ``n_links`` (other rows linked directly), ``component_id``
     (smallest key of the group) and ``kept`` (whether the row names its group).
     Vectors that cannot be compared are groups of their own without links.
-    Equal vectors are compared once and count as linked. More passes or a wider
-    window find more of the groups' links; inside a group none is missed.
+    Equal vectors are compared once and count as linked. ``passes`` is planned
+    from the labels' sizes unless given; inside a group no link is missed. A
+    group of rows that all lack a key has none as ``component_id``.
     """
     spark = df.sparkSession
     vectors = materialize(spark, comparable_vectors(df, key, vector, label), "distinct_vectors")
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    links = None
+    centres = materialize(spark, label_centres(vectors, width), "label_centres")
+    if passes is None:
+        # Labels of like size and spread need equally many passes, so few different cases come back.
+        shared = F.round(F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x), 2)
+        cases = centres.select(F.ceil(F.log2("n") * 4).alias("size"), shared.alias("shared")).distinct().collect()
+        passes = max((passes_needed(2 ** (case["size"] / 4), case["shared"], threshold, window) for case in cases), default=0)
+    centres = bounded_broadcast(centres.select("label", "centre"), CENTRES)
+    links = spark.createDataFrame([], "a long, b long")
     for turn in range(passes):
-        found = materialize(spark, pass_links(vectors, width, threshold, turn, window), "vector_links")
-        links = found if links is None else links.unionAll(found)
+        found = materialize(spark, pass_links(vectors, centres, width, threshold, turn, window), "vector_links")
+        links = links.unionAll(found)
     components = connected_components(links, "vector_components")
     counted = count_links(vectors.join(components, vectors["id"] == components["node"]).drop("node"), width, threshold)
     groups = (vectors.join(components, vectors["id"] == components["node"], "left").join(counted, "id", "left")
-              .select("label", "vector", F.coalesce("component", "id").alias("component_id"),
-                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+              .select("label", "vector", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    groups = groups.withColumn("component_id", F.when(F.col("component_id") < NO_KEY, F.col("component_id")))
     rows = df.select(F.col(key).cast("long").alias(key), F.col(label).cast("long").alias("label"),
                      F.col(vector).cast("array<double>").alias("vector"))
     return rows.join(groups, ["label", "vector"], "left").select(

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -159,3 +160,24 @@ def test_vector_groups(spark):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
     nothing = spark.createDataFrame([], "vec_id long, label int, v array<double>")
     assert near_vector_groups(nothing, "vec_id", "v", "label", passes=1).count() == 0
+
+
+@pytest.mark.parametrize("shared", [0.0, 0.5])
+def test_close_vectors_are_found_in_a_large_label(spark, shared):
+    """Made-up vectors, evenly spread or around a common centre, with 500 close pairs among them."""
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    vectors = unit(np.sqrt(1 - shared) * unit(rng.standard_normal((20_000, 32))) + np.sqrt(shared) * unit(np.ones(32)))
+    vectors[500:1000] = unit(vectors[:500] + 0.3 * unit(rng.standard_normal((500, 32))))
+    close = (vectors[:500] * vectors[500:1000]).sum(axis=1) >= 0.93
+    table = pa.table({"vec_id": np.arange(len(vectors)), "label": np.zeros(len(vectors), np.int64), "v": vectors.tolist()})
+    found = {row["vec_id"]: row["component_id"] for row in near_vector_groups(
+        spark.createDataFrame(table), "vec_id", "v", "label").where("vec_id < 1000").collect()}
+    assert np.mean([found[i] == found[i + 500] for i in np.flatnonzero(close).tolist()]) > 0.97
+
+
+def test_close_vectors_without_ids(spark):
+    rows = [(None, 1, [1.0, 0.0]), (None, 1, [1.0, 0.1]), (7, 1, [0.0, 1.0]), (8, 1, [0.1, 1.0]), (None, 1, [0.05, 1.0])]
+    found = near_vector_groups(spark.createDataFrame(rows, "id long, label int, v array<double>"), "id", "v", "label").collect()
+    assert sorted((row["id"] or 0, row["n_links"], row["component_id"] or 0) for row in found) == [
+        (0, 1, 0), (0, 1, 0), (0, 2, 7), (7, 2, 7), (8, 2, 7)]
