@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import params as P
 from loanlens.functions.calendar import date_dim, us_holidays
 from loanlens.operators import benchmarks, joins, loans as L, quality as Q, servicing as S, timeseries as T
-from loanlens.plans import analyses, dashboards, reports, servicing_reports, shifts, time_studies, validation, views
+from loanlens.plans import analyses, dashboards, lending_limits, reports, servicing_reports, shifts, time_studies, validation, views
 from loanlens.session import materialize, work_dir
 from loanlens.sources import export, tape_table
 from loanlens.sources.tables import TABLE_NAMES, Tables
@@ -433,6 +433,17 @@ def post_closing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "post_closing_dashboard", sheets=dashboards.post_closing_dashboard(fact))
 
 
+def lending_limit_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the limits that loans obey in practice, and write the loans that break each rule beside them."""
+    values = lending_limits.trait_values(Tables(spark, data_dir).mortgage_loans)
+    counts = materialize(spark, values.groupBy("parts", "measure", "value").agg(F.count("*").alias("n")), "trait_value_counts")
+    rules = materialize(spark, lending_limits.find_limits(counts), "lending_limits")
+    return _published(
+        spark, data_dir, "lending_limits",
+        rules=rules.select(F.array_join("parts", " & ").alias("condition"), "measure", "bound", "limit_value", "loans", "exceptions"),
+        breakers=lending_limits.rule_breakers(values, rules))
+
+
 def milestone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which files pass their milestones."""
     return time_studies.milestone_paths(Tables(spark, data_dir).mortgage_loans)
@@ -844,8 +855,8 @@ def warehouse_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of the tables held against their expected ranges.
 
-    The servicing panel is written once to the shared work folder and read
-    back, so the snapshot, shock and history measures do not rebuild it.
+    The loan fact and the servicing panel are written once to the shared work
+    folder and read back, so no measure rebuilds them.
     """
     t = Tables(spark, data_dir)
 
@@ -853,8 +864,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def panel() -> DataFrame:
         return materialize(spark, S.msr_panel(book(spark, t)), "validation_panel")
 
+    @cache
+    def fact() -> DataFrame:
+        return materialize(spark, loan_fact(t), "validation_loans")
+
     snapshot = lambda: S.latest_snapshot(panel(), t.mortgage_loans)
-    facts = {"fact_loan": lambda: loan_fact(t), "fact_condition": lambda: conditions(t), "fact_msr_monthly": panel}
+    facts = {"fact_loan": fact, "fact_condition": lambda: conditions(t), "fact_msr_monthly": panel}
 
     class Facts:
         def __getitem__(self, name: str) -> DataFrame:
@@ -866,14 +881,14 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         tables={name: partial(t.table, name) for name in TABLE_NAMES},
         views={name: partial(build, Facts()) for name, build in VIEW_BUILDERS.items()},
         measures=[
-            lambda: V.loan_measures(loan_fact(t)),
+            lambda: V.loan_measures(fact()),
             lambda: V.orphan_measure(joins.orphan_rows(t.loan_conditions, t.mortgage_loans, "loan_conditions"),
                                      "condition rows of unknown loans"),
             lambda: V.orphan_measure(joins.orphan_rows(t.servicing_events, t.mortgage_loans, "servicing_events"),
                                      "tape rows of unknown loans"),
-            lambda: V.shift_measures(analyses.bottleneck_shift(loan_fact(t))),
-            lambda: V.tier_measures(analyses.delay_concentration(loan_fact(t))),
-            lambda: V.fallout_measures(analyses.fallout_by_period(loan_fact(t))),
+            lambda: V.shift_measures(analyses.bottleneck_shift(fact())),
+            lambda: V.tier_measures(analyses.delay_concentration(fact())),
+            lambda: V.fallout_measures(analyses.fallout_by_period(fact())),
             lambda: V.shock_measures(analyses.shock_sensitivity(S.rate_shock_revaluation(snapshot()))),
             lambda: V.history_measures(analyses.prepay_history(panel())),
             lambda: V.delinquency_measures(analyses.delinquency_mix(snapshot())),
