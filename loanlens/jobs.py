@@ -693,6 +693,15 @@ def delinquency_forecast(spark: SparkSession, data_dir: str, months: int = 12) -
     return servicing_reports.delinquency_forecast(spark, book(spark, Tables(spark, data_dir)), months)
 
 
+def servicing_cash_flow_value(spark: SparkSession, data_dir: str, fee: float = 0.25, discount: float = 9.0) -> DataFrame:
+    """Value each serviced loan by its expected discounted servicing income and cost, and write the valued book."""
+    months = book(spark, Tables(spark, data_dir)).select(
+        "loan_id", "as_of_month", "bom_status", "delinquency_status", "paid_off_this_month", "is_new_addition",
+        "upb_ending", "note_rate", "_payment")
+    valued = servicing_reports.cash_flow_value(spark, materialize(spark, months, "valued_months"), fee, discount)
+    return _published(spark, data_dir, "cash_flow_value", valued_book=valued)
+
+
 def prepay_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the prepayment curve; compare fitted with observed payoff rates."""
     path = export.new_run_folder(f"{work_dir(spark)}/prepay_model")

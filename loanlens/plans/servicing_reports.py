@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,12 +69,12 @@ def pool_remittance(book: DataFrame, tapes: DataFrame) -> DataFrame:
         F.try_divide("upb_ending", F.sum("_new_amount").over(upto)).alias("pool_factor"))
 
 
-def delinquency_forecast(spark: SparkSession, book: DataFrame, months: int = 12) -> DataFrame:
-    """Expected loans by status in each coming month, under the roll rates observed so far.
+def observed_rolls(spark: SparkSession, book: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Statuses, the shares in which loans move between them in a month, and the last month's loans by status.
 
     One aggregate counts moves by month and pair of statuses. Their totals, at
-    most one row for each pair, come to the driver, where the months ahead are
-    a few products with one small matrix.
+    most one row for each pair, come to the driver. A status without moves
+    keeps its loans.
     """
     to = F.when(F.col("paid_off_this_month") == 1, PAID_OFF).otherwise(F.col("delinquency_status"))
     counted = materialize(spark, book.groupBy(
@@ -91,7 +93,12 @@ def delinquency_forecast(spark: SparkSession, book: DataFrame, months: int = 12)
             F.sum("open").alias("n")).collect():
         loans[states.index(row["delinquency_status"])] = row["n"]
     left = moves.sum(axis=1, keepdims=True)
-    shares = np.where(left > 0, moves / np.maximum(left, 1), np.eye(len(states)))
+    return states, np.where(left > 0, moves / np.maximum(left, 1), np.eye(len(states))), loans
+
+
+def delinquency_forecast(spark: SparkSession, book: DataFrame, months: int = 12) -> DataFrame:
+    """Expected loans by status in each coming month, under the roll rates observed so far."""
+    states, shares, loans = observed_rolls(spark, book)
     rows, total = [], float(loans.sum())
     for ahead in range(months + 1):
         rows += [(ahead, state, float(n), 100 * float(n) / total) for state, n in zip(states, loans) if n > 0]
@@ -100,6 +107,51 @@ def delinquency_forecast(spark: SparkSession, book: DataFrame, months: int = 12)
                                        "pct_of_loans double")
 
 
+# Months within which a level-payment balance is paid down.
+PAID_DOWN = 372
+
+
+def cash_flow_value(spark: SparkSession, book: DataFrame, fee: float = 0.25, discount: float = 9.0,
+                    model: P.ValuationModel = P.ValuationModel()) -> DataFrame:
+    """Each serviced loan's expected servicing income less cost, discounted to the book's last month.
+
+    ``fee`` and ``discount`` are in percent a year. What a loan of each status
+    is expected to pay and cost in each coming month is the same for all, so it
+    is worked out once; each loan then runs its own balance through it. ``book``
+    is read twice and should be a written table.
+    """
+    states, shares, _ = observed_rolls(spark, book)
+    last = book.agg(F.max("as_of_month")).first()[0]
+    first_cost = dt.date.fromisoformat(model.cost_epoch)
+    factor = np.array([0.0 if state == PAID_OFF else model.cost_factor.get(state, 1.0) for state in states])
+    paying = np.isin(states, P.PAYING_STATES)
+    ahead: list[list[tuple[float, float]]] = [[] for _ in states]
+    chance = np.eye(len(states))
+    for month in range(1, PAID_DOWN + 1):
+        years, place = divmod(last.month - 1 + month, 12) if last else (0, 0)
+        day = dt.date(last.year + years, place + 1, 1) if last else first_cost
+        annual = model.cost_base * (1 + model.cost_drift) ** ((day - first_cost).days / 365.25)
+        income, chance = chance @ paying, chance @ shares
+        worth = (1 + discount / 1200) ** -month
+        for state, (pays, costs) in enumerate(zip(fee / 1200 * income * worth, annual / 12 * (chance @ factor) * worth)):
+            ahead[state].append((float(pays), float(costs)))
+    # One row for each status.
+    flows = F.broadcast(spark.createDataFrame(
+        list(zip(states, ahead)), "delinquency_status string, flows array<struct<pays:double,costs:double>>"))
+
+    def month(so_far: F.Column, flow: F.Column) -> F.Column:
+        balance = so_far["balance"]
+        left = balance * (1 + F.col("note_rate") / 1200) - F.col("_payment")
+        value = so_far["value"] + F.when(balance >= 1, flow["pays"] * balance - flow["costs"]).otherwise(0.0)
+        return F.struct(F.when(balance >= 1, left).otherwise(0.0).alias("balance"), value.alias("value"))
+
+    loans = book.where((F.col("as_of_month") == F.lit(last)) & (F.col("upb_ending") > 0)).join(flows, "delinquency_status")
+    start = F.struct(F.col("upb_ending").alias("balance"), F.lit(0.0).alias("value"))
+    value = F.aggregate("flows", start, month, lambda end: end["value"])
+    return loans.select("loan_id", "upb_ending", value.alias("servicing_value")).withColumn(
+        "value_pct", 100 * F.col("servicing_value") / F.col("upb_ending"))
+
+
 PREPAY_FEATURES = ("rate_incentive", "ramp", "burnout")
 
 
