@@ -11,7 +11,8 @@ from loanlens import jobs
 
 # Jobs that write tables when called; their plans are checked through the tables they build.
 WRITERS = {"csv_export", "warehouse_publish", "warehouse_sql", "condition_fact_build", "daily_queue_build",
-           "servicing_tape_ingest", "servicing_late_arrivals_stream", "validation_report"}
+           "servicing_tape_ingest", "servicing_tape_merge", "servicing_late_arrivals_stream", "stuck_file_alerts_stream",
+           "validation_report"}
 
 QUERY_JOBS = sorted(name for name, fn in vars(jobs).items()
                     if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
