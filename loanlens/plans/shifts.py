@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The search travels with the job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES_MEANS = {"appraisal_wait": "days_appraisal_wait", "total_cycle": "days_total_cycle"}
 # Costs that differ by less than this share of the series' squares count as equal.
 EQUAL_COSTS = 1e-10
