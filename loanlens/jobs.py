@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.calendar import date_dim, us_holidays
-from loanlens.operators import benchmarks, joins, loans as L, quality as Q, servicing as S, timeseries as T
+from loanlens.operators import benchmarks, borrower_linkage as borrowers, joins, loans as L, quality as Q, servicing as S, timeseries as T
 from loanlens.plans import analyses, dashboards, lending_limits, reports, servicing_reports, shifts, time_studies, validation, views
 from loanlens.session import materialize, work_dir
 from loanlens.sources import export, tape_table
@@ -366,6 +366,12 @@ def loan_clean_build(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.sum("has_timestamp_anomaly").alias("loans_with_negative_durations")))
 
 
+def borrower_linkage(spark: SparkSession, data_dir: str, days: int = 180, least: float = 0.5) -> DataFrame:
+    """Write and return applications that probably follow from an earlier one of the same borrower."""
+    links = borrowers.borrower_links(spark, Tables(spark, data_dir).mortgage_loans, days, least)
+    return _published(spark, data_dir, "borrower_linkage", borrower_links=links)
+
+
 # ---------------------------------------------------------------- reports
 def trailing_doc_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trailing_doc_aging(loan_fact(Tables(spark, data_dir)))
@@ -433,6 +439,12 @@ def post_closing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "post_closing_dashboard", sheets=dashboards.post_closing_dashboard(fact))
 
 
+def bottleneck_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that post-shock loans would have saved had one stage run as before the shock."""
+    return time_studies.bottleneck_what_if(located_loans(Tables(spark, data_dir))).select(
+        "scenario", "market_tier", "loans", "limit_days", "avg_cycle_days", "avg_days_saved")
+
+
 def lending_limit_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the limits that loans obey in practice, and write the loans that break each rule beside them."""
     values = lending_limits.trait_values(Tables(spark, data_dir).mortgage_loans)
@@ -776,6 +788,26 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.csv_export(spark, tables, f"{work_dir(spark)}/csv_export", data_dir)
 
 
+def dashboard_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the twelve tables that dashboards read as CSV, and report their rows and size.
+
+    The loan table flags reapplications and milestones out of order. Files of
+    an earlier export stay, but readers are pointed to the new one.
+    """
+    t = Tables(spark, data_dir)
+    flags = Q.clean_loans(spark, L.stage_durations(t.mortgage_loans)).select("loan_id", "is_reapplication", "has_timestamp_anomaly")
+    panel = materialize(spark, S.msr_panel(book(spark, t)), "exported_panel")
+    tables = published_tables(spark, t) | {
+        "fact_loan": loan_fact(t).drop("has_timestamp_anomaly").join(flags, "loan_id", "left"),
+        "fact_msr_monthly": panel,
+        "fact_msr_rate_shock": S.rate_shock_revaluation(S.latest_snapshot(panel, t.mortgage_loans, spark)),
+    }
+    del tables["fact_loan_repaired"]
+    root = f"{work_dir(spark)}/dashboard_tables"
+    counts = export.csv_export(spark, tables, root, data_dir)
+    return export.with_sizes(spark, counts, export.latest_run(spark, root, data_dir)["run"])
+
+
 def published_tables(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     return {
         # All facts and views describe the loans as stored; the repaired loans are a table beside them.

@@ -1559,7 +1559,32 @@ SELECT segment, segment_value, share_pre, share_post, avg_pre, avg_post,
 FROM parts
 """
 
+BOTTLENECK_WHAT_IF_SQL = f"""
+WITH {LOAN_ROWS_CTE},
+used AS (SELECT * FROM fact WHERE status = 'Funded' AND days_total_cycle > 0 AND days_uw_queue_wait >= 0),
+spent AS (
+  {" UNION ALL ".join(f"SELECT '{n}' AS scenario, {n} AS days, * FROM used" for n, _, _ in DURATION_PAIRS[:-1])}
+),
+limits AS (SELECT scenario, quantile_cont(days, 0.5) AS limit_days FROM spent WHERE shock_period = 'Pre-Shock' GROUP BY scenario),
+cut AS (
+  SELECT s.*, limit_days, coalesce(greatest(days - limit_days, 0), 0) AS excess
+  FROM spent s LEFT JOIN limits USING (scenario) WHERE shock_period = 'Post-Shock'
+),
+moved AS (
+  SELECT *, CASE
+    WHEN excess = 0 THEN 0
+    WHEN scenario = 'days_processing' THEN {_raw_days("greatest(processing_end - to_microseconds(CAST(round(excess * 86400000000) AS BIGINT)), appraisal_received)", "uw_ready_date")}
+    WHEN scenario = 'days_appraisal_wait' THEN {_raw_days("greatest(appraisal_received - to_microseconds(CAST(round(excess * 86400000000) AS BIGINT)), processing_end)", "uw_ready_date")}
+    ELSE excess END AS saved
+  FROM cut
+)
+SELECT scenario, market_tier, count(*) AS loans, any_value(limit_days) AS limit_days,
+       avg(days_total_cycle) AS avg_cycle_days, avg(saved) AS avg_days_saved
+FROM moved GROUP BY scenario, market_tier
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "bottleneck_what_if": BOTTLENECK_WHAT_IF_SQL,
     "stage_wait_curves": STAGE_WAIT_CURVES_SQL,
     "milestone_paths": MILESTONE_PATHS_SQL,
     "cycle_change_causes": CYCLE_CHANGE_CAUSES_SQL,
@@ -1666,7 +1691,7 @@ ORACLE_SQL: dict[str, str] = {
 # Columns that identify a row of each query's result (empty: a single row).
 RESULT_KEYS: dict[str, tuple[str, ...]] = {
     "stage_wait_curves": ("stage", "shock_period", "days"), "milestone_paths": ("path",),
-    "cycle_change_causes": ("segment", "segment_value"),
+    "cycle_change_causes": ("segment", "segment_value"), "bottleneck_what_if": ("scenario", "market_tier"),
     "stage_durations": ("loan_id",), "period_and_tier": ("loan_id",), "dashboard_fields": ("loan_id",),
     "bottleneck_shift": ("metric",), "kpi_median_cycle": (), "kpi_median_appraisal_wait": (),
     "kpi_fallout_dollars": (), "kpi_rural_delay_share": (), "stage_decomposition": ("stage", "shock_period"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.exprs import day_diff, ts_lit
+from loanlens.functions.stats import exact_quantiles
 from loanlens.operators.loans import fallout_truncate
+from loanlens.plans.reports import MEDIAN_STAGES
 
 # Milestones of a file in their usual order.
 MILESTONES = ("application_date", "docs_received", "processing_start", "processing_end", "appraisal_ordered",
@@ -125,3 +127,32 @@ def milestone_paths(loans: DataFrame) -> DataFrame:
     # The window goes over paths, not loans.
     return paths.select("path", "loans", (F.col("loans") / F.sum("loans").over(Window.partitionBy())).alias("loan_share"),
                         "funded_share", "fallout_share", "avg_days")
+
+
+# ---------------------------------------------------------------- what to fix first
+def bottleneck_what_if(fact: DataFrame) -> DataFrame:
+    """Days that post-shock loans would have saved had one stage run as before the shock, by stage and market tier.
+
+    Expects ``stage_durations``, ``shock_period`` and ``market_tier``. In each
+    scenario, loans that spent longer in the stage than its pre-shock median
+    are cut to that median. Processing and appraisal run side by side, and
+    underwriting waits for both: a cut in one of them saves no more than until
+    the other is done. Other stages save all that is cut.
+    """
+    rows = fact.where((F.col("status") == P.FUNDED) & (F.col("days_total_cycle") > 0) & (F.col("days_uw_queue_wait") >= 0))
+    until_ready = lambda end: day_diff(end, "uw_ready_date")
+    # How long before underwriting the stage itself and the one beside it ended.
+    side_by_side = {"days_processing": (until_ready("processing_end"), until_ready("appraisal_received")),
+                    "days_appraisal_wait": (until_ready("appraisal_received"), until_ready("processing_end"))}
+    stages = []
+    for name in MEDIAN_STAGES:
+        own, other = side_by_side.get(name, (F.lit(0.0), F.lit(None).cast("double")))
+        stages.append(F.struct(F.lit(name).alias("scenario"), F.col(name).alias("days"), own.alias("own"), other.alias("other")))
+    spent = rows.select("shock_period", "market_tier", "days_total_cycle", F.inline(F.array(*stages)))
+    limits = exact_quantiles(spent.where("shock_period = 'Pre-Shock'"), "days", ["scenario"], {"limit_days": 0.5})
+    # One limit for each of the seven stages.
+    cut = spent.where("shock_period = 'Post-Shock'").join(F.broadcast(limits.select("scenario", "limit_days")), "scenario", "left")
+    saved = F.when(F.col("days") > F.col("limit_days"), F.least("other", F.col("own") + F.col("days") - F.col("limit_days")))
+    return cut.groupBy("scenario", "market_tier").agg(
+        F.count(F.lit(1)).alias("loans"), F.first("limit_days").alias("limit_days"),
+        F.avg("days_total_cycle").alias("avg_cycle_days"), F.avg(F.coalesce(saved, F.lit(0.0))).alias("avg_days_saved"))

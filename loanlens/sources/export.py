@@ -129,6 +129,13 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str, sou
     return counts
 
 
+def with_sizes(spark: SparkSession, counts: DataFrame, run_folder: str) -> DataFrame:
+    """Add the size of each exported table's files, in millions of bytes."""
+    sizes = folder_state(spark, run_folder).groupBy(F.element_at(F.split("path", "/"), -2).alias("table_name")).agg(
+        (F.sum("length") / F.lit(1e6)).alias("size_mb"))
+    return counts.join(sizes, "table_name", "left")
+
+
 # ---------------------------------------------------------------- warehouse
 # Physical layout of the published tables: partition column and the
 # columns rows are sorted by within each file, for the usual filters.

@@ -41,3 +41,17 @@ def test_warehouse_publish_and_sql(spark, small_dir):
     view = jobs.warehouse_sql(spark, small_dir, "SELECT sum(applications) AS n FROM vw_funnel_by_month").collect()
     assert view[0]["n"] == published["fact_loan"]
 
+
+
+def test_dashboard_tables_export(spark, small_dir):
+    report = {r["table_name"]: r for r in jobs.dashboard_tables_export(spark, small_dir).collect()}
+    stored = lambda name: spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).count()
+    assert len(report) == 12 and all(r["size_mb"] > 0 for r in report.values())
+    assert report["fact_loan"]["row_count"] == stored("mortgage_loans")
+    assert report["dim_branch_staffing"]["row_count"] == stored("branch_staffing")
+    assert report["fact_msr_monthly"]["row_count"] == jobs.servicing_months(spark, small_dir).count()
+    assert report["fact_msr_rate_shock"]["row_count"] == 9 * jobs.latest_snapshot(spark, small_dir).count()
+    run = export.latest_run(spark, f"{work_dir(spark)}/dashboard_tables", small_dir)["run"]
+    loans = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/fact_loan")
+    flags = lambda df: sorted(tuple(map(int, r)) for r in df.groupBy("is_reapplication", "has_timestamp_anomaly").count().collect())
+    assert flags(loans) == flags(jobs.loan_clean_build(spark, small_dir))
