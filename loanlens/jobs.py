@@ -700,6 +700,16 @@ def pool_remittance_build(spark: SparkSession, data_dir: str) -> DataFrame:
                       pool_remittance=servicing_reports.pool_remittance(book(spark, t), tapes))
 
 
+def servicing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows behind the servicing charts, for all states and for each. The servicing book is built once."""
+    t = Tables(spark, data_dir)
+    months = materialize(spark, book(spark, t), "dashboard_book")
+    panel = S.msr_panel(months)
+    shocks = S.rate_shock_revaluation(S.latest_snapshot(panel, t.mortgage_loans, spark))
+    return _published(spark, data_dir, "servicing_dashboard",
+                      sheets=dashboards.servicing_dashboard(months, panel, shocks, t.mortgage_loans, t.counties))
+
+
 def delinquency_forecast(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """The last month's servicing book by status, projected under observed roll rates."""
     return servicing_reports.delinquency_forecast(spark, book(spark, Tables(spark, data_dir)), months)

@@ -130,13 +130,13 @@ def msr_net_activity(trades: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- servicing
-def shock_sensitivity(shocks: DataFrame) -> DataFrame:
+def shock_sensitivity(shocks: DataFrame, keys=()) -> DataFrame:
     """Book value and mean speed per rate shock, change from the base case, monotonicity, asymmetry."""
-    per_shock = shocks.groupBy("rate_shock_bp").agg(
+    per_shock = shocks.groupBy(*keys, "rate_shock_bp").agg(
         (F.sum("scenario_msr_value") / F.lit(1e6)).alias("msr_value_m"),
         F.avg("scenario_cpr").alias("avg_cpr"))
-    whole = Window.partitionBy()
-    ordered = Window.orderBy("rate_shock_bp")
+    whole = Window.partitionBy(*keys)
+    ordered = Window.partitionBy(*keys).orderBy("rate_shock_bp")
     base = F.max(F.when(F.col("rate_shock_bp") == 0, F.col("msr_value_m"))).over(whole)
     out = per_shock.withColumns({
         "pct_change_from_base": F.try_divide(F.col("msr_value_m") - base, base) * F.lit(100.0),
@@ -146,7 +146,7 @@ def shock_sensitivity(shocks: DataFrame) -> DataFrame:
     down = F.max(F.when(F.col("rate_shock_bp") == -100, F.col("pct_change_from_base"))).over(whole)
     up = F.max(F.when(F.col("rate_shock_bp") == 100, F.col("pct_change_from_base"))).over(whole)
     return out.select(
-        "rate_shock_bp", "msr_value_m", "avg_cpr", "pct_change_from_base",
+        *keys, "rate_shock_bp", "msr_value_m", "avg_cpr", "pct_change_from_base",
         F.bool_and("_value_up").over(whole).alias("value_rises_with_rates"),
         F.bool_and("_cpr_down").over(whole).alias("cpr_falls_with_rates"),
         (F.abs(up) < F.abs(down)).alias("upside_smaller_than_downside"))

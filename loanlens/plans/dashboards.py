@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import params as P
 from loanlens.functions.stats import exact_quantiles
-from loanlens.plans import reports
+from loanlens.plans import analyses, reports, views
 
 COMPARED_PERIODS = ("Pre-Shock", "Post-Shock")
 
@@ -245,3 +245,39 @@ def post_closing_dashboard(fact: DataFrame) -> DataFrame:
             "period_focus", F.col("sheet_state").alias("property_state"), F.lit(report.__name__).alias("sheet"),
             name.alias("item"), F.inline(values)))
     return reduce(DataFrame.unionByName, sheets).where("value is not null")
+
+
+def servicing_sheets(book: DataFrame, panel: DataFrame, shocks: DataFrame, loans: DataFrame, keys) -> tuple:
+    """The servicing dashboard's charts: name, report, the column that names an item or point, and its measures."""
+    month = F.date_format("as_of_month", "yyyy-MM")
+    return (
+        ("portfolio", views.vw_msr_portfolio_monthly(panel, keys), month,
+         ("loan_count", "total_upb", "total_msr_value", "avg_multiple", "avg_cpr", "monthly_servicing_cost", "float_income",
+          "delinquent_upb")),
+        ("value_roll_forward", reports.portfolio_roll_forward(book, keys), month,
+         ("opening_value", "additions", "revaluation", "runoff", "prepayment", "credit_and_rate", "residual", "closing_value")),
+        ("prepayment_curve", reports.prepay_s_curve(book, keys=keys), F.col("incentive_bin").cast("string"),
+         ("loan_months", "realised_cpr", "modelled_cpr")),
+        ("delinquency_moves", reports.roll_rate_matrix(book, keys), F.concat_ws(" | ", "from_status", "to_status"),
+         ("transitions", "share")),
+        ("vintages", views.vw_msr_vintage_performance(panel, loans, keys),
+         F.concat_ws(" | ", "vintage_month", F.col("seasoning_months").cast("string")), ("loans", "avg_cpr", "avg_multiple", "dq_rate")),
+        ("rate_shocks", analyses.shock_sensitivity(shocks, keys), F.col("rate_shock_bp").cast("string"),
+         ("msr_value_m", "avg_cpr", "pct_change_from_base")),
+    )
+
+
+def servicing_dashboard(book: DataFrame, panel: DataFrame, shocks: DataFrame, loans: DataFrame, counties: DataFrame) -> DataFrame:
+    """The rows behind the servicing charts for all states and for each, one measure a row.
+
+    Loans without a state count only for all states.
+    """
+    places = loans.select("loan_id", "geo_id").join(counties.select("geo_id", "state"), "geo_id", "left").select(
+        "loan_id", F.explode(F.array_compact(F.array(F.lit(ALL_STATES), F.col("state")))).alias("sheet_state"))
+    dealt = [df.join(places, "loan_id") for df in (book, panel, shocks)]
+    sheets = []
+    for name, report, item, measures in servicing_sheets(*dealt, loans, ["sheet_state"]):
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        sheets.append(report.select(F.col("sheet_state").alias("property_state"), F.lit(name).alias("sheet"),
+                                    item.alias("item"), F.inline(values)))
+    return reduce(DataFrame.unionByName, sheets).where("value is not null")

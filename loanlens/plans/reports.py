@@ -14,7 +14,6 @@ from loanlens.functions import params as P
 from loanlens.functions.calendar import date_dim
 from loanlens.functions.exprs import day_diff, month_start, round_half_even
 from loanlens.functions.stats import exact_quantiles, fine_quantiles
-from loanlens.operators.servicing import loan_month
 
 MEDIAN_STAGES = ("days_app_to_docs", "days_processing", "days_appraisal_wait", "days_uw_queue_wait",
                  "days_uw_touch", "days_condition_clearing", "days_ctc_to_funding")
@@ -230,25 +229,25 @@ def calendar_effects(spark: SparkSession, loans: DataFrame, start: str = P.WINDO
 
 
 # ---------------------------------------------------------------- servicing
-def prepay_s_curve(book: DataFrame, bin_width: float = 0.25) -> DataFrame:
+def prepay_s_curve(book: DataFrame, bin_width: float = 0.25, keys=()) -> DataFrame:
     """Realised and modelled prepayment speed by refinance-incentive bin."""
     binned = book.withColumn("incentive_bin", F.floor(F.col("rate_incentive") / bin_width) * F.lit(bin_width))
-    out = binned.groupBy("incentive_bin").agg(
+    out = binned.groupBy(*keys, "incentive_bin").agg(
         F.count(F.lit(1)).alias("loan_months"),
         F.try_divide(F.sum("unscheduled_principal"),
                      F.sum(F.col("upb_beginning") - F.col("scheduled_principal"))).alias("realised_smm"),
         F.avg("annualized_cpr").alias("modelled_cpr"))
     return out.withColumn("realised_cpr", F.lit(1.0) - F.pow(F.lit(1.0) - F.col("realised_smm"), F.lit(12.0))) \
-        .select("incentive_bin", "loan_months", "realised_smm", "realised_cpr", "modelled_cpr")
+        .select(*keys, "incentive_bin", "loan_months", "realised_smm", "realised_cpr", "modelled_cpr")
 
 
-def roll_rate_matrix(book: DataFrame) -> DataFrame:
+def roll_rate_matrix(book: DataFrame, keys=()) -> DataFrame:
     """Observed month-to-month status transitions and their share of each starting state."""
     moves = (book.filter(F.col("is_new_addition") == 0)
-             .groupBy(F.col("bom_status").alias("from_status"), F.col("delinquency_status").alias("to_status"))
+             .groupBy(*keys, F.col("bom_status").alias("from_status"), F.col("delinquency_status").alias("to_status"))
              .agg(F.count(F.lit(1)).alias("transitions")))
     return moves.withColumn("share", F.col("transitions") / F.sum("transitions").over(
-        Window.partitionBy("from_status")))
+        Window.partitionBy(*keys, "from_status")))
 
 
 def cohort_retention(book: DataFrame) -> DataFrame:
@@ -269,7 +268,7 @@ def cohort_retention(book: DataFrame) -> DataFrame:
                     F.try_divide(F.col("_upb"), F.col("_amount0")).alias("upb_share")))
 
 
-def portfolio_roll_forward(book: DataFrame) -> DataFrame:
+def portfolio_roll_forward(book: DataFrame, keys=()) -> DataFrame:
     """Monthly servicing-right value bridge that ties out.
 
     opening (last month's close) + additions (value of new loans at start) +
@@ -277,7 +276,7 @@ def portfolio_roll_forward(book: DataFrame) -> DataFrame:
     prepayment + credit-and-rate + residual = close. Exit rows are kept, so
     prepayment shows. Unrounded loan values are summed, then rounded.
     """
-    prev_close = F.lag("_value_eom").over(loan_month())
+    prev_close = F.lag("_value_eom").over(Window.partitionBy("loan_id", *keys).orderBy("as_of_month"))
     per_loan = book.withColumns({
         "_addition": F.when(F.col("is_new_addition") == 1, F.col("_value_bom")).otherwise(F.lit(0.0)),
         "_revaluation": F.when(F.col("is_new_addition") == 1, F.lit(0.0))
@@ -285,7 +284,7 @@ def portfolio_roll_forward(book: DataFrame) -> DataFrame:
         "_residual": F.col("_value_eom") - F.col("_value_bom") - F.col("_rf_runoff") - F.col("_rf_prepay")
         - F.col("_rf_credit"),
     })
-    monthly = per_loan.groupBy("as_of_month").agg(
+    monthly = per_loan.groupBy(*keys, "as_of_month").agg(
         F.sum("_addition").alias("additions"),
         F.sum("_revaluation").alias("revaluation"),
         F.sum("_rf_runoff").alias("runoff"),
@@ -293,14 +292,14 @@ def portfolio_roll_forward(book: DataFrame) -> DataFrame:
         F.sum("_rf_credit").alias("credit_and_rate"),
         F.sum("_residual").alias("residual"),
         F.sum("_value_eom").alias("closing_value"))
-    opening = F.coalesce(F.lag("closing_value").over(Window.orderBy("as_of_month")), F.lit(0.0))
+    opening = F.coalesce(F.lag("closing_value").over(Window.partitionBy(*keys).orderBy("as_of_month")), F.lit(0.0))
     out = monthly.withColumn("opening_value", opening)
     parts = ["opening_value", "additions", "revaluation", "runoff", "prepayment", "credit_and_rate", "residual"]
     bridge = F.col(parts[0])
     for p in parts[1:]:
         bridge = bridge + F.col(p)
     out = out.withColumn("tie_out_gap", F.col("closing_value") - bridge)
-    return out.select("as_of_month", *[F.round(c, 2).alias(c) for c in parts + ["closing_value", "tie_out_gap"]])
+    return out.select(*keys, "as_of_month", *[F.round(c, 2).alias(c) for c in parts + ["closing_value", "tie_out_gap"]])
 
 
 def cycle_time_quantiles_approx(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
