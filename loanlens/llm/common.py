@@ -18,6 +18,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """``name`` for a column to add, with underscores behind it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_remainder(column: str, divisor: int) -> F.Column:
     """crc32 of the id's decimal text modulo ``divisor``; rows without an id count as remainder 0."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % divisor, F.lit(0))
@@ -64,8 +72,8 @@ def runs(batches, keys: int):
         yield pa.Table.from_batches(held)
 
 
-def with_row_numbers(df: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Number all rows from 0 in the order of ``order`` (column ``row_number``).
+def with_row_numbers(df: DataFrame, order: list[str], name: str, column: str = "row_number") -> DataFrame:
+    """Number all rows from 0 in the order of ``order``, in a new ``column``.
 
     Rows are range partitioned, sorted inside their partition and written once,
     so a lost executor cannot number them differently on a second run. Only the
@@ -82,7 +90,7 @@ def with_row_numbers(df: DataFrame, order: list[str], name: str) -> DataFrame:
         total += counts[part]
     offsets = spark.createDataFrame(starts, "_part int, _start long")
     return (placed.join(F.broadcast(offsets), "_part")
-            .withColumn("row_number", F.col("_start") + F.col("_place"))
+            .withColumn(column, F.col("_start") + F.col("_place"))
             .drop("_part", "_place", "_start"))
 
 

@@ -16,12 +16,14 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import read_documents
+from loanlens.llm.common import new_name, read_documents
 from loanlens.session import materialize
 from loanlens.sources.tables import bounded_broadcast
 
 # Trigrams asked of each alternative; more would narrow the candidates little.
 ASKED_TRIGRAMS = 3
+# Trigrams that one number of 64 bits can mark.
+MARKED_TRIGRAMS = 63
 # Candidate rows (an id and a number each) that may be broadcast.
 BROADCAST_CANDIDATES = 1_000_000
 
@@ -87,27 +89,34 @@ def required_trigrams(pattern: str) -> list[frozenset[str]]:
 
 
 def candidate_rows(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """Keys of rows that hold the trigrams of a rule, with the numbers of these rules as bits.
+    """Keys of rows that hold the trigrams of a rule, with the numbers of these rules.
 
     The postings, one row for each trigram and text, are written once and
-    intersected for all rules.
+    intersected for all rules. Each row's trigrams are marked as bits, in as
+    many numbers as the rules' trigrams need.
     """
     queries = {i: sets for i, rule in enumerate(rules) if all(sets := required_trigrams(rule.pattern))}
     grams = sorted({gram for sets in queries.values() for one in sets for gram in one})
-    place = {gram: 1 << i for i, gram in enumerate(grams)}
+    parts = [grams[i:i + MARKED_TRIGRAMS] for i in range(0, len(grams), MARKED_TRIGRAMS)]
+    bits = [{gram: 1 << i for i, gram in enumerate(part)} for part in parts]
+    if not bits:
+        return df.select(F.col(key).alias("key"), F.array().cast("array<int>").alias("rules")).where("false")
     # The lower-case text is bound once and searched for every trigram.
     held = F.flatten(F.transform(F.array(F.lower(text)), lambda low: F.filter(
         F.array(*map(F.lit, grams)).cast("array<string>"), lambda gram: F.contains(low, gram))))
     postings = materialize(df.sparkSession, df.select(F.explode(held).alias("trigram"), F.col(key).alias("key")),
                            "trigram_postings")
-    bit = F.element_at(F.create_map(*[F.lit(x) for pair in place.items() for x in pair]), F.col("trigram"))
-    lists = postings.groupBy("key").agg(F.bit_or(bit.cast("long")).alias("grams"))
-    rule_bits = F.lit(0)
-    for i, sets in queries.items():
-        masks = [sum(place[gram] for gram in one) for one in sets]
-        hit = reduce(lambda a, b: a | b, [F.col("grams").bitwiseAND(F.lit(mask)) == mask for mask in masks])
-        rule_bits = rule_bits + F.when(hit, 1 << i).otherwise(0)
-    return lists.select("key", rule_bits.alias("rules")).where("rules > 0")
+    bit = lambda part: F.element_at(F.create_map(*[F.lit(x) for pair in part.items() for x in pair]), F.col("trigram"))
+    lists = postings.groupBy("key").agg(*[
+        F.coalesce(F.bit_or(bit(part).cast("long")), F.lit(0)).alias(f"grams{n}") for n, part in enumerate(bits)])
+
+    def holds(one: frozenset[str]) -> F.Column:
+        masks = [sum(mask for gram, mask in part.items() if gram in one) for part in bits]
+        return reduce(lambda a, b: a & b, [
+            F.col(f"grams{n}").bitwiseAND(F.lit(mask)) == mask for n, mask in enumerate(masks) if mask])
+
+    hits = [F.when(reduce(lambda a, b: a | b, map(holds, sets)), i) for i, sets in queries.items()]
+    return lists.select("key", F.array_compact(F.array(*hits)).alias("rules")).where(F.size("rules") > 0)
 
 
 def rule_spans(text: str, number: int, rule: Rule) -> F.Column:
@@ -138,7 +147,8 @@ def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = R
     """Add ``spans`` to every row: structs (start, rule number, end), sorted; ends are exclusive.
 
     Missing texts have no spans. Rows that share a key, or have none, are told
-    apart by their own texts: the index only says where to look.
+    apart by their own texts: the index only says where to look. If ``df`` has
+    a column ``spans``, it stays and the added one is called ``spans_``.
     """
     names = {"key": "_candidate", "rules": "_rules"}
     candidates = materialize(df.sparkSession, candidate_rows(df, key, text, rules), "secret_candidates")
@@ -148,16 +158,16 @@ def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = R
     spans = []
     for i, rule in enumerate(rules):
         if all(required_trigrams(rule.pattern)):
-            asked = F.col("_rules").bitwiseAND(F.lit(1 << i)) != 0
+            asked = F.array_contains("_rules", i)
         else:  # a full scan looks for a run of the least length first
             repeated = re.fullmatch(r"(\[[^\]]+\])\+", rule.pattern)
             asked = F.col(text).rlike(f"{repeated[1]}{{{rule.least}}}" if repeated else rule.pattern)
         spans.append(F.when(asked, rule_spans(text, i, rule)).otherwise(none))
-    return joined.withColumn("spans", F.array_sort(F.concat(*spans))).drop("_candidate", "_rules")
+    return joined.withColumn(new_name(df, "spans"), F.array_sort(F.concat(*spans))).drop("_candidate", "_rules")
 
 
-def redact_secrets(found: DataFrame, text: str, mark: str = "[secret]") -> DataFrame:
-    """Replace every span of ``spans`` in the text by ``mark``; overlapping spans share one mark."""
+def redact_secrets(found: DataFrame, text: str, mark: str = "[secret]", spans: str = "spans") -> DataFrame:
+    """Replace every span of the column ``spans`` in the text by ``mark``; overlapping spans share one mark."""
     def add(so_far: F.Column, span: F.Column) -> F.Column:
         between = F.substring(F.col(text), so_far["at"] + 1, span["start"] - so_far["at"])
         return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.when(
@@ -165,9 +175,9 @@ def redact_secrets(found: DataFrame, text: str, mark: str = "[secret]") -> DataF
             F.concat(so_far["out"], between, F.lit(mark))).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", start, add, lambda all_: F.concat(
+    clean = F.aggregate(spans, start, add, lambda all_: F.concat(
         all_["out"], F.substring(F.col(text), all_["at"] + 1, F.length(text))))
-    return found.withColumn(text, F.when(F.size("spans") > 0, clean).otherwise(F.col(text)))
+    return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text)))
 
 
 def spans_text(spans: F.Column, rules: tuple[Rule, ...] = RULES) -> F.Column:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import read_documents, text_bytes, with_row_numbers
+from loanlens.llm.common import new_name, read_documents, text_bytes, with_row_numbers
 
 ROUNDS = 6
 
@@ -69,9 +69,12 @@ def assign_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0) -
     """Add ``shard`` and ``slot`` to every row; shard sizes differ by one row at most.
 
     Rows are numbered in the order of ``order``; rows equal in all those
-    columns are interchangeable. An empty table stays empty.
+    columns are interchangeable. An empty table stays empty. Columns of ``df``
+    that are called ``shard`` or ``slot`` stay, and the added one gets an
+    underscore behind its name.
     """
-    numbered = with_row_numbers(df, order, "numbered_rows")
+    number = new_name(df, "row_number")
+    numbered = with_row_numbers(df, order, "numbered_rows", number)
     shuffle = Shuffle(numbered.count(), shards, seed)
 
     @F.pandas_udf("shard int, slot long")
@@ -80,7 +83,8 @@ def assign_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0) -
             shard, slot = shuffle.place(batch.to_numpy())
             yield pd.DataFrame({"shard": shard.astype(np.int32), "slot": slot})
 
-    return numbered.withColumn("_at", place("row_number")).select("*", "_at.shard", "_at.slot").drop("_at", "row_number")
+    return numbered.withColumn("_at", place(number)).select(
+        "*", F.col("_at.shard").alias(new_name(df, "shard")), F.col("_at.slot").alias(new_name(df, "slot"))).drop("_at", number)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

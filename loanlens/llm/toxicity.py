@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import id_remainder, read_documents
+from loanlens.llm.common import id_remainder, new_name, read_documents
 from loanlens.session import materialize
 from loanlens.sources.tables import bounded_broadcast
 
@@ -214,7 +214,8 @@ def score_toxicity(df: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic_clauses`` to every row.
 
     Whole texts are read. A missing or empty text has no clauses and gets the
-    prior probability.
+    prior probability. Columns of ``df`` that have these names stay, and the
+    added one gets an underscore behind its name.
     """
     @F.pandas_udf("score double, clauses int")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -225,7 +226,8 @@ def score_toxicity(df: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
                                 "clauses": np.array([n for _, n in found], np.int32)})
 
     return df.withColumn("_toxicity", score(F.col(text))).select(
-        "*", F.col("_toxicity.score").alias("toxicity"), F.col("_toxicity.clauses").alias("toxic_clauses")
+        "*", F.col("_toxicity.score").alias(new_name(df, "toxicity")),
+        F.col("_toxicity.clauses").alias(new_name(df, "toxic_clauses"))
     ).drop("_toxicity")
 
 
