@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import id_remainder, read_documents
+from loanlens.llm.common import id_remainder, new_name, read_documents
 from loanlens.llm.exact_dedup import digest_column, resolve_duplicates
 from loanlens.llm.packing import packed_documents
 from loanlens.llm.secret_scan import find_secrets, redact_secrets
@@ -28,7 +28,7 @@ BROADCAST_IDS = 1_000_000
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = document_toxicity_model(spark, docs, data_dir)
-    return score_toxicity(docs, "text", model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return score_toxicity(docs, "text", model).where(F.col(new_name(docs, "toxicity")) < TOXIC_FROM).select(docs.columns)
 
 
 def _kept_only(docs: DataFrame, decided: DataFrame, mark: F.Column) -> DataFrame:
@@ -67,8 +67,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    masked = redact_secrets(find_secrets(docs, "doc_id", "text"), "text")
-    return masked.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long"))
+    spans = new_name(docs, "spans")
+    masked = redact_secrets(find_secrets(docs, "doc_id", "text"), "text", spans=spans)
+    return masked.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long"))
                              .otherwise(F.col("n_chars"))).select(docs.columns)
 
 
