@@ -79,13 +79,20 @@ def source_version(spark: SparkSession, data_dir: str, tables) -> str:
 
 
 # ---------------------------------------------------------------- csv
+def has_broken_values(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value may run over a line's end: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed, comma-separated UTF-8 file into a typed table.
 
     Dates may be ISO text or, for fields exported as integers, epoch
     nanoseconds; pass such a column as ``long`` in the schema and convert.
+    Large files are split over tasks, unless a value holds a line break.
     """
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", has_broken_values(spark, path))
             .option("encoding", "UTF-8").option("mode", "FAILFAST").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -31,6 +31,18 @@ def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
     assert '"say ""hi"""' in "".join(row["value"] for row in spark.read.text(path).collect())
 
 
+def test_csv_without_line_breaks_is_split_over_tasks(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", """concat('say "', id, '", twice') AS name""")
+    for folder, table in (("plain", rows), ("broken", rows.unionAll(spark.sql("SELECT 20000L, 'two\\nlines'")))):
+        path = str(tmp_path / folder)
+        table.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        back = export.csv_scan(spark, path, table.schema)
+        assert (back.rdd.getNumPartitions() > 1) == (folder == "plain")
+        assert back.exceptAll(table).isEmpty() and back.count() == table.count()
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_warehouse_publish_and_sql(spark, small_dir):
     published = {r["table_name"]: r["row_count"] for r in jobs.warehouse_publish(spark, small_dir).collect()}
     assert published["fact_loan"] == spark.read.parquet(os.path.join(small_dir, "mortgage_loans.parquet")).count()
