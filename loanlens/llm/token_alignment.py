@@ -119,9 +119,13 @@ def stretches(text: str) -> list[str]:
     return found
 
 
-def can_follow(stretch: str) -> bool:
-    """Whether the stretch gets the same tokens behind another one; only one space may stand before its first sign."""
-    return not stretch[1:2].isspace() and "▁" not in stretch
+def can_be_joined(stretch: str) -> bool:
+    """Whether the stretch and its neighbours get the same tokens when they are encoded as one text.
+
+    Only one space may stand before its first sign and none behind its last one,
+    since runs of spaces become tokens of their own.
+    """
+    return not stretch[1:2].isspace() and not stretch[-1].isspace() and "▁" not in stretch
 
 
 class Aligner:
@@ -162,7 +166,7 @@ class Aligner:
 
     def learn(self, new: list[str]) -> None:
         """Align new stretches, laid end to end. Many short ones are encoded faster as one text."""
-        usual, odd = [one for one in new if can_follow(one)], [one for one in new if not can_follow(one)]
+        usual, odd = [one for one in new if can_be_joined(one)], [one for one in new if not can_be_joined(one)]
         parts = [self.encode(usual, TOGETHER)]
         if not parts[0][2].all():
             parts = [self.encode(usual, 1)]

@@ -81,6 +81,14 @@ def test_a_task_forgets_stretches_without_changing_results(tokenizers):
         assert [list(x) if hasattr(x, "tolist") else x for x in one] == [list(x) if hasattr(x, "tolist") else x for x in two]
 
 
+def test_texts_aligned_together_do_not_change_each_other(tokenizers):
+    # Made-up texts; the first ones end in white space, which must not join the next text's first space.
+    texts = ["..12 ", "left open  ", "日本\t", "the end", "..12", "'s\n", "// more", "x \u00a0", " y"]
+    found = Aligner(*tokenizers)([text.encode() for text in texts])
+    alone = expected(dict(enumerate(texts)), *tokenizers)
+    assert [(*one[:3], one[4]) for one in found] == [(*one[:3], one[6]) for one in alone.values()]
+
+
 def test_frequent_and_rare_pairs_agree(spark, docs, tokenizer_dir, monkeypatch):
     files = [os.path.join(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     aligned = aligned_texts(docs, "doc_id", "text", *files)
