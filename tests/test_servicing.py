@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import day, ts
 from loanlens import jobs
@@ -119,3 +120,12 @@ def test_expected_migration_conserves_loans(spark, small_dir):
     per_from = df.groupby(["as_of_month", "from_status"]).agg({"expected_loans": "sum", "loans_from": "max"})
     for (_, _), row in per_from.iterrows():
         assert math.isclose(row["expected_loans"], row["loans_from"], rel_tol=1e-9)
+
+
+def test_a_task_holds_the_months_of_few_loans(spark, small_dir, monkeypatch):
+    rows = lambda: sorted(map(tuple, jobs.latest_snapshot(spark, small_dir).collect()))
+    usual, loans = rows(), spark.read.parquet(f"{small_dir}/mortgage_loans.parquet").count()
+    monkeypatch.setattr("loanlens.operators.servicing.LOANS_A_TASK", 20)
+    panel = jobs.msr_panel_build(spark, small_dir)
+    assert panel.select(F.spark_partition_id()).distinct().count() > loans / 20 / 2
+    assert rows() == usual
