@@ -18,7 +18,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.servicing import known_tapes, resolve_tapes
+from loanlens.operators.servicing import known_tapes, resolve_tapes, unknown_tapes
 from loanlens.sources.export import folder_state, latest_run, mark_latest, new_run_folder
 
 TAPE_SCHEMA = ("loan_id string, as_of_month date, delinquency_status string, paid_off_this_month int, "
@@ -118,8 +118,7 @@ def current_tapes(spark: SparkSession, store: str, loans: DataFrame) -> DataFram
 
 def set_aside_tapes(spark: SparkSession, store: str, loans: DataFrame) -> DataFrame:
     """Rows whose loan is unknown so far, counted per loan."""
-    rows = logged_tapes(spark, store).join(loans.select("loan_id"), "loan_id", "left_anti")
-    return rows.groupBy("loan_id").agg(F.count(F.lit(1)).alias("rows"))
+    return unknown_tapes(logged_tapes(spark, store), loans).groupBy("loan_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ---------------------------------------------------------------- lateness
