@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import month_start
-from loanlens.operators.servicing import known_tapes, tape_priority
+from loanlens.operators.servicing import known_tapes, tape_priority, unknown_tapes
 from loanlens.sources.export import mark_latest, new_run_folder, recorded_runs
 
 TAPE_COLUMNS = ("loan_id", "as_of_month", "delinquency_status", "paid_off_this_month", "pool_id", "reported_at")
 # What a reader of the table sees change.
 REPORTED_VALUES = ("delinquency_status", "paid_off_this_month", "pool_id")
 KEY = ("loan_id", "as_of_month")
+# Rows that one task sorts by key before they are merged.
+ROWS_A_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,15 @@ def stored_tapes(spark: SparkSession, table: str) -> DataFrame:
 def merge_rows(stored: DataFrame | None, new: DataFrame) -> DataFrame:
     """Current rows after new distinct rows came to the stored ones, with ``outcome``: added, changed or same.
 
-    Each side is reduced before the shuffle, so a key with very many rows
-    gathers in no task.
+    Rows are first dealt by all their values to as many tasks as their number
+    needs, and reduced there. So a task sorts a bounded part, and a key with
+    very many rows gathers in no task.
     """
     new = new.select(*TAPE_COLUMNS, F.lit(1).cast("long").alias("versions"), F.lit(False).alias("_stored"))
     rows = new if stored is None else new.unionByName(stored.select(*TAPE_COLUMNS, "versions", F.lit(True).alias("_stored")))
+    parts = -(-(new.count() + (stored.count() if stored is not None else 0)) // ROWS_A_TASK)
+    if parts > 1:
+        rows = rows.repartition(parts, *TAPE_COLUMNS)
     before = F.struct(*REPORTED_VALUES)
     merged = rows.groupBy(*KEY).agg(
         F.max_by(F.struct(*TAPE_COLUMNS[2:]), tape_priority()).alias("_kept"), F.sum("versions").alias("versions"),
@@ -92,10 +98,9 @@ def load_tapes(spark: SparkSession, table: str, tapes: DataFrame, loans: DataFra
     run = new_run_folder(table)
     first_day = F.coalesce(month_start("reported_at"), F.lit("0001-01-01").cast("date"))
     rows = tapes.select(*TAPE_COLUMNS, first_day.alias("load"), first_day.cast("string").alias("load_month"))
-    known = loans.select("loan_id")
-    rows.where("as_of_month is not null").join(known, "loan_id", "left_anti").unionByName(
+    unknown_tapes(rows.where("as_of_month is not null"), loans).unionByName(
         rows.where("as_of_month is null")).write.parquet(f"{run}/set_aside")
-    known_tapes(rows.where("as_of_month is not null"), known).groupBy(*TAPE_COLUMNS, "load", "load_month").agg(
+    known_tapes(rows.where("as_of_month is not null"), loans).groupBy(*TAPE_COLUMNS, "load", "load_month").agg(
         F.count("*").alias("copies")).hint("rebalance", "load_month").write.partitionBy("load_month").parquet(f"{run}/received")
     received = spark.read.schema(RECEIVED_SCHEMA).parquet(f"{run}/received")
     # Bounded by the calendar: the loads, and the reporting months that each names.

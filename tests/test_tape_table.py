@@ -103,3 +103,10 @@ def test_replaced_input_files_give_new_answers(spark, small_dir, tmp_path):
     second = count()
     assert second[0] == spark.read.parquet(f"{folder}/mortgage_loans.parquet").count() and second[1] == events
     assert all((new or 0) < old for new, old in zip(second, first))
+
+
+def test_rows_dealt_to_many_tasks_merge_alike(spark, small_dir, monkeypatch):
+    rows = lambda: sorted(map(tuple, jobs.servicing_tape_merge(spark, small_dir).collect()))
+    usual = rows()
+    monkeypatch.setattr("loanlens.sources.tape_table.ROWS_A_TASK", 40)
+    assert rows() == usual
