@@ -18,7 +18,7 @@ from loanlens.llm.exact_dedup import (
 )
 from loanlens.llm.sharding import Shuffle, assign_shards
 from loanlens.llm.simhash import near_duplicate_groups
-from loanlens.llm.vector_groups import near_vector_groups
+from loanlens.llm.vector_groups import deals_needed, link_rows, near_vector_groups
 
 
 def components(nodes, linked) -> dict:
@@ -176,6 +176,22 @@ def test_close_vectors_are_found_in_a_large_label(spark, shared):
     assert np.mean([found[i] == found[i + 500] for i in np.flatnonzero(close).tolist()]) > 0.97
 
 
+def test_a_task_links_its_vectors_exactly_at_the_threshold():
+    """Made-up unit vectors: pairs a little above and a little below the threshold, less apart than single precision tells."""
+    rng = np.random.default_rng(3)
+    first, other = np.linalg.qr(rng.standard_normal((300, 16, 2)))[0].transpose(2, 0, 1)
+    cosine = 0.93 + np.where(np.arange(300) % 2 == 0, 1e-10, -1e-10)[:, None]
+    rows = np.concatenate([first, cosine * first + np.sqrt(1 - cosine ** 2) * other])
+    root = link_rows(np.tile(np.arange(300), 2), rows, 0.93, 64, 0.995, 0)
+    assert (root[:300] == np.arange(300)).all()
+    assert (root[300:] == np.where(np.arange(300) % 2 == 0, np.arange(300), np.arange(300, 600))).all()
+
+
+def test_large_labels_need_few_deals():
+    assert deals_needed(1_500_000, 65_536, 0.0, 0.93) <= 12
+    assert deals_needed(15_000_000, 65_536, 0.0, 0.93) <= 2 * deals_needed(1_500_000, 65_536, 0.0, 0.93)
+
+
 def test_close_vectors_without_ids(spark):
     rows = [(None, 1, [1.0, 0.0]), (None, 1, [1.0, 0.1]), (7, 1, [0.0, 1.0]), (8, 1, [0.1, 1.0]), (None, 1, [0.05, 1.0])]
     found = near_vector_groups(spark.createDataFrame(rows, "id long, label int, v array<double>"), "id", "v", "label").collect()
