@@ -1,18 +1,16 @@
 """Alerts for loan files that make no progress, raised from the stream of their milestones.
 
-Each loan keeps its last milestone and a timer. The timer runs out as the
-stream's time passes, so an alert needs no further event of the loan. State and
-timers live in the query's checkpoint: after a stop, every alert is raised once.
+A loan's milestones form stretches: sessions that end when no milestone follows
+within the limit. The stream closes a stretch as its time passes, so an alert
+needs no further event of the loan. Open stretches live in the query's
+checkpoint: after a stop, each is written once. A loan's first stretch tells
+whether it got stuck.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanlens.functions import params as P
 from loanlens.functions.exprs import ts_lit
@@ -22,7 +20,7 @@ from loanlens.streaming.tapes import run_to_end
 EPOCH = "1970-01-01 00:00:00"
 DAY_MICROS = 86_400_000_000
 EVENT_SCHEMA = "loan_id string, place int, at long, closes boolean"
-ALERT_SCHEMA = "loan_id string, place int, waiting_since long, alert_at long"
+STRETCH_SCHEMA = "loan_id string, begun timestamp, place int, waiting_since long, alert_at long, closed boolean"
 
 
 def milestone_events(loans: DataFrame, until: str = P.CUTOFF, after: str | None = None) -> DataFrame:
@@ -44,55 +42,28 @@ def milestone_events(loans: DataFrame, until: str = P.CUTOFF, after: str | None
     return events.select("loan_id", "place", micros.alias("at"), closes.alias("closes")).unionByName(clock)
 
 
-def watch(limit_days: float):
-    """The function that follows one loan: state is its last event, and -1 as place once nothing is awaited."""
-    limit = round(limit_days * DAY_MICROS)
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        place, since = state.get if state.exists else (None, None)
-        stuck = False
-        if state.hasTimedOut:
-            stuck = True
-        elif place != -1 and key[0]:
-            rows = pd.concat(list(batches)).sort_values(["at", "place"])
-            for next_place, at, closes in zip(rows["place"].tolist(), rows["at"].tolist(), rows["closes"].tolist()):
-                if since is not None and (at, next_place) <= (since, place):
-                    continue  # sent before
-                if since is not None and at - since > limit:
-                    stuck = True
-                    break
-                place, since = next_place, at
-                if closes:
-                    place = -1
-                    break
-        if stuck:
-            yield pd.DataFrame({"loan_id": [key[0]], "place": [place], "waiting_since": [since], "alert_at": [since + limit]})
-            place = -1
-        if since is None:  # the clock's own events
-            return
-        state.update((place, since))
-        if place != -1:
-            # Timers count whole milliseconds and must lie ahead of the stream's time.
-            state.setTimeoutTimestamp(max((since + limit) // 1000, state.getCurrentWatermarkMs() + 1))
-
-    return follow
-
-
 def stream_stuck_files(spark: SparkSession, source: str, store: str, limit_days: float = 21) -> None:
-    """Read all new milestone events from ``source`` and append alerts to the store, each loan's once.
+    """Read all new milestone events from ``source`` and append each stretch that has ended to the store, once.
 
     Files of events must arrive in order of time.
     """
-    events = spark.readStream.schema(EVENT_SCHEMA).parquet(source).withColumn("time", F.timestamp_micros("at")).withWatermark(
-        "time", "0 seconds")
-    alerts = events.groupBy("loan_id").applyInPandasWithState(
-        watch(limit_days), ALERT_SCHEMA, "place int, since long", "append", GroupStateTimeout.EventTimeTimeout)
-    run_to_end(alerts, f"{store}/alerts", f"{store}/_checkpoints/alerts")
+    limit = round(limit_days * DAY_MICROS)
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(source).withColumn("time", F.timestamp_micros(F.col("at") * 2)).withWatermark(
+        "time", "0 seconds").repartition("loan_id")
+    # A wait of just the limit does not end a stretch, a microsecond more does. Spark joins events whose distance
+    # equals the gap, so the stream's time runs at double speed and the gap lies between these two waits.
+    stretches = events.groupBy("loan_id", F.session_window("time", f"{2 * limit + 1} microseconds").alias("stretch")).agg(
+        F.max(F.struct("at", "place")).alias("last"), F.max("closes").alias("closed"))
+    run_to_end(stretches.select("loan_id", F.col("stretch.start").alias("begun"), "last.place", F.col("last.at").alias("waiting_since"),
+                                (F.col("last.at") + limit).alias("alert_at"), "closed"),
+               f"{store}/stretches", f"{store}/_checkpoints/stretches")
 
 
 def stuck_file_alerts(spark: SparkSession, store: str) -> DataFrame:
-    """The alerts raised so far."""
+    """The alerts raised so far: loans whose first stretch ended while a milestone was awaited."""
     names = F.array(*[F.lit(name) for name in MILESTONES])
     time = lambda name: F.timestamp_add("MICROSECOND", F.col(name), ts_lit(EPOCH)).alias(name)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{store}/alerts").select(
-        "loan_id", F.get(names, F.col("place")).alias("last_milestone"), time("waiting_since"), time("alert_at"))
+    first = F.min_by(F.struct("place", "waiting_since", "alert_at", "closed"), "begun")
+    return (spark.read.schema(STRETCH_SCHEMA).parquet(f"{store}/stretches").where("loan_id <> ''")  # without the clock's own events
+            .groupBy("loan_id").agg(first.alias("first")).select("loan_id", "first.*").where("not closed")
+            .select("loan_id", F.get(names, F.col("place")).alias("last_milestone"), time("waiting_since"), time("alert_at")))

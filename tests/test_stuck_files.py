@@ -9,7 +9,8 @@ import pandas as pd
 
 from loanlens import jobs
 from loanlens.plans.time_studies import MILESTONES
-from loanlens.streaming.stuck_files import milestone_events, stream_stuck_files, stuck_file_alerts
+from loanlens.streaming import stuck_files
+from loanlens.streaming.stuck_files import DAY_MICROS, EVENT_SCHEMA, milestone_events, stream_stuck_files, stuck_file_alerts
 
 CUTOFF, LIMIT = dt.datetime(2025, 12, 31), dt.timedelta(days=21)
 
@@ -59,3 +60,22 @@ def test_alerts_come_once_across_a_stop(spark, small_dir, tmp_path):
     # A fallout's last milestone by mid-March is not its last of all, so only other loans are compared.
     others = {row[0] for row in loans.where("status <> 'Fallout'").select("loan_id").collect()}
     assert {k: v for k, v in late.items() if k in others} == {k: v for k, v in want.items() if k in others}
+
+
+def test_loans_are_followed_side_by_side_and_to_the_microsecond(spark, tmp_path, monkeypatch):
+    """Made-up events: a wait of just the limit is no alert, a microsecond more is. No loan needs a Python call of its own."""
+    limit, plans = 21 * DAY_MICROS, []
+
+    def run(stream, *args):
+        plans.append(stream._jdf.queryExecution().toString())
+        return run_to_end(stream, *args)
+
+    run_to_end = stuck_files.run_to_end
+    monkeypatch.setattr(stuck_files, "run_to_end", run)
+    rows = [("just", 0, 0, False), ("just", 11, limit, True), ("more", 0, 0, False), ("more", 11, limit + 1, True),
+            ("", None, 3 * limit, True)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(str(tmp_path / "events"))
+    stream_stuck_files(spark, str(tmp_path / "events"), str(tmp_path / "store"))
+    start = dt.datetime(1970, 1, 1)
+    assert alerts(stuck_file_alerts(spark, str(tmp_path / "store"))) == {"more": (MILESTONES[0], start, start + LIMIT)}
+    assert "Pandas" not in plans[0]
