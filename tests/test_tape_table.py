@@ -88,7 +88,7 @@ def test_a_load_rewrites_only_its_months_and_survives_a_stop(spark, odd, tmp_pat
 
 def test_replaced_input_files_give_new_answers(spark, small_dir, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(small_dir, folder)
+    shutil.copytree(small_dir, folder, copy_function=shutil.copyfile)  # also where the source is read-only
     ask = "SELECT COUNT(*) FROM fact_loan"
     streams = (jobs.servicing_late_arrivals_stream, "rows_received"), (jobs.open_conditions_stream, "open_conditions")
     count = lambda: [jobs.warehouse_sql(spark, str(folder), ask).first()[0],
