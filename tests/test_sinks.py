@@ -54,6 +54,16 @@ def test_warehouse_publish_and_sql(spark, small_dir):
     assert view[0]["n"] == published["fact_loan"]
 
 
+def test_conditions_are_written_in_the_parts_they_were_built_in(spark, tmp_path):
+    rows = spark.range(300, numPartitions=3).selectExpr("id AS condition_id", "(id * 7) % 100 AS loan_id")
+    path = export.warehouse_publish(spark, {"fact_condition": rows}, str(tmp_path)).first()["path"]
+    written = spark.read.parquet(path).select("*", "_metadata.file_path", "_metadata.row_index").orderBy("row_index").collect()
+    for part in range(3):
+        built = [row for row in written if row["condition_id"] // 100 == part]
+        assert len(built) == 100 and len({row["file_path"] for row in built}) == 1
+        assert [row["loan_id"] for row in built] == list(range(100))
+    assert len({row["file_path"] for row in written}) == 3
+
 
 def test_dashboard_tables_export(spark, small_dir):
     report = {r["table_name"]: r for r in jobs.dashboard_tables_export(spark, small_dir).collect()}
