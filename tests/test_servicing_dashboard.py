@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens import jobs
-from loanlens.sources.tables import TABLE_NAMES
+from loanlens.operators import servicing as S
+from loanlens.plans import dashboards
+from loanlens.sources.tables import TABLE_NAMES, Tables
+from test_plans import plan_text
 
 
 def sheet(rows, state: str, name: str, measure: str) -> dict:
@@ -50,3 +54,15 @@ def test_one_state_equals_the_reports_on_its_loans(spark, small_dir, rows, tmp_p
             table = table.join(counties.where(F.col("state") == state), "geo_id", "left_semi").select(*table.columns)
         table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
     check_reports(spark, str(tmp_path), rows, state)
+
+
+def test_a_task_sorts_the_months_of_a_bounded_number_of_loans(spark, small_dir, monkeypatch):
+    t = Tables(spark, small_dir)
+    monkeypatch.setattr(S, "LOANS_A_TASK", 30)
+    tasks = -(-t.mortgage_loans.count() // 30)
+    book = jobs.book(spark, t).localCheckpoint()
+    panel = S.msr_panel(book)
+    shocks = S.rate_shock_revaluation(S.latest_snapshot(panel, t.mortgage_loans))
+    plan = plan_text(dashboards.servicing_dashboard(book, panel, shocks, t.mortgage_loans, t.counties))
+    dealt = re.findall(r"hashpartitioning\(loan_id#\d+L?, (?:sheet_state#\d+, )?(\d+)\)", plan)
+    assert dealt and set(dealt) == {str(tasks)}
